@@ -54,8 +54,6 @@ class NaiveBayes:
         )
         label_counts = counts.where(F.col("field") == _EVERY_EXAMPLE)
         commonest = label_counts.orderBy(F.desc("examples"), "label").take(max_labels)
-        if not commonest:
-            raise InputError(f"there are no examples of {label} to learn from")
         labels = [row.label for row in commonest]
         priors = [row.examples / sum(row.examples for row in commonest) for row in commonest]
 
@@ -70,7 +68,7 @@ class NaiveBayes:
             together = F.zeroifnull(F.try_element_at("seen", name))
             return F.log((together / prior + SMOOTHING) / (F.col("total") + SMOOTHING))
 
-        lifts = F.zip_with(F.lit(labels), F.lit(priors), lift).alias("lifts")
+        lifts = F.zip_with(_texts(labels), F.lit(priors).cast("array<double>"), lift).alias("lifts")
         return cls(labels, priors, written(features.select(*_FEATURE, lifts)))
 
     def predict(self, examples: DataFrame, *aggregates: Column) -> DataFrame:
@@ -79,22 +77,24 @@ class NaiveBayes:
         Rows that are equal but for their features pool them. Further ``aggregates``, such as
         ``evidence_for``, are computed in the same pass.
         """
+        if not self.labels and not examples.isEmpty():
+            raise InputError("there are no labelled examples to learn from")
         matched = _feature_rows(examples).join(self.lifts, list(_FEATURE))
         scores = [
             F.sum(F.col("feature_weight") * F.col("lifts")[place]) + math.log(prior)
             for place, prior in enumerate(self.priors)
         ]
         scored = matched.groupBy(examples.drop("features").columns).agg(
-            F.array(scores).alias("scores"), *aggregates
+            F.array(scores).cast("array<double>").alias("scores"), *aggregates
         )
         best = F.array_max("scores")
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-        winner = F.element_at(F.lit(self.labels), F.array_position("scores", best).cast("int"))
+        winner = F.element_at(_texts(self.labels), F.array_position("scores", best).cast("int"))
         return scored.withColumns({"prediction": winner, "confidence": 1 / odds}).drop("scores")
 
     def evidence_for(self, label: Column, field: str) -> Column:
         """An aggregate for ``predict``: the summed log lift that one field gives a label."""
-        place = F.array_position(F.lit(self.labels), label).cast("int") - 1
+        place = F.array_position(_texts(self.labels), label).cast("int") - 1
         lift = F.col("feature_weight") * F.get("lifts", place)
         return F.zeroifnull(F.sum(F.when(F.col("field") == field, lift)))
 
@@ -103,3 +103,7 @@ def _feature_rows(examples: DataFrame) -> DataFrame:
     """One row per feature. The feature that every example has counts and preserves examples."""
     features = F.concat(feature(_EVERY_EXAMPLE, F.lit("")), "features")
     return examples.select("*", F.inline(features)).drop("features")
+
+
+def _texts(values: list[str]) -> Column:
+    return F.lit(values).cast("array<string>")

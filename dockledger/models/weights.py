@@ -38,6 +38,8 @@ def impute_weights(identified: DataFrame, test_from: int) -> DataFrame:
     intercept, effects = _fit(records.where(split == "train"))
 
     scored = records.where(split.isin("missing", "test")).withColumn("estimate", F.lit(intercept))
+    if intercept is None and not scored.isEmpty():
+        raise InputError("there are no weights to learn from")
     for effect in effects:
         scored = _apply(scored, effect)
     bounded = F.greatest(F.least("estimate", F.lit(MAX_LOG_WEIGHT)), F.lit(-MAX_LOG_WEIGHT))
@@ -49,7 +51,7 @@ def impute_weights(identified: DataFrame, test_from: int) -> DataFrame:
     )
 
 
-def _fit(training: DataFrame) -> tuple[float, list[DataFrame]]:
+def _fit(training: DataFrame) -> tuple[float | None, list[DataFrame]]:
     """The mean log weight, and a table of log factors for each term. Reads the records once."""
     count, log_sum = F.col("count"), F.col("log_sum")
     groups = checkpointed(
@@ -58,9 +60,6 @@ def _fit(training: DataFrame) -> tuple[float, list[DataFrame]]:
         )
     )
     (intercept,) = groups.agg(F.sum(log_sum) / F.sum(count)).first()
-    if intercept is None:
-        raise InputError("there are no weights to learn from")
-
     groups, effects = groups.withColumn("estimate", F.lit(intercept)), []
     unexplained = F.sum(log_sum - count * F.col("estimate")) / (F.sum(count) + SHRINKAGE)
     for term in TERMS:

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dockledger.errors import StoreError
 from dockledger.sources.files import FileSystem
@@ -47,6 +48,10 @@ class Version:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(*self.paths(name))
 
+    def table_so_far(self, name: str, schema: StructType | str) -> DataFrame:
+        """Like ``table``, but without rows if the table has not been written yet."""
+        return self.spark.read.schema(schema).parquet(*(self.paths(name) if self.has(name) else []))
+
 
 def current_version(spark: SparkSession, location: str) -> Version:
     """The last version that was committed in a location."""

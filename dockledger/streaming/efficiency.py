@@ -32,11 +32,13 @@ def refresh_efficiency(
         OR_CASES.stream(spark, cases_landing, files_per_batch),
     )
 
+    def series(all_sums: DataFrame) -> DataFrame:
+        return matched_periods(all_sums, factor).select(*PERIOD, *POINT_KEYS)
+
     def publish(all_sums: DataFrame, batch_id: int) -> None:
         draft = Draft(all_sums.sparkSession, output)
-        series = matched_periods(all_sums, factor).select(*PERIOD, *POINT_KEYS)
-        write_efficiency(draft, draft.write_table(PERIODS, series), period_order())
+        write_efficiency(draft, draft.write_table(PERIODS, series(all_sums)), period_order())
         draft.commit(batch_id=batch_id)
 
     run_stream(spark, sums.writeStream.outputMode("complete").foreachBatch(publish), output, every)
-    return current_version(spark, output).table(PERIODS)
+    return current_version(spark, output).table_so_far(PERIODS, series(sums).schema)

@@ -10,6 +10,10 @@ from dockledger.sources.tables import DELIVERIES, MANIFEST_ROWS
 from dockledger.streaming.runner import FILES_PER_BATCH, run_stream
 
 STATUS = "status"
+STATUS_SCHEMA = (
+    "site_name string, last_landed_at timestamp_ntz, last_service_day date, "
+    "silent_days int, overdue boolean"
+)
 OVERDUE_AFTER_DAYS = 90
 
 _REPORT = ("site_name", "last_landed_at", "last_service_day")
@@ -37,15 +41,14 @@ def refresh_site_status(
         draft = Draft(batch.sparkSession, output)
         landings = DELIVERIES.read(batch.sparkSession, tables)
         landed = batch.join(landings, "delivery_id")
-        reports = landed.select("site_name", "landed_at", "service_day").toDF(*_REPORT)
-        if draft.base.has(STATUS):
-            reports = reports.union(draft.base.table(STATUS).select(*_REPORT))
+        known = draft.base.table_so_far(STATUS, STATUS_SCHEMA).select(*_REPORT)
+        reports = known.union(landed.select("site_name", "landed_at", "service_day"))
         draft.write_table(STATUS, site_status(reports, overdue_after))
         draft.commit(batch_id=batch_id)
 
     reported = rows.select("delivery_id", "site_name", "service_day")
     run_stream(spark, reported.writeStream.foreachBatch(update), output, every)
-    return current_version(spark, output).table(STATUS)
+    return current_version(spark, output).table_so_far(STATUS, STATUS_SCHEMA)
 
 
 def site_status(reports: DataFrame, overdue_after: int = OVERDUE_AFTER_DAYS) -> DataFrame:

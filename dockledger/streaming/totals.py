@@ -5,7 +5,7 @@ number is committed with them, so a batch that is replayed after a stop is not a
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def refresh_totals(
         _add_totals(draft, records.record_totals(batch, MONTH_SITE_CLASS))
 
     run_stream(spark, new_records.writeStream.foreachBatch(_once(store, output)), output, every)
-    return read_totals(spark, output)
+    return read_totals(spark, output, MONTH_SITE_CLASS)
 
 
 def refresh_workbook_totals(
@@ -69,12 +69,13 @@ def refresh_workbook_totals(
             log.warning("Skipped %d workbooks; see %s in %s", skip_count, SKIPPED_FILES, output)
 
     run_stream(spark, new_rows.writeStream.foreachBatch(_once(store, output)), output, every)
-    return read_totals(spark, output)
+    return read_totals(spark, output, MONTH_CLASS)
 
 
-def read_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The totals as of the last finished batch."""
-    return _merge_parts(current_version(spark, output).table(TOTALS))
+def read_totals(spark: SparkSession, output: str, by: Sequence[str]) -> DataFrame:
+    """The totals as of the last finished batch, by some or all of their stored labels."""
+    schema = "".join(f"{label} string, " for label in by) + "record_count bigint, weight double"
+    return records.merge_totals(current_version(spark, output).table_so_far(TOTALS, schema), by)
 
 
 def _records_and_skips(blocks: DataFrame) -> DataFrame:
@@ -105,8 +106,5 @@ def _once(store: Callable[[Draft, DataFrame], None], output: str) -> Callable[[D
 
 
 def _add_totals(draft: Draft, totals: DataFrame) -> None:
-    draft.extend_table(TOTALS, totals, compact=_merge_parts)
-
-
-def _merge_parts(parts: DataFrame) -> DataFrame:
-    return records.merge_totals(parts, parts.drop("record_count", "weight").columns)
+    labels = totals.drop("record_count", "weight").columns
+    draft.extend_table(TOTALS, totals, compact=lambda parts: records.merge_totals(parts, labels))

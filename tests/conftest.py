@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from dockledger.session import build_session
+from tests.odd_tables import write_odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +34,16 @@ def sample(data_dir) -> str:
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -1,15 +1,20 @@
 """Building input tables and comparing results."""
 
+import json
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from functools import cache
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from dockledger.plans.duckdb_sql import over_cleaned_inputs
+from dockledger.sources.store import Version
 from dockledger.sources.tables import ALL_TABLES, Table
 
 LANDED = datetime(2026, 1, 1)
@@ -62,6 +67,29 @@ def run_sql(statement: str, tables: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+@cache
+def cleaned(name: str, tables: str) -> pd.DataFrame:
+    """One of the cleaned inputs, such as ``records``, as DuckDB computes it."""
+    query = f"SELECT COLUMNS(lambda column_name: column_name <> 'cells') FROM {name}"
+    columns, rows = run_sql(over_cleaned_inputs(query), tables)
+    return pd.DataFrame(rows, columns=columns)
+
+
+def published_json(version: Version, name: str):
+    """A published single-file document, parsed as strictly as a browser would."""
+    (path,) = version.paths(name)
+    return json.loads(Path(path).read_text(), parse_constant=int)
+
+
+def published_documents(version: Version) -> dict:
+    """Every document that a version's index points to, by its key."""
+    documents = {}
+    for key, folder in version.table("index").collect():
+        (path,) = Path(version.location, folder).glob("part-*")
+        documents[key] = json.loads(path.read_text(), parse_constant=int)
+    return documents
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Assert equal rows in any order. Doubles may differ by the noise of summing."""
     found = sorted(actual.collect() if isinstance(actual, DataFrame) else actual, key=_sort_key)

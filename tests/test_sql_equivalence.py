@@ -4,8 +4,7 @@ import pytest
 
 from dockledger.cli import batch_jobs
 from dockledger.plans import duckdb_sql
-from tests.odd_tables import write_odd_tables
-from tests.support import assert_equals_sql, write_tables
+from tests.support import assert_equals_sql
 
 STATEMENTS = duckdb_sql.statements()
 each_job = pytest.mark.parametrize("name", sorted(STATEMENTS))
@@ -17,16 +16,6 @@ AS_IF_LARGE = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd(tmp_path_factory):
-    return write_odd_tables(tmp_path_factory.mktemp("odd"))
-
-
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @each_job
 def test_on_sample_tables(spark, sample, name):
     assert_equals_sql(batch_jobs()[name](spark, sample), STATEMENTS[name], sample)
