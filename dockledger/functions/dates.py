@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockledger.functions.text import strip
+from dockledger.functions.text import SPACE
 
 _YEAR = r"([1-9]\d{3})"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
@@ -13,7 +13,7 @@ _ISO_DATE = rf"{_YEAR}-(\d\d?)-(\d\d?)(?:{_ISO_TIME})?"
 _US_DATE = rf"(\d\d?)/(\d\d?)/{_YEAR}(?: {_CLOCK}(?:{_SECONDS})?)?"
 
 # One replacement turns either form into year-month-day, and any other text into the bare dashes.
-_ANY_TEXT = rf"(?s)\A(?:{_ISO_DATE}|{_US_DATE}|.*)\z"
+_ANY_TEXT = rf"(?s)\A{SPACE}*+(?:{_ISO_DATE}|{_US_DATE}|.*){SPACE}*+\z"
 _YEAR_MONTH_DAY = "$1$6-$2$4-$3$5"
 _NO_DATE = "--"
 
@@ -24,7 +24,7 @@ def coerce_date(cell: Column | str) -> Column:
     A time or offset may follow and never shifts the day. Each cell is judged alone, so formats
     can mix. Bare numbers such as ``45570`` are not dates.
     """
-    day = F.regexp_replace(strip(cell), _ANY_TEXT, _YEAR_MONTH_DAY)
+    day = F.regexp_replace(cell, _ANY_TEXT, _YEAR_MONTH_DAY)
     return F.nullif(day, F.lit(_NO_DATE)).try_cast("date")
 
 

@@ -5,13 +5,15 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockledger.functions.text import strip
+from dockledger.functions.text import SPACE
 
 # Spark's own cast would also accept "5d", "NaN" and "inf".
-PLAIN_NUMBER = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+PLAIN_NUMBER = rf"\A{SPACE}*+([+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?){SPACE}*+\z"
 
 # Sums of doubles depend slightly on row order, so a value this near to a tie counts as the tie.
 TIE_TOLERANCE = 1e-9
+# The fraction of the added amounts by which a sum of doubles can plausibly be off.
+SUM_NOISE = 1e-13
 
 
 def plain_number(cell: Column | str) -> Column:
@@ -19,9 +21,9 @@ def plain_number(cell: Column | str) -> Column:
 
     Anything else, such as ``1,200`` or ``12 lbs``, gives null.
     """
-    text = strip(cell)
-    value = F.when(text.rlike(PLAIN_NUMBER), text).cast("double")
-    return F.when(F.abs(value) < math.inf, value)
+    # An array of none or one match lets each step mention the cell once, so it is parsed once.
+    values = F.regexp_extract_all(cell, F.lit(PLAIN_NUMBER)).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(values, math.inf), -math.inf), 0)
 
 
 def coerce_number(cell: Column | str, default: float = 0.0) -> Column:
@@ -34,6 +36,12 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0.0))
 
 
+def net_sum(amount: Column | str) -> Column:
+    """A sum that is exactly 0 when its amounts cancel out, and so is safe to divide by."""
+    total = F.sum(amount)
+    return F.when(F.abs(total) < SUM_NOISE * F.sum(F.abs(amount)), 0.0).otherwise(total)
+
+
 def share_of(part: Column, total: Column) -> Column:
     """``part / total``; null unless the total is above 0."""
     return F.when(total > 0, F.try_divide(part, total))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 # Unicode white space plus U+001C to U+001F. The ideographic space is the last of them.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3000 + 1))))
+# The same characters in a regular expression.
+SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 MISSING_LABEL = "nan"
 # Labels that stand for "not filled in". They count in totals but are never offered as a choice.
@@ -23,7 +25,7 @@ def clean_text(cell: Column | str, missing: str = MISSING_LABEL) -> Column:
 
 def normalize_text(cell: Column | str) -> Column:
     """Strip, lower-case, and reduce each inner run of white space to one space."""
-    return F.regexp_replace(F.lower(strip(cell)), f"[{WHITE_SPACE}]+", " ")
+    return F.regexp_replace(F.lower(strip(cell)), f"{SPACE}+", " ")
 
 
 def fold_label(label: Column | str) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockledger.execution import checkpointed, join_group_facts
 from dockledger.functions.text import distinct_words, normalize_text
-from dockledger.models.naive_bayes import NaiveBayes, feature, feature_bag
+from dockledger.models.naive_bayes import NaiveBayes, features
 from dockledger.operators.headers import REQUIRED_COLUMNS, TARGET_HEADERS
 from dockledger.operators.sheets import accepted_sheets
 
@@ -21,19 +21,14 @@ def predict_roles(layouts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     to all others. It sees neither headers nor column numbers.
     """
     cells = checkpointed(_cell_counts(layouts, sheet_rows))
-    features = _cell_features(F.col("cell"))
-    known = cells.where("is_exact").withColumn("features", features)
+    known = cells.where("is_exact").select("*", _cell_features("cell"))
     model = NaiveBayes.fit(known, "resolved_role")
 
-    # A column speaks with the voice of its average cell, whatever its length.
+    # A column is judged as its average cell, whatever its length.
     unknown = cells.where(~F.col("is_exact"))
     lengths = unknown.groupBy(*_COLUMN).agg(F.sum("count").alias("length"))
-    share = F.col("count") / F.col("length")
-    averaged = F.transform(
-        features, lambda each: each.withField("feature_weight", each["feature_weight"] * share)
-    )
-    examples = join_group_facts(unknown, lengths, _COLUMN)
-    predicted = model.predict(examples.select(*_COLUMN, averaged.alias("features")))
+    examples = join_group_facts(unknown, lengths, _COLUMN).select("*", _cell_features("cell"))
+    predicted = model.predict(examples, list(_COLUMN), share=F.col("count") / F.col("length"))
     return predicted.select(*_COLUMN, F.col("prediction").alias("predicted_role"))
 
 
@@ -41,9 +36,7 @@ def _cell_counts(layouts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """How often each text stands in each headed column of the accepted sheets."""
     names = F.col("layout.normalized_names")
     unmatched = F.array_except(F.lit(list(TARGET_HEADERS.values())), names)
-    roles = F.transform(
-        "layout.final_names", lambda name: F.when(name.isin(*REQUIRED_COLUMNS), name).otherwise(EXTRA)
-    )
+    roles = F.transform("layout.final_names", _role)
     sheets = accepted_sheets(layouts).select(
         "sheet_id", (F.size(unmatched) == 0).alias("is_exact"), roles.alias("roles")
     )
@@ -57,7 +50,11 @@ def _cell_counts(layouts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     return placed.groupBy(*_COLUMN, "is_exact", "cell").count()
 
 
-def _cell_features(cell: Column) -> Column:
+def _role(final_name: Column) -> Column:
+    return F.when(final_name.isin(*REQUIRED_COLUMNS), final_name).otherwise(EXTRA)
+
+
+def _cell_features(cell: str) -> Column:
     """A cell's words and its shape, such as ``9-9-9`` for a date or ``a a`` for two words."""
     shape = F.regexp_replace(F.regexp_replace(normalize_text(cell), r"\p{L}+", "a"), r"\d+", "9")
-    return F.concat(feature("shape", shape), feature_bag("word", distinct_words(cell)))
+    return features(shape=F.array(shape), words=distinct_words(cell))

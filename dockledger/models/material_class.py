@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed
-from dockledger.functions.text import clean_text, distinct_words, is_placeholder, strip
-from dockledger.models.naive_bayes import NaiveBayes, feature, feature_bag
+from dockledger.execution import checkpointed, join_group_facts
+from dockledger.functions.text import clean_text, digest, distinct_words, is_placeholder, strip
+from dockledger.models.naive_bayes import NaiveBayes, features
 from dockledger.operators.ranking import with_position
 from dockledger.operators.records import LINE_ID, exclude_placeholders
 
@@ -33,12 +33,11 @@ def suggest_classes(identified: DataFrame, test_from: int) -> DataFrame:
     split = F.when(is_placeholder("material_class"), "unlabelled")
     split = split.when(F.year("service_day") >= test_from, "test").otherwise("train")
     records = checkpointed(identified.select(*LINE_ID, split.alias("split"), *_PICKUP))
-    features = F.concat(_pickup_features(), feature("site", F.col("site_name")))
-    examples = records.select(*LINE_ID, "split", "material_class", features.alias("features"))
+    examples = _with_band(records).select("*", _pickup_features(site=F.array("site_name")))
 
     is_training = F.col("split") == "train"
     model = NaiveBayes.fit(examples.where(is_training), "material_class")
-    predicted = model.predict(examples.where(~is_training))
+    predicted = model.predict(examples.where(~is_training), [*LINE_ID, "split", "material_class"])
     return predicted.withColumnRenamed("prediction", "predicted_class")
 
 
@@ -51,10 +50,21 @@ def review_queue(identified: DataFrame, min_odds: float = MIN_ODDS_AGAINST) -> D
     ``odd_cells`` names the culprits, and ``likely_class`` is what all cells together point to.
     """
     shown = (*LINE_ID, "service_day", *_PICKUP)
-    records = exclude_placeholders(checkpointed(identified.select(*shown)), "material_class")
-    features = F.concat(_pickup_features(), feature("container", clean_text("container_type")))
-    examples = records.select(*LINE_ID, "material_class", features.alias("features"))
-    model = NaiveBayes.fit(examples, "material_class")
+    # Pickups that are alike in all these are of one kind, and each kind is judged only once.
+    traits = ("material_class", "container_type", "band", "hauler", "notes")
+    records = checkpointed(_with_band(identified.select(*shown)).withColumn("kind", digest(*traits)))
+    labelled = exclude_placeholders(records, "material_class")
+    verdicts = _judge_kinds(checkpointed(labelled.groupBy("kind", *traits).count()))
+
+    misfits = verdicts.where(F.col("misfit_score") >= math.log(min_odds))
+    columns = (*shown, "likely_class", "odd_cells", "misfit_score")
+    suspects = checkpointed(join_group_facts(records, misfits, ["kind"]).select(*columns))
+    return with_position(suspects, [F.desc("misfit_score"), *LINE_ID]).select("position", *columns)
+
+
+def _judge_kinds(kinds: DataFrame) -> DataFrame:
+    examples = kinds.select("*", _pickup_features(container=F.array(clean_text("container_type"))))
+    model = NaiveBayes.fit(examples, "material_class", copies=F.col("count"))
 
     def evidence(field: str) -> Column:
         return model.evidence_for(F.col("material_class"), field)
@@ -63,32 +73,29 @@ def review_queue(identified: DataFrame, min_odds: float = MIN_ODDS_AGAINST) -> D
         "container_type": evidence("container"),
         "hauler": evidence("hauler"),
         "weight": evidence("load") - evidence("container"),
-        "notes": evidence("word"),
+        "notes": evidence("words"),
     }
     against = {cell: F.greatest(-lift, F.lit(0.0)) for cell, lift in support.items()}
     odd_cells = [F.when(doubt >= math.log(ODD_CELL_ODDS), cell) for cell, doubt in against.items()]
-    scored = model.predict(
+    verdicts = model.predict(
         examples,
-        reduce(operator.add, against.values()).alias("misfit_score"),
+        ["kind"],
+        F.round(reduce(operator.add, against.values()), 6).alias("misfit_score"),
         F.concat_ws(", ", *odd_cells).alias("odd_cells"),
     )
-    suspects = scored.where(F.col("misfit_score") >= math.log(min_odds)).select(
-        *LINE_ID,
-        F.col("prediction").alias("likely_class"),
-        "odd_cells",
-        F.round("misfit_score", 6).alias("misfit_score"),
-    )
-    ranked = with_position(suspects, order=[F.desc("misfit_score"), *LINE_ID])
-    return ranked.join(records, list(LINE_ID)).select(
-        "position", *shown, "likely_class", "odd_cells", "misfit_score"
-    )
+    return verdicts.withColumnRenamed("prediction", "likely_class").drop("confidence")
+
+
+def _with_band(records: DataFrame) -> DataFrame:
+    """Add the ``band`` of each positive weight."""
+    return records.withColumn("band", F.floor(F.log2("weight") * BANDS_PER_DOUBLING))
 
 
-def _pickup_features() -> Column:
+def _pickup_features(**further: Column) -> Column:
     # A weight means little without its container, so the two make one feature.
-    band = F.floor(F.log2("weight") * BANDS_PER_DOUBLING)
-    return F.concat(
-        feature("load", F.concat_ws(" at band ", clean_text("container_type"), band)),
-        feature("hauler", strip("hauler")),
-        feature_bag("word", distinct_words("notes")),
+    return features(
+        load=F.array(F.concat_ws(" at band ", clean_text("container_type"), "band")),
+        hauler=F.array(strip("hauler")),
+        words=distinct_words("notes"),
+        **further,
     )

@@ -20,20 +20,20 @@ MAX_LABELS = 32
 SMOOTHING = 2.0
 
 _FEATURE = ("field", "value")
+# The field of a feature that every example has. It counts the labels, and it keeps an example
+# whose other features are all unknown.
 _EVERY_EXAMPLE = "*"
 
 
-def feature(field: str, value: Column) -> Column:
-    """One feature as an array, which is empty if the value is null."""
-    return feature_bag(field, F.array_compact(F.array(value.cast("string"))))
+def features(**fields: Column) -> Column:
+    """The ``features`` column of an example, from an array of texts for each field.
 
-
-def feature_bag(field: str, values: Column) -> Column:
-    """Features that tend to say the same thing, such as words, and so count less than fully."""
-    weight = (1 / F.sqrt(F.size(values))).alias("feature_weight")
-    return F.transform(
-        values, lambda value: F.struct(F.lit(field).alias("field"), value.alias("value"), weight)
-    )
+    Nulls are ignored. Texts of one field, such as the words of a note, tend to say the same
+    thing, so ``n`` of them count as much as the square root of ``n`` separate ones.
+    """
+    fields[_EVERY_EXAMPLE] = F.array(F.lit(""))
+    entries = [F.struct(F.lit(name).alias("field"), fields[name].alias("texts")) for name in fields]
+    return F.array(entries).alias("features")
 
 
 @dataclass(frozen=True)
@@ -45,20 +45,17 @@ class NaiveBayes:
     lifts: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame, label: str, max_labels: int = MAX_LABELS) -> Self:
-        """Learn from rows with an array ``features`` and the named label column."""
-        counts = checkpointed(
-            _feature_rows(examples.select(F.col(label).alias("label"), "features"))
-            .groupBy(*_FEATURE, "label")
-            .agg(F.count("*").alias("examples"))
-        )
+    def fit(cls, examples: DataFrame, label: str, copies: Column | int = 1) -> Self:
+        """Learn from rows with ``features`` and a label, each standing for ``copies`` examples."""
+        grouped = _feature_rows(examples).groupBy(*_FEATURE, F.col(label).alias("label"))
+        counts = checkpointed(grouped.agg(F.sum(F.lit(copies)).alias("examples")))
         label_counts = counts.where(F.col("field") == _EVERY_EXAMPLE)
-        commonest = label_counts.orderBy(F.desc("examples"), "label").take(max_labels)
+        commonest = label_counts.orderBy(F.desc("examples"), "label").take(MAX_LABELS)
         labels = [row.label for row in commonest]
         priors = [row.examples / sum(row.examples for row in commonest) for row in commonest]
 
         seen = F.map_from_entries(F.collect_list(F.struct("label", "examples")))
-        features = (
+        by_feature = (
             counts.where(F.col("label").isin(labels))
             .groupBy(*_FEATURE)
             .agg(seen.alias("seen"), F.sum("examples").alias("total"))
@@ -68,41 +65,46 @@ class NaiveBayes:
             together = F.zeroifnull(F.try_element_at("seen", name))
             return F.log((together / prior + SMOOTHING) / (F.col("total") + SMOOTHING))
 
-        lifts = F.zip_with(_texts(labels), F.lit(priors).cast("array<double>"), lift).alias("lifts")
-        return cls(labels, priors, written(features.select(*_FEATURE, lifts)))
+        lifts = F.zip_with(_texts(labels), F.lit(priors).cast("array<double>"), lift)
+        return cls(labels, priors, written(by_feature.select(*_FEATURE, lifts.alias("lifts"))))
 
-    def predict(self, examples: DataFrame, *aggregates: Column) -> DataFrame:
-        """Add ``prediction`` and its ``confidence`` to each distinct row, less its ``features``.
+    def predict(
+        self, examples: DataFrame, key: list[str], *aggregates: Column, share: Column | float = 1.0
+    ) -> DataFrame:
+        """One row per ``key`` with its ``prediction`` and the ``confidence`` in it.
 
-        Rows that are equal but for their features pool them. Further ``aggregates``, such as
-        ``evidence_for``, are computed in the same pass.
+        Rows with the same key pool their features, each by its ``share``. Further ``aggregates``,
+        such as ``evidence_for``, are computed in the same pass.
         """
         if not self.labels and not examples.isEmpty():
             raise InputError("there are no labelled examples to learn from")
-        matched = _feature_rows(examples).join(self.lifts, list(_FEATURE))
+        weighted = _feature_rows(examples).withColumn("strength", share / F.sqrt("text_count"))
         scores = [
-            F.sum(F.col("feature_weight") * F.col("lifts")[place]) + math.log(prior)
+            F.sum(F.col("strength") * F.col("lifts")[place]) + math.log(prior)
             for place, prior in enumerate(self.priors)
         ]
-        scored = matched.groupBy(examples.drop("features").columns).agg(
-            F.array(scores).cast("array<double>").alias("scores"), *aggregates
+        scored = (
+            weighted.join(self.lifts, list(_FEATURE))
+            .groupBy(key)
+            .agg(F.array(scores).cast("array<double>").alias("scores"), *aggregates)
+            .withColumn("best", F.array_max("scores"))
         )
-        best = F.array_max("scores")
+        best = F.col("best")
         odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
         winner = F.element_at(_texts(self.labels), F.array_position("scores", best).cast("int"))
-        return scored.withColumns({"prediction": winner, "confidence": 1 / odds}).drop("scores")
+        outcome = {"prediction": winner, "confidence": 1 / odds}
+        return scored.withColumns(outcome).drop("scores", "best")
 
     def evidence_for(self, label: Column, field: str) -> Column:
         """An aggregate for ``predict``: the summed log lift that one field gives a label."""
         place = F.array_position(_texts(self.labels), label).cast("int") - 1
-        lift = F.col("feature_weight") * F.get("lifts", place)
+        lift = F.col("strength") * F.get("lifts", place)
         return F.zeroifnull(F.sum(F.when(F.col("field") == field, lift)))
 
 
 def _feature_rows(examples: DataFrame) -> DataFrame:
-    """One row per feature. The feature that every example has counts and preserves examples."""
-    features = F.concat(feature(_EVERY_EXAMPLE, F.lit("")), "features")
-    return examples.select("*", F.inline(features)).drop("features")
+    fields = examples.select("*", F.inline("features")).withColumn("text_count", F.size("texts"))
+    return fields.withColumn("value", F.explode("texts")).where(F.col("value").isNotNull())
 
 
 def _texts(values: list[str]) -> Column:

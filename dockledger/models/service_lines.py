@@ -13,7 +13,7 @@ from dockledger.errors import InputError
 from dockledger.execution import checkpointed
 from dockledger.functions.text import clean_text
 from dockledger.models.moments import dense_vector, summed_matrix
-from dockledger.operators.efficiency import PERIOD, case_entries, operating_months
+from dockledger.operators.efficiency import PERIOD, monthly_surgery_hours, operating_months
 
 # The matrix has a row and a column per specialty. More than this many are not specialties.
 MAX_SERVICE_LINES = 1_000
@@ -23,15 +23,11 @@ def fit_rates(biowaste: DataFrame, cases: DataFrame) -> DataFrame:
     """Each ``service_line`` with its ``total_hours`` and its ``lbs_per_hour``."""
     month = ["facility", *PERIOD]
     named = cases.withColumn("service_line", clean_text("service_line"))
-    hours = (
-        case_entries(named, ["facility", "service_line"])
-        .groupBy(*month, "service_line")
-        .agg(F.sum("surg_hours").alias("hours"))
-    )
+    hours = monthly_surgery_hours(named, ["facility", "service_line"])
     pounds = operating_months(biowaste, cases, ["facility"]).select(*month, "bio_weight")
     hours = checkpointed(hours.join(pounds, month))
 
-    totals = hours.groupBy("service_line").agg(F.sum("hours").alias("total_hours"))
+    totals = hours.groupBy("service_line").agg(F.sum("surg_hours").alias("total_hours"))
     lines = sorted(row.service_line for row in totals.take(MAX_SERVICE_LINES + 1))
     if len(lines) > MAX_SERVICE_LINES:
         raise InputError(f"service_line has more than {MAX_SERVICE_LINES} different values")
@@ -39,7 +35,8 @@ def fit_rates(biowaste: DataFrame, cases: DataFrame) -> DataFrame:
         return totals.withColumn("lbs_per_hour", F.lit(0.0))
 
     place = F.array_position(F.lit(lines), F.col("service_line")).cast("int") - 1
-    point = F.array_append(dense_vector(place, F.col("hours"), len(lines)), F.max("bio_weight"))
+    hours_by_line = dense_vector(place, F.col("surg_hours"), len(lines))
+    point = F.array_append(hours_by_line, F.max("bio_weight"))
     points = hours.groupBy(month).agg(point.alias("point")).select("point")
     products = summed_matrix(points, lambda rows: rows.T @ rows, (len(lines) + 1,) * 2)
     rates = nonnegative_least_squares(products[:-1, :-1], products[:-1, -1])

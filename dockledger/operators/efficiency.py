@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.execution import with_computed
-from dockledger.functions.numbers import coerce_number, round_metric
+from dockledger.functions.numbers import coerce_number, net_sum, round_metric
 from dockledger.functions.periods import (
     INDEX_FACTOR,
     MONTH_NAMES,
@@ -28,35 +28,37 @@ from dockledger.operators.ranking import with_position
 from dockledger.sources.documents import POINT_KEYS
 
 PERIOD = ("year", "month")
-MEASURES = ("bio_rows", "case_rows", "bio_weight", "surg_hours")
+# The amount that each log adds up, and the name of its row count.
+ROW_COUNTS = {"bio_weight": "bio_rows", "surg_hours": "case_rows"}
 
 
-def biowaste_entries(biowaste: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Waste log rows with a clean period. Unreadable weights count as 0."""
-    return biowaste.select(*by, *_clean_period(), coerce_number("weight_lbs").alias("bio_weight"))
+def with_period(log: DataFrame) -> DataFrame:
+    """Add the clean ``year`` and ``month`` texts. Case matters, and null reads as ``nan``."""
+    return log.withColumns({"year": clean_year("year_text"), "month": clean_text("month_text")})
 
 
-def case_entries(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Case log rows with a clean period. Unreadable lengths count as 0."""
-    return cases.select(*by, *_clean_period(), coerce_number("surgery_hours").alias("surg_hours"))
+def monthly_biowaste(biowaste: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``bio_rows`` and ``bio_weight`` per period. Unreadable weights count as 0."""
+    return _sum_by_period(_biowaste_entries(biowaste, by), by)
+
+
+def monthly_surgery_hours(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``case_rows`` and ``surg_hours`` per period. Unreadable lengths count as 0."""
+    return _sum_by_period(_case_entries(cases, by), by)
 
 
 def period_sums(biowaste: DataFrame, cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Row counts and sums of both logs per period text. A log without rows has a null sum."""
-    entries = biowaste_entries(biowaste, by).unionByName(
-        case_entries(cases, by), allowMissingColumns=True
-    )
-    return entries.groupBy(*by, *PERIOD).agg(
-        F.count("bio_weight").alias("bio_rows"),
-        F.count("surg_hours").alias("case_rows"),
-        F.sum("bio_weight").alias("bio_weight"),
-        F.sum("surg_hours").alias("surg_hours"),
+    """Both of the above, side by side. A log without rows in a period has a null sum."""
+    entries = _biowaste_entries(biowaste, by).unionByName(
+        _case_entries(cases, by), allowMissingColumns=True
     )
+    return _sum_by_period(entries, by)
 
 
 def summed_measures() -> list[Column]:
     """Aggregates that add up rows of ``period_sums``."""
-    return [F.sum(name).alias(name) for name in MEASURES]
+    counts = [F.sum(name).alias(name) for name in ROW_COUNTS.values()]
+    return counts + [net_sum(name).alias(name) for name in ROW_COUNTS]
 
 
 def in_both_logs() -> Column:
@@ -135,10 +137,23 @@ def repaired_series(sums: DataFrame, factor: float = INDEX_FACTOR) -> DataFrame:
         .groupBy("month_year")
         .agg(*summed_measures(), F.sum(repaired).alias("repaired_rows"))
     )
-    return months.where(in_both_logs()).select(
-        "month_year", "bio_weight", "surg_hours", index_ratio(factor).alias("ratio"), "repaired_rows"
-    )
+    matched = months.where(in_both_logs()).withColumn("ratio", index_ratio(factor))
+    return matched.select("month_year", "bio_weight", "surg_hours", "ratio", "repaired_rows")
+
 
+def _biowaste_entries(biowaste: DataFrame, by: Sequence[str]) -> DataFrame:
+    pounds = coerce_number("weight_lbs").alias("bio_weight")
+    return with_period(biowaste).select(*by, *PERIOD, pounds)
 
-def _clean_period() -> list[Column]:
-    return [clean_year("year_text").alias("year"), clean_text("month_text").alias("month")]
+
+def _case_entries(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    hours = coerce_number("surgery_hours").alias("surg_hours")
+    return with_period(cases).select(*by, *PERIOD, hours)
+
+
+def _sum_by_period(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    amounts = [name for name in ROW_COUNTS if name in entries.columns]
+    return entries.groupBy(*by, *PERIOD).agg(
+        *(F.count(name).alias(ROW_COUNTS[name]) for name in amounts),
+        *(net_sum(name).alias(name) for name in amounts),
+    )

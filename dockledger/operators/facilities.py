@@ -7,10 +7,17 @@ facility, so the calendar bounds their size.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed, join_group_facts
+from dockledger.execution import checkpointed, join_group_facts, with_computed
 from dockledger.functions.dates import month_index
+from dockledger.functions.numbers import SUM_NOISE, plain_number
 from dockledger.functions.periods import INDEX_FACTOR, calendar_month, scaled_ratio
-from dockledger.operators.efficiency import PERIOD, biowaste_entries, calendar_periods, index_ratio
+from dockledger.operators.efficiency import (
+    PERIOD,
+    calendar_periods,
+    index_ratio,
+    monthly_biowaste,
+    with_period,
+)
 from dockledger.operators.ranking import order_statistics, with_position
 from dockledger.operators.records import weight_by
 
@@ -21,19 +28,19 @@ MIN_BASELINE_MONTHS = 6
 SPIKE_THRESHOLD = 1.25
 
 MIN_REGRESSION_POINTS = 3
-# Sums that differ by less than this fraction differ only in the order of their additions.
-SUM_NOISE = 1e-12
 
 
 def monthly_changes(months: DataFrame, factor: float = INDEX_FACTOR) -> DataFrame:
     """Split each month's change of the index into the parts due to waste and to hours."""
-    month_before = Window.orderBy(month_index("month_year")).rangeBetween(-1, -1)
-    previous_weight = F.max("bio_weight").over(month_before)
-    previous_hours = F.max("surg_hours").over(month_before)
+    months = checkpointed(months.withColumn("index", month_index("month_year")))
+    before = months.select(F.col("index") + 1, "bio_weight", "surg_hours")
+    before = before.toDF("index", "previous_weight", "previous_hours")
+
+    previous_weight, previous_hours = F.col("previous_weight"), F.col("previous_hours")
     previous_ratio = scaled_ratio(previous_weight, previous_hours, factor)
     change = index_ratio(factor) - previous_ratio
     waste_effect = scaled_ratio(F.col("bio_weight") - previous_weight, previous_hours, factor)
-    return months.select(
+    return months.join(before, "index", "left").select(
         "month_year",
         index_ratio(factor).alias("ratio"),
         previous_ratio.alias("previous_ratio"),
@@ -94,7 +101,8 @@ def hours_regression(months: DataFrame) -> DataFrame:
 def load_utilization(biowaste: DataFrame) -> DataFrame:
     """Per facility and month, the share of loads under half the facility's median load."""
     weight, count = F.col("bio_weight"), F.col("count")
-    loads = calendar_periods(biowaste_entries(biowaste, ["facility"])).where(weight > 0)
+    weighed = with_computed(biowaste, "bio_weight", plain_number("weight_lbs"))
+    loads = calendar_periods(with_period(weighed.where(weight > 0)))
     histogram = checkpointed(loads.groupBy("facility", "month_year", weight).count())
 
     middle = {"low": lambda size: F.ceil(size / 2), "high": lambda size: F.floor(size / 2) + 1}
@@ -116,10 +124,11 @@ def load_utilization(biowaste: DataFrame) -> DataFrame:
 
 def reconcile_biohazard(biohazard_records: DataFrame, biowaste: DataFrame) -> DataFrame:
     """Monthly pounds in each facility's own log against those on its dock manifests."""
-    periods = biowaste_entries(biowaste, ["facility"]).groupBy("facility", *PERIOD)
     # Periods outside the calendar stay for now: they too show that a site is a facility.
-    logged = periods.agg(F.sum("bio_weight").alias("log_weight")).select(
-        "facility", calendar_month(*map(F.col, PERIOD)).alias("month_year"), "log_weight"
+    logged = monthly_biowaste(biowaste, ["facility"]).select(
+        "facility",
+        calendar_month(*map(F.col, PERIOD)).alias("month_year"),
+        F.col("bio_weight").alias("log_weight"),
     )
     shipped = weight_by(biohazard_records, "site_name", "month_year")
     shipped = shipped.toDF("facility", "month_year", "manifest_weight")

@@ -21,6 +21,7 @@ RECOVERABLE_WEIGHTS = {
 
 PICKUP = ("manifest_no", "service_day", "site_name", "material_class", "weight")
 
+MAX_FILING_AGE_DAYS = 730
 MIN_OUTLIER_GROUP = 20
 OUTLIER_FENCE = 3.0
 AUDIT_SAMPLE_SIZE = 20
@@ -83,8 +84,8 @@ def line_funnel(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def unreadable_weights(records: DataFrame) -> DataFrame:
-    """Per site and kind of slip, the weights read as 0 and the pounds that they meant."""
+def recover_weights(records: DataFrame) -> DataFrame:
+    """The records whose weight reads as 0, with the ``reason`` and the ``recoverable_lbs``."""
     text, reason = F.col("text"), F.col("reason")
     unread = records.where(plain_number("weight_lbs").isNull())
     kinds = [F.when(text.rlike(pattern), kind) for kind, pattern in RECOVERABLE_WEIGHTS.items()]
@@ -93,9 +94,27 @@ def unreadable_weights(records: DataFrame) -> DataFrame:
     )
     digits = F.when(reason.isin(*RECOVERABLE_WEIGHTS), F.regexp_replace(text, r"[^-.\d]", ""))
     unit = F.when(reason == "kilograms", POUNDS_PER_KILOGRAM).otherwise(1.0)
-    return judged.groupBy("site_name", "reason").agg(
-        F.count("*").alias("record_count"),
-        sum_or_zero(digits.cast("double") * unit).alias("recoverable_lbs"),
+    return judged.withColumn("recoverable_lbs", F.zeroifnull(digits.cast("double") * unit))
+
+
+def unreadable_weights(records: DataFrame) -> DataFrame:
+    """Per site and kind of slip, the weights read as 0 and the pounds that they meant."""
+    return (
+        recover_weights(records)
+        .groupBy("site_name", "reason")
+        .agg(F.count("*").alias("record_count"), F.sum("recoverable_lbs").alias("recoverable_lbs"))
+    )
+
+
+def misdated_records(
+    identified: DataFrame, deliveries: DataFrame, max_age: int = MAX_FILING_AGE_DAYS
+) -> DataFrame:
+    """Records dated after their first line landed, or more than ``max_age`` days before that."""
+    age = F.datediff(F.col("landed_at").cast("date"), "service_day")
+    problem = F.when(age < 0, "future").when(age > max_age, "too_old")
+    judged = identified.join(deliveries, "delivery_id").withColumn("problem", problem)
+    return judged.dropna(subset="problem").select(
+        *LINE_ID, "file_path", "site_name", "service_day", "landed_at", "weight", "problem"
     )
 
 

@@ -1,8 +1,7 @@
 """Positions, running totals and exact quantiles over groups of any size.
 
 A window puts a whole group into one task. These operators cut the sorted rows into even slices,
-count within each slice, and add what the group's earlier slices hold. Grouping columns must not
-be null.
+count within each slice, and add what the group's earlier slices hold.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -17,14 +16,14 @@ def with_running_count(
     rows: DataFrame, count: Column, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``running_count``, the sum of ``count`` up to each row, and the ``group_count``."""
+    # As one struct, the group is a join key even if it has null columns or none at all.
+    slice_columns = {"_group": F.struct(F.lit(True), *by), "_slice": F.spark_partition_id()}
+    slice_id, size, group = list(slice_columns), F.col("_size"), Window.partitionBy("_group")
+
     # Slice limits are sampled, so they are fixed by a checkpoint before two branches read them.
-    sliced = checkpointed(
-        rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
-    slice_id = [*by, "_slice"]
-    size = F.col("_size")
-    group = Window.partitionBy(*by)
-    offsets = sliced.groupBy(slice_id).agg(F.sum(count).alias("_size")).select(
+    sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumns(slice_columns))
+    sizes = sliced.groupBy(slice_id).agg(F.sum(count).alias("_size"))
+    offsets = sizes.select(
         *slice_id,
         (F.sum(size).over(group.orderBy("_slice")) - size).alias("_offset"),
         F.sum(size).over(group).alias("group_count"),

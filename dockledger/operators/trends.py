@@ -4,17 +4,32 @@ Records are summed before any window, so a window holds one site's months or yea
 records the site has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockledger.execution import checkpointed, join_group_facts
 from dockledger.functions.dates import month_from_index, month_index, year_key
-from dockledger.functions.numbers import share_of
+from dockledger.functions.numbers import share_of, sum_or_zero
+from dockledger.functions.text import is_placeholder, normalize_text
 from dockledger.operators.ranking import first_rows
 from dockledger.operators.records import exclude_placeholders, weight_by
 
 TOP_SITE_COUNT = 10
 
+# The material classes that are recycled, composted or reused.
+DIVERTED_CLASSES = (
+    "Blue Wrap",
+    "Cardboard",
+    "Compost",
+    "Confidential Paper",
+    "E-Waste",
+    "Linen Reuse",
+    "Recycling",
+    "X-Ray Film",
+)
+
 
 def month_gaps(records: DataFrame) -> DataFrame:
     """The runs of months without a record between two months in which a site reported."""
@@ -50,14 +65,9 @@ def material_mix(records: DataFrame) -> DataFrame:
     site_year = ["site_name", "year"]
     sums = checkpointed(weight_by(records, *site_year, "material_class"))
     totals = weight_by(sums, *site_year).withColumnRenamed("weight", "total")
-
-    def year_before(name: str, *by: str) -> Column:
-        in_order = Window.partitionBy(*by).orderBy(F.col("year").cast("int"))
-        return F.max(name).over(in_order.rangeBetween(-1, -1))
-
     mix = join_group_facts(
-        sums.withColumn("previous_weight", year_before("weight", "site_name", "material_class")),
-        totals.withColumn("previous_total", year_before("total", "site_name")),
+        sums.withColumn("previous_weight", _year_before("weight", "site_name", "material_class")),
+        totals.withColumn("previous_total", _year_before("total", "site_name")),
         site_year,
     )
     return mix.select(
@@ -67,6 +77,24 @@ def material_mix(records: DataFrame) -> DataFrame:
     )
 
 
+def diversion(records: DataFrame, diverted: Sequence[str] = DIVERTED_CLASSES) -> DataFrame:
+    """Per site and year, the share of classified weight that was diverted, and its yearly change.
+
+    Classes match in any case and spacing. Records without a class are shown but count neither way.
+    """
+    weight = F.col("weight")
+    spellings = [normalize_text(F.lit(name)) for name in diverted]
+    is_diverted = normalize_text("material_class").isin(spellings)
+    years = records.groupBy("site_name", "year").agg(
+        F.sum(weight).alias("weight"),
+        sum_or_zero(F.when(is_placeholder("material_class"), weight)).alias("unclassified_weight"),
+        sum_or_zero(F.when(is_diverted, weight)).alias("diverted_weight"),
+    )
+    rate = share_of(F.col("diverted_weight"), weight - F.col("unclassified_weight"))
+    change = rate - _year_before(rate, "site_name")
+    return years.withColumns({"diversion_rate": rate, "rate_change": change})
+
+
 def heaviest_sites(records: DataFrame, count: int = TOP_SITE_COUNT) -> DataFrame:
     """The sites with the most weight of each class and year, and their share of all sites."""
     group = ["year", "material_class"]
@@ -76,3 +104,9 @@ def heaviest_sites(records: DataFrame, count: int = TOP_SITE_COUNT) -> DataFrame
     totals = weight_by(named, *group).withColumnRenamed("weight", "total")
     share = share_of(F.col("weight"), F.col("total")).alias("share")
     return top.join(totals, group).select(*group, "position", "site_name", "weight", share)
+
+
+def _year_before(value: Column | str, *by: str) -> Column:
+    """The value in the group's row of the calendar year before; null if there is none."""
+    in_order = Window.partitionBy(*by).orderBy(F.col("year").cast("int"))
+    return F.max(value).over(in_order.rangeBetween(-1, -1))

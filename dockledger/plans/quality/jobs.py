@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.operators import labels, quality, summary
+from dockledger.operators import corrections, labels, quality, summary
 from dockledger.operators.records import LINE_ID
 from dockledger.plans.inputs import load_identified_records, load_records
 from dockledger.plans.publishing import store_table
@@ -37,6 +37,14 @@ def manifest_conflicts(spark: SparkSession, tables: str) -> DataFrame:
     return quality.conflicting_manifests(load_records(spark, tables))
 
 
+def implausible_dates(
+    spark: SparkSession, tables: str, max_age: int = quality.MAX_FILING_AGE_DAYS
+) -> DataFrame:
+    """Find valid dates that cannot be right, which put stray months on the trend line."""
+    records = load_identified_records(spark, tables)
+    return quality.misdated_records(records, DELIVERIES.read(spark, tables), max_age)
+
+
 def weight_outliers(
     spark: SparkSession, tables: str, fence: float = quality.OUTLIER_FENCE
 ) -> DataFrame:
@@ -61,6 +69,11 @@ def site_alias_groups(spark: SparkSession, tables: str) -> DataFrame:
     return labels.alias_groups(load_records(spark, tables))
 
 
+def corrected_site_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Restate each site's yearly total with spellings merged and known slips put right."""
+    return corrections.corrected_totals(load_records(spark, tables))
+
+
 def grid_reconciliation(
     spark: SparkSession, tables: str, years: Sequence[str] = summary.CHART_YEARS
 ) -> DataFrame:

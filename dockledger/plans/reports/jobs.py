@@ -1,5 +1,7 @@
 """Reports on the clean waste records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators import sketches, trends
@@ -21,6 +23,13 @@ def material_mix_by_year(spark: SparkSession, tables: str) -> DataFrame:
     return trends.material_mix(load_records(spark, tables))
 
 
+def diversion_rates(
+    spark: SparkSession, tables: str, diverted: Sequence[str] = trends.DIVERTED_CLASSES
+) -> DataFrame:
+    """Give the share of each site's yearly waste that was recycled, composted or reused."""
+    return trends.diversion(load_records(spark, tables), diverted)
+
+
 def top_sites(spark: SparkSession, tables: str, count: int = trends.TOP_SITE_COUNT) -> DataFrame:
     """Name the sites that produce the most of each material class each year."""
     return trends.heaviest_sites(load_records(spark, tables), count)

@@ -1,10 +1,13 @@
 """The two JSON documents that a dashboard page loads, parsed as strictly as a browser does."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.execution import with_computed
+from dockledger.execution import no_rows, with_computed
 from dockledger.functions.numbers import plain_number
+from dockledger.sources.files import FileSystem
 
 WASTE, EFFICIENCY = "waste", "efficiency"
 
@@ -37,9 +40,12 @@ _STRICT = {
 }
 
 
-def read_document_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Single-document JSON files, one row of ``json_text`` each."""
-    return spark.read.text(paths, wholetext=True).toDF("json_text")
+def read_document_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Single-document JSON files, one row of ``json_text`` each. Missing files add nothing."""
+    present = [path for path in paths if FileSystem(spark, path).exists(path)]
+    if not present:
+        return no_rows(spark, "json_text string")
+    return spark.read.text(present, wholetext=True).toDF("json_text")
 
 
 def parse_waste(docs: DataFrame, text: Column | str = "json_text") -> DataFrame:

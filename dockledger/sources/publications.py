@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from dockledger.functions.numbers import sum_or_zero
 from dockledger.sources import documents
 from dockledger.sources.documents import LABEL_LISTS, POINT_KEYS, RECORD_KEYS
-from dockledger.sources.files import FileSystem
 from dockledger.sources.store import Draft, Version
 
 RECORDS, LABELS, SERIES = "records", "labels.json", "efficiency.json"
@@ -78,10 +77,8 @@ def read_labels(version: Version) -> DataFrame:
 
 def read_efficiency(version: Version) -> DataFrame:
     """The published series. It is optional: a missing or invalid one gives no rows."""
-    spark = version.spark
     paths = version.paths(SERIES) if version.has(SERIES) else []
-    present = list(filter(FileSystem(spark, version.location).exists, paths))
-    series = documents.parse_efficiency(documents.read_document_files(spark, present))
+    series = documents.parse_efficiency(documents.read_document_files(version.spark, paths))
     return documents.numbered_entries(series, "points")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from dockledger.errors import StoreError
+from dockledger.execution import no_rows
 from dockledger.sources.files import FileSystem
 
 # How many parts a growing table may have.
@@ -50,7 +51,9 @@ class Version:
 
     def table_so_far(self, name: str, schema: StructType | str) -> DataFrame:
         """Like ``table``, but without rows if the table has not been written yet."""
-        return self.spark.read.schema(schema).parquet(*(self.paths(name) if self.has(name) else []))
+        if not self.has(name):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*self.paths(name))
 
 
 def current_version(spark: SparkSession, location: str) -> Version:

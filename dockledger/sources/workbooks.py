@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from dockledger.execution import no_rows
 from dockledger.sources.files import FileSystem
 from dockledger.sources.tables import NO_FILE_IS_TOO_OLD, WORKBOOKS
 from dockledger.sources.xlsx import Workbook
@@ -79,7 +80,7 @@ def scan_workbooks(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     files = FileSystem(spark, root)
     present = [f"{root}/{folder}" for folder in folders if files.exists(f"{root}/{folder}")]
     if not present:
-        return spark.createDataFrame([], WORKBOOKS.schema)
+        return no_rows(spark, WORKBOOKS.schema)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
     root = files.qualified(root)
     scanned = _as_workbooks(scan, root)

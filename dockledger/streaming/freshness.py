@@ -39,10 +39,10 @@ def refresh_site_status(
 
     def update(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(batch.sparkSession, output)
-        landings = DELIVERIES.read(batch.sparkSession, tables)
-        landed = batch.join(landings, "delivery_id")
+        days = batch.groupBy("delivery_id", "site_name").agg(F.max("service_day").alias("day"))
+        landed = days.join(DELIVERIES.read(batch.sparkSession, tables), "delivery_id")
         known = draft.base.table_so_far(STATUS, STATUS_SCHEMA).select(*_REPORT)
-        reports = known.union(landed.select("site_name", "landed_at", "service_day"))
+        reports = known.union(landed.select("site_name", "landed_at", "day"))
         draft.write_table(STATUS, site_status(reports, overdue_after))
         draft.commit(batch_id=batch_id)
 

@@ -9,11 +9,11 @@ import pytest
 from dockledger.operators import quality
 from dockledger.operators.labels import alias_groups
 from dockledger.operators.records import identified_records
-from dockledger.plans.quality.jobs import audit_sample, site_alias_groups
+from dockledger.plans.quality.jobs import audit_sample, corrected_site_totals, site_alias_groups
 from dockledger.plans.reports.jobs import distinct_manifests, weight_quantiles
 from dockledger.sources.tables import MANIFEST_ROWS
 from tests import brute_force
-from tests.support import assert_rows, cleaned
+from tests.support import assert_rows, cleaned, numbered_lines, write_tables
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -103,6 +103,32 @@ def test_aliases_chain_and_see_the_whole_label(spark):
     assert sizes == {"boat": 4, "cta": 1, "1": 3, "a2": 1, long + "ab": 1, long + "cd": 1}
 
 
-@pytest.mark.parametrize("job", [weight_quantiles, distinct_manifests, audit_sample, site_alias_groups])
+def test_corrections_merge_spellings_drop_repeats_and_recover_weights(spark, tmp_path):
+    cells = [
+        ("2024-10-05", "North", "Sharps", "100", "M1"),
+        ("10/5/2024", "North ", "Sharps", "100", "M1"),
+        ("2024-11-01", "NORT", "Sharps", "1,200", "M2"),
+        ("2025-01-01", "north", None, "10 kg"),
+        ("2025-01-01", None, None, "about 5"),
+    ]
+    assert_rows(
+        corrected_site_totals(spark, write_tables(tmp_path, manifest_rows=numbered_lines(cells))),
+        [
+            ("North", "2024", 2, 200, 100, 1200, 1300),
+            ("North", "2025", 1, 0, 0, 22.0462, 22.0462),
+            ("nan", "2025", 1, 0, 0, 0, 0),
+        ],
+    )
+
+
+def test_corrections_start_from_the_whole_published_weight(spark, tables):
+    result = corrected_site_totals(spark, tables).toPandas()
+    assert result.published_weight.sum() == cleaned("records", tables).weight.sum()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [weight_quantiles, distinct_manifests, audit_sample, site_alias_groups, corrected_site_totals],
+)
 def test_empty_tables_give_no_rows(spark, empty, job):
     assert job(spark, empty).collect() == []
