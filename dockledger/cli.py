@@ -81,7 +81,6 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option)
     elif isinstance(default, bool):
         command.add_argument(option, default=default, action=argparse.BooleanOptionalAction)
-    elif isinstance(default, tuple):
-        command.add_argument(option, default=default, nargs="+", help="default: %(default)s")
     else:
-        command.add_argument(option, default=default, type=type(default), help="default: %(default)s")
+        shape = {"nargs": "+"} if isinstance(default, tuple) else {"type": type(default)}
+        command.add_argument(option, default=default, help="default: %(default)s", **shape)

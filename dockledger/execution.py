@@ -73,10 +73,11 @@ def join_group_facts(
 ) -> DataFrame:
     """Join one aggregate row per group back to the group's rows, hot groups included.
 
-    Adaptive execution cannot split a hot key while one side of the join comes straight out of an
-    aggregation on that key, so the facts are checkpointed first.
+    The facts are written out first. Spark then broadcasts them if their measured size allows it,
+    and the rows are not shuffled at all. Otherwise adaptive execution splits the hot keys, which it
+    cannot do while one side of the join comes straight out of an aggregation on those keys.
     """
-    return rows.join(checkpointed(facts), list(keys), how)
+    return rows.join(written(facts), list(keys), how)
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

@@ -11,7 +11,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed
+from dockledger.execution import written
 from dockledger.operators.ranking import first_rows
 from dockledger.sources.store import Draft, current_version
 
@@ -33,7 +33,7 @@ def apply_deliveries(lines: DataFrame, deliveries: DataFrame, location: str) ->
     if stored.has(FILES):
         versions = versions.unionByName(stored.table(FILES).withColumn("is_new", F.lit(False)))
     newest_first = [F.desc("landed_at"), F.desc("delivery_id"), "is_new"]
-    files = checkpointed(first_rows(versions, 1, newest_first, by=["file_path"]))
+    files = written(first_rows(versions, 1, newest_first, by=["file_path"]))
     changed_files = files.where("is_new").count()
     if stored.has(FILES) and changed_files == 0:
         return

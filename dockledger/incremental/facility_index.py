@@ -1,7 +1,7 @@
 """A stored table of each facility's monthly index, merged from new log rows only.
 
 The table keeps sums, also of periods that just one log has so far, so old rows are never read
-again. Log rows may rightly repeat, so a repeated load is recognized by its name.
+again. The ids of the merged rows are committed with it, so loads may overlap or be repeated.
 """
 
 import logging
@@ -9,6 +9,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockledger.execution import checkpointed
 from dockledger.functions.periods import INDEX_FACTOR
 from dockledger.operators import efficiency
 from dockledger.sources.store import Draft, current_version
@@ -19,18 +20,16 @@ PERIODS = "periods"
 PERIOD_KEY = ("facility", *efficiency.PERIOD)
 
 
-def merge_logs(biowaste: DataFrame, cases: DataFrame, location: str, load_name: str) -> None:
-    """Add log rows to the stored sums, unless a load of this name has been committed."""
+def merge_logs(biowaste: DataFrame, cases: DataFrame, location: str) -> None:
+    """Add to the stored sums those log rows that no earlier load has brought."""
     draft = Draft(biowaste.sparkSession, location)
-    loads = draft.base.facts.get("loads", [])
-    if load_name in loads:
-        log.info("Load %s is already in %s", load_name, location)
-        return
-
-    sums = efficiency.period_sums(biowaste, cases, ["facility"]).withColumns(
-        {"touched": F.lit(True), "was_listed": F.lit(False)}
-    )
+    new_rows = _claim_new(draft, biowaste, "entry_id"), _claim_new(draft, cases, "case_row_id")
+    sums = checkpointed(efficiency.period_sums(*new_rows, ["facility"]))
+    sums = sums.withColumns({"touched": F.lit(True), "was_listed": F.lit(False)})
     if draft.base.has(PERIODS):
+        if sums.isEmpty():
+            log.info("No new log rows for %s", location)
+            return
         flags = {"touched": F.lit(False), "was_listed": efficiency.in_both_logs()}
         sums = sums.unionByName(draft.base.table(PERIODS).drop("action").withColumns(flags))
 
@@ -39,11 +38,24 @@ def merge_logs(biowaste: DataFrame, cases: DataFrame, location: str, load_name:
         *efficiency.summed_measures(), action.otherwise("unchanged").alias("action")
     )
     draft.write_table(PERIODS, merged)
-    draft.commit(loads=[*loads, load_name])
-    log.info("Merged load %s into %s", load_name, location)
+    draft.commit()
 
 
-def read_facility_index(spark: SparkSession, location: str, factor: float = INDEX_FACTOR) -> DataFrame:
+def read_facility_index(
+    spark: SparkSession, location: str, factor: float = INDEX_FACTOR
+) -> DataFrame:
     """The periods that both logs have, each with what the last load did to it."""
     periods = efficiency.matched_periods(current_version(spark, location).table(PERIODS), factor)
     return periods.select(*PERIOD_KEY, "bio_weight", "surg_hours", "metric", "action")
+
+
+def _claim_new(draft: Draft, rows: DataFrame, row_id: str) -> DataFrame:
+    """The rows whose id is not stored yet. Their ids are added to the draft."""
+    merged_ids = f"merged_{row_id}s"
+    if draft.base.has(merged_ids):
+        # Ids are given on landing, so this filter lets Parquet skip nearly all earlier loads.
+        (lowest,) = rows.agg(F.min(row_id)).first()
+        known = draft.base.table(merged_ids).where(F.col(row_id) >= lowest)
+        rows = checkpointed(rows.join(known, row_id, "left_anti"))
+    draft.extend_table(merged_ids, rows.select(row_id))
+    return rows

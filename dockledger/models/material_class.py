@@ -52,14 +52,16 @@ def review_queue(identified: DataFrame, min_odds: float = MIN_ODDS_AGAINST) -> D
     shown = (*LINE_ID, "service_day", *_PICKUP)
     # Pickups that are alike in all these are of one kind, and each kind is judged only once.
     traits = ("material_class", "container_type", "band", "hauler", "notes")
-    records = checkpointed(_with_band(identified.select(*shown)).withColumn("kind", digest(*traits)))
+    banded = _with_band(identified.select(*shown))
+    records = checkpointed(banded.withColumn("kind", digest(*traits)))
     labelled = exclude_placeholders(records, "material_class")
     verdicts = _judge_kinds(checkpointed(labelled.groupBy("kind", *traits).count()))
 
     misfits = verdicts.where(F.col("misfit_score") >= math.log(min_odds))
     columns = (*shown, "likely_class", "odd_cells", "misfit_score")
     suspects = checkpointed(join_group_facts(records, misfits, ["kind"]).select(*columns))
-    return with_position(suspects, [F.desc("misfit_score"), *LINE_ID]).select("position", *columns)
+    ranked = with_position(suspects, [F.desc("misfit_score"), *LINE_ID], kind="bigint")
+    return ranked.select("position", *columns)
 
 
 def _judge_kinds(kinds: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dockledger.errors import InputError
 from dockledger.execution import checkpointed
 from dockledger.functions.dates import month_from_index, month_index
-from dockledger.models.moments import dense_vector, summed_matrix
+from dockledger.models.moments import dense_vector, sparse_vector, summed_matrix
 from dockledger.operators.records import exclude_placeholders, weight_by
 
 # The fit stops after a step this small. The error left is about its square.
@@ -33,13 +33,14 @@ def estimate_missing_months(records: DataFrame, first_year: int, last_year: int)
     slot, weight = F.col("slot"), F.col("weight")
     slotted = records.withColumn("slot", month_index("month_year") - start)
     sums = weight_by(slotted.where(slot.between(0, width - 1)), "site_name", "slot")
-    sites = sums.where(weight > 0).groupBy("site_name").agg(
-        dense_vector(slot, weight, width).alias("weights"),
+    observed = exclude_placeholders(sums, "site_name").where(weight > 0)
+    sites = observed.groupBy("site_name").agg(
+        sparse_vector(slot, weight).alias("weights"),
         F.sum(weight).alias("total"),
         F.min(slot).alias("first"),
         F.max(slot).alias("last"),
     )
-    sites = exclude_placeholders(checkpointed(sites), "site_name")
+    sites = checkpointed(sites.withColumn("weights", dense_vector("weights", width)))
 
     factors, groups = (F.lit(array.tolist()) for array in _fit(sites.select("weights"), width))
     observed_factors = F.zip_with("weights", factors, lambda seen, factor: F.sign(seen) * factor)

@@ -8,11 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def dense_vector(place: Column, value: Column, width: int) -> Column:
-    """An aggregate: each of a group's values at its place from 0, and 0 at the other places."""
-    values = F.map_from_entries(F.collect_list(F.struct(place.cast("int"), value)))
-    zeros = F.map_from_arrays(F.sequence(F.lit(0), F.lit(width - 1)), F.array_repeat(F.lit(0.0), width))
-    return F.map_values(F.map_zip_with(zeros, values, lambda _, zero, known: F.coalesce(known, zero)))
+def sparse_vector(place: Column, value: Column) -> Column:
+    """An aggregate: a map from place to value. Rows with a negative place are left out."""
+    entry = F.when(place >= 0, F.struct(place.cast("int"), value))
+    return F.map_from_entries(F.collect_list(entry))
+
+
+def dense_vector(sparse: str, width: int) -> Column:
+    """The named ``sparse_vector`` as an array, with 0 at the places that it lacks."""
+    places = F.sequence(F.lit(0), F.lit(width - 1))
+    return F.transform(places, lambda place: F.zeroifnull(F.try_element_at(sparse, place)))
 
 
 def summed_matrix(

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from dockledger.errors import InputError
 from dockledger.execution import checkpointed, written
 
-# The model chooses among this many of the commonest labels. The rest are, in practice, typos.
-MAX_LABELS = 32
+# A label that fewer than one in this many examples have is taken for a typo, and is not learned.
+RAREST_LABEL = 1_000
 # A feature's label shares are blended with this many average examples.
 SMOOTHING = 2.0
 
@@ -50,9 +50,10 @@ class NaiveBayes:
         grouped = _feature_rows(examples).groupBy(*_FEATURE, F.col(label).alias("label"))
         counts = checkpointed(grouped.agg(F.sum(F.lit(copies)).alias("examples")))
         label_counts = counts.where(F.col("field") == _EVERY_EXAMPLE)
-        commonest = label_counts.orderBy(F.desc("examples"), "label").take(MAX_LABELS)
-        labels = [row.label for row in commonest]
-        priors = [row.examples / sum(row.examples for row in commonest) for row in commonest]
+        commonest = label_counts.orderBy(F.desc("examples"), "label").take(RAREST_LABEL)
+        total = sum(row.examples for row in commonest)
+        learned = [row for row in commonest if row.examples * RAREST_LABEL >= total]
+        labels, priors = [row.label for row in learned], [row.examples / total for row in learned]
 
         seen = F.map_from_entries(F.collect_list(F.struct("label", "examples")))
         by_feature = (

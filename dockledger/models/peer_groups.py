@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.execution import checkpointed, join_group_facts
-from dockledger.models.moments import dense_vector
+from dockledger.models.moments import dense_vector, sparse_vector
 from dockledger.operators.records import exclude_placeholders, merge_totals, record_totals
 
 GROUP_COUNT = 5
@@ -68,8 +68,9 @@ def _as_vectors(shares: DataFrame) -> DataFrame:
 
     site = ["site_name", "record_count"]
     on_axes = shares.groupBy(*site, axis).agg(F.sum("share").alias("share"))
-    vector = array_to_vector(dense_vector(F.col("axis"), F.col("share"), len(heaviest) + 1))
-    return checkpointed(on_axes.groupBy(site).agg(vector.alias("features")))
+    profiles = on_axes.groupBy(site).agg(sparse_vector(F.col("axis"), F.col("share")).alias("mix"))
+    vector = array_to_vector(dense_vector("mix", len(heaviest) + 1))
+    return checkpointed(profiles.select(*site, vector.alias("features")))
 
 
 def _assign(vectors: DataFrame, groups: int, seed: int) -> DataFrame:

@@ -2,45 +2,91 @@
 
 Waste is logged only by month, so the rates are the non-negative least squares fit of facility
 months' pounds to their hours by specialty. Spark reduces all months to one small matrix of
-products, from which the rates are solved exactly.
+products, from which a block of rates is solved exactly. One block usually holds every specialty.
+If it does not, blocks are refitted in turn until the error stops falling.
 """
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.errors import InputError
-from dockledger.execution import checkpointed
+from dockledger.execution import checkpointed, join_group_facts, written
+from dockledger.functions.numbers import sum_or_zero
 from dockledger.functions.text import clean_text
-from dockledger.models.moments import dense_vector, summed_matrix
+from dockledger.models.moments import dense_vector, sparse_vector, summed_matrix
 from dockledger.operators.efficiency import PERIOD, monthly_surgery_hours, operating_months
 
-# The matrix has a row and a column per specialty. More than this many are not specialties.
-MAX_SERVICE_LINES = 1_000
+LINES_PER_BLOCK = 256
+# Refitting stops when a block removes less than this fraction of the squared error.
+MIN_IMPROVEMENT = 1e-7
+
+_MONTH = ["facility", *PERIOD]
 
 
-def fit_rates(biowaste: DataFrame, cases: DataFrame) -> DataFrame:
+def fit_rates(
+    biowaste: DataFrame, cases: DataFrame, block_size: int = LINES_PER_BLOCK
+) -> DataFrame:
     """Each ``service_line`` with its ``total_hours`` and its ``lbs_per_hour``."""
-    month = ["facility", *PERIOD]
     named = cases.withColumn("service_line", clean_text("service_line"))
     hours = monthly_surgery_hours(named, ["facility", "service_line"])
-    pounds = operating_months(biowaste, cases, ["facility"]).select(*month, "bio_weight")
-    hours = checkpointed(hours.join(pounds, month))
+    pounds = operating_months(biowaste, cases, ["facility"]).select(*_MONTH, "bio_weight")
+    hours = checkpointed(hours.join(pounds, _MONTH))
 
     totals = hours.groupBy("service_line").agg(F.sum("surg_hours").alias("total_hours"))
-    lines = sorted(row.service_line for row in totals.take(MAX_SERVICE_LINES + 1))
-    if len(lines) > MAX_SERVICE_LINES:
-        raise InputError(f"service_line has more than {MAX_SERVICE_LINES} different values")
-    if not lines:
-        return totals.withColumn("lbs_per_hour", F.lit(0.0))
-
-    place = F.array_position(F.lit(lines), F.col("service_line")).cast("int") - 1
-    hours_by_line = dense_vector(place, F.col("surg_hours"), len(lines))
-    point = F.array_append(hours_by_line, F.max("bio_weight"))
-    points = hours.groupBy(month).agg(point.alias("point")).select("point")
-    products = summed_matrix(points, lambda rows: rows.T @ rows, (len(lines) + 1,) * 2)
-    rates = nonnegative_least_squares(products[:-1, :-1], products[:-1, -1])
-    return totals.withColumn("lbs_per_hour", F.get(F.lit(rates.tolist()), place))
+    rates = written(totals.withColumn("lbs_per_hour", F.lit(0.0)))
+    busiest = _leading_lines(rates, F.abs("total_hours"), block_size + 1)
+    if len(busiest) <= block_size:
+        return _refit(hours, rates, busiest)[0] if busiest else rates
+
+    # The busiest lines share their months with all others, so they are in every block.
+    core, error = busiest[: block_size // 2], math.inf
+    while True:
+        block = core + _most_promising(hours, rates, core, block_size - len(core))
+        previous_error = error
+        rates, error = _refit(hours, rates, block)
+        if not error < previous_error * (1 - MIN_IMPROVEMENT):
+            return rates
+        rates = written(rates)
+
+
+def _refit(hours: DataFrame, rates: DataFrame, block: list[str]) -> tuple[DataFrame, float]:
+    """Fit the rates of some lines while the others stay. Also returns the squared error."""
+    place = F.array_position(F.lit(block), F.col("service_line")).cast("int") - 1
+    left_over = F.max("bio_weight") - sum_or_zero(F.when(place < 0, _pounds_caused()))
+    months = hours.join(rates, "service_line").groupBy(_MONTH)
+    points = months.agg(sparse_vector(place, F.col("surg_hours")).alias("x"), left_over.alias("y"))
+    vectors = points.select(F.array_append(dense_vector("x", len(block)), F.col("y")))
+
+    products = summed_matrix(vectors, lambda rows: rows.T @ rows, (len(block) + 1,) * 2)
+    fitted = nonnegative_least_squares(products[:-1, :-1], products[:-1, -1])
+    signed = np.append(fitted, -1.0)
+    rate = F.coalesce(F.get(F.lit(fitted.tolist()), place), "lbs_per_hour")
+    return rates.withColumn("lbs_per_hour", rate), max(signed @ products @ signed, 0.0)
+
+
+def _most_promising(hours: DataFrame, rates: DataFrame, core: list[str], count: int) -> list[str]:
+    """The lines outside the core whose own rate could remove the most error."""
+    rated, length = hours.join(rates, "service_line"), F.col("surg_hours")
+    residual = (F.max("bio_weight") - F.sum(_pounds_caused())).alias("residual")
+    pull, size = F.sum(length * F.col("residual")), F.sum(length**2)
+    step = F.greatest(F.try_divide(pull, size), -F.max("lbs_per_hour"))
+    gains = (
+        join_group_facts(rated, rated.groupBy(_MONTH).agg(residual), _MONTH)
+        .where(~F.col("service_line").isin(core))
+        .groupBy("service_line")
+        .agg((step * (2 * pull - step * size)).alias("gain"))
+    )
+    return _leading_lines(gains, F.col("gain"), count)
+
+
+def _leading_lines(lines: DataFrame, merit: Column, count: int) -> list[str]:
+    return [row.service_line for row in lines.orderBy(merit.desc(), "service_line").take(count)]
+
+
+def _pounds_caused() -> Column:
+    return F.col("surg_hours") * F.col("lbs_per_hour")
 
 
 def nonnegative_least_squares(gram: np.ndarray, moment: np.ndarray) -> np.ndarray:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.errors import InputError
-from dockledger.execution import checkpointed
+from dockledger.execution import checkpointed, written
 from dockledger.functions.numbers import plain_number
 from dockledger.functions.text import clean_text
 from dockledger.operators.records import LINE_ID
@@ -63,7 +63,7 @@ def _fit(training: DataFrame) -> tuple[float | None, list[DataFrame]]:
     groups, effects = groups.withColumn("estimate", F.lit(intercept)), []
     unexplained = F.sum(log_sum - count * F.col("estimate")) / (F.sum(count) + SHRINKAGE)
     for term in TERMS:
-        effects.append(checkpointed(groups.groupBy(*term).agg(unexplained.alias("effect"))))
+        effects.append(written(groups.groupBy(*term).agg(unexplained.alias("effect"))))
         groups = _apply(groups, effects[-1])
     return intercept, effects
 

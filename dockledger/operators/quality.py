@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockledger.execution import checkpointed, join_group_facts
 from dockledger.functions.dates import coerce_date
-from dockledger.functions.numbers import coerce_number, plain_number, sum_or_zero
+from dockledger.functions.numbers import coerce_number, plain_number
 from dockledger.functions.text import clean_text, strip
 from dockledger.operators.ranking import first_rows, order_statistics
 from dockledger.operators.records import LINE_ID, exclude_placeholders, first_lines, is_blank
@@ -164,7 +164,9 @@ def heavy_outliers(identified: DataFrame, fence: float = OUTLIER_FENCE) -> DataF
     return compared.where(F.col("weight") > F.col("upper_limit"))
 
 
-def sample_per_site(identified: DataFrame, size: int = AUDIT_SAMPLE_SIZE, seed: int = 0) -> DataFrame:
+def sample_per_site(
+    identified: DataFrame, size: int = AUDIT_SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
     """Draw ``size`` records of each site, all equally likely.
 
     The lot of a record is a hash of its first line, so the draw depends on the seed and not on row

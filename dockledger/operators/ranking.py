@@ -36,11 +36,11 @@ def with_running_count(
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "position"
+    rows: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), kind: str = "int"
 ) -> DataFrame:
-    """Number the rows of each group from 1."""
+    """Add ``position``, of the type ``kind``, which numbers the rows of each group from 1."""
     counted = with_running_count(rows, F.lit(1), order, by)
-    return counted.select(*rows.columns, F.col("running_count").cast("int").alias(name))
+    return counted.select(*rows.columns, F.col("running_count").cast(kind).alias("position"))
 
 
 def order_statistics(

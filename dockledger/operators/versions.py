@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed
+from dockledger.execution import written
 from dockledger.functions.numbers import sum_or_zero
 from dockledger.operators.ranking import with_position
 
@@ -15,14 +15,15 @@ def link_versions(versions: DataFrame, series: str, moment: str, key: str) -> Da
 
     Versions are ordered by ``moment`` and then ``key``. One series may hold any share of them.
     """
-    numbered = with_position(versions, order=[moment, key], by=[series], name="version_no")
+    numbered = with_position(versions, order=[moment, key], by=[series])
+    numbered = numbered.withColumnRenamed("position", "version_no")
     successors = numbered.select(
         series,
         (F.col("version_no") - 1).alias("version_no"),
         F.col(key).alias("next_key"),
         F.col(moment).alias("next_at"),
     )
-    return checkpointed(numbered.join(successors, [series, "version_no"], "left"))
+    return written(numbered.join(successors, [series, "version_no"], "left"))
 
 
 def content_changes(

@@ -66,7 +66,7 @@ def records_month_refresh(
     output = output or fresh_location(spark, "output")
     lines = MANIFEST_ROWS.read(spark, tables)
     early = DELIVERIES.read(spark, tables).where(_landed_before(cutoff))
-    before, since = _load_names(cutoff)
+    before, since = f"before {cutoff}", f"since {cutoff}"
     monthly_records.load_lines(lines.join(early, "delivery_id", "left_semi"), output, before)
     monthly_records.load_lines(lines.join(early, "delivery_id", "left_anti"), output, since)
     return monthly_records.month_actions(monthly_records.read_monthly_records(spark, output), since)
@@ -79,14 +79,10 @@ def efficiency_series_upsert(
     output = output or fresh_location(spark, "output")
     biowaste, cases = load_logs(spark, tables)
     early = _landed_before(cutoff)
-    for load_name, in_load in zip(_load_names(cutoff), (early, ~early)):
-        facility_index.merge_logs(biowaste.where(in_load), cases.where(in_load), output, load_name)
+    for in_load in (early, ~early):
+        facility_index.merge_logs(biowaste.where(in_load), cases.where(in_load), output)
     return facility_index.read_facility_index(spark, output)
 
 
 def _landed_before(cutoff: str) -> Column:
     return F.col("landed_at") < F.lit(cutoff).cast("timestamp_ntz")
-
-
-def _load_names(cutoff: str) -> tuple[str, str]:
-    return f"before {cutoff}", f"since {cutoff}"

@@ -40,8 +40,8 @@ def waste_sheet_ingest(spark: SparkSession, tables: str, output: str | None = No
     rejected = layouts.where("layout.rejected").select("sheet_id", "file_path", names)
     report_problems(draft, "rejected_sheets", rejected)
 
-    found = draft.write_table("columns_found", headers.column_census(sheets.accepted_sheets(layouts)))
-    headers.require_resolved_columns(found, SHEET_HEADERS.name)
+    census = headers.column_census(sheets.accepted_sheets(layouts))
+    headers.require_resolved_columns(draft.write_table("columns_found", census), SHEET_HEADERS.name)
     rows = sheets.combine_sheets(layouts, SHEET_ROWS.read(spark, tables))
     return publish_records(draft, sheets.sheet_records(rows))
 

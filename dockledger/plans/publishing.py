@@ -21,7 +21,7 @@ def store_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     """Replace one stored table and return it as stored."""
     draft = open_draft(rows.sparkSession, output)
     stored = draft.write_table(name, rows)
-    log.info("Stored %s in %s", name, draft.commit().location)
+    draft.commit()
     return stored
 
 
@@ -29,8 +29,8 @@ def publish_records(draft: Draft, records: DataFrame) -> DataFrame:
     """Publish records and their label lists together, and return the records as published."""
     published, record_count = publications.write_records(draft, records)
     publications.write_labels(draft, distinct_labels(published))
-    version = draft.commit(record_count=record_count)
-    log.info("Published %d records in %s", record_count, version.location)
+    draft.commit(record_count=record_count)
+    log.info("Published %d records", record_count)
     return published
 
 
@@ -41,8 +41,8 @@ def publish_efficiency(draft: Draft, series: DataFrame) -> None:
         log.warning("No period is in both surgical logs; keeping the earlier series")
         return
     publications.write_efficiency(draft, series, ["position"])
-    version = draft.commit(period_count=period_count)
-    log.info("Published %d periods in %s", period_count, version.location)
+    draft.commit(period_count=period_count)
+    log.info("Published %d periods", period_count)
 
 
 def report_problems(draft: Draft, name: str, problems: DataFrame) -> None:

@@ -5,6 +5,6 @@ SELECT
     case_rows,
     bio_weight,
     surg_hours,
-    CASE WHEN in_both THEN 'both' WHEN bio_rows > 0 THEN 'waste_only' ELSE 'cases_only' END AS status
+    if(in_both, 'both', if(bio_rows > 0, 'waste_only', 'cases_only')) AS status
 FROM periods
 WHERE facility IS NULL

@@ -19,6 +19,10 @@ class FileSystem:
         """The absolute form of a path, spelled as Spark's file sources spell it."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def depth(self, path: str) -> int:
+        """How many folder levels a path lies below the root of its file system."""
+        return self._system.makeQualified(self._path(path)).depth()
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob; None if there is none."""
         matches = self._system.globStatus(self._path(pattern))

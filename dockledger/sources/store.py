@@ -11,6 +11,7 @@ never changed or removed. One run at a time may write to a location.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ from dockledger.errors import StoreError
 from dockledger.execution import no_rows
 from dockledger.sources.files import FileSystem
 
+log = logging.getLogger(__name__)
+
 # How many parts a growing table may have.
 MAX_PARTS = 16
 
@@ -115,4 +118,5 @@ class Draft:
         pending = f"{location}/versions/{uuid.uuid4().hex}.pending"
         self.files.create_text(pending, json.dumps(entry, indent=2))
         self.files.rename(pending, f"{location}/versions/{self._number:09d}.json")
+        log.info("Committed version %d of %s", self._number, location)
         return Version(spark, location, **entry)

@@ -82,17 +82,18 @@ def scan_workbooks(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     if not present:
         return no_rows(spark, WORKBOOKS.schema)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
-    root = files.qualified(root)
-    scanned = _as_workbooks(scan, root)
+    scanned = _as_workbooks(scan, files.qualified(root))
 
-    depth = urlsplit(root.replace("?", "_"), allow_fragments=False).path.rstrip("/").count("/")
+    depth = files.depth(root)
     names = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in scan.inputFiles()]
     listed = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
     empty = listed.join(scanned, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
     return scanned.unionByName(empty, allowMissingColumns=True)
 
 
-def stream_workbooks(spark: SparkSession, source: str, feed: Feed, files_per_batch: int) -> DataFrame:
+def stream_workbooks(
+    spark: SparkSession, source: str, feed: Feed, files_per_batch: int
+) -> DataFrame:
     """Like ``read_workbooks``, for the files of one feed as they arrive."""
     files = FileSystem(spark, source)
     if files.exists(WORKBOOKS.path(source)):

@@ -24,5 +24,6 @@ def append_records(
     rows = clean_rows(with_row_key(MANIFEST_ROWS.stream(spark, landing, files_per_batch)))
     new_records = first_sightings(rows.select("row_key", *STORED_COLUMNS))
     table = f"{output}/records"
-    run_stream(spark, new_records.writeStream.format("parquet").option("path", table), output, every)
+    writer = new_records.writeStream.format("parquet").option("path", table)
+    run_stream(spark, writer, output, every)
     return spark.read.schema(new_records.schema).parquet(table)

@@ -20,7 +20,9 @@ STATE_SETTINGS = {
 }
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> None:
+def run_stream(
+    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
+) -> None:
     """Take in what has landed and stop or, given an interval such as ``5 minutes``, keep going."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)

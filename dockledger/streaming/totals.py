@@ -92,7 +92,11 @@ def _records_and_skips(blocks: DataFrame) -> DataFrame:
     return rows.where(F.col("service_day").isNotNull() | F.col("skipped_file").isNotNull())
 
 
-def _once(store: Callable[[Draft, DataFrame], None], output: str) -> Callable[[DataFrame, int], None]:
+def _once(
+    store: Callable[[Draft, DataFrame], None], output: str
+) -> Callable[[DataFrame, int], None]:
+    """A batch handler that stores and commits each batch exactly once."""
+
     def store_once(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(batch.sparkSession, output)
         if batch_id > draft.base.facts.get("batch_id", -1):

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from dockledger.functions.periods import MONTH_NAMES
+from dockledger.plans.dashboard.jobs import MAIN_SITE
 from tests.support import write_tables
 
 ODD_DATES = (
@@ -13,7 +14,7 @@ ODD_DATES = (
     *("1/2/2025 7:05", "01/02/2025", "2025-01-02T00:00Z", "2025-01-02 10:00:00.5", "1/2/2025T7:05"),
 )
 SITES = (
-    *("Quillmarrow Medical Center", " Quillmarrow Medical Center\xa0", "Quillmarrow Medical Centre"),
+    *(MAIN_SITE, f" {MAIN_SITE}\xa0", MAIN_SITE.replace("Center", "Centre")),
     *("North", "north", "NORTH", "Nort", "Clinic 1", "Clinic 2", "Clinic  1", "Clinic", "X"),
     *("Cl\u00ednica", "Cli\u0301nica", "\uff21 wing", "\U0001f3e5 wing", 'a/b="c"\\', "ALL"),
     *(None, "", "\t", "nan"),
@@ -21,7 +22,8 @@ SITES = (
 CLASSES = (*["Biohazard"] * 5, "Landfill", "Sharps", "biohazard", " Biohazard", "ALL", "", None)
 ODD_WEIGHTS = (
     *(None, "", " ", "0", "-0", "-3", "-2.5", "+75", ".5", "120.", "1e3", "1e999", "\x1f7\x85"),
-    *("1,200", "12,5", "-1,200.5", "12 lbs", "3LB", "2.5  Kg", "1,200 lb", "NaN", "inf", "5d", "１２"),
+    *("1,200", "12,5", "-1,200.5", "12 lbs", "3LB", "2.5  Kg", "1,200 lb"),
+    *("NaN", "inf", "5d", "１２"),
 )
 YEARS = (*["2024", "2025"] * 12, "2024.0", " 2025\xa0", "2024.0.0", "FY24", "1e3", "0000", "", None)
 MONTHS = (*MONTH_NAMES * 5, " May ", "may", "MAY", "Oct", "oct", "10", "01", "13", "Sept", "", None)

@@ -12,7 +12,7 @@ from dockledger.plans.history import jobs
 from dockledger.sources import store
 from dockledger.sources.store import Draft, current_version
 from dockledger.sources.tables import BIOWASTE_LOG, DELIVERIES, MANIFEST_ROWS, OR_CASES
-from tests.support import arrow_table, assert_equals_sql, assert_rows, log_rows, numbered_lines
+from tests.support import arrow_table, assert_equals_sql, log_rows, numbered_lines
 
 STATEMENTS = duckdb_sql.statements()
 
@@ -52,7 +52,8 @@ def test_a_file_is_replaced_removed_and_restored(spark, frame, output, monkeypat
     def land(delivery_id: int, day: int, removed: bool = False) -> list[int]:
         delivery = (delivery_id, "a.xlsx", datetime(2026, 1, day), removed)
         current_lines.apply_deliveries(lines, frame(DELIVERIES, [delivery]), output)
-        return [row.delivery_id for row in current_lines.read_current_lines(spark, output).collect()]
+        current = current_lines.read_current_lines(spark, output)
+        return [row.delivery_id for row in current.collect()]
 
     assert land(2, day=5) == [2]
     assert land(5, day=4) == [2]
@@ -87,14 +88,15 @@ def test_a_partly_written_load_is_completed_and_not_doubled(spark, odd, output):
 
 
 def test_early_rows_count_once_the_other_log_has_their_period(spark, frame, output):
-    def merge(name: str, pounds: list[str], hours: list[str]) -> list[tuple]:
+    def merge(pounds: list[str], hours: list[str]) -> list[tuple]:
         biowaste = frame(BIOWASTE_LOG, log_rows(("2024", "May", cell) for cell in pounds))
         cases = frame(OR_CASES, log_rows(("2024", "May", cell) for cell in hours))
-        facility_index.merge_logs(biowaste, cases, output, name)
+        facility_index.merge_logs(biowaste, cases, output)
         return [row[-2:] for row in facility_index.read_facility_index(spark, output).collect()]
 
-    assert merge("Monday", ["10", "10"], []) == []
-    assert merge("Tuesday", [], ["7"]) == [(2, "inserted")]
-    assert merge("Wednesday", ["0"], []) == [(2, "updated")]
-    assert merge("Thursday", [], []) == [(2, "unchanged")]
-    assert merge("Monday", ["10", "10"], []) == [(2, "unchanged")]
+    # A row's id is its place in the list, so these loads overlap.
+    assert merge(["10", "10"], []) == []
+    assert merge([], ["7"]) == [(2, "inserted")]
+    assert merge(["10", "10"], ["7"]) == [(2, "inserted")]
+    assert merge(["10", "10", "0"], []) == [(2, "updated")]
+    assert merge(["10", "10", "0", "10"], ["7"]) == [(3, "updated")]

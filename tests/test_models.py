@@ -10,8 +10,9 @@ import pytest
 
 from dockledger.errors import InputError
 from dockledger.functions.periods import MONTH_NAMES
-from dockledger.models.service_lines import nonnegative_least_squares
+from dockledger.models.service_lines import LINES_PER_BLOCK, fit_rates, nonnegative_least_squares
 from dockledger.plans.estimates import jobs
+from dockledger.plans.inputs import load_logs
 from dockledger.sources.tables import SHEET_HEADERS, SHEET_ROWS
 from tests import brute_force
 from tests.support import assert_rows, cleaned, log_rows, numbered_lines, read_rows, write_tables
@@ -93,9 +94,9 @@ def test_forecast_beats_the_year_before(spark, tables):
     sums = records.groupby(["site_name", "month_year"]).weight.sum()
     recent = records[records.year == "2025"].groupby("site_name").month_year.nunique()
     expected = [
-        (site, f"2026-0{month}", *(sums.get((site, f"{year}-0{month}"), 0) for year in (2026, 2025)))
+        (site, month, sums.get((site, month), 0), sums.get((site, f"2025{month[4:]}"), 0))
         for site in set(recent[recent >= 6].index) - set(PLACEHOLDERS)
-        for month in range(1, 7)
+        for month in (f"2026-0{number}" for number in range(1, 7))
     ]
     result = jobs.waste_forecast(spark, tables)
     assert_rows(result.drop("forecast_weight"), expected)
@@ -169,7 +170,8 @@ def least_nonnegative_error(hours: np.ndarray, pounds: np.ndarray) -> float:
     return min(errors)
 
 
-def test_service_line_rates_reach_the_least_error(spark, sample, odd):
+@pytest.mark.parametrize("block_size", [LINES_PER_BLOCK, 7])
+def test_service_line_rates_reach_the_least_error(spark, sample, odd, block_size):
     for tables in (sample, odd):
         month = ["facility", "year", "month"]
         points = cleaned("operating_months", tables).dropna(subset="facility")
@@ -177,7 +179,7 @@ def test_service_line_rates_reach_the_least_error(spark, sample, odd):
         hours = cases.groupby([*month, "service_line"]).amount.sum().unstack(fill_value=0)
         pounds = points.set_index(month).bio_weight[hours.index].to_numpy()
 
-        result = jobs.service_line_rates(spark, tables)
+        result = fit_rates(*load_logs(spark, tables), block_size)
         assert_rows(result.drop("lbs_per_hour"), hours.sum().items())
         rates = result.toPandas().set_index("service_line").lbs_per_hour
         assert (rates >= 0).all()
@@ -261,9 +263,9 @@ def test_column_roles_are_told_from_cells(spark, tables):
     assert_rows(result.drop("predicted_role"), expected)
 
     result = result.toPandas()
-    agreement = (result.resolved_role == result.predicted_role).groupby(result.resolved_role != "extra")
-    assert agreement.mean()[True] >= 0.8
-    assert agreement.mean()[False] >= 0.5
+    agrees = result.resolved_role == result.predicted_role
+    assert agrees[result.resolved_role != "extra"].mean() >= 0.8
+    assert agrees[result.resolved_role == "extra"].mean() >= 0.5
 
 
 def test_column_roles_ignore_headers_and_places(spark, tmp_path):

@@ -103,7 +103,8 @@ def test_waste_view_and_broken_dashboards(spark, tables, output):
         for record in doc["records"]:
             if record.get("MonthYear") is not None:
                 sums[*view, "trend", record["MonthYear"], ""] += weight_of([record])
-            if (cell := (*view, "annual", record.get("Year"), record.get("Material Class"))) in sums:
+            cell = (*view, "annual", record.get("Year"), record.get("Material Class"))
+            if cell in sums:
                 sums[cell] += weight_of([record])
     result = jobs.published_waste_view(spark, tables, output)
     assert_rows(result, [(*key, weight) for key, weight in sums.items()])

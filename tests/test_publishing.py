@@ -165,7 +165,7 @@ def test_the_years_of_the_annual_chart_are_a_parameter(spark, tables):
     assert_rows(chart, [("ALL", "Biohazard", 7), ("South", "Biohazard", 7)])
 
 
-def test_a_failing_job_keeps_its_output_and_does_not_stop_the_other(spark, tables, tmp_path, output):
+def test_a_failing_job_keeps_its_output_and_the_other_runs(spark, tables, tmp_path, output):
     assert_rows(dashboard.daily_refresh(spark, tables, output), DESCRIPTION)
 
     later = tmp_path / "later"
@@ -201,7 +201,7 @@ def test_a_run_that_stops_midway_is_never_seen(spark, tables, odd, output, monke
 
 
 @pytest.mark.parametrize("source", ["sample", "odd", "empty"])
-def test_each_site_gets_one_file_and_earlier_ones_are_replaced(spark, request, tables, source, output):
+def test_one_file_per_site_replaces_the_earlier_ones(spark, request, tables, source, output):
     source = request.getfixturevalue(source)
     dashboard.site_payload_export(spark, tables, output)
     result = dashboard.site_payload_export(spark, source, output).collect()

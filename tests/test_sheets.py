@@ -16,7 +16,8 @@ from tests.support import assert_rows, read_rows, write_tables
 USUAL = ["Service Date", "Site Name", "Material Class", "Weight (lbs)"]
 ODD_HEADERS = [
     *(None, "", " ", "\xa0", "Unnamed: 1", "Date", "e", "a", "Site", "SITE\nNAME", "site_name"),
-    *("weight", "Weight", "Tare Weight (lbs)", "Weight(lbs)", "Site Name.1", "x=y", "x", "x y", "É"),
+    *("weight", "Weight", "Tare Weight (lbs)", "Weight(lbs)", "Site Name.1"),
+    *("x=y", "x", "x y", "É"),
 ]
 CELLS = [None, None, "", "2024-1-5", "2024-1-5", " 1/5/2024", "7", "North", "y=7"]
 
@@ -76,8 +77,12 @@ def test_header_resolution_equals_brute_force(spark, tables):
 
 def test_sheet_union_equals_brute_force(spark, tables, output):
     required = brute_force.TARGETS.values()
+
+    def extras(row: dict[str, str]) -> list[str]:
+        return sorted(f"{name}={cell}" for name, cell in row.items() if name not in required)
+
     expected = [
-        (*origin, *map(row.get, required), sorted(f"{k}={row[k]}" for k in row if k not in required))
+        (*origin, *map(row.get, required), extras(row))
         for origin, row in named_rows(tables).items()
         if row
     ]
@@ -89,7 +94,11 @@ def test_sheet_ingest_equals_brute_force_and_reports_rejections(spark, tables, o
     expected = brute_force.sheet_records(named_rows(tables).values())
     assert_rows(jobs.waste_sheet_ingest(spark, tables, output), expected)
 
-    rejected = [row[:2] for row in read_rows(SHEET_HEADERS, tables) if brute_force.resolve(row[2])[1]]
+    rejected = [
+        (sheet_id, path)
+        for sheet_id, path, headers in read_rows(SHEET_HEADERS, tables)
+        if brute_force.resolve(headers)[1]
+    ]
     report = current_version(spark, output).table("rejected_sheets")
     assert_rows(report.drop("column_names"), rejected)
 

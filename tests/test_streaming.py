@@ -60,7 +60,9 @@ def test_totals_and_records_ignore_repeats_across_restarts(spark, odd, land, out
 
 
 @pytest.mark.parametrize("after_commit", [False, True])
-def test_a_crash_neither_loses_nor_doubles_a_batch(spark, odd, land, output, monkeypatch, after_commit):
+def test_a_crash_neither_loses_nor_doubles_a_batch(
+    spark, odd, land, output, monkeypatch, after_commit
+):
     for rows in overlapping_thirds(read_rows(MANIFEST_ROWS, odd)):
         landing = land(MANIFEST_ROWS, rows)
     commit = Draft.commit
@@ -100,8 +102,9 @@ def test_a_site_goes_overdue_when_only_others_report(spark, tmp_path, land, outp
         status = refresh_site_status(spark, land(MANIFEST_ROWS, lines), str(tmp_path), output)
         return {row[0]: (row.last_service_day.year, *row[3:]) for row in status.collect()}
 
-    lines = [(1, 2, "2099-1-1", "A"), (1, 3, "TBD", "B"), (1, 4, "2025-1-1"), (9, 2, "2025-1-1", "C")]
-    assert report(1, 1, 1, lines) == {"A": (2099, 0, False)}
+    lines = [(1, 2, "2099-1-1", "A"), (1, 3, "TBD", "B"), (1, 4, "2025-1-1")]
+    of_unknown_delivery = (9, 2, "2025-1-1", "C")
+    assert report(1, 1, 1, [*lines, of_unknown_delivery]) == {"A": (2099, 0, False)}
     assert report(2, 4, 1, [(2, 2, "2026-1-1", " B")])["A"] == (2099, 90, False)
     status = report(3, 4, 2, [(3, 2, "2020-1-1", "B")])
     assert status == {"A": (2099, 91, True), "B": (2026, 0, False)}

@@ -27,7 +27,9 @@ CASE_HEADERS = ["Year", "Month", "Surgery Length (Hours)"]
 
 INBOX = {
     "inbox/a.xlsx": workbook({"Notes": DAMAGED, "RawData": [HEADERS, PICKUP, [], PICKUP, ["N/A"]]}),
-    "inbox/b #1 100%.xls": workbook({"RawData": [HEADERS[::-1], PICKUP[::-1], [*PICKUP[::-1], "x"]]}),
+    "inbox/b #1 100%.xls": workbook(
+        {"RawData": [HEADERS[::-1], PICKUP[::-1], [*PICKUP[::-1], "x"]]}
+    ),
     "inbox/headers only.xlsx": workbook({"RawData": [["Date"]]}),
     "inbox/blank.xlsx": workbook({"RawData": []}),
     "inbox/twins.xlsx": workbook({"RawData": [[*HEADERS, "SITE NAME"], PICKUP]}),
