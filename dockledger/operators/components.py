@@ -1,76 +1,70 @@
 """Connected components of an undirected graph.
 
-Large graphs are contracted by alternating large-star and small-star steps (Kiveris et al.,
-"Connected Components in MapReduce and Beyond", 2014). The number of steps grows with the
-logarithm of the longest chain, and no step gathers a node's neighbours in one place.
+The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
+component analysis", 2020). Each pass leaves a fraction of the nodes, however long the chains are,
+and none gathers a node's neighbours in one place.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed, join_group_facts, written
+from dockledger.execution import join_group_facts, written
 
-# A graph with no more links than this takes one task less time than a single star step takes.
-MAX_LINKS_IN_ONE_TASK = 500_000
+# Contraction stops at this size, which one task finishes sooner than a further pass would.
+MAX_EDGES_IN_ONE_TASK = 100_000
 
 
 def with_component(
-    nodes: DataFrame, key: str, links: DataFrame, one_task_limit: int = MAX_LINKS_IN_ONE_TASK
+    nodes: DataFrame, key: str, links: DataFrame, one_task_limit: int = MAX_EDGES_IN_ONE_TASK
 ) -> DataFrame:
     """Add ``component``: the smallest ``key`` that each row is connected to, itself included.
 
     ``links`` has two columns of keys. Their order, repeats and loops do not matter.
     """
-    larger, smaller = F.greatest(*links.columns), F.least(*links.columns)
-    edges = links.select(larger.alias("node"), smaller.alias("parent"))
-    edges = checkpointed(edges.where(F.col("node") != F.col("parent")).distinct())
-    if edges.count() <= one_task_limit:
-        stars = edges.coalesce(1).mapInPandas(_stars_in_memory, edges.schema)
-    else:
-        stars = _contract_to_stars(edges)
-    joined = nodes.join(stars.toDF(key, "component"), key, "left")
-    return joined.withColumn("component", F.coalesce("component", key))
+    edges, passes = _distinct_edges(links), []
+    while edges.count() > one_task_limit:
+        passes.append(_choose_leaders(edges, seed=len(passes)))
+        edges = _distinct_edges(_relabel(_relabel(edges, "one", passes[-1]), "other", passes[-1]))
 
+    leaders = edges.coalesce(1).mapInPandas(_lowest_connected, edges.schema).toDF("node", "leader")
+    if passes:
+        for earlier in reversed(passes):
+            leaders = written(_relabel(earlier, "leader", leaders))
+        lowest = leaders.groupBy("leader").agg(F.min("node").alias("lowest"))
+        leaders = join_group_facts(leaders, lowest, ["leader"]).select("node", "lowest")
+    return _relabel(nodes.withColumn("component", F.col(key)), "component", leaders)
 
-def _contract_to_stars(edges: DataFrame) -> DataFrame:
-    while not _all_stars(edges):
-        edges = written(_small_star(written(_large_star(edges))))
-    return edges
 
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    edges = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("one", "other")
+    return written(edges.where(F.col("one") != F.col("other")).distinct())
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every edge at its parent's lowest neighbour."""
-    lowest = _lowest_parents(edges).toDF("parent", "lowest")
-    moved = join_group_facts(edges, lowest, ["parent"], "left")
-    return moved.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
 
+def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """For each node, whichever of itself and its neighbours draws the lowest lot."""
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every node, and its other parents, at its lowest parent."""
-    parent, lowest = F.col("parent"), F.col("lowest")
-    child = F.when(parent == lowest, F.col("node")).otherwise(parent)
-    joined = join_group_facts(edges, _lowest_parents(edges), ["node"])
-    return joined.select(child.alias("node"), lowest.alias("parent")).distinct()
+    def lot(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
 
-
-def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    ends = edges.select(
+        F.explode(F.array("one", "other")).alias("node"),
+        F.least(lot("one"), lot("other")).alias("winner"),
+    )
+    return written(ends.groupBy("node").agg(F.min("winner")["node"].alias("leader")))
 
 
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has no other edge."""
-    ends = edges.unpivot([], ["node", "parent"], "end", "key")
-    degrees = ends.groupBy("key").agg(
-        F.bool_or(F.col("end") == "node").alias("has_parent"), F.count("*").alias("degree")
-    )
-    return degrees.where(F.col("has_parent") & (F.col("degree") > 1)).isEmpty()
+def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
+    """Replace each node in a column by its leader, if it has one."""
+    joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
+    return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
-def _stars_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _lowest_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn edges into one edge from each node to the lowest node of its component."""
     ends = [batch.to_numpy().ravel() for batch in batches]
     if not ends:
         return
@@ -78,8 +72,8 @@ def _stars_in_memory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     left, right = codes[0::2], codes[1::2]
     root = np.arange(len(keys))
     while (root[left] != root[right]).any():
-        pairs = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, pairs[1], pairs[0])
+        lower, higher = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, higher, lower)
         while (root[root] != root).any():
             root = root[root]
-    yield pd.DataFrame({"node": keys, "parent": keys[root]})
+    yield pd.DataFrame({"one": keys, "other": keys[root]})

@@ -1,5 +1,9 @@
 """Finding labels that are spellings of the same name."""
 
+from hashlib import blake2b
+from itertools import accumulate
+from string import digits
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,17 +53,24 @@ def _links_one_slip_apart(forms: DataFrame) -> DataFrame:
     at most one character. Each form is filed under all its gaps and linked to the lowest form
     filed with it. One gap holds at most one form per character of the alphabet.
     """
-    text, start, width = F.col("folded"), F.col("start"), F.col("width")
-    gaps = (
-        forms.withColumn("width", F.explode(F.lit([0, 1])))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text) - width)))
-        .where(~F.substr(text, start + 1, width).rlike("[0-9]"))
-    )
-    before, after = F.left(text, start), F.substr(text, start + width + 1)
-    filed = gaps.select("form", digest(before.alias("before"), after.alias("after")).alias("gap"))
+    gaps = F.pandas_udf(lambda texts: texts.map(_gap_keys), "array<binary>")
+    filed = forms.select("form", F.explode(gaps("folded")).alias("gap"))
     return filed.select("form", F.min("form").over(Window.partitionBy("gap")).alias("lowest"))
 
 
+def _gap_keys(text: str) -> list[bytes]:
+    """The hashes of both sides of each gap. Running hashes keep this linear in the length."""
+
+    def extend(seen: bytes, character: str) -> bytes:
+        return blake2b(seen + character.encode(), digest_size=len(seen)).digest()
+
+    before = list(accumulate(text, extend, initial=bytes(16)))
+    after = list(accumulate(reversed(text), extend, initial=bytes(16)))[::-1]
+    empty_gaps = [before[at] + after[at] for at in range(len(text) + 1)]
+    filled_gaps = [before[at] + after[at + 1] for at in range(len(text)) if text[at] not in digits]
+    return empty_gaps + filled_gaps
+
+
 def _commonest(label: str) -> Column:
     """The label with the most records; among equals, the first by code point."""
     return F.min_by(label, F.struct(-F.col("record_count"), label))

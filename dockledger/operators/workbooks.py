@@ -11,8 +11,6 @@ from dockledger.sources.workbooks import (
     DECODED,
     FEEDS,
     FIRST_DATA_ROW,
-    SURGICAL_FEED,
-    WASTE_FEED,
     data_rows,
     decode_sheets,
     sheet_outcomes,
@@ -48,7 +46,7 @@ def inventory(workbooks: DataFrame) -> DataFrame:
     return workbooks.select(
         "file_path",
         F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"),
-        F.length("file_bytes").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         "modified_at",
         F.coalesce(*roles, F.lit("ignored")).alias("role"),
     )
@@ -74,9 +72,8 @@ def decode_failures(blocks: DataFrame) -> DataFrame:
 
 
 def manifest_blocks(workbooks: DataFrame) -> DataFrame:
-    """Decode the manifest sheet of each file in the inbox, and judge its headers."""
-    sources = workbooks.where(WASTE_FEED.owns_file())
-    blocks = with_layout(decode_sheets(sources, [MANIFEST_SHEET]))
+    """Decode the manifest sheet of each workbook, and judge its headers."""
+    blocks = with_layout(decode_sheets(workbooks, [MANIFEST_SHEET]))
     failed, rejected = F.col("status") != DECODED, F.col("layout.rejected")
     clash = F.concat(F.lit("ambiguous headers: "), F.to_json("layout.normalized_names"))
     return blocks.withColumns(
@@ -105,9 +102,8 @@ def load_outcomes(blocks: DataFrame) -> DataFrame:
 
 
 def surgical_blocks(workbooks: DataFrame) -> DataFrame:
-    """Decode both log sheets of each surgical workbook. Headers are stripped, not normalized."""
-    sources = workbooks.where(SURGICAL_FEED.owns_file())
-    blocks = decode_sheets(sources, [sheet.name for sheet in LOG_SHEETS])
+    """Decode both log sheets of each workbook. Headers are stripped, not normalized."""
+    blocks = decode_sheets(workbooks, [sheet.name for sheet in LOG_SHEETS])
     return blocks.withColumn("headers", F.transform("headers", strip))
 
 

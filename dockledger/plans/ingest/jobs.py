@@ -16,7 +16,13 @@ from dockledger.operators import headers, sheets, workbooks
 from dockledger.operators.records import clean_records, project_records
 from dockledger.plans.publishing import open_draft, publish_records, report_problems, store_table
 from dockledger.sources.tables import MANIFEST_ROWS, SHEET_HEADERS, SHEET_ROWS
-from dockledger.sources.workbooks import data_rows, decode_sheets, read_workbooks, sheet_outcomes
+from dockledger.sources.workbooks import (
+    WASTE_FEED,
+    data_rows,
+    decode_sheets,
+    read_workbooks,
+    sheet_outcomes,
+)
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +58,7 @@ def waste_workbook_ingest(spark: SparkSession, source: str, output: str | None =
     The table ``load_report`` says what became of each file.
     """
     draft = open_draft(spark, output)
-    blocks = checkpointed(workbooks.manifest_blocks(read_workbooks(spark, source)))
+    blocks = checkpointed(_inbox_blocks(spark, source))
     report = draft.write_table("load_report", workbooks.load_outcomes(blocks))
     outcomes = dict(report.groupBy("status").count().collect())
     log.info("Workbooks by outcome: %s; see %s", outcomes, draft.path("load_report"))
@@ -95,4 +101,8 @@ def workbook_cells(spark: SparkSession, source: str, output: str | None = None)
 
 def load_report(spark: SparkSession, source: str) -> DataFrame:
     """Report how many rows each manifest workbook gives, or why it is skipped."""
-    return workbooks.load_outcomes(workbooks.manifest_blocks(read_workbooks(spark, source)))
+    return workbooks.load_outcomes(_inbox_blocks(spark, source))
+
+
+def _inbox_blocks(spark: SparkSession, source: str) -> DataFrame:
+    return workbooks.manifest_blocks(read_workbooks(spark, source, WASTE_FEED))

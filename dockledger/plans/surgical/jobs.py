@@ -10,7 +10,7 @@ from dockledger.plans.inputs import load_logs
 from dockledger.plans.publishing import open_draft, publish_efficiency, report_problems
 from dockledger.sources.publications import write_documents
 from dockledger.sources.tables import BIOWASTE_LOG, MANIFEST_ROWS
-from dockledger.sources.workbooks import read_workbooks
+from dockledger.sources.workbooks import SURGICAL_FEED, read_workbooks
 
 
 def surgical_efficiency(
@@ -30,7 +30,7 @@ def surgical_workbook_efficiency(
 
     A workbook that gives no series keeps its earlier one and is listed in ``failed_workbooks``.
     """
-    blocks = checkpointed(workbooks.surgical_blocks(read_workbooks(spark, source)))
+    blocks = checkpointed(_workbook_blocks(spark, source))
     logs = [workbooks.surgical_log(blocks, sheet) for sheet in workbooks.LOG_SHEETS]
     series = efficiency.efficiency_series_by(*logs, owner="file_path", factor=factor)
     series = checkpointed(efficiency.project_efficiency(series, "file_path"))
@@ -45,7 +45,7 @@ def surgical_workbook_efficiency(
 
 def surgical_workbook_check(spark: SparkSession, source: str) -> DataFrame:
     """Check that each surgical workbook has both sheets and their required columns."""
-    return workbooks.surgical_checks(workbooks.surgical_blocks(read_workbooks(spark, source)))
+    return workbooks.surgical_checks(_workbook_blocks(spark, source))
 
 
 def period_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -106,5 +106,9 @@ def biohazard_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return facilities.reconcile_biohazard(shipped, BIOWASTE_LOG.read(spark, tables))
 
 
+def _workbook_blocks(spark: SparkSession, source: str) -> DataFrame:
+    return workbooks.surgical_blocks(read_workbooks(spark, source, SURGICAL_FEED))
+
+
 def _facility_months(spark: SparkSession, tables: str) -> DataFrame:
     return efficiency.operating_months(*load_logs(spark, tables), by=["facility"])

@@ -15,10 +15,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def qualified(self, path: str) -> str:
-        """The absolute form of a path, spelled as Spark's file sources spell it."""
-        return self._system.makeQualified(self._path(path)).toString()
-
     def depth(self, path: str) -> int:
         """How many folder levels a path lies below the root of its file system."""
         return self._system.makeQualified(self._path(path)).depth()
@@ -35,9 +31,8 @@ class FileSystem:
         finally:
             stream.close()
 
-    def create_text(self, path: str, text: str) -> None:
-        """Write a file that must not exist yet."""
-        stream = self._system.create(self._path(path), False)
+    def write_text(self, path: str, text: str) -> None:
+        stream = self._system.create(self._path(path))
         try:
             stream.write(text.encode())
         finally:

@@ -6,8 +6,9 @@ folder of its own and ends by adding one small file that lists the current data:
     <location>/data/000000002-9f1c2a7e/records/...
     <location>/versions/000000002.json
 
-Readers follow the highest version. A run that stops early is never seen, and earlier output is
-never changed or removed. One run at a time may write to a location.
+Readers follow the highest version. A web page cannot list a folder, so it follows the copy in
+``<location>/current.json``. A run that stops early is never seen, and earlier data is never changed
+or removed. One run at a time may write to a location.
 """
 
 import json
@@ -116,7 +117,9 @@ class Draft:
         spark, location = self.base.spark, self.base.location
         entry = {"number": self._number, "parts": self._parts, "facts": self.base.facts | facts}
         pending = f"{location}/versions/{uuid.uuid4().hex}.pending"
-        self.files.create_text(pending, json.dumps(entry, indent=2))
+        text = json.dumps(entry, indent=2)
+        self.files.write_text(pending, text)
         self.files.rename(pending, f"{location}/versions/{self._number:09d}.json")
+        self.files.write_text(f"{location}/current.json", text)
         log.info("Committed version %d of %s", self._number, location)
         return Version(spark, location, **entry)

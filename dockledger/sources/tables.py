@@ -1,23 +1,20 @@
 """The landed input tables. Each is a Parquet file or folder ``<tables>/<name>.parquet``."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from dockledger.errors import MissingColumnsError
+from dockledger.errors import InputError, MissingColumnsError
 from dockledger.execution import spread
 
-# By default a stream ignores a file dated a week before the newest one, as copied files can be.
-NO_FILE_IS_TOO_OLD = "36500d"
 
-
-def require_columns(frame: DataFrame, required: Sequence[str], source: str) -> DataFrame:
-    """Return the frame, or fail with the columns that it has."""
-    missing = [name for name in required if name not in frame.columns]
-    if missing:
-        raise MissingColumnsError(source, missing, frame.columns)
-    return frame
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files that takes in every one, however old its date."""
+    # By default Spark ignores a file dated a week before the newest one, as a copied file can be.
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**limits)
 
 
 @dataclass(frozen=True)
@@ -34,13 +31,17 @@ class Table:
 
     def read(self, spark: SparkSession, tables: str) -> DataFrame:
         """Read the table with whatever further columns it has."""
-        frame = require_columns(spark.read.parquet(self.path(tables)), self.required, self.name)
+        try:
+            frame = spark.read.parquet(self.path(tables))
+        except AnalysisException as error:
+            raise InputError(f"cannot read {self.name}: {error}") from error
+        if missing := [name for name in self.required if name not in frame.columns]:
+            raise MissingColumnsError(self.name, missing, frame.columns)
         return spread(frame, self.spread_by) if self.spread_by else frame
 
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
         """Read the Parquet files that arrive in a landing folder."""
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        return reader.option("maxFileAge", NO_FILE_IS_TOO_OLD).parquet(landing)
+        return file_stream(spark, self.schema, files_per_batch).parquet(landing)
 
 
 MANIFEST_ROWS = Table(

@@ -9,7 +9,6 @@ import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from dockledger.execution import no_rows
 from dockledger.sources.files import FileSystem
-from dockledger.sources.tables import NO_FILE_IS_TOO_OLD, WORKBOOKS
+from dockledger.sources.tables import WORKBOOKS, file_stream
 from dockledger.sources.xlsx import Workbook
 
 DECODED, UNREADABLE, NO_SHEET = "decoded", "unreadable", "no_sheet"
@@ -63,15 +62,21 @@ SURGICAL_FEED = Feed("surgical", "surgery", (".xlsx",))
 FEEDS = (WASTE_FEED, SURGICAL_FEED)
 
 
-def read_workbooks(spark: SparkSession, source: str) -> DataFrame:
-    """The table ``workbooks`` in ``source`` or, without one, the files in its feed folders."""
+def read_workbooks(spark: SparkSession, source: str, feed: Feed | None = None) -> DataFrame:
+    """The files of one feed, or all files, with their ``size_bytes``.
+
+    They come from the table ``workbooks`` in ``source`` or, without one, from its real folders.
+    """
     if FileSystem(spark, source).exists(WORKBOOKS.path(source)):
-        return WORKBOOKS.read(spark, source)
-    return scan_workbooks(spark, source, [feed.folder for feed in FEEDS])
+        size = F.length("file_bytes").cast("bigint")
+        files = WORKBOOKS.read(spark, source).withColumn("size_bytes", size)
+    else:
+        files = scan_workbooks(spark, source, [each.folder for each in ([feed] if feed else FEEDS)])
+    return files.where(feed.owns_file()) if feed else files
 
 
 def scan_workbooks(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """All files below some folders of ``root``, in the layout of the table ``workbooks``.
+    """The real files below some folders of ``root``, with paths relative to it.
 
     A missing folder adds nothing. Spark lists empty files but does not scan them, so they are
     added from the listing and have no ``modified_at``. As everywhere in Spark, names that start
@@ -80,14 +85,15 @@ def scan_workbooks(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     files = FileSystem(spark, root)
     present = [f"{root}/{folder}" for folder in folders if files.exists(f"{root}/{folder}")]
     if not present:
-        return no_rows(spark, WORKBOOKS.schema)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
-    scanned = _as_workbooks(scan, files.qualified(root))
-
-    depth = files.depth(root)
-    names = [unquote(urlsplit(uri).path).split("/", depth + 1)[-1] for uri in scan.inputFiles()]
-    listed = spark.createDataFrame(pa.table({"file_path": pa.array(names, pa.string())}))
-    empty = listed.join(scanned, "file_path", "left_anti").withColumn("file_bytes", F.lit(b""))
+        return no_rows(spark, f"{WORKBOOKS.schema}, size_bytes bigint")
+    scan = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
+    scanned = _as_workbooks(scan, files.depth(root))
+
+    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    listed = uris.select(_relative_path("uri", files.depth(root)))
+    empty = listed.join(scanned, "file_path", "left_anti").withColumns(
+        {"file_bytes": F.lit(b""), "size_bytes": F.lit(0)}
+    )
     return scanned.unionByName(empty, allowMissingColumns=True)
 
 
@@ -97,14 +103,12 @@ def stream_workbooks(
     """Like ``read_workbooks``, for the files of one feed as they arrive."""
     files = FileSystem(spark, source)
     if files.exists(WORKBOOKS.path(source)):
-        return WORKBOOKS.stream(spark, WORKBOOKS.path(source), files_per_batch)
-    scan = (
-        spark.readStream.format("binaryFile")
-        .schema(_BINARY_FILE_SCHEMA)
-        .options(maxFilesPerTrigger=files_per_batch, maxFileAge=NO_FILE_IS_TOO_OLD)
-        .load(f"{source}/{feed.folder}")
-    )
-    return _as_workbooks(scan, files.qualified(source))
+        arriving = WORKBOOKS.stream(spark, WORKBOOKS.path(source), files_per_batch)
+    else:
+        reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
+        scan = reader.load(f"{source}/{feed.folder}", "binaryFile", recursiveFileLookup=True)
+        arriving = _as_workbooks(scan, files.depth(source))
+    return arriving.where(feed.owns_file())
 
 
 def decode_sheets(workbooks: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
@@ -130,11 +134,18 @@ def data_rows(blocks: DataFrame) -> DataFrame:
     return numbered.drop("first_row_no", "offset", "rows")
 
 
-def _as_workbooks(scan: DataFrame, root: str) -> DataFrame:
+def _relative_path(uri: str, root_depth: int) -> Column:
+    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(path, rf"\A(?:/[^/]+){{{root_depth}}}/", "").alias("file_path")
+
+
+def _as_workbooks(scan: DataFrame, root_depth: int) -> DataFrame:
+    # A filter on the metadata column is applied to the listing, so other files are never opened.
     return scan.select(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
+        _relative_path("_metadata.file_path", root_depth),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").alias("file_bytes"),
+        F.col("length").alias("size_bytes"),
     )
 
 

@@ -93,6 +93,7 @@ def test_records_and_labels_are_published_in_the_layout_of_the_page(spark, table
     assert {tuple(record) for record in records} == {RECORD_FIELDS}
     assert_rows(result, [tuple(record.values()) for record in records])
     assert version.facts == {"record_count": 8}
+    assert json.loads(Path(output, "current.json").read_text())["parts"] == version.parts
     assert published_json(version, LABELS) == {
         "material_classes": ["Biohazard", "Recycling"],
         "site_locations": ["North", "South"],
@@ -136,6 +137,11 @@ def test_a_missing_column_fails_with_those_found(spark, tables, tmp_path, job, t
         job(spark, without_column(spark, tables, tmp_path, table, "weight_lbs"))
 
 
+def test_a_missing_log_fails(spark, tmp_path):
+    with pytest.raises(InputError, match="cannot read biowaste_log"):
+        surgical_efficiency(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize(
     ("site", "material", "total", "months", "grid"),
     [

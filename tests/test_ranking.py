@@ -49,7 +49,7 @@ def test_order_statistics_equal_places_in_a_sorted_list(many_slices, skewed):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("one_task_limit", [0, 10_000], ids=["star steps", "one task"])
+@pytest.mark.parametrize("one_task_limit", [0, 100, 10_000])
 def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, one_task_limit):
     chance = random.Random(9)
     nodes = chance.sample(range(-(2**62), 2**62, 2**40 + 1), 700)

@@ -39,6 +39,7 @@ INBOX = {
     "inbox/empty é+.xlsx": b"",
     "inbox/c.XLSX": workbook({"RawData": [HEADERS, ["2020-1-1"]]}),
     "inbox/archive/d.xlsx": workbook({"RawData": [HEADERS, ["2020-1-1"]]}),
+    "inbox/year=2020/e.xlsx": workbook({"RawData": [HEADERS, ["2020-1-1"]]}),
 }
 
 
@@ -134,7 +135,7 @@ def test_unreadable_files_and_sheets_are_listed(spark, source_of, output):
 
 
 def test_inventory_lists_every_file(spark, source_of):
-    ignored = ("inbox/c.XLSX", "inbox/archive/d.xlsx")
+    ignored = ("inbox/c.XLSX", "inbox/archive/d.xlsx", "inbox/year=2020/e.xlsx")
     assert_rows(
         ingest.workbook_inventory(spark, source_of(INBOX)).drop("modified_at"),
         [
@@ -144,6 +145,14 @@ def test_inventory_lists_every_file(spark, source_of):
     )
 
 
+def test_files_of_no_feed_are_never_opened(spark, configure, tmp_path):
+    (tmp_path / "inbox/archive").mkdir(parents=True)
+    for name, size in [("a.xlsx", 1), ("huge.iso", 100), ("archive/huge.xlsx", 100)]:
+        (tmp_path / "inbox" / name).write_bytes(b"?" * size)
+    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    assert len(ingest.load_report(spark, str(tmp_path)).collect()) == 1
+
+
 def test_missing_folders_add_nothing(spark, tmp_path):
     assert ingest.workbook_inventory(spark, str(tmp_path / "nowhere")).collect() == []
 
