@@ -1,5 +1,8 @@
 """Sorting sites into peer groups by their mix of materials."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -70,15 +73,22 @@ def _as_vectors(shares: DataFrame) -> DataFrame:
     on_axes = shares.groupBy(*site, axis).agg(F.sum("share").alias("share"))
     profiles = on_axes.groupBy(site).agg(sparse_vector(F.col("axis"), F.col("share")).alias("mix"))
     vector = array_to_vector(dense_vector("mix", len(heaviest) + 1))
-    return checkpointed(profiles.select(*site, vector.alias("features")))
+    return checkpointed(profiles.select(*site, vector.alias("features")).sortWithinPartitions(site))
 
 
 def _assign(vectors: DataFrame, groups: int, seed: int) -> DataFrame:
     if vectors.isEmpty():
         return vectors.drop("features").withColumn("cluster_no", F.lit(1))
-    starts = (KMeans(k=groups, seed=seed + start, maxIter=50, tol=1e-6) for start in range(STARTS))
-    best = min((start.fit(vectors) for start in starts), key=_badness)
-    numbered = best.transform(vectors).withColumn("cluster_no", F.col("prediction") + 1)
+    starts = [KMeans(k=groups, seed=seed + start, maxIter=50, tol=1e-6) for start in range(STARTS)]
+    in_this_session = inheritable_thread_target(vectors.sparkSession)
+    with ThreadPoolExecutor(STARTS) as pool:
+        fits = [pool.submit(in_this_session(start.fit), vectors) for start in starts]
+    best = min((fit.result() for fit in fits), key=_badness)
+
+    # Numbered by their centres, the same clusters get the same numbers whichever start found them.
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres, reverse=True).index(centre) + 1 for centre in centres])
+    numbered = best.transform(vectors).withColumn("cluster_no", F.get(numbers, "prediction"))
     return numbered.drop("features", "prediction")
 
 

@@ -71,20 +71,15 @@ def with_coverage(sums: DataFrame) -> DataFrame:
     return sums.withColumn("status", status.otherwise("cases_only"))
 
 
-def index_metric(factor: float = INDEX_FACTOR) -> Column:
-    """The published index of a row of sums, to four decimals."""
-    return round_metric(index_ratio(factor))
-
-
 def index_ratio(factor: float = INDEX_FACTOR) -> Column:
     """The unrounded index of a row of sums."""
     return scaled_ratio(F.col("bio_weight"), F.col("surg_hours"), factor)
 
 
 def matched_periods(sums: DataFrame, factor: float = INDEX_FACTOR) -> DataFrame:
-    """The periods that are in both logs, with their ``label`` and ``metric``."""
+    """The periods that are in both logs, with their ``label`` and rounded ``metric``."""
     return sums.where(in_both_logs()).withColumns(
-        {"label": period_label("month", "year"), "metric": index_metric(factor)}
+        {"label": period_label("month", "year"), "metric": round_metric(index_ratio(factor))}
     )
 
 

@@ -74,7 +74,7 @@ def annual_ranking(months: DataFrame, factor: float = INDEX_FACTOR) -> DataFrame
     """Each facility's yearly ratio of sums, lowest first, beside that of the whole network."""
     sums = [F.sum(name).alias(name) for name in ("bio_weight", "surg_hours")]
     month_count = F.count("*").cast("int").alias("month_count")
-    years = months.groupBy("year", "facility").agg(month_count, *sums)
+    years = checkpointed(months.groupBy("year", "facility").agg(month_count, *sums))
     ranked = with_position(
         years.withColumn("ratio", index_ratio(factor)), order=["ratio", "facility"], by=["year"]
     )

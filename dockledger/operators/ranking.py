@@ -2,6 +2,9 @@
 
 A window puts a whole group into one task. These operators cut the sorted rows into even slices,
 count within each slice, and add what the group's earlier slices hold.
+
+A retried task must sort its rows as it did before. Sums of doubles can differ in the last bit from
+one attempt to the next, so checkpoint them before ordering by them.
 """
 
 from collections.abc import Callable, Mapping, Sequence

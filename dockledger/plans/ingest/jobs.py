@@ -13,7 +13,8 @@ from dockledger.errors import InputError
 from dockledger.execution import checkpointed
 from dockledger.functions.text import MISSING_LABEL
 from dockledger.operators import headers, sheets, workbooks
-from dockledger.operators.records import clean_records, project_records
+from dockledger.operators.records import clean_records, identified_records, project_records
+from dockledger.plans.inputs import CLEAN_RECORDS
 from dockledger.plans.publishing import open_draft, publish_records, report_problems, store_table
 from dockledger.sources.tables import MANIFEST_ROWS, SHEET_HEADERS, SHEET_ROWS
 from dockledger.sources.workbooks import (
@@ -35,6 +36,19 @@ def waste_records(
     return publish_records(open_draft(spark, output), project_records(records))
 
 
+def store_clean_records(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Store the clean records with all their cells, so that reports need not clean them again.
+
+    Other jobs find them if ``output`` is ``<tables>/clean_records``.
+    """
+    draft = open_draft(spark, output)
+    # Taken before the lines are read, so files that land meanwhile make the records out of date.
+    made_from = MANIFEST_ROWS.fingerprint(spark, tables)
+    stored = draft.write_table(CLEAN_RECORDS, identified_records(MANIFEST_ROWS.read(spark, tables)))
+    draft.commit(made_from=made_from)
+    return stored
+
+
 def waste_sheet_ingest(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Publish the clean records of text sheets that differ in headers and column order.
 

@@ -1,26 +1,50 @@
-"""The inputs that many jobs start from."""
+"""The inputs that many jobs start from.
+
+Removing repeats shuffles every manifest line, which is most of the cost of any report. So jobs
+use the records that ``store_clean_records`` has left in ``<tables>/clean_records``, for as long as
+the files of ``manifest_rows`` are the ones that those records were made from.
+"""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.operators.records import clean_records, clean_rows, identified_records
+from dockledger.sources.store import current_version
 from dockledger.sources.tables import BIOWASTE_LOG, MANIFEST_ROWS, OR_CASES
 
+log = logging.getLogger(__name__)
+
+CLEAN_RECORDS = "clean_records"
+
 
 def load_records(spark: SparkSession, tables: str) -> DataFrame:
     """The clean records of all landed manifest lines."""
-    return clean_records(MANIFEST_ROWS.read(spark, tables))
+    return _stored_or(clean_records, spark, tables)
 
 
 def load_identified_records(spark: SparkSession, tables: str) -> DataFrame:
     """The clean records, each with the ``delivery_id`` and ``row_no`` of its first line."""
-    return identified_records(MANIFEST_ROWS.read(spark, tables))
+    return _stored_or(identified_records, spark, tables)
 
 
 def load_clean_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean lines with their repeats. Jobs that repeats cannot affect thus save a shuffle."""
-    return clean_rows(MANIFEST_ROWS.read(spark, tables))
+    """Clean lines that may still repeat. Jobs that repeats cannot affect thus save a shuffle."""
+    return _stored_or(clean_rows, spark, tables)
 
 
 def load_logs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """The raw biohazard log and case log."""
     return BIOWASTE_LOG.read(spark, tables), OR_CASES.read(spark, tables)
+
+
+def _stored_or(
+    clean: Callable[[DataFrame], DataFrame], spark: SparkSession, tables: str
+) -> DataFrame:
+    stored = current_version(spark, f"{tables}/{CLEAN_RECORDS}")
+    if stored.has(CLEAN_RECORDS):
+        if stored.facts["made_from"] == MANIFEST_ROWS.fingerprint(spark, tables):
+            return stored.table(CLEAN_RECORDS)
+        log.warning("%s is out of date; cleaning the manifest lines afresh", stored.location)
+    return clean(MANIFEST_ROWS.read(spark, tables))

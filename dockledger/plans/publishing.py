@@ -3,8 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dockledger.execution import fresh_location
+from dockledger.execution import checkpointed, fresh_location
 from dockledger.operators.selections import distinct_labels
 from dockledger.sources import publications
 from dockledger.sources.store import Draft
@@ -27,8 +28,10 @@ def store_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 def publish_records(draft: Draft, records: DataFrame) -> DataFrame:
     """Publish records and their label lists together, and return the records as published."""
-    published, record_count = publications.write_records(draft, records)
-    publications.write_labels(draft, distinct_labels(published))
+    published = publications.write_records(draft, records)
+    counts = checkpointed(published.groupBy("site_name", "material_class").count())
+    publications.write_labels(draft, distinct_labels(counts))
+    (record_count,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
     draft.commit(record_count=record_count)
     log.info("Published %d records", record_count)
     return published

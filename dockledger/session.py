@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spreadsheet text compresses very well, so a table is far larger in a broadcast than on disk.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # Sketch the few hundred groups of a report in a hash table. The default sorts beyond 128.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Let Spark drop a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column costs more than planning most jobs.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockledger.functions.numbers import sum_or_zero
@@ -19,12 +19,11 @@ _RECORD_SCHEMA = ", ".join(
 _LABELS_SCHEMA = ", ".join(f"{name} array<string>" for name in LABEL_LISTS)
 
 
-def write_records(draft: Draft, records: DataFrame) -> tuple[DataFrame, int]:
-    """Write records as JSON Lines from all tasks. Returns them as read back, and their number."""
-    path, written = draft.replace(RECORDS), Observation()
-    page_records = records.select(documents.page_record())
-    page_records.observe(written, F.count("*").alias("rows")).write.json(path)
-    return _read_records(records.sparkSession, [path]), written.get["rows"]
+def write_records(draft: Draft, records: DataFrame) -> DataFrame:
+    """Write records as JSON Lines from all tasks, and return a frame that reads them back."""
+    path = draft.replace(RECORDS)
+    records.select(documents.page_record()).write.json(path)
+    return _read_records(records.sparkSession, [path])
 
 
 def write_labels(draft: Draft, labels: DataFrame) -> None:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.errors import InputError, MissingColumnsError
@@ -39,6 +40,11 @@ class Table:
             raise MissingColumnsError(self.name, missing, frame.columns)
         return spread(frame, self.spread_by) if self.spread_by else frame
 
+    def fingerprint(self, spark: SparkSession, tables: str) -> int:
+        """A number that changes when a file is added, removed or rewritten. No file is opened."""
+        files = spark.read.load(self.path(tables), "binaryFile", recursiveFileLookup=True)
+        return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
         """Read the Parquet files that arrive in a landing folder."""
         return file_stream(spark, self.schema, files_per_batch).parquet(landing)
