@@ -79,7 +79,9 @@ def _as_vectors(shares: DataFrame) -> DataFrame:
 def _assign(vectors: DataFrame, groups: int, seed: int) -> DataFrame:
     if vectors.isEmpty():
         return vectors.drop("features").withColumn("cluster_no", F.lit(1))
-    starts = [KMeans(k=groups, seed=seed + start, maxIter=50, tol=1e-6) for start in range(STARTS)]
+    # MLlib's block solver fails when there are fewer different profiles than groups.
+    settings = {"k": groups, "solver": "row", "maxIter": 50, "tol": 1e-6}
+    starts = [KMeans(seed=seed + start, **settings) for start in range(STARTS)]
     in_this_session = inheritable_thread_target(vectors.sparkSession)
     with ThreadPoolExecutor(STARTS) as pool:
         fits = [pool.submit(in_this_session(start.fit), vectors) for start in starts]

@@ -55,13 +55,20 @@ def waste_summary(
     classes: Sequence[str] = (ALL, BIOHAZARD),
     years: Sequence[str] = CHART_YEARS,
 ) -> DataFrame:
-    """Give the total, monthly trend and annual grid for each chosen site with each chosen class."""
+    """Give the total, monthly trend and annual grid for each chosen site with each chosen class.
+
+    Each row is one figure of the page, in the section ``total``, ``trend`` or ``annual``. The trend
+    skips months without records, while the grid has a 0 for every class and year without any.
+    """
     chosen = list(product(sites, classes))
     return summary.summarize_selections(load_records(spark, tables), chosen, years)
 
 
 def dimension_values(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Publish the sites and material classes that fill the page's dropdowns, in order."""
+    """Publish the sites and material classes that fill the page's dropdowns, in order.
+
+    Returns each label with its position. Labels that occur only on dropped lines are not offered.
+    """
     labels = selections.sort_labels(selections.distinct_labels(load_clean_lines(spark, tables)))
     draft = open_draft(spark, output)
     publications.write_labels(draft, labels)
@@ -78,33 +85,51 @@ def filtered_records(
 
 
 def selection_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the headline total and its caption for every saved selection at once."""
+    """Give the headline total and its caption for every saved selection at once.
+
+    One row per saved selection. One that matches nothing, such as a closed site, gets 0.
+    """
     return selections.saved_totals(load_records(spark, tables), FILTER_CHOICES.read(spark, tables))
 
 
 def trend_series(spark: SparkSession, tables: str) -> DataFrame:
-    """Give each saved selection's monthly trend as aligned lists, ready for a chart."""
+    """Give each saved selection's monthly trend as aligned lists, ready for a chart.
+
+    One row per distinct pair of choices, with empty lists if nothing matches.
+    """
     return selections.saved_trends(load_records(spark, tables), FILTER_CHOICES.read(spark, tables))
 
 
 def filter_cube(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store the total for every pair of dropdown choices as a lookup table."""
+    """Store the total for every pair of dropdown choices as a lookup table.
+
+    A change of dropdown then costs one lookup. Pairs without records have no row and mean 0.
+    """
     return store_table(selections.choice_totals(load_records(spark, tables)), output, "totals")
 
 
 def filter_cube_by_period(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store monthly and yearly sums for every pair of choices, so the page needs no records."""
+    """Store monthly and yearly sums for every pair of choices, so the page needs no records.
+
+    One row per pair of choices and period with records, at the grain ``month`` or ``year``.
+    """
     cube = selections.choice_totals_by_period(load_records(spark, tables))
     return store_table(cube, output, "totals_by_period")
 
 
 def annual_pivot(spark: SparkSession, tables: str, years: Sequence[str] = CHART_YEARS) -> DataFrame:
-    """Build every site's stacked annual chart: a row for each class, a column for each year."""
+    """Build every site's stacked annual chart: a row for each class, a column for each year.
+
+    Every site, and ``ALL``, lists every class of the network, so that all charts share one legend.
+    """
     return summary.annual_charts(load_records(spark, tables), years)
 
 
 def site_payload_export(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Publish one small file per site in the page's layout, since no browser holds all records."""
+    """Publish one small file per site in the page's layout, since no browser holds all records.
+
+    Returns each site's document as ``payload``. The table ``index`` says where its file is.
+    """
     documents = checkpointed(payloads.site_documents(load_records(spark, tables)))
     draft = open_draft(spark, output)
     publications.write_documents(draft, documents, "site_name")

@@ -22,19 +22,31 @@ FIRST_YEAR, CURRENT_YEAR = int(CHART_YEARS[0]), int(CHART_YEARS[-1])
 def material_class_model(
     spark: SparkSession, tables: str, test_from: int = CURRENT_YEAR
 ) -> DataFrame:
-    """Suggest the material class of records that lack one, which the annual chart leaves out."""
+    """Suggest the material class of records that lack one, which the annual chart leaves out.
+
+    Returns the ``unlabelled`` records and, as a ``test``, the labelled ones from the year
+    ``test_from`` on, which the model has not seen.
+    """
     return material_class.suggest_classes(load_identified_records(spark, tables), test_from)
 
 
 def weight_imputation(spark: SparkSession, tables: str, test_from: int = CURRENT_YEAR) -> DataFrame:
-    """Estimate the pounds of pickups whose weight is missing or unreadable and counts as 0."""
+    """Estimate the pounds of pickups whose weight is missing or unreadable and counts as 0.
+
+    Returns the ``missing`` weights and, as a ``test``, the known ones from the year ``test_from``
+    on, which the model has not seen.
+    """
     return weights.impute_weights(load_identified_records(spark, tables), test_from)
 
 
 def missing_month_estimates(
     spark: SparkSession, tables: str, first_year: int = FIRST_YEAR, last_year: int = CURRENT_YEAR
 ) -> DataFrame:
-    """Estimate the waste of months that a site failed to report, for complete annual figures."""
+    """Estimate the waste of months that a site failed to report, for complete annual figures.
+
+    One row per site and gap month. The estimate scales the site's size by how heavy that month was
+    elsewhere.
+    """
     records = load_records(spark, tables)
     return missing_months.estimate_missing_months(records, first_year, last_year)
 
@@ -45,30 +57,46 @@ def waste_forecast(
     year: int = CURRENT_YEAR,
     horizon: int = forecast.HORIZON_MONTHS,
 ) -> DataFrame:
-    """Forecast each site's monthly waste from January on, and compare with what happened."""
+    """Forecast each site's monthly waste from January on, and compare with what happened.
+
+    Covers ``horizon`` months of the sites that reported in at least six months of the year before.
+    """
     return forecast.forecast_sites(load_records(spark, tables), year, horizon)
 
 
 def site_mix_clusters(
     spark: SparkSession, tables: str, groups: int = peer_groups.GROUP_COUNT, seed: int = 0
 ) -> DataFrame:
-    """Sort sites into peer groups by their mix of materials, to compare like with like."""
+    """Sort sites into peer groups by their mix of materials, to compare like with like.
+
+    One row per site with at least 30 weighed records. A large distance marks an untypical site.
+    """
     return peer_groups.cluster_sites(load_records(spark, tables), groups, seed)
 
 
 def missorted_waste_review(
     spark: SparkSession, tables: str, min_odds: float = material_class.MIN_ODDS_AGAINST
 ) -> DataFrame:
-    """Rank pickups whose cells do not fit their class, as a queue for reviewing segregation."""
+    """Rank pickups whose cells do not fit their class, as a queue for reviewing segregation.
+
+    One row per suspect pickup, worst first, with the cells that look wrong and the likely class.
+    """
     return material_class.review_queue(load_identified_records(spark, tables), min_odds)
 
 
 def service_line_rates(spark: SparkSession, tables: str) -> DataFrame:
-    """Learn the biohazard pounds per hour of each surgical specialty from monthly sums."""
+    """Learn the biohazard pounds per hour of each surgical specialty from monthly sums.
+
+    One row per specialty. The rates are common to all facilities and never negative.
+    """
     return service_lines.fit_rates(*load_logs(spark, tables))
 
 
 def column_role_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Tell from its cells which column is the date, site, class or weight of an unusual sheet."""
+    """Tell from its cells which column is the date, site, class or weight of an unusual sheet.
+
+    One row per filled column of such a sheet. An ``extra`` column with another predicted role is
+    probably a required one under an unknown header.
+    """
     layouts = with_layout(SHEET_HEADERS.read(spark, tables))
     return column_roles.predict_roles(layouts, SHEET_ROWS.read(spark, tables))

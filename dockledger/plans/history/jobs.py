@@ -19,23 +19,37 @@ DEFAULT_CUTOFF = "2026-07-01"
 
 
 def delivery_overlap(spark: SparkSession, tables: str) -> DataFrame:
-    """Show which deliveries repeat rows of which earlier ones, and how much."""
+    """Show which deliveries repeat rows of which earlier ones, and how much.
+
+    A repeated row is traced to the lowest delivery that has it. Fractions that add up to 1 mean
+    that a delivery brought nothing new.
+    """
     return deliveries.overlaps(MANIFEST_ROWS.read(spark, tables))
 
 
 def delivery_families(spark: SparkSession, tables: str) -> DataFrame:
-    """Group deliveries tied by shared rows, which must be reviewed or reloaded together."""
+    """Group deliveries tied by shared rows, which must be reviewed or reloaded together.
+
+    One row per delivery with a dated line. A family is named after its lowest delivery.
+    """
     return deliveries.families(MANIFEST_ROWS.read(spark, tables))
 
 
 def file_version_changes(spark: SparkSession, tables: str) -> DataFrame:
-    """Give every manifest file's history: when each version held and what it changed."""
+    """Give every manifest file's history: when each version held and what it changed.
+
+    One row per delivery. An edited row counts as one deleted and one added, and a removal deletes
+    all rows.
+    """
     lines = MANIFEST_ROWS.read(spark, tables)
     return deliveries.file_history(lines, DELIVERIES.read(spark, tables))
 
 
 def late_restatements(spark: SparkSession, tables: str) -> DataFrame:
-    """Show how each month's total grew as late manifests came, to tell when it can be trusted."""
+    """Show how each month's total grew as late manifests came, to tell when it can be trusted.
+
+    One row per month of service and month of arrival, with the total that was known by then.
+    """
     lines = MANIFEST_ROWS.read(spark, tables)
     return deliveries.restatements(lines, DELIVERIES.read(spark, tables))
 

@@ -31,7 +31,11 @@ log = logging.getLogger(__name__)
 def waste_records(
     spark: SparkSession, tables: str, output: str | None = None, missing_label: str = MISSING_LABEL
 ) -> DataFrame:
-    """Publish the clean records of all landed manifest lines, the base of every waste report."""
+    """Publish the clean records of all landed manifest lines, the base of every waste report.
+
+    Returns the records as published, one for each distinct raw line with a valid date. Records
+    carry no id, so equal ones can occur.
+    """
     records = clean_records(MANIFEST_ROWS.read(spark, tables), missing_label)
     return publish_records(open_draft(spark, output), project_records(records))
 
@@ -85,18 +89,30 @@ def waste_workbook_ingest(spark: SparkSession, source: str, output: str | None =
 
 
 def header_resolution(spark: SparkSession, tables: str) -> DataFrame:
-    """Show which column of each text sheet is taken as date, site, class and weight."""
+    """Show which column of each text sheet is taken as date, site, class and weight.
+
+    One row per sheet and column, with the name that it ends up under, whether that took an exact or
+    a substring match, and whether the whole sheet is rejected as ambiguous.
+    """
     return headers.resolved_columns(headers.with_layout(SHEET_HEADERS.read(spark, tables)))
 
 
 def sheet_union(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Store all text sheets as one table, with raw values, extra columns and origin."""
+    """Store all text sheets as one table, with raw values, extra columns and origin.
+
+    One row per non-blank row of an accepted sheet. Nothing is cleaned or deduplicated, so the table
+    shows what each hauler really sent.
+    """
     layouts = headers.with_layout(SHEET_HEADERS.read(spark, tables))
     return store_table(sheets.sheet_table(layouts, SHEET_ROWS.read(spark, tables)), output, "rows")
 
 
 def workbook_inventory(spark: SparkSession, source: str) -> DataFrame:
-    """List every input file with the job that will read it, so that ignored files show up."""
+    """List every input file with the job that will read it, so that ignored files show up.
+
+    The role is ``waste``, ``surgical`` or ``ignored`` and follows from the path alone, so a file in
+    a subfolder or with an ending in capitals is ignored.
+    """
     return workbooks.inventory(read_workbooks(spark, source))
 
 
@@ -114,7 +130,10 @@ def workbook_cells(spark: SparkSession, source: str, output: str | None = None)
 
 
 def load_report(spark: SparkSession, source: str) -> DataFrame:
-    """Report how many rows each manifest workbook gives, or why it is skipped."""
+    """Report how many rows each manifest workbook gives, or why it is skipped.
+
+    The status is ``loaded``, ``unreadable``, ``no_sheet`` or, for ambiguous headers, ``rejected``.
+    """
     return workbooks.load_outcomes(_inbox_blocks(spark, source))
 
 

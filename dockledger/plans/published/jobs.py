@@ -29,7 +29,10 @@ def published_waste_view(
 
 
 def published_efficiency_view(spark: SparkSession, tables: str) -> DataFrame:
-    """Give the chart points and captions of each dashboard's newest series, if it loads."""
+    """Give the chart points and captions of each dashboard's newest series, if it loads.
+
+    The series is optional, so a dashboard whose newest file is missing or broken has no rows.
+    """
     return published.chart_points(published.newest(PUBLISHED_DOCS.read(spark, tables), EFFICIENCY))
 
 
@@ -49,11 +52,18 @@ def published_records_import(
 
 
 def published_doc_audit(spark: SparkSession, tables: str) -> DataFrame:
-    """Check whether a page can load each published file, and whether it agrees with itself."""
+    """Check whether a page can load each published file, and whether it agrees with itself.
+
+    One row per file. For a valid one it counts the entries that are incomplete or inconsistent, and
+    the labels on which its lists and its records disagree.
+    """
     return published.audit_documents(PUBLISHED_DOCS.read(spark, tables))
 
 
 def publication_diff(spark: SparkSession, tables: str) -> DataFrame:
-    """Show what changed between one valid waste file of a dashboard and the next."""
+    """Show what changed between one valid waste file of a dashboard and the next.
+
+    Records are compared whole and their order is ignored, but each copy counts.
+    """
     parsed = published.parsed_waste(PUBLISHED_DOCS.read(spark, tables)).drop("json_text")
     return published.document_changes(checkpointed(parsed))

@@ -12,35 +12,56 @@ from dockledger.sources.tables import DELIVERIES, MANIFEST_ROWS
 
 
 def dropped_rows(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Quarantine every line that yields no record, with the reason, so docks can correct it."""
+    """Quarantine every line that yields no record, with the reason, so docks can correct it.
+
+    The reason is ``blank``, ``duplicate``, ``missing_date`` or ``bad_date``. The stored table
+    ``quarantine`` also has all raw cells.
+    """
     dropped = quality.dropped_lines(MANIFEST_ROWS.read(spark, tables))
     return store_table(dropped, output, "quarantine").select(*LINE_ID, "reason", "service_date")
 
 
 def delivery_funnel(spark: SparkSession, tables: str) -> DataFrame:
-    """Account for every delivery's lines: blank, repeated, undated, kept, or kept unweighed."""
+    """Account for every delivery's lines: blank, repeated, undated, kept, or kept unweighed.
+
+    One row per delivery. A repeated row is credited to its first line, so the kept lines and their
+    weights add up to the published records.
+    """
     return quality.line_funnel(MANIFEST_ROWS.read(spark, tables), DELIVERIES.read(spark, tables))
 
 
 def zeroed_weights(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the weights that cleaning turns into 0, and the pounds that each site could recover."""
+    """Find the weights that cleaning turns into 0, and the pounds that each site could recover.
+
+    One row per site and kind of slip: ``missing``, ``grouped`` (1,200), ``pounds`` (12 lbs),
+    ``kilograms`` or ``other``.
+    """
     return quality.unreadable_weights(load_records(spark, tables))
 
 
 def surviving_duplicates(spark: SparkSession, tables: str) -> DataFrame:
-    """Find pickups that count twice because copies differ in padding, format or an extra cell."""
+    """Find pickups that count twice because copies differ in padding, format or an extra cell.
+
+    One row per manifest number, day, site, class and weight that several records share.
+    """
     return quality.repeated_pickups(load_records(spark, tables))
 
 
 def manifest_conflicts(spark: SparkSession, tables: str) -> DataFrame:
-    """Find manifest numbers whose records disagree, such as corrections beside their originals."""
+    """Find manifest numbers whose records disagree, such as corrections beside their originals.
+
+    One row per such number, with how many days, sites and classes it has and its range of weights.
+    """
     return quality.conflicting_manifests(load_records(spark, tables))
 
 
 def implausible_dates(
     spark: SparkSession, tables: str, max_age: int = quality.MAX_FILING_AGE_DAYS
 ) -> DataFrame:
-    """Find valid dates that cannot be right, which put stray months on the trend line."""
+    """Find valid dates that cannot be right, which put stray months on the trend line.
+
+    One row per record that is dated after it landed, or over ``max_age`` days before.
+    """
     records = load_identified_records(spark, tables)
     return quality.misdated_records(records, DELIVERIES.read(spark, tables), max_age)
 
@@ -48,34 +69,53 @@ def implausible_dates(
 def weight_outliers(
     spark: SparkSession, tables: str, fence: float = quality.OUTLIER_FENCE
 ) -> DataFrame:
-    """Flag pickups far too heavy for their material and container, which are likely slips."""
+    """Flag pickups far too heavy for their material and container, which are likely slips.
+
+    One row per record more than ``fence`` interquartile ranges above the upper quartile, with the
+    line to look at. Groups of fewer than 20 pickups are not judged.
+    """
     return quality.heavy_outliers(load_identified_records(spark, tables), fence)
 
 
 def audit_sample(
     spark: SparkSession, tables: str, size: int = quality.AUDIT_SAMPLE_SIZE, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable random sample of each site's records, to check against the paper forms."""
+    """Draw a repeatable random sample of each site's records, to check against the paper forms.
+
+    Each drawn record says how many of its site's records it ``stands_for``.
+    """
     return quality.sample_per_site(load_identified_records(spark, tables), size, seed)
 
 
 def label_variants(spark: SparkSession, tables: str) -> DataFrame:
-    """Find labels that differ only in case, spacing or Unicode form, and suggest one spelling."""
+    """Find labels that differ only in case, spacing or Unicode form, and suggest one spelling.
+
+    One row per site or class label that has such a twin. The commonest twin is suggested.
+    """
     return labels.spelling_variants(load_records(spark, tables))
 
 
 def site_alias_groups(spark: SparkSession, tables: str) -> DataFrame:
-    """Group all spellings of a site, typing slips included, under its commonest one."""
+    """Group all spellings of a site, typing slips included, under its commonest one.
+
+    One row per site label. Names that differ in a digit, such as numbered clinics, stay apart.
+    """
     return labels.alias_groups(load_records(spark, tables))
 
 
 def corrected_site_totals(spark: SparkSession, tables: str) -> DataFrame:
-    """Restate each site's yearly total with spellings merged and known slips put right."""
+    """Restate each site's yearly total with spellings merged and known slips put right.
+
+    One row per site and year, leading from the published weight to the corrected one.
+    """
     return corrections.corrected_totals(load_records(spark, tables))
 
 
 def grid_reconciliation(
     spark: SparkSession, tables: str, years: Sequence[str] = summary.CHART_YEARS
 ) -> DataFrame:
-    """Explain for each site why the annual chart does not add up to the headline total."""
+    """Explain for each site why the annual chart does not add up to the headline total.
+
+    What is not in the chart is either dated in other years or has no class.
+    """
     return summary.reconcile_grid(load_records(spark, tables), years)

@@ -9,37 +9,59 @@ from dockledger.plans.inputs import load_clean_lines, load_records
 
 
 def reporting_gaps(spark: SparkSession, tables: str) -> DataFrame:
-    """Find the runs of months in which a site reported nothing, which the trend line hides."""
+    """Find the runs of months in which a site reported nothing, which the trend line hides.
+
+    One row per gap between two reports. Time before the first or after the last is no gap.
+    """
     return trends.month_gaps(load_clean_lines(spark, tables))
 
 
 def rolling_annual_waste(spark: SparkSession, tables: str) -> DataFrame:
-    """Track each site's waste free of seasons: year to date, twelve months, and a year ago."""
+    """Track each site's waste free of seasons: year to date, twelve months, and a year ago.
+
+    One row per site and month with records. Spans count calendar months, reported or not.
+    """
     return trends.rolling_totals(load_records(spark, tables))
 
 
 def material_mix_by_year(spark: SparkSession, tables: str) -> DataFrame:
-    """Show each site's yearly mix of material classes and how it shifted from the year before."""
+    """Show each site's yearly mix of material classes and how it shifted from the year before.
+
+    One row per site, year and class. A share is null unless the year's total is above 0.
+    """
     return trends.material_mix(load_records(spark, tables))
 
 
 def diversion_rates(
     spark: SparkSession, tables: str, diverted: Sequence[str] = trends.DIVERTED_CLASSES
 ) -> DataFrame:
-    """Give the share of each site's yearly waste that was recycled, composted or reused."""
+    """Give the share of each site's yearly waste that was recycled, composted or reused.
+
+    ``diverted`` names the classes that count. Records without a class count neither way.
+    """
     return trends.diversion(load_records(spark, tables), diverted)
 
 
 def top_sites(spark: SparkSession, tables: str, count: int = trends.TOP_SITE_COUNT) -> DataFrame:
-    """Name the sites that produce the most of each material class each year."""
+    """Name the sites that produce the most of each material class each year.
+
+    Up to ``count`` rows per year and class, each with its share of all sites' weight.
+    """
     return trends.heaviest_sites(load_records(spark, tables), count)
 
 
 def weight_quantiles(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate typical and heavy pickup weights per class and year, for sizing containers."""
+    """Estimate typical and heavy pickup weights per class and year, for sizing containers.
+
+    Gives the median and the 90th and 99th percentiles of the positive weights, to within 0.05% of
+    their rank.
+    """
     return sketches.weight_distribution(load_records(spark, tables))
 
 
 def distinct_manifests(spark: SparkSession, tables: str) -> DataFrame:
-    """Estimate how many different manifests each site and month had, with all roll-ups."""
+    """Estimate how many different manifests each site and month had, with all roll-ups.
+
+    The grain is ``site_month``, ``site``, ``month`` or ``all``. Counts are typically within 1%.
+    """
     return sketches.manifest_counts(load_clean_lines(spark, tables))

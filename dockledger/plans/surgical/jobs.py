@@ -16,7 +16,11 @@ from dockledger.sources.workbooks import SURGICAL_FEED, read_workbooks
 def surgical_efficiency(
     spark: SparkSession, tables: str, output: str | None = None, factor: float = INDEX_FACTOR
 ) -> DataFrame:
-    """Publish the monthly index of biohazard pounds per operating-room hour."""
+    """Publish the monthly index of biohazard pounds per operating-room hour.
+
+    One row per period that is in both logs, in time order. The metric is ``factor`` times the
+    summed pounds over the summed hours. If the logs share no period, the earlier series stays.
+    """
     series = efficiency.efficiency_series(*load_logs(spark, tables), factor)
     series = checkpointed(efficiency.project_efficiency(series))
     publish_efficiency(open_draft(spark, output), series)
@@ -44,19 +48,28 @@ def surgical_workbook_efficiency(
 
 
 def surgical_workbook_check(spark: SparkSession, source: str) -> DataFrame:
-    """Check that each surgical workbook has both sheets and their required columns."""
+    """Check that each surgical workbook has both sheets and their required columns.
+
+    Two rows per workbook, each ``ok``, ``unreadable``, ``no_sheet`` or ``missing_column``.
+    """
     return workbooks.surgical_checks(_workbook_blocks(spark, source))
 
 
 def period_coverage(spark: SparkSession, tables: str) -> DataFrame:
-    """Show both logs' monthly sums side by side, including the periods that the index drops."""
+    """Show both logs' monthly sums side by side, including the periods that the index drops.
+
+    A period that is ``waste_only`` or ``cases_only`` is usually a misspelled month or a late log.
+    """
     return efficiency.with_coverage(efficiency.period_sums(*load_logs(spark, tables)))
 
 
 def facility_efficiency(
     spark: SparkSession, tables: str, factor: float = INDEX_FACTOR
 ) -> DataFrame:
-    """Compute the monthly index of every facility in one run."""
+    """Compute the monthly index of every facility in one run.
+
+    One row per facility and period that both of its logs have, numbered in time order.
+    """
     series = efficiency.efficiency_series_by(*load_logs(spark, tables), "facility", factor)
     return series.select(
         "facility", "year", "month", "position", "bio_weight", "surg_hours", "metric"
@@ -66,14 +79,22 @@ def facility_efficiency(
 def efficiency_repaired_periods(
     spark: SparkSession, tables: str, factor: float = INDEX_FACTOR
 ) -> DataFrame:
-    """Recompute the index with month spellings mended, so that stray rows count again."""
+    """Recompute the index with month spellings mended, so that stray rows count again.
+
+    ``OCTOBER``, ``Oct`` and ``10`` all join October. One row per calendar month in both logs, with
+    the number of rows that needed mending.
+    """
     return efficiency.repaired_series(efficiency.period_sums(*load_logs(spark, tables)), factor)
 
 
 def efficiency_month_over_month(
     spark: SparkSession, tables: str, factor: float = INDEX_FACTOR
 ) -> DataFrame:
-    """Show how the index moves from month to month, and whether waste or hours moved it."""
+    """Show how the index moves from month to month, and whether waste or hours moved it.
+
+    The waste effect is the change that the pounds alone would have caused, and the hours effect is
+    the rest. Both are null if the calendar month before has no index.
+    """
     months = efficiency.operating_months(*load_logs(spark, tables))
     return facilities.monthly_changes(months, factor)
 
@@ -81,27 +102,44 @@ def efficiency_month_over_month(
 def efficiency_spikes(
     spark: SparkSession, tables: str, threshold: float = facilities.SPIKE_THRESHOLD
 ) -> DataFrame:
-    """Flag the months in which a facility's index spikes, for a compliance review."""
+    """Flag the months in which a facility's index spikes, for a compliance review.
+
+    A spike exceeds ``threshold`` times the median of the twelve months before, of which at least
+    six must have an index.
+    """
     return facilities.spikes(_facility_months(spark, tables), threshold)
 
 
 def facility_annual_ranking(spark: SparkSession, tables: str) -> DataFrame:
-    """Rank facilities by their yearly index, against that of the whole network."""
+    """Rank facilities by their yearly index, against that of the whole network.
+
+    The yearly index is a ratio of sums, so busy months weigh more. The lowest comes first.
+    """
     return facilities.annual_ranking(_facility_months(spark, tables))
 
 
 def waste_hours_regression(spark: SparkSession, tables: str) -> DataFrame:
-    """Split each facility's biohazard waste into a fixed amount and an amount per hour."""
+    """Split each facility's biohazard waste into a fixed amount and an amount per hour.
+
+    One row per facility. The line is null with fewer than three months or with constant hours.
+    """
     return facilities.hours_regression(_facility_months(spark, tables))
 
 
 def bag_utilization(spark: SparkSession, tables: str) -> DataFrame:
-    """Measure how full each facility's biohazard loads are, month by month."""
+    """Measure how full each facility's biohazard loads are, month by month.
+
+    A load is light if it weighs less than half of the facility's median load. Many light loads mean
+    that bags leave half empty.
+    """
     return facilities.load_utilization(BIOWASTE_LOG.read(spark, tables))
 
 
 def biohazard_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
-    """Compare each facility's own biohazard log with the weight on its dock manifests."""
+    """Compare each facility's own biohazard log with the weight on its dock manifests.
+
+    One row per facility and month that either source has. Sites that keep no log are left out.
+    """
     shipped = selected_records(MANIFEST_ROWS.read(spark, tables), material=facilities.BIOHAZARD)
     return facilities.reconcile_biohazard(shipped, BIOWASTE_LOG.read(spark, tables))
 

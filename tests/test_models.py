@@ -236,13 +236,13 @@ def test_peer_groups_explain_half_of_the_variance(spark, tables):
     assert left <= 0.5
 
 
-@pytest.mark.parametrize("profile_count", [2, 5])
-def test_peer_groups_separate_few_distinct_profiles(spark, tmp_path, profile_count):
-    mixes = [0] * 12 + [0, 1, 2, 29, 30][-profile_count + 1 :]
+@pytest.mark.parametrize("mixes", [[10, 20], [0] * 12 + [30], [0] * 12 + [1, 2, 29, 30]])
+def test_peer_groups_separate_few_distinct_profiles(spark, tmp_path, mixes):
+    common = [f"Class {number}" for number in range(9)]
     cells = [
-        ("2024-1-1", f"Site {site}", "Sharps" if pickup < sharps else "Landfill", "1", str(pickup))
+        ("2024-1-1", f"Site {site}", material, "1", str(pickup))
         for site, sharps in enumerate(mixes)
-        for pickup in range(30)
+        for pickup, material in enumerate(["Sharps"] * sharps + ["Glass"] * (30 - sharps) + common)
     ]
     tables = write_tables(tmp_path, manifest_rows=numbered_lines(cells))
     left = check_clusters(jobs.site_mix_clusters(spark, tables).toPandas(), tables)

@@ -12,7 +12,7 @@ from dockledger.errors import InputError, MissingColumnsError, StoreError
 from dockledger.plans.dashboard import jobs as dashboard
 from dockledger.plans.ingest.jobs import waste_records
 from dockledger.plans.surgical.jobs import surgical_efficiency
-from dockledger.sources import publications, store
+from dockledger.sources import documents, publications, store
 from dockledger.sources.publications import LABELS, RECORDS, SERIES
 from dockledger.sources.store import Draft, current_version
 from tests.brute_force import RECORD_FIELDS
@@ -228,6 +228,19 @@ def test_one_file_per_site_replaces_the_earlier_ones(spark, request, tables, sou
         assert (row.entry_count, row.weight) == (len(weights), sum(weights))
 
 
+def test_a_site_file_can_be_read_back_as_a_waste_document(spark, tables, output):
+    dashboard.site_payload_export(spark, tables, output)
+    folders = dict(current_version(spark, output).table("index").collect())
+    files = documents.read_document_files(spark, [f"{output}/{folders['North']}", "missing.json"])
+    assert_rows(
+        documents.numbered_entries(documents.parse_waste(files), "waste.records"),
+        [
+            (1, "2024", "2024-10", "North", "Biohazard", 301.5),
+            (2, "2026", "2026-02", "North", "Recycling", -2),
+        ],
+    )
+
+
 def test_the_second_of_two_concurrent_runs_fails(spark, output):
     first, second = Draft(spark, output), Draft(spark, output)
     first.commit(winner="first")
