@@ -102,7 +102,10 @@ def annual_charts(records: DataFrame, years: Sequence[str] = CHART_YEARS) -> Dat
     sums = checkpointed(
         records.groupBy("site_name", "material_class").agg(*yearly).toDF(*cell, *names)
     )
-    sites = sums.where(~F.col("site_choice").isin(*NOT_OFFERED)).select("site_choice").distinct()
+    # The site list is small but is about to be multiplied, so it must not shrink to a few tasks.
+    tasks = records.sparkSession.sparkContext.defaultParallelism
+    offered = sums.where(~F.col("site_choice").isin(*NOT_OFFERED)).select("site_choice")
+    sites = offered.distinct().repartition(tasks, "site_choice")
     all_sites = exclude_placeholders(sums, "material_class").groupBy("material_class").sum(*names)
 
     # Each site asks for the classes by number, so neither list has to fit into one task.

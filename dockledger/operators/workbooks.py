@@ -16,7 +16,9 @@ from dockledger.sources.workbooks import (
     sheet_outcomes,
 )
 
+# The tab of a manifest workbook that holds the pickups.
 MANIFEST_SHEET = "RawData"
+
 LOADED, REJECTED = "loaded", "rejected"
 OK, MISSING_COLUMN = "ok", "missing_column"
 
@@ -29,6 +31,7 @@ class LogSheet:
     headers: dict[str, str]
 
 
+# The two tabs of a surgical workbook, with the headers that they must have.
 BIOWASTE_SHEET = LogSheet(
     "Biowaste_Raw_Data",
     {"year_text": "Year", "month_text": "Month", "weight_lbs": "Weight (lbs)"},

@@ -85,6 +85,7 @@ SHEET_HEADERS = Table(
     "sheet_headers",
     "sheet_id bigint, file_path string, headers array<string>",
     required=("sheet_id", "file_path", "headers"),
+    spread_by="sheet_id",
 )
 SHEET_ROWS = Table(
     "sheet_rows",
@@ -97,6 +98,7 @@ PUBLISHED_DOCS = Table(
     "publication_id bigint, dashboard_id bigint, doc_kind string, published_at timestamp_ntz, "
     "json_text string",
     required=("publication_id", "dashboard_id", "doc_kind", "published_at", "json_text"),
+    spread_by="dashboard_id",
 )
 FILTER_CHOICES = Table(
     "filter_choices",

@@ -10,10 +10,27 @@ from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
 # Texts that spreadsheet exports use for "no value".
-NULL_TEXTS = frozenset(
-    "|#N/A|#N/A N/A|#NA|-1.#IND|-1.#QNAN|-NaN|-nan|1.#IND|1.#QNAN"
-    "|<NA>|N/A|NA|NULL|NaN|None|n/a|nan|null".split("|")
-)
+NULL_TEXTS = {
+    "",
+    "#N/A",
+    "#N/A N/A",
+    "#NA",
+    "-1.#IND",
+    "-1.#QNAN",
+    "-NaN",
+    "-nan",
+    "1.#IND",
+    "1.#QNAN",
+    "<NA>",
+    "N/A",
+    "NA",
+    "NULL",
+    "NaN",
+    "None",
+    "n/a",
+    "nan",
+    "null",
+}
 
 # The size of the grid, and the built-in number formats that show a date or time.
 MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384

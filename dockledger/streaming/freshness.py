@@ -14,6 +14,9 @@ STATUS_SCHEMA = (
     "site_name string, last_landed_at timestamp_ntz, last_service_day date, "
     "silent_days int, overdue boolean"
 )
+WAITING = "waiting"
+WAITING_SCHEMA = "delivery_id bigint, site_name string, service_day date"
+
 OVERDUE_AFTER_DAYS = 90
 
 _REPORT = ("site_name", "last_landed_at", "last_service_day")
@@ -30,19 +33,17 @@ def refresh_site_status(
 ) -> DataFrame:
     """Track each site's last report as manifest lines land, and flag the overdue sites.
 
-    ``deliveries`` in ``tables`` is read again for every batch and must list a delivery by the time
-    its lines land. The stored status is the only state. It holds maxima, so a replayed batch
-    changes nothing.
+    ``deliveries`` in ``tables`` is read again for every batch. Reports of a delivery that it does
+    not list yet wait in the table ``waiting``. The two stored tables are the only state. They hold
+    maxima, so a replayed batch changes nothing.
     """
     lines = MANIFEST_ROWS.stream(spark, landing, files_per_batch)
     rows = exclude_placeholders(clean_rows(lines), "site_name")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         draft = Draft(batch.sparkSession, output)
-        days = batch.groupBy("delivery_id", "site_name").agg(F.max("service_day").alias("day"))
-        landed = days.join(DELIVERIES.read(batch.sparkSession, tables), "delivery_id")
-        known = draft.base.table_so_far(STATUS, STATUS_SCHEMA).select(*_REPORT)
-        reports = known.union(landed.select("site_name", "landed_at", "day"))
+        landed = _landed_reports(draft, batch, DELIVERIES.read(batch.sparkSession, tables))
+        reports = draft.base.table_so_far(STATUS, STATUS_SCHEMA).select(*_REPORT).union(landed)
         draft.write_table(STATUS, site_status(reports, overdue_after))
         draft.commit(batch_id=batch_id)
 
@@ -62,3 +63,15 @@ def site_status(reports: DataFrame, overdue_after: int = OVERDUE_AFTER_DAYS) ->
     (today,) = latest.agg(F.max(landed_on)).first()
     silent_days = F.datediff(F.lit(today), landed_on)
     return latest.withColumns({"silent_days": silent_days, "overdue": silent_days > overdue_after})
+
+
+def _landed_reports(draft: Draft, batch: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The new and waiting reports whose delivery is known. The others are stored to wait on."""
+    reports = batch.union(draft.base.table_so_far(WAITING, WAITING_SCHEMA))
+    latest = reports.groupBy("delivery_id", "site_name").agg(
+        F.max("service_day").alias("service_day")
+    )
+    timed = checkpointed(latest.join(deliveries.drop("file_path"), "delivery_id", "left"))
+    is_known = F.col("landed_at").isNotNull()
+    draft.write_table(WAITING, timed.where(~is_known).select(latest.columns))
+    return timed.where(is_known).select("site_name", "landed_at", "service_day")

@@ -1,6 +1,8 @@
 """Streams equal their batch counterparts, across batches, restarts and crashes."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +20,12 @@ from dockledger.sources.tables import BIOWASTE_LOG, DELIVERIES, MANIFEST_ROWS, O
 from dockledger.streaming.efficiency import refresh_efficiency
 from dockledger.streaming.freshness import refresh_site_status
 from dockledger.streaming.records import STORED_COLUMNS, append_records
-from dockledger.streaming.totals import MONTH_CLASS, refresh_totals, refresh_workbook_totals
+from dockledger.streaming.totals import (
+    MONTH_CLASS,
+    read_totals,
+    refresh_totals,
+    refresh_workbook_totals,
+)
 from tests.support import LANDED, arrow_table, assert_rows, published_json, read_rows
 from tests.xlsx_writer import workbook
 
@@ -31,7 +38,8 @@ def land(tmp_path):
         folder = Path(table.path(str(tmp_path)))
         folder.mkdir(exist_ok=True)
         path = folder / f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(table, rows), path)
+        pq.write_table(arrow_table(table, rows), tmp_path / "unfinished")
+        (tmp_path / "unfinished").rename(path)
         if modified:
             os.utime(path, (modified, modified))
         return str(folder)
@@ -80,6 +88,27 @@ def test_a_crash_neither_loses_nor_doubles_a_batch(
     assert_rows(totals, record_totals(load_records(spark, odd), MONTH_SITE_CLASS).collect())
 
 
+def test_a_stream_with_an_interval_keeps_watching(spark, land, output):
+    def wait_for(record_count: int) -> None:
+        deadline = time.monotonic() + 120
+        while read_totals(spark, output, by=[]).first().record_count != record_count:
+            assert time.monotonic() < deadline and not watching.done()
+            time.sleep(0.2)
+
+    landing = land(MANIFEST_ROWS, [(1, 2, "2024-1-1")])
+    with ThreadPoolExecutor(1) as pool:
+        watching = pool.submit(refresh_totals, spark, landing, output, every="1 second")
+        try:
+            wait_for(1)
+            land(MANIFEST_ROWS, [(2, 2, "2024-1-1"), (2, 3, "2024-1-2")])
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert_rows(watching.result(), [("2024-01", "nan", "nan", 2, 0)])
+
+
 def test_a_period_waits_for_both_logs(spark, odd, land, output):
     biowaste, cases = read_rows(BIOWASTE_LOG, odd), read_rows(OR_CASES, odd)
     folders = land(BIOWASTE_LOG, biowaste[::2]), land(OR_CASES, [])
@@ -108,6 +137,7 @@ def test_a_site_goes_overdue_when_only_others_report(spark, tmp_path, land, outp
     assert report(2, 4, 1, [(2, 2, "2026-1-1", " B")])["A"] == (2099, 90, False)
     status = report(3, 4, 2, [(3, 2, "2020-1-1", "B")])
     assert status == {"A": (2099, 91, True), "B": (2026, 0, False)}
+    assert report(9, 4, 1, [])["C"] == (2025, 1, False)
 
 
 def test_workbook_totals_from_a_table_equal_the_batch_ingest(spark, sample, tmp_path, land, output):
