@@ -98,7 +98,6 @@ PUBLISHED_DOCS = Table(
     "publication_id bigint, dashboard_id bigint, doc_kind string, published_at timestamp_ntz, "
     "json_text string",
     required=("publication_id", "dashboard_id", "doc_kind", "published_at", "json_text"),
-    spread_by="dashboard_id",
 )
 FILTER_CHOICES = Table(
     "filter_choices",
