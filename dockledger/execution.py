@@ -14,9 +14,6 @@ from pyspark.sql.types import StructType
 
 from dockledger.errors import DockledgerError
 
-# With this few splits, one scan task already holds as large a share as a hot key would.
-NARROW_SCAN_SPLITS = 3
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -80,8 +77,13 @@ def join_group_facts(
     return rows.join(written(facts), list(keys), how)
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Share a table of very few splits among all cores. Larger tables are returned as they are."""
+def spread(scan: DataFrame) -> DataFrame:
+    """Share a Parquet table whose rows are costly to process among all cores.
+
+    A table with enough splits is left as it is. Otherwise rows are dealt by their place in the
+    file, which is even whatever they contain, and is the same when a task is retried.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    return scan.repartition(cores, key) if splits <= NARROW_SCAN_SPLITS < cores else scan
+    if scan.rdd.getNumPartitions() >= cores:
+        return scan
+    return scan.repartition(cores, "_metadata.row_index")

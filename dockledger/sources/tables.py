@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.errors import InputError, MissingColumnsError
-from dockledger.execution import spread
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
@@ -25,7 +24,6 @@ class Table:
     name: str
     schema: str
     required: tuple[str, ...]
-    spread_by: str | None = None
 
     def path(self, tables: str) -> str:
         return f"{tables}/{self.name}.parquet"
@@ -38,7 +36,7 @@ class Table:
             raise InputError(f"cannot read {self.name}: {error}") from error
         if missing := [name for name in self.required if name not in frame.columns]:
             raise MissingColumnsError(self.name, missing, frame.columns)
-        return spread(frame, self.spread_by) if self.spread_by else frame
+        return frame
 
     def fingerprint(self, spark: SparkSession, tables: str) -> int:
         """A number that changes when a file is added, removed or rewritten. No file is opened."""
@@ -56,7 +54,6 @@ MANIFEST_ROWS = Table(
     "material_class string, weight_lbs string, manifest_no string, hauler string, "
     "container_type string, notes string",
     required=("service_date", "site_name", "material_class", "weight_lbs"),
-    spread_by="service_date",
 )
 DELIVERIES = Table(
     "deliveries",
@@ -79,19 +76,16 @@ WORKBOOKS = Table(
     "workbooks",
     "file_path string, modified_at timestamp_ntz, file_bytes binary",
     required=("file_path", "modified_at", "file_bytes"),
-    spread_by="file_path",
 )
 SHEET_HEADERS = Table(
     "sheet_headers",
     "sheet_id bigint, file_path string, headers array<string>",
     required=("sheet_id", "file_path", "headers"),
-    spread_by="sheet_id",
 )
 SHEET_ROWS = Table(
     "sheet_rows",
     "sheet_id bigint, row_no bigint, cells array<string>",
     required=("sheet_id", "row_no", "cells"),
-    spread_by="row_no",
 )
 PUBLISHED_DOCS = Table(
     "published_docs",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dockledger.execution import no_rows
+from dockledger.execution import no_rows, spread
 from dockledger.sources.files import FileSystem
 from dockledger.sources.tables import WORKBOOKS, file_stream
 from dockledger.sources.xlsx import Workbook
@@ -69,7 +69,7 @@ def read_workbooks(spark: SparkSession, source: str, feed: Feed | None = None) -
     """
     if FileSystem(spark, source).exists(WORKBOOKS.path(source)):
         size = F.length("file_bytes").cast("bigint")
-        files = WORKBOOKS.read(spark, source).withColumn("size_bytes", size)
+        files = spread(WORKBOOKS.read(spark, source)).withColumn("size_bytes", size)
     else:
         files = scan_workbooks(spark, source, [each.folder for each in ([feed] if feed else FEEDS)])
     return files.where(feed.owns_file()) if feed else files

@@ -74,9 +74,16 @@ def test_a_hot_group_is_split_when_its_facts_are_joined(spark, configure):
     assert max(row[1] for row in per_task) < 30_000
 
 
-def test_a_table_with_many_splits_is_not_spread(spark):
-    wide = spark.range(100, numPartitions=4)
-    assert spread(wide, "id") is wide
+def test_only_a_narrow_table_is_spread_and_then_evenly(spark, tmp_path):
+    def copies_of_one_row(files: int):
+        path = f"{tmp_path}/{files}"
+        spark.range(4_000, numPartitions=files).select(F.lit(1)).write.parquet(path)
+        return spark.read.parquet(path)
+
+    per_task = spread(copies_of_one_row(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert [row["count"] for row in per_task] == pytest.approx([1_000] * 4, rel=0.1)
+    wide = copies_of_one_row(4)
+    assert spread(wide) is wide
 
 
 def test_a_cluster_must_name_its_shared_folder():
