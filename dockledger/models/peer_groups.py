@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed, join_group_facts
+from dockledger.execution import checkpointed, join_group_facts, written
 from dockledger.models.moments import dense_vector, sparse_vector
 from dockledger.operators.records import exclude_placeholders, merge_totals, record_totals
 
@@ -34,7 +34,7 @@ def cluster_sites(records: DataFrame, groups: int = GROUP_COUNT, seed: int = 0)
     sizes = members.groupBy("cluster_no").count()
     sums = shares.groupBy("cluster_no", "material_class").agg(F.sum("share").alias("sum"))
     # The two broadcast sides have one row per cluster.
-    means = checkpointed(
+    means = written(
         sums.join(F.broadcast(sizes), "cluster_no").select(
             "cluster_no", "material_class", (F.col("sum") / F.col("count")).alias("mean")
         )

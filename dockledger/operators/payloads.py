@@ -1,15 +1,15 @@
-"""Small JSON documents in the layouts that the page loads, one for each site or workbook."""
+"""Small documents in the layouts that the page loads, one for each site or workbook."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.functions.text import is_placeholder
 from dockledger.operators.records import MONTH_SITE_CLASS, exclude_placeholders, weight_by
-from dockledger.sources.documents import POINT_KEYS, page_record, to_page_json
+from dockledger.sources.documents import page_record, page_series
 
 
 def site_documents(records: DataFrame) -> DataFrame:
-    """Each site's waste document as ``json_text``, with its ``entry_count`` and total ``weight``.
+    """Each site's waste ``document``, with its ``entry_count`` and total ``weight``.
 
     The page only ever adds records up, so they are summed by month and class first. A document
     then shows the same figures and does not grow with the site's number of records.
@@ -24,12 +24,10 @@ def site_documents(records: DataFrame) -> DataFrame:
     return entries.groupBy("site_name").agg(
         F.count("*").alias("entry_count"),
         F.sum("weight").alias("weight"),
-        to_page_json(document).alias("json_text"),
+        document.alias("document"),
     )
 
 
 def series_documents(series: DataFrame, owner: str) -> DataFrame:
-    """Each owner's efficiency document as ``json_text``, in the order of ``position``."""
-    placed = F.struct("position", F.struct(*POINT_KEYS).alias("point"))
-    points = F.sort_array(F.collect_list(placed))["point"]
-    return series.groupBy(owner).agg(to_page_json(points).alias("json_text"))
+    """Each owner's efficiency ``document``, in the order of ``position``."""
+    return series.groupBy(owner).agg(page_series(["position"]).alias("document"))

@@ -18,6 +18,7 @@ from dockledger.plans.inputs import load_clean_lines, load_records
 from dockledger.plans.publishing import open_draft, store_table
 from dockledger.plans.surgical.jobs import surgical_efficiency
 from dockledger.sources import publications
+from dockledger.sources.documents import to_page_json
 from dockledger.sources.store import current_version
 from dockledger.sources.tables import FILTER_CHOICES, MANIFEST_ROWS
 
@@ -69,11 +70,11 @@ def dimension_values(spark: SparkSession, tables: str, output: str | None = None
 
     Returns each label with its position. Labels that occur only on dropped lines are not offered.
     """
-    labels = selections.sort_labels(selections.distinct_labels(load_clean_lines(spark, tables)))
+    labels = checkpointed(selections.distinct_labels(load_clean_lines(spark, tables)))
     draft = open_draft(spark, output)
     publications.write_labels(draft, labels)
     draft.commit()
-    return labels
+    return selections.sort_labels(labels)
 
 
 def filtered_records(
@@ -134,4 +135,4 @@ def site_payload_export(spark: SparkSession, tables: str, output: str | None = N
     draft = open_draft(spark, output)
     publications.write_documents(draft, documents, "site_name")
     draft.commit()
-    return documents.withColumnRenamed("json_text", "payload")
+    return documents.withColumn("payload", to_page_json("document")).drop("document")

@@ -45,7 +45,7 @@ def read_document_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     present = [path for path in paths if FileSystem(spark, path).exists(path)]
     if not present:
         return no_rows(spark, "json_text string")
-    return spark.read.text(present, wholetext=True).toDF("json_text")
+    return spark.read.text(present, wholetext=True).withColumnRenamed("value", "json_text")
 
 
 def parse_waste(docs: DataFrame, text: Column | str = "json_text") -> DataFrame:
@@ -84,7 +84,13 @@ def page_record() -> list[Column]:
     return [F.col(name).alias(key) for name, key in RECORD_KEYS.items()]
 
 
-def to_page_json(value: Column) -> Column:
+def page_series(order: Sequence[Column | str]) -> Column:
+    """An aggregate: the rows as an array of points, in the given order."""
+    placed = F.struct(F.struct(*order), F.struct(*POINT_KEYS).alias("point"))
+    return F.sort_array(F.collect_list(placed))["point"]
+
+
+def to_page_json(value: Column | str) -> Column:
     """JSON text in which a missing value is an explicit ``null``."""
     return F.to_json(value, {"ignoreNullFields": "false"})
 

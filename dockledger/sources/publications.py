@@ -1,18 +1,24 @@
 """Writing the JSON that dashboard pages load, and reading it back with declared schemas."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from dockledger.execution import checkpointed
 from dockledger.functions.numbers import sum_or_zero
 from dockledger.sources import documents
-from dockledger.sources.documents import LABEL_LISTS, POINT_KEYS, RECORD_KEYS
+from dockledger.sources.documents import LABEL_LISTS, RECORD_KEYS
 from dockledger.sources.store import Draft, Version
 
 RECORDS, LABELS, SERIES = "records", "labels.json", "efficiency.json"
 DOCUMENTS, DOCUMENT_INDEX = "documents", "index"
 
+# Some tens of megabytes, and far more than a page could show.
+MAX_ENTRIES_PER_FILE = 1_000_000
+
 _RECORD_SCHEMA = ", ".join(
     f"`{key}` {'double' if name == 'weight' else 'string'}" for name, key in RECORD_KEYS.items()
 )
@@ -28,33 +34,28 @@ def write_records(draft: Draft, records: DataFrame) -> DataFrame:
 
 def write_labels(draft: Draft, labels: DataFrame) -> None:
     """Write rows of ``dimension`` and ``label`` as one object that holds both sorted lists."""
-    first, second = LABEL_LISTS
-    quoted = F.regexp_extract(F.to_json(F.array("label")), r"(?s)\[(.*)\]", 1)
-    items = labels.withColumns(
-        {"array_no": (F.col("dimension") == second).cast("int"), "text": quoted}
-    )
-    frame = [f'{{"{first}": [', f'], "{second}": [', "]}"]
-    _write_arrays(draft, LABELS, items, ["label"], frame)
+    lists = [
+        F.sort_array(F.collect_list(F.when(F.col("dimension") == name, F.col("label")))).alias(name)
+        for name in LABEL_LISTS
+    ]
+    _write_list_document(draft, LABELS, labels, ["label"], F.struct(lists))
 
 
 def write_efficiency(draft: Draft, series: DataFrame, order: Sequence[Column | str]) -> None:
     """Write the series as one array of points."""
-    point = documents.to_page_json(F.struct(*POINT_KEYS))
-    items = series.withColumns({"array_no": F.lit(0), "text": point})
-    _write_arrays(draft, SERIES, items, order, ["[", "]"])
+    _write_list_document(draft, SERIES, series, order, documents.page_series(order))
 
 
 def write_documents(draft: Draft, docs: DataFrame, key: str, keep_others: bool = False) -> None:
-    """Write each row's ``json_text`` to a file of its own, and an index from key to ``folder``.
+    """Write each row's ``document`` to a file of its own, and an index from key to ``folder``.
 
     With ``keep_others``, keys that are absent now keep the document that they had before.
     """
     readable = F.regexp_replace(F.lower(F.substring(key, 1, 60)), "[^a-z0-9]+", "-")
     # The hash keeps names apart that differ only in case or in characters unfit for a path.
     name = F.concat_ws("-", readable, F.substring(F.sha2(key, 256), 1, 32))
-    named = docs.select(key, name.alias("name"), "json_text")
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    named.drop(key).repartition(tasks, "name").write.partitionBy("name").text(draft.path(DOCUMENTS))
+    named = docs.select(key, name.alias("name"), "document")
+    _write_file_per_name(named, draft.path(DOCUMENTS))
 
     folder = F.concat(F.lit(f"{draft.relative_path(DOCUMENTS)}/name="), "name")
     index = named.select(key, folder.alias("folder"))
@@ -69,13 +70,13 @@ def read_records(version: Version) -> DataFrame:
 
 
 def read_labels(version: Version) -> DataFrame:
-    """One row with both published label lists."""
+    """Both published label lists, in one row for each file."""
     reader = version.spark.read.schema(_LABELS_SCHEMA)
     return reader.json(version.paths(LABELS), multiLine=True, mode="FAILFAST")
 
 
 def read_efficiency(version: Version) -> DataFrame:
-    """The published series. It is optional: a missing or invalid one gives no rows."""
+    """The published points, numbered within their file. A missing or invalid one gives none."""
     paths = version.paths(SERIES) if version.has(SERIES) else []
     series = documents.parse_efficiency(documents.read_document_files(version.spark, paths))
     return documents.numbered_entries(series, "points")
@@ -87,7 +88,7 @@ def describe_published(version: Version) -> DataFrame:
     def sized(name: str, rows: DataFrame, weight: str) -> DataFrame:
         return rows.agg(F.lit(name), F.count("*"), sum_or_zero(weight))
 
-    lengths = read_labels(version).select([F.size(name).alias(name) for name in LABEL_LISTS])
+    lengths = read_labels(version).agg(*(F.sum(F.size(name)).alias(name) for name in LABEL_LISTS))
     lists = lengths.unpivot([], list(LABEL_LISTS), "dataset", "row_count")
     return (
         sized("records", read_records(version), "weight")
@@ -101,24 +102,31 @@ def _read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.schema(_RECORD_SCHEMA).json(paths, mode="FAILFAST").toDF(*RECORD_KEYS)
 
 
-def _write_arrays(
-    draft: Draft, name: str, items: DataFrame, order: Sequence[Column | str], frame: list[str]
+def _write_file_per_name(docs: DataFrame, path: str) -> None:
+    docs = docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "name")
+    if isinstance(docs.schema["document"].dataType, StructType):
+        docs.select("name", "document.*").write.partitionBy("name").json(path)
+    else:
+        # The JSON writer can only write objects, so an array goes out as text.
+        as_text = docs.select("name", documents.to_page_json("document"))
+        as_text.write.partitionBy("name").text(path)
+
+
+def _write_list_document(
+    draft: Draft, name: str, entries: DataFrame, order: Sequence[Column | str], document: Column
 ) -> None:
-    """Write one JSON file in which array ``i`` stands between ``frame[i]`` and ``frame[i + 1]``.
+    """Gather entries into one JSON file with the aggregate ``document``.
 
-    One file has one writer, so this is for aggregated lists only. The file is streamed line by
-    line out of a sort that can spill, and no list is ever built in memory.
+    If there are too many for one task, the name becomes a folder of numbered documents instead,
+    each with the next range of entries.
     """
-    frame_lines = items.sparkSession.range(1, numPartitions=1).select(
-        F.posexplode(F.lit(frame)).alias("array_no", "text")
-    )
-    lines = items.select("array_no", "text", F.struct(*order).alias("place"))
-    lines = lines.unionByName(frame_lines, allowMissingColumns=True).repartition(1)
-    next_place = F.lead("place").over(Window.partitionBy("array_no").orderBy("place"))
-    comma = F.when(F.col("place").isNotNull() & next_place.isNotNull(), ",")
-    lines = lines.withColumn("text", F.concat_ws("", "text", comma))
-
-    folder = draft.path(f"{name}.parts")
-    ordered = lines.sortWithinPartitions("array_no", "place").select("text")
-    ordered.write.options(compression="none", maxRecordsPerFile=0).text(folder)
-    draft.files.rename(draft.files.last_match(f"{folder}/part-*"), draft.replace(name))
+    file_count = math.ceil(entries.count() / MAX_ENTRIES_PER_FILE)
+    text = documents.to_page_json(document).alias("text")
+    if file_count > 1:
+        ranges = entries.repartitionByRange(file_count, *order)
+        parts = checkpointed(ranges.withColumn("part", F.spark_partition_id())).groupBy("part")
+        parts.agg(text).write.partitionBy("part").text(draft.replace(name))
+    else:
+        folder = draft.path(f"{name}.written")
+        entries.agg(text).write.text(folder, compression="none")
+        draft.files.rename(draft.files.last_match(f"{folder}/part-*"), draft.replace(name))

@@ -109,6 +109,17 @@ def test_label_lists_are_sorted_and_escaped(spark, request, source, output):
     }
 
 
+def test_lists_too_long_for_one_file_are_split_in_order(spark, odd, output, monkeypatch):
+    described = dashboard.daily_refresh(spark, odd, output).collect()
+    whole = published_json(current_version(spark, output), LABELS)
+
+    monkeypatch.setattr(publications, "MAX_ENTRIES_PER_FILE", 6)
+    assert_rows(dashboard.daily_refresh(spark, odd, output), described)
+    parts = publications.read_labels(current_version(spark, output)).orderBy("part").collect()
+    assert len(parts) > 2
+    assert {name: [label for part in parts for label in part[name]] for name in whole} == whole
+
+
 def test_the_series_is_valid_json_in_time_order(spark, tables, output):
     result = surgical_efficiency(spark, tables, output)
     assert_rows(result, [(position, *point) for position, point in enumerate(POINTS, start=1)])
