@@ -5,6 +5,7 @@ of rows. Every block repeats its sheet's status and headers, so later steps need
 interpret a row and work on streams as they do on tables.
 """
 
+import logging
 import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from dockledger.sources.files import FileSystem
 from dockledger.sources.tables import WORKBOOKS, file_stream
 from dockledger.sources.xlsx import Workbook
 
+log = logging.getLogger(__name__)
+
 DECODED, UNREADABLE, NO_SHEET = "decoded", "unreadable", "no_sheet"
 FIRST_DATA_ROW = 2
 
@@ -86,6 +89,9 @@ def scan_workbooks(spark: SparkSession, root: str, folders: Sequence[str]) -> Da
     present = [f"{root}/{folder}" for folder in folders if files.exists(f"{root}/{folder}")]
     if not present:
         return no_rows(spark, f"{WORKBOOKS.schema}, size_bytes bigint")
+    for folder in present:
+        if hidden := files.last_match(f"{folder}/_*.xls*"):
+            log.warning("Spark cannot see workbooks whose names start with _, such as %s", hidden)
     scan = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
     scanned = _as_workbooks(scan, files.depth(root))
 

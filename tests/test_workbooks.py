@@ -153,6 +153,13 @@ def test_files_of_no_feed_are_never_opened(spark, configure, tmp_path):
     assert len(ingest.load_report(spark, str(tmp_path)).collect()) == 1
 
 
+def test_a_workbook_that_spark_hides_causes_a_warning(spark, tmp_path, caplog):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox/_draft.xlsx").write_bytes(INBOX["inbox/a.xlsx"])
+    assert ingest.load_report(spark, str(tmp_path)).collect() == []
+    assert "_draft.xlsx" in caplog.text
+
+
 def test_missing_folders_add_nothing(spark, tmp_path):
     assert ingest.workbook_inventory(spark, str(tmp_path / "nowhere")).collect() == []
 
