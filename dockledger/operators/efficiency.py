@@ -1,8 +1,8 @@
 """The monthly index of biohazard pounds per operating-room hour.
 
 The waste log and the case log share nothing but their periods. Both are read into one layout and
-summed in a single aggregation, which matches them up without a join. Only the partial sums of
-each period are shuffled, so no facility or month can be a hot key. Repeated log rows all count.
+summed together, which matches them up without a join. Only the partial sums of each period are
+shuffled, so no facility or month can be a hot key. Repeated log rows all count.
 """
 
 from collections.abc import Sequence
@@ -28,6 +28,7 @@ from dockledger.operators.ranking import with_position
 from dockledger.sources.documents import POINT_KEYS
 
 PERIOD = ("year", "month")
+_PERIOD_CELLS = ("year_text", "month_text")
 # The amount that each log adds up, and the name of its row count.
 ROW_COUNTS = {"bio_weight": "bio_rows", "surg_hours": "case_rows"}
 
@@ -39,26 +40,36 @@ def with_period(log: DataFrame) -> DataFrame:
 
 def monthly_biowaste(biowaste: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``bio_rows`` and ``bio_weight`` per period. Unreadable weights count as 0."""
-    return _sum_by_period(_biowaste_entries(biowaste, by), by)
+    return merge_spellings(_sum_as_typed(_biowaste_entries(biowaste, by), by), by)
 
 
 def monthly_surgery_hours(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``case_rows`` and ``surg_hours`` per period. Unreadable lengths count as 0."""
-    return _sum_by_period(_case_entries(cases, by), by)
+    return merge_spellings(_sum_as_typed(_case_entries(cases, by), by), by)
 
 
 def period_sums(biowaste: DataFrame, cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both of the above, side by side. A log without rows in a period has a null sum."""
+    return merge_spellings(sums_as_typed(biowaste, cases, by), by)
+
+
+def sums_as_typed(biowaste: DataFrame, cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sums of both logs by their raw period cells, so that each spelling is cleaned only once."""
     entries = _biowaste_entries(biowaste, by).unionByName(
         _case_entries(cases, by), allowMissingColumns=True
     )
-    return _sum_by_period(entries, by)
+    return _sum_as_typed(entries, by)
+
 
+def merge_spellings(as_typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add up the rows of ``sums_as_typed`` whose cells are the same period once cleaned."""
+    return with_period(as_typed).groupBy(*by, *PERIOD).agg(*summed_measures(_amounts_in(as_typed)))
 
-def summed_measures() -> list[Column]:
+
+def summed_measures(amounts: Sequence[str] = tuple(ROW_COUNTS)) -> list[Column]:
     """Aggregates that add up rows of ``period_sums``."""
-    counts = [F.sum(name).alias(name) for name in ROW_COUNTS.values()]
-    return counts + [net_sum(name).alias(name) for name in ROW_COUNTS]
+    counts = [F.sum(ROW_COUNTS[name]).alias(ROW_COUNTS[name]) for name in amounts]
+    return counts + [net_sum(name).alias(name) for name in amounts]
 
 
 def in_both_logs() -> Column:
@@ -137,18 +148,19 @@ def repaired_series(sums: DataFrame, factor: float = INDEX_FACTOR) -> DataFrame:
 
 
 def _biowaste_entries(biowaste: DataFrame, by: Sequence[str]) -> DataFrame:
-    pounds = coerce_number("weight_lbs").alias("bio_weight")
-    return with_period(biowaste).select(*by, *PERIOD, pounds)
+    return biowaste.select(*by, *_PERIOD_CELLS, coerce_number("weight_lbs").alias("bio_weight"))
 
 
 def _case_entries(cases: DataFrame, by: Sequence[str]) -> DataFrame:
-    hours = coerce_number("surgery_hours").alias("surg_hours")
-    return with_period(cases).select(*by, *PERIOD, hours)
+    return cases.select(*by, *_PERIOD_CELLS, coerce_number("surgery_hours").alias("surg_hours"))
 
 
-def _sum_by_period(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    amounts = [name for name in ROW_COUNTS if name in entries.columns]
-    return entries.groupBy(*by, *PERIOD).agg(
-        *(F.count(name).alias(ROW_COUNTS[name]) for name in amounts),
-        *(net_sum(name).alias(name) for name in amounts),
+def _sum_as_typed(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    return entries.groupBy(*by, *_PERIOD_CELLS).agg(
+        *(F.count(name).alias(ROW_COUNTS[name]) for name in _amounts_in(entries)),
+        *(net_sum(name).alias(name) for name in _amounts_in(entries)),
     )
+
+
+def _amounts_in(rows: DataFrame) -> list[str]:
+    return [name for name in ROW_COUNTS if name in rows.columns]

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.functions.periods import INDEX_FACTOR
-from dockledger.operators.efficiency import PERIOD, matched_periods, period_order, period_sums
+from dockledger.operators.efficiency import (
+    PERIOD,
+    matched_periods,
+    merge_spellings,
+    period_order,
+    sums_as_typed,
+)
 from dockledger.sources.documents import POINT_KEYS
 from dockledger.sources.publications import write_efficiency
 from dockledger.sources.store import Draft, current_version
@@ -24,16 +30,17 @@ def refresh_efficiency(
 ) -> DataFrame:
     """Republish the monthly index after each batch of either surgical log.
 
-    Both streams feed one aggregation, whose state is a row of sums per period. A period waits
-    there until both logs have it. Each batch publishes the whole series, so a replay does no harm.
+    Both streams feed one aggregation, whose state is a row of sums per period as typed. A period
+    waits there until both logs have it. Each batch publishes the whole series, so a replay does no
+    harm.
     """
-    sums = period_sums(
+    sums = sums_as_typed(
         BIOWASTE_LOG.stream(spark, biowaste_landing, files_per_batch),
         OR_CASES.stream(spark, cases_landing, files_per_batch),
     )
 
     def series(all_sums: DataFrame) -> DataFrame:
-        return matched_periods(all_sums, factor).select(*PERIOD, *POINT_KEYS)
+        return matched_periods(merge_spellings(all_sums), factor).select(*PERIOD, *POINT_KEYS)
 
     def publish(all_sums: DataFrame, batch_id: int) -> None:
         draft = Draft(all_sums.sparkSession, output)

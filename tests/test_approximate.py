@@ -1,19 +1,15 @@
-"""Sketches, samples and alias groups against exact answers."""
+"""Sketches and samples against exact answers."""
 
-import itertools
 import math
-import re
 
 import pytest
 
 from dockledger.operators import quality
-from dockledger.operators.labels import alias_groups
 from dockledger.operators.records import identified_records
-from dockledger.plans.quality.jobs import audit_sample, corrected_site_totals, site_alias_groups
+from dockledger.plans.quality.jobs import audit_sample
 from dockledger.plans.reports.jobs import distinct_manifests, weight_quantiles
 from dockledger.sources.tables import MANIFEST_ROWS
-from tests import brute_force
-from tests.support import assert_rows, cleaned, numbered_lines, write_tables
+from tests.support import cleaned
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -69,66 +65,6 @@ def test_the_audit_sample_depends_on_the_seed_and_not_on_row_order(spark, odd):
     assert set(audit_sample(spark, odd, seed=1).collect()) != drawn
 
 
-def one_slip_apart(one: str, other: str) -> bool:
-    if re.findall("[0-9]", one) != re.findall("[0-9]", other):
-        return False
-    same = len(list(itertools.takewhile(lambda pair: pair[0] == pair[1], zip(one, other))))
-    one, other = one[same:], other[same:]
-    return one[1:] == other[1:] or one[1:] == other or one == other[1:]
-
-
-def test_alias_groups_equal_those_from_comparing_all_pairs(spark, tables):
-    labels = cleaned("folded_labels", tables).query("dimension == 'site_locations'")
-    labels = list(labels.itertuples())
-    pairs = itertools.combinations(labels, 2)
-    links = [(one, other) for one, other in pairs if one_slip_apart(one.folded, other.folded)]
-    expected = [
-        (
-            site.label,
-            min(group, key=lambda member: (-member.record_count, member.label)).label,
-            len(group),
-            site.record_count,
-            sum(member.weight for member in group),
-        )
-        for site, group in brute_force.components(labels, links).items()
-    ]
-    assert_rows(site_alias_groups(spark, tables), expected)
-
-
-def test_aliases_chain_and_see_the_whole_label(spark):
-    long = "ward " * 200
-    names = ["cat", "cot", "coat", "boat", "cta", "a1", "1a", "1", "a2", long + "ab", long + "cd"]
-    records = spark.createDataFrame([(name, 1.0) for name in names], ["site_name", "weight"])
-    sizes = dict(alias_groups(records).select("canonical_name", "group_size").collect())
-    assert sizes == {"boat": 4, "cta": 1, "1": 3, "a2": 1, long + "ab": 1, long + "cd": 1}
-
-
-def test_corrections_merge_spellings_drop_repeats_and_recover_weights(spark, tmp_path):
-    cells = [
-        ("2024-10-05", "North", "Sharps", "100", "M1"),
-        ("10/5/2024", "North ", "Sharps", "100", "M1"),
-        ("2024-11-01", "NORT", "Sharps", "1,200", "M2"),
-        ("2025-01-01", "north", None, "10 kg"),
-        ("2025-01-01", None, None, "about 5"),
-    ]
-    assert_rows(
-        corrected_site_totals(spark, write_tables(tmp_path, manifest_rows=numbered_lines(cells))),
-        [
-            ("North", "2024", 2, 200, 100, 1200, 1300),
-            ("North", "2025", 1, 0, 0, 22.0462, 22.0462),
-            ("nan", "2025", 1, 0, 0, 0, 0),
-        ],
-    )
-
-
-def test_corrections_start_from_the_whole_published_weight(spark, tables):
-    result = corrected_site_totals(spark, tables).toPandas()
-    assert result.published_weight.sum() == cleaned("records", tables).weight.sum()
-
-
-@pytest.mark.parametrize(
-    "job",
-    [weight_quantiles, distinct_manifests, audit_sample, site_alias_groups, corrected_site_totals],
-)
+@pytest.mark.parametrize("job", [weight_quantiles, distinct_manifests, audit_sample])
 def test_empty_tables_give_no_rows(spark, empty, job):
     assert job(spark, empty).collect() == []

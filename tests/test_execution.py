@@ -39,9 +39,10 @@ def test_a_job_that_ignores_repeats_reads_only_its_columns(plan_of):
     assert "ReadSchema: struct<service_date:string,site_name:string>" in plan_of(reporting_gaps)
 
 
-def test_both_logs_are_matched_in_one_shuffle(plan_of):
+def test_both_logs_are_summed_before_any_shuffle_or_cleaning_and_never_joined(plan_of):
     plan = plan_of(period_coverage)
-    assert len(re.findall(r"\) Exchange", plan)) == 1
+    assert len(re.findall(r"\) Exchange", plan)) == 2
+    assert plan.index("partial_sum") < plan.index(") Exchange") < plan.index("trim(month_text")
     assert "Join" not in plan
 
 
