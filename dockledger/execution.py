@@ -6,13 +6,23 @@ Intermediate results go to the cluster's shared folder, so losing an executor lo
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dockledger.errors import DockledgerError
+from dockledger.sources.files import FileSystem
+
+# Writes a frame as a table and reads it back, as ``written`` does.
+Store = Callable[..., DataFrame]
+
+BROADCAST_ROWS = 1_000_000
+
+_BYTES_PER_CORE = 32 << 20
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,15 +50,35 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """Like ``checkpointed``, but as a Parquet table.
+    """Like ``checkpointed``, but as a Parquet table that is removed when the application ends.
 
     Readers can then skip columns, and the planner sees the true size in place of an estimate,
     which in a loop of joins would otherwise grow with every pass.
     """
-    spark = frame.sparkSession
-    location = fresh_location(spark, "scratch")
-    frame.write.parquet(location)
-    return spark.read.schema(frame.schema).parquet(location)
+    location = fresh_location(frame.sparkSession, "scratch")
+    table = _as_table(frame, location)
+    files = FileSystem(frame.sparkSession, location)
+    files.hadoop.deleteOnExit(files.path(location))
+    return table
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``written`` whose tables last only until the end of the block."""
+    folder = fresh_location(spark, "scratch")
+    try:
+        yield lambda frame, **options: _as_table(frame, f"{folder}/{uuid.uuid4().hex}", **options)
+    finally:
+        files = FileSystem(spark, folder)
+        files.hadoop.delete(files.path(folder), True)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Have a written table of a few fixed-width columns broadcast, if its row count allows that.
+
+    A larger one is joined by a shuffle, with the same result.
+    """
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -80,10 +110,23 @@ def join_group_facts(
 def spread(scan: DataFrame) -> DataFrame:
     """Share a Parquet table whose rows are costly to process among all cores.
 
-    A table with enough splits is left as it is. Otherwise rows are dealt by their place in the
-    file, which is even whatever they contain, and is the same when a task is retried.
+    A table with enough bytes or files is left as it is. Otherwise rows are dealt by their place in
+    the file, which is even whatever they contain, and is the same when a task is retried.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() >= cores:
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size >= cores * _BYTES_PER_CORE or len(scan.inputFiles()) >= cores:
         return scan
     return scan.repartition(cores, "_metadata.row_index")
+
+
+def _as_table(frame: DataFrame, location: str, **options: str) -> DataFrame:
+    """Write a frame and free its shuffle files, which nothing can need afterwards."""
+    spark = frame.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        frame.write.options(**options).parquet(location)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(location)

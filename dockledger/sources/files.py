@@ -1,5 +1,10 @@
 """Small file operations on any file system that the Spark session can reach."""
 
+import re
+import uuid
+from urllib.parse import quote
+
+from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
 from dockledger.errors import StoreError
@@ -9,36 +14,78 @@ class FileSystem:
     """The Hadoop file system that holds a location, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._spark = spark
+        self.path = spark._jvm.org.apache.hadoop.fs.Path
+        self.hadoop = self.path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+        return self.hadoop.exists(self.path(path))
+
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and authority, which means the same on every machine."""
+        return self.hadoop.makeQualified(self.path(path)).toString()
 
     def depth(self, path: str) -> int:
         """How many folder levels a path lies below the root of its file system."""
-        return self._system.makeQualified(self._path(path)).depth()
+        return self.hadoop.makeQualified(self.path(path)).depth()
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob; None if there is none."""
-        matches = self._system.globStatus(self._path(pattern))
+        matches = self.hadoop.globStatus(self.path(pattern))
         return matches[-1].getPath().toString() if matches else None
 
+    def make_folder(self, path: str) -> None:
+        self.hadoop.mkdirs(self.path(path))
+
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+        stream = self.hadoop.open(self.path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self._system.create(self._path(path))
+        stream = self.hadoop.create(self.path(path))
         try:
             stream.write(text.encode())
         finally:
             stream.close()
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a file aside and move it over any old one, so that readers see one or the other."""
+        folder, _, name = self.qualified(path).rpartition("/")
+        if self.hadoop.getUri().getScheme() == "file":
+            # Hadoop would first delete the old local file, and would then move a checksum too.
+            put_file(*reach(f"{folder}/{name}"), text.encode())
+            return
+        attempt = f"{folder}/.{name}.{uuid.uuid4().hex}"
+        self.write_text(attempt, text)
+        package = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
+        options[0] = package.Options.Rename.OVERWRITE
+        context = package.FileContext.getFileContext(self.hadoop.getUri(), self.hadoop.getConf())
+        context.rename(self.path(attempt), self.path(path), options)
+
     def rename(self, source: str, target: str) -> None:
         """Give a file a name that is not taken."""
-        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+        if self.exists(target) or not self.hadoop.rename(self.path(source), self.path(target)):
             raise StoreError(f"cannot create {target}; another run may have written it first")
+
+
+def reach(location: str) -> tuple[arrow_fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified location, for use where there is no session."""
+    parts = re.fullmatch(r"(?s)([a-z][a-z0-9+.-]*):(//[^/]*)?(/.*)", location)
+    scheme, authority, path = parts.groups("") if parts else ("file", "", location)
+    if scheme == "file":
+        return arrow_fs.LocalFileSystem(), path
+    scheme = "s3" if scheme == "s3a" else scheme
+    return arrow_fs.FileSystem.from_uri(f"{scheme}:{authority}{quote(path)}")
+
+
+def put_file(system: arrow_fs.FileSystem, path: str, content: bytes | memoryview) -> None:
+    """Write a file from a task. It appears whole, even if the task is lost or runs twice."""
+    folder, _, name = path.rpartition("/")
+    attempt = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    with system.open_output_stream(attempt) as stream:
+        stream.write(content)
+    system.move(attempt, path)
