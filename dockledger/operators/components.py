@@ -1,79 +1,64 @@
 """Connected components of an undirected graph.
 
 The graph is shrunk by randomised contraction (Bögeholz, Brand and Todor, "In-database connected
-component analysis", 2020). Each pass leaves a fraction of the nodes, however long the chains are,
-and none gathers a node's neighbours in one place.
+component analysis", 2020) until no edge is left. Each pass leaves a fraction of the nodes, however
+long the chains are, and none gathers a node's neighbours in one place.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import join_group_facts, written
-
-# Contraction stops at this size, which one task finishes sooner than a further pass would.
-MAX_EDGES_IN_ONE_TASK = 100_000
+from dockledger.execution import scratch_tables, written
 
 
-def with_component(
-    nodes: DataFrame, key: str, links: DataFrame, one_task_limit: int = MAX_EDGES_IN_ONE_TASK
-) -> DataFrame:
+def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     """Add ``component``: the smallest ``key`` that each row is connected to, itself included.
 
     ``links`` has two columns of keys. Their order, repeats and loops do not matter.
     """
-    edges, passes = _distinct_edges(links), []
-    while edges.count() > one_task_limit:
-        passes.append(_choose_leaders(edges, seed=len(passes)))
-        edges = _distinct_edges(_relabel(_relabel(edges, "one", passes[-1]), "other", passes[-1]))
-
-    leaders = edges.coalesce(1).mapInPandas(_lowest_connected, edges.schema).toDF("node", "leader")
-    if passes:
+    unlinked = nodes.withColumn("component", F.col(key))
+    with scratch_tables(nodes.sparkSession) as store:
+        edges, passes = store(_distinct_edges(links)), []
+        while not edges.isEmpty():
+            passes.append(store(_choose_leaders(edges, seed=len(passes))))
+            merged = _relabel(_relabel(edges, "one", passes[-1]), "other", passes[-1])
+            edges = store(_distinct_edges(merged))
+        if not passes:
+            return unlinked
+
+        leaders = passes.pop()
         for earlier in reversed(passes):
-            leaders = written(_relabel(earlier, "leader", leaders))
-        lowest = leaders.groupBy("leader").agg(F.min("node").alias("lowest"))
-        leaders = join_group_facts(leaders, lowest, ["leader"]).select("node", "lowest")
-    return _relabel(nodes.withColumn("component", F.col(key)), "component", leaders)
+            leaders = _relabel(earlier, "leader", leaders)
+        leaders = store(leaders)
+        lowest = store(leaders.groupBy("leader").agg(F.min("node").alias("lowest")))
+        components = written(leaders.join(lowest, "leader").select("node", "lowest"))
+    return _relabel(unlinked, "component", components)
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
     edges = links.select(F.least(*links.columns), F.greatest(*links.columns)).toDF("one", "other")
-    return written(edges.where(F.col("one") != F.col("other")).distinct())
+    return edges.where(F.col("one") != F.col("other")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours draws the lowest lot."""
+    """For each node, whichever of itself and its neighbours draws the lowest lot.
+
+    In the first pass the lowest key wins. That settles at once every group that is linked through
+    its first member, which is how most callers link.
+    """
 
     def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node"))
+        drawn = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(drawn.alias("lot"), F.col(end).alias("node"))
 
     ends = edges.select(
         F.explode(F.array("one", "other")).alias("node"),
         F.least(lot("one"), lot("other")).alias("winner"),
     )
-    return written(ends.groupBy("node").agg(F.min("winner")["node"].alias("leader")))
+    return ends.groupBy("node").agg(F.min("winner")["node"].alias("leader"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in a column by its leader, if it has one."""
     joined = rows.join(leaders.toDF(column, "_leader"), column, "left")
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
-
-
-def _lowest_connected(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn edges into one edge from each node to the lowest node of its component."""
-    ends = [batch.to_numpy().ravel() for batch in batches]
-    if not ends:
-        return
-    codes, keys = pd.factorize(np.concatenate(ends), sort=True)
-    left, right = codes[0::2], codes[1::2]
-    root = np.arange(len(keys))
-    while (root[left] != root[right]).any():
-        lower, higher = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, higher, lower)
-        while (root[root] != root).any():
-            root = root[root]
-    yield pd.DataFrame({"one": keys, "other": keys[root]})

@@ -49,8 +49,7 @@ def test_order_statistics_equal_places_in_a_sorted_list(many_slices, skewed):
     assert_rows(result, expected)
 
 
-@pytest.mark.parametrize("one_task_limit", [0, 100, 10_000])
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, one_task_limit):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     chance = random.Random(9)
     nodes = chance.sample(range(-(2**62), 2**62, 2**40 + 1), 700)
     links = [*zip(nodes[:199], nodes[1:200]), *((nodes[200], node) for node in nodes[200:400])]
@@ -60,7 +59,6 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, one_task_lim
         spark.createDataFrame([(node,) for node in nodes], "id bigint"),
         "id",
         spark.createDataFrame(links, "one bigint, other bigint"),
-        one_task_limit,
     )
     groups = brute_force.components(nodes, links)
     assert_rows(result, [(node, min(groups[node])) for node in nodes])
