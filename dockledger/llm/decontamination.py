@@ -91,7 +91,8 @@ def cut_contaminated_spans(
 
 
 def _words() -> Column:
-    text = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
+    text = F.coalesce("text", F.lit(""))
+    text = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
@@ -125,8 +126,10 @@ def _occurrences(documents: DataFrame, windows: DataFrame, store: Store) -> Data
     hashes = store(windows.select(F.xxhash64("window").alias("hash")).distinct())
 
     texts = documents.select(text_key().alias("key"), _words().alias("words"))
-    scanned = _windows(texts.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))), "key")
-    suspects = scanned.join(broadcast_if_small(hashes), F.xxhash64("window") == F.col("hash"), "semi")
+    each_length = F.explode(F.lit(lengths).cast("array<int>"))
+    scanned = _windows(texts.withColumn("length", each_length), "key")
+    is_listed = F.xxhash64("window") == F.col("hash")
+    suspects = scanned.join(broadcast_if_small(hashes), is_listed, "semi")
     verified = store(suspects.distinct()).join(windows, "window", "semi")
     return verified.withColumn("end", F.col("start") + F.size("window"))
 

@@ -38,7 +38,8 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text"
     if rows.groupBy(key).count().where(F.col("count") > 1).count() == 0:
         return rows
     wrapped = rows.select(F.struct("*").alias("row"))
-    return first_rows(wrapped, 1, [F.desc(f"row.{name}") for name in by], [f"row.{key}"]).select("row.*")
+    greatest_first = [F.desc(f"row.{name}") for name in by]
+    return first_rows(wrapped, 1, greatest_first, [f"row.{key}"]).select("row.*")
 
 
 def with_ids(documents: DataFrame, ids: DataFrame, store: Store, how: str = "semi") -> DataFrame:
@@ -111,4 +112,6 @@ def filter_texts(documents: DataFrame, accept: Callable[[list[str]], np.ndarray]
         for chunk, texts in text_chunks(batches):
             yield chunk.filter(accept(texts))
 
-    return documents.mapInArrow(apply, documents.schema)
+    names = documents.columns
+    plain = documents.toDF(*(name if name == "text" else f"_{n}" for n, name in enumerate(names)))
+    return plain.mapInArrow(apply, plain.schema).toDF(*names)

@@ -4,7 +4,8 @@ BENCHMARK_CONTAMINATION = r"""
 WITH texts AS (
     SELECT is_item, id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents
           UNION ALL SELECT true, item_id, text FROM benchmark)
@@ -17,7 +18,8 @@ WITH texts AS (
     FROM texts, sizes
     WHERE NOT is_item OR size = least(len(words), 13)
 ), hits AS (
-    SELECT own.id, item.id::VARCHAR AS item_id, unnest(range(own.start, own.start + own.size)) AS word
+    SELECT own.id, item.id::VARCHAR AS item_id,
+           unnest(range(own.start, own.start + own.size)) AS word
     FROM windows own JOIN windows item USING (phrase)
     WHERE item.is_item AND NOT own.is_item
 ), totals AS (
@@ -36,13 +38,14 @@ NEAR_DUPLICATES = r"""
 WITH RECURSIVE texts AS (
     SELECT doc_id,
            regexp_extract_all(
-               translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(coalesce(text, ''),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), sets AS (
     SELECT doc_id,
            list_distinct([array_to_string(words[n + 1 : n + 4], ' ')
-                          FOR n IN range(greatest(len(words) - 3, least(len(words), 1)))]) AS shingles
+                          FOR n IN range(greatest(len(words) - 3, sign(len(words))))]) AS shingles
     FROM texts
 ), held AS (
     SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets

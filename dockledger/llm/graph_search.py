@@ -79,7 +79,7 @@ def nearest(
         rows = found.join(store(first_rows(graph.members, count + 1, ["vec_id"], ["node"])), "node")
         others = rows.where(F.col("vec_id") != F.col("query_id"))
         ranked = first_rows(others, count, [F.desc("score"), "vec_id"], ["query_id"])
-        return written(ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score"))
+        return written(ranked.selectExpr("query_id", "position AS rank", "vec_id", "score"))
 
 
 @dataclass(frozen=True)
@@ -100,7 +100,7 @@ class _Region:
         pending: np.ndarray,
         promises: np.ndarray,
     ) -> tuple[np.ndarray, ...]:
-        """Follow pending links while their nodes are here. A promise is the linking node's score."""
+        """Follow pending links while their nodes are here. Promises are their origins' scores."""
         seen = np.zeros(len(self.index) + 1, bool)
         seen[self.index.get_indexer(beam)] = True
         rows = self.index.get_indexer(pending)

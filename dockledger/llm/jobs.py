@@ -30,7 +30,9 @@ from dockledger.llm.tables import (
 )
 
 
-def nearest_neighbours(spark: SparkSession, tables: str, count: int = 20, every: int = 20) -> DataFrame:
+def nearest_neighbours(
+    spark: SparkSession, tables: str, count: int = 20, every: int = 20
+) -> DataFrame:
     """Find the nearest embeddings, by inner product, of those whose id ``every`` divides.
 
     Returns ``query_id``, ``rank``, ``vec_id`` and ``score``.
@@ -43,10 +45,11 @@ def nearest_neighbours(spark: SparkSession, tables: str, count: int = 20, every:
 def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how much of each document repeats the benchmark, and which of its items.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the item ids joined
-    by commas) and ``contaminated``.
+    Returns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items_sha256`` (of the item ids
+    joined by commas) and ``contaminated``.
     """
-    found = decontamination.contamination(read_documents(spark, tables), BENCHMARK.read(spark, tables))
+    benchmark = BENCHMARK.read(spark, tables)
+    found = decontamination.contamination(read_documents(spark, tables), benchmark)
     return found.select(
         "doc_id",
         "n_words",

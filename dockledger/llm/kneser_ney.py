@@ -2,8 +2,8 @@
 
 The model is stored so that a text's log-probability is a plain sum. Every token adds that of an
 unknown word. Every occurrence of a stored n-gram adds its weight: what it gains over backing off to
-its suffix, plus the log of its own back-off factor as the context of the next token. Scoring is then
-one join of the texts' n-grams with the model, shard by shard.
+its suffix, plus the log of its own back-off factor as the context of the next token. Scoring is
+then one join of the texts' n-grams with the model, shard by shard.
 
 Words lie between ASCII white space, with A to Z in lower case, and are compared by 64-bit hashes.
 """
@@ -46,7 +46,7 @@ FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has the ``key`` and ``weight`` of each n-gram; ``unknown`` is a log-probability."""
+    """The ``key`` and ``weight`` of each n-gram, and the log-probability of an unknown word."""
 
     weights: DataFrame
     order: int
@@ -67,7 +67,8 @@ def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = True) ->
     words, passes = _size(texts, TRAINING_PASSES)
     shards = shard_count(order * words / passes)
     with scratch_tables(trusted.sparkSession) as store:
-        parts = [store(count_ngrams(texts, order, min_uses, shards, n, passes)) for n in range(passes)]
+        counted = (count_ngrams(texts, order, min_uses, shards, n, passes) for n in range(passes))
+        parts = [store(part) for part in counted]
         return _estimate(reduce(DataFrame.union, parts), order, min_uses, store)
 
 
@@ -93,8 +94,8 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
             share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
             requests = share.mapInArrow(partial(_requests, model.order, common, shards), PACKS)
             packs = requests.union(model.weights.mapInArrow(pack_model, PACKS)).groupBy("shard")
-            partial_sums = packs.applyInArrow(_join_shard, "doc_id bigint, words bigint, weight bigint")
-            sums.append(store(partial_sums.groupBy("doc_id").sum("words", "weight").toDF(*partial_sums.columns)))
+            found = packs.applyInArrow(_join_shard, "doc_id bigint, words bigint, weight bigint")
+            sums.append(store(found.groupBy("doc_id").sum("words", "weight").toDF(*found.columns)))
         per_token = WEIGHT_UNIT * F.col("weight") / (F.col("words") + 1) + model.unknown
         perplexity = F.when(F.col("words") > 0, F.exp(-per_token)).alias("perplexity")
         scored = reduce(DataFrame.union, sums)
@@ -120,7 +121,8 @@ def _estimate(counted: DataFrame, order: int, min_uses: int, store: Store) -> La
     length, count = F.col("length"), F.col("count")
     census = (
         counted.where(count > 0)
-        .groupBy("length", F.least(count, F.lit(5)).alias("band"), (F.col("uses") >= min_uses).alias("kept"))
+        .withColumns({"band": F.least(count, F.lit(5)), "kept": F.col("uses") >= min_uses})
+        .groupBy("length", "band", "kept")
         .agg(F.sum("types").alias("types"), F.sum(count * F.col("types")).alias("mass"))
         .toPandas()
     )
@@ -128,7 +130,8 @@ def _estimate(counted: DataFrame, order: int, min_uses: int, store: Store) -> La
     by_length = [[0.0, *map(float, discounts(types.get(n, {})))] for n in range(order + 1)]
     words = census[census.length == 1]
     word_total = int(words.mass.sum()) or 1
-    claimed = sum(row.mass - row.types * by_length[1][min(row.band, 3)] for row in words.itertuples() if row.kept)
+    word_discounts = np.take(by_length[1], words.band.clip(upper=3).to_numpy(int))
+    claimed = ((words.mass - words.types * word_discounts) * words.kept).sum()
     unknown = float((1 - claimed / word_total) / (words.types.sum() + 1))
 
     discount = F.lit(by_length)[length][F.least(count, F.lit(3))]
@@ -144,7 +147,10 @@ def _estimate(counted: DataFrame, order: int, min_uses: int, store: Store) -> La
         else:
             own, inherited = F.col("mass") / word_total, F.lit(unknown)
         level = level.select(
-            "key", "uses", (own + inherited).alias("probability"), F.log1p(own / inherited).alias("weight")
+            "key",
+            "uses",
+            (own + inherited).alias("probability"),
+            F.log1p(own / inherited).alias("weight"),
         )
         if n < order:
             levels.append(store(_as_contexts(level, grams.where((length == n + 1) & (count > 0)))))

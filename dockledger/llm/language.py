@@ -82,7 +82,7 @@ WORD_EVIDENCE = 8
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """For each language: the log-probability of each hashed feature, and whether it has a script."""
+    """For each language, the log-probability of each hashed feature, and its scripts."""
 
     languages: list[str]
     bits: int
@@ -106,7 +106,7 @@ def learn_languages(documents: DataFrame) -> LanguageProfiles:
     """Count the features of every text whose ``lang`` is not null. Repeated rows count again."""
     examples = documents.select("text", "lang").where(F.col("lang").isNotNull())
     most = MODEL_CELLS >> FEATURE_BITS[0]
-    languages = sorted(row[0] for row in examples.select("lang").distinct().limit(most + 1).collect())
+    languages = sorted(row.lang for row in examples.select("lang").distinct().take(most + 1))
     if len(languages) > most:
         raise InputError(f"lang has over {most} values, so it cannot be a column of languages")
     bits = max(bits for bits in FEATURE_BITS if len(languages) << bits <= MODEL_CELLS)
@@ -212,9 +212,8 @@ def _identify(texts: list[str], profiles: LanguageProfiles, penalty: int) -> tup
     share = sizes.max(axis=1) / np.maximum(sizes.sum(axis=1), 1)
 
     names, origins = pa.array(profiles.languages), words.origins[texts_of]
-    spans = pa.StructArray.from_arrays(
-        [words.starts[starts] - origins, words.ends[starts + counts - 1] - origins, names.take(labels_of)],
-        ["start", "end", "lang"],
-    )
+    limits = words.starts[starts] - origins, words.ends[starts + counts - 1] - origins
+    spans = pa.StructArray.from_arrays([*limits, names.take(labels_of)], ["start", "end", "lang"])
     predicted = pc.if_else(words.counts > 0, names.take(winners), UNDETERMINED)
-    return predicted, share * probability, as_lists(spans, np.bincount(texts_of, minlength=len(texts)))
+    span_counts = np.bincount(texts_of, minlength=len(texts))
+    return predicted, share * probability, as_lists(spans, span_counts)

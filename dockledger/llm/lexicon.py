@@ -1,7 +1,8 @@
 """Finding the terms of a lexicon that are a few edits away from each of many words.
 
 Each word is a Levenshtein automaton, simulated with one bit per letter (Wu and Manber, 1992). All
-automata go down the lexicon's trie together, and a branch is left as soon as one has no state there.
+automata go down the lexicon's trie together, and a branch is left as soon as one has no state
+there.
 """
 
 from collections.abc import Sequence
@@ -80,7 +81,8 @@ class Lexicon:
             word, node, states, depth = word[alive], node[alive], states[:, alive], depth + 1
 
             edits = MAX_EDITS + 1 - (states >> lengths[word]).sum(axis=0)
-            accepted = (self._term[node] >= 0) & (edits <= allowed_edits(lengths[word].clip(max=depth)))
+            allowed = allowed_edits(lengths[word].clip(max=depth))
+            accepted = (self._term[node] >= 0) & (edits <= allowed)
             found.append((word[accepted], self._term[node[accepted]], edits[accepted]))
         return Near(*map(np.concatenate, zip(*found)))
 

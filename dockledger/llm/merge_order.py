@@ -1,9 +1,9 @@
 """Telling whether two pieces can stand side by side in the output of byte-pair encoding.
 
-Such an encoder merges the best pair of neighbours again and again. Its output is the only way to cut
-a text in which every two adjacent pieces would come out again if they were encoded by themselves
-(Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). That makes it a path in a lattice
-of pieces, with a test for each step.
+Such an encoder merges the best pair of neighbours again and again. Its output is the only way to
+cut a text in which every two adjacent pieces would come out again if they were encoded by
+themselves (Berglund and van der Merwe, "Formalizing BPE tokenization", 2023). That makes it a path
+in a lattice of pieces, with a test for each step.
 """
 
 from collections.abc import Mapping
@@ -20,7 +20,7 @@ class MergeOrder:
         self._size, ranking = len(scores), scores.tolist()
         shape = (self._size, max(map(len, ids)))
         self._merges = np.full(shape, -np.inf, np.float32)
-        self._first, self._last = np.zeros((2, *shape), np.int32)
+        self._first, self._last = np.zeros((2, *shape), np.int64)
         self.reachable = np.zeros(self._size, bool)
         joins = {}
         for piece, number in ids.items():
@@ -43,14 +43,15 @@ class MergeOrder:
     def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether both pieces of each pair are complete before any merge across them is due.
 
-        The merges of the two are replayed in the order of their scores, the leftmost first in a tie.
+        The merges of the two are replayed in the order of their scores, the leftmost first in a
+        tie.
         """
         kinds, pairs = pd.factorize(left.astype(np.int64) * self._size + right)
         allowed, undecided = np.ones(len(pairs), bool), np.arange(len(pairs))
         left_step, right_step = np.array(np.divmod(pairs, self._size)) * self._merges.shape[1]
         while len(undecided):
             in_left, in_right = self._merges.take(left_step), self._merges.take(right_step)
-            touching = self._last.take(left_step) * np.int64(self._size) + self._first.take(right_step)
+            touching = self._last.take(left_step) * self._size + self._first.take(right_step)
             across = self._join_scores[self._joins.get_indexer(touching)]
             broken = (across > in_left) & (across >= in_right)
             allowed[undecided[broken]] = False

@@ -108,7 +108,7 @@ def as_matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
 
 
 def _chance_meetings(vectors: DataFrame, count: int, degree: int) -> DataFrame:
-    """Random edges: all nodes are dealt into small rings twice, and linked to those next to them."""
+    """Random edges: nodes are dealt into small rings twice, and linked to those next to them."""
 
     def link(ring: pa.Table) -> pa.Table:
         ring = ring.sort_by("seat")

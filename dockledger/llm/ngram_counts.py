@@ -1,8 +1,9 @@
 """Counting the word n-grams of a corpus, with the continuation counts that Kneser-Ney needs.
 
 A text is padded with ``order`` start marks and one end mark. The longest n-grams are summed in
-shards by their hash. Each distinct one then counts once towards its suffix, and so on down to single
-words. Every sum is first taken within a chunk or shard, so no n-gram is hot, however common it is.
+shards by their hash. Each distinct one then counts once towards its suffix, and so on down to
+single words. Every sum is first taken within a chunk or shard, so no n-gram is hot, however common
+it is.
 """
 
 from collections.abc import Iterable, Iterator
@@ -75,7 +76,8 @@ def _summed(grams: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     kinds, keys = pd.factorize(_keys(grams))
     examples = np.empty(len(keys), np.int64)
     examples[kinds] = np.arange(len(kinds))
-    return keys, grams[:, examples], *(np.bincount(kinds, each).astype(np.int64) for each in amounts)
+    sums = (np.bincount(kinds, each).astype(np.int64) for each in amounts)
+    return keys, grams[:, examples], *sums
 
 
 def _to_sum(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dockledger.execution import Store, scratch_tables, written
 from dockledger.llm.arrays import offsets_of, owners_of, ranges, runs_of, split
-from dockledger.llm.chaining import Matching, Source, Text
+from dockledger.llm.chaining import Matching, Passage, Source, Text
 from dockledger.llm.documents import (
     ids_and_texts,
     map_texts,
@@ -35,7 +35,7 @@ from dockledger.llm.words import Words, between_spaces
 # A source is sent out once for about this many of the documents that are aligned with it.
 PAIRS_PER_BATCH = 64
 
-_ALIGNED = "doc_id source_doc_id start end source_start source_end edits start_char end_char".split()
+_ALIGNED = ["doc_id", "source_doc_id", *Passage._fields, "start_char", "end_char"]
 
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -66,7 +66,8 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
         aligned = batches.mapInArrow(partial(_align, matching), schema)
 
         whole = copies.selectExpr(*"doc_id first_id 0 size 0 size 0 start_char end_char".split())
-        found = outermost(aligned.union(whole), "doc_id", ["edits", "source_doc_id", "source_start"])
+        best_first = ["edits", "source_doc_id", "source_start"]
+        found = outermost(aligned.union(whole), "doc_id", best_first)
         return written(
             found.selectExpr(
                 "doc_id",
@@ -155,12 +156,14 @@ def _align(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         )
         pairs = zip(chunk["doc_id"].to_pylist(), chunk["source_doc_id"].to_pylist())
         rows = []
-        for (doc_id, source_id), text, first, origin in zip(pairs, hashed, words.firsts, words.origins):
+        for number, ((doc_id, source_id), text) in enumerate(zip(pairs, hashed)):
             if doc_id == source_id:
                 source = Source(text, matching)
                 continue
             for passage in source.passages_in(text):
-                start, end = words.starts[first + passage.start], words.ends[first + passage.end - 1]
+                first, origin = words.firsts[number], words.origins[number]
+                start = words.starts[first + passage.start]
+                end = words.ends[first + passage.end - 1]
                 rows.append((doc_id, source_id, *passage, start - origin, end - origin))
         if rows:
             yield pa.record_batch(list(np.array(rows, np.int64).T), names=_ALIGNED)

@@ -1,14 +1,15 @@
 """Encoding and decoding batches of text with a SentencePiece vocabulary.
 
 The distinct words of a batch are concatenated and indexed by a suffix array. Looking up every piece
-in it gives all edges of the lattice at once. The edges are sorted by position and relaxed, all words
-in step. Under a unigram model the path with the highest score wins. A BPE model has no additive
-scores, so there an edge is relaxed only if the merge order lets it follow the piece before it.
+in it gives all edges of the lattice at once. The edges are sorted by position and relaxed, all
+words in step. Under a unigram model the path with the highest score wins. A BPE model has no
+additive scores, so there an edge is relaxed only if the merge order lets it follow the piece before
+it.
 """
 
 import re
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ class PieceModel:
         """The ids of each text, equal to those that the SentencePiece library gives."""
         words, counts = _words(pa.array(map(self.normaliser.normalize, texts), pa.string()))
         coded = words.dictionary_encode()
-        slices = (coded.dictionary.slice(*at) for at in chunk_ranges(coded.dictionary, LATTICE_BYTES))
+        slices = starmap(coded.dictionary.slice, chunk_ranges(coded.dictionary, LATTICE_BYTES))
         no_ids = pa.array([], pa.list_(pa.int32()))
         ids = pa.concat_arrays([no_ids, *map(self._encode_words, slices)]).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(offsets_of(counts)), ids.values)
@@ -64,7 +65,8 @@ class PieceModel:
         """The text of each list. Ids that are null or out of range read as the unknown piece."""
         numbers = ids.flatten().fill_null(self.unknown).to_numpy()
         numbers = np.where((numbers >= 0) & (numbers < len(self.surfaces)), numbers, self.unknown)
-        surfaces = as_lists(self.surfaces.take(numbers), ids.value_lengths().fill_null(0).to_numpy())
+        lengths = ids.value_lengths().fill_null(0).to_numpy()
+        surfaces = as_lists(self.surfaces.take(numbers), lengths)
         joined = pc.if_else(ids.is_valid(), pc.binary_join(surfaces, b""), None).to_pylist()
         prefix = b" " * self.has_prefix
         return [
@@ -89,7 +91,8 @@ class PieceModel:
             sizes[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], lacking, side="right")
             ids = ids.repeat(sizes)
             ids[unknown.repeat(sizes)] = self.byte_ids[list(text_of(lacking).encode())]
-        return as_lists(ids, np.diff(offsets_of(sizes)[np.searchsorted(places, word_ends)], prepend=0))
+        id_ends = offsets_of(sizes)[np.searchsorted(places, word_ends)]
+        return as_lists(ids, np.diff(id_ends, prepend=0))
 
     def _edges(self, codes: np.ndarray, word_ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """The start and piece of every edge, and the lengths of the stretches that none leaves."""
@@ -187,7 +190,7 @@ def _surface(piece: ModelProto.SentencePiece, model: ModelProto) -> bytes:
 
 
 def _words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
-    """Cut normalised texts before each run of space marks, without copying; count the words of each."""
+    """Cut normalised texts before each run of space marks, and count the words of each."""
     _, offsets, content = texts.buffers()
     origins = np.frombuffer(offsets, np.int32, len(texts) + 1)
     data, mark = np.frombuffer(content, np.uint8, origins[-1]), SPACE.encode()

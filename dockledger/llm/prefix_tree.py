@@ -40,7 +40,8 @@ class PrefixTree:
             depth = _common_length(first, paths[members[-1]])
             ending = [n for n in members if len(paths[n]) == depth]
             longest = max(len(paths[n]) for n in members)
-            siblings.append(_Node(first[start:depth], sizes[members].min(), longest - depth, ending))
+            smallest = sizes[members].min()
+            siblings.append(_Node(first[start:depth], smallest, longest - depth, ending))
             for _, branch in groupby(members[len(ending) :], key=lambda n: paths[n][depth]):
                 waiting.append((siblings[-1].children, list(branch), depth))
 

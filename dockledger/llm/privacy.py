@@ -70,7 +70,7 @@ def personal_data(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 
 def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Every row, with identifiers replaced by tags such as ``[EMAIL]`` and revealing terms masked."""
+    """Every row, with tags such as ``[EMAIL]`` for identifiers, and revealing terms masked."""
     text = F.coalesce("sanitised_text", "text")
     suspects = documents.where(_may_hold_identifier())
     masked = with_new_text(suspects, text_key(), _findings(documents, policy), text)
@@ -185,16 +185,17 @@ def _forms_near(terms: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
     """
     low, high = F.col("start") - reach, F.col("end") + reach
     zones = F.sequence(F.floor(low / reach), F.floor(high / reach))
-    surroundings = mentions.select(
-        "key", "copies", "entity", low.alias("low"), high.alias("high"), F.explode(zones).alias("zone")
-    )
+    around = {"low": low, "high": high, "zone": F.explode(zones)}
+    surroundings = mentions.withColumns(around).select("key", "copies", "entity", *around)
     zoned = terms.withColumn("zone", F.floor(F.col("start") / reach))
     near = zoned.join(surroundings, ["key", "zone"]).where("start BETWEEN low AND high")
     form = F.explode(F.array("term", "broader")).alias("form")
     return near.select("key", "copies", "entity", form).distinct()
 
 
-def _document_counts(documents: DataFrame, pairs: DataFrame, policy: Policy, store: Store) -> DataFrame:
+def _document_counts(
+    documents: DataFrame, pairs: DataFrame, policy: Policy, store: Store
+) -> DataFrame:
     """In how many documents of the whole corpus each form of the pairs occurs."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
     forms = let(terms, lambda own: F.array_union(own, F.transform(own, policy.generalise)))

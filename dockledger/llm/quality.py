@@ -18,12 +18,13 @@ def trusted_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def quality_scores(documents: DataFrame, model: LanguageModel, keep_percent: int = 85) -> DataFrame:
-    """For each document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold``, ``keep``.
+    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``keep``.
 
     The threshold is the exact quantile of the language's perplexities: the least that at least
-    ``keep_percent`` of them do not exceed. Ties are thus kept together. A null ``lang`` is a language
-    of its own. A null or empty text has no perplexity and is not kept. Rows without an id are left
-    out, and rows that repeat an id are one document with the greatest text and then language.
+    ``keep_percent`` of them do not exceed. Ties are thus kept together. A null ``lang`` is a
+    language of its own. A null or empty text has no perplexity and is not kept. Rows without an id
+    are left out, and rows that repeat an id are one document with the greatest text and then
+    language.
     """
     rows = one_per_id(documents.select("doc_id", "text", "lang"), by=["text", "lang"])
     scored = written(perplexities(rows, model).join(rows.drop("text"), "doc_id"))

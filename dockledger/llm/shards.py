@@ -32,7 +32,9 @@ from dockledger.sources.files import FileSystem, put_file, reach
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 MANIFEST = "manifest.json"
-INDEX = "slot bigint, sequence bigint, file string, byte_offset bigint, n_tokens bigint, crc32 bigint"
+INDEX = (
+    "slot bigint, sequence bigint, file string, byte_offset bigint, n_tokens bigint, crc32 bigint"
+)
 
 # Documents are dealt into this many runs, whose lengths are all that is needed to place them.
 RUNS = 1 << 16
@@ -145,7 +147,8 @@ def write_shards(
                 "shard int, slot bigint, sequence bigint, place bigint, tokens binary",
             )
             write = partial(_write_shard, layout, files.qualified(location))
-            index.append(written(pieces.repartitionById(len(shards), "shard").mapInArrow(write, INDEX)))
+            by_range = pieces.repartitionById(len(shards), "shard")
+            index.append(written(by_range.mapInArrow(write, INDEX)))
     files.replace_text(f"{location}/{MANIFEST}", json.dumps(asdict(layout)))
     return reduce(DataFrame.union, index)
 

@@ -16,7 +16,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches of a pattern: each ``value``, and the ``gap`` in code points before it."""
+    """The leftmost matches of a pattern: each ``value``, and the ``gap`` of text before it."""
     values = F.regexp_extract_all(text, F.lit(pattern), 0)
     pairs = F.zip_with(
         values,
@@ -64,9 +64,13 @@ def edited(text: Column, edits: Column, units: Column | None = None) -> Column:
     def rebuild(parts: Column) -> Column:
         def kept(before: Column, end: Column) -> Column:
             start = F.coalesce(F.get(edits, before - 1)["end"], F.lit(0))
-            return F.array_join(F.slice(parts, (start + 1).cast("int"), (end - start).cast("int")), "")
+            length = (end - start).cast("int")
+            return F.array_join(F.slice(parts, (start + 1).cast("int"), length), "")
 
-        done = F.transform(edits, lambda edit, n: F.concat(kept(n, edit["start"]), edit["replacement"]))
+        def applied(edit: Column, number: Column) -> Column:
+            return F.concat(kept(number, edit["start"]), edit["replacement"])
+
+        done = F.transform(edits, applied)
         return F.concat(F.array_join(done, ""), kept(F.size(edits), F.size(parts)))
 
     parts = F.split(text, "") if units is None else units

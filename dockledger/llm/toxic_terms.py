@@ -45,8 +45,8 @@ class ToxicityModel:
     """A lexicon, and how strongly its terms mark a text as toxic.
 
     ``strengths`` has a probability for each term and number of edits, which is scaled by the factor
-    of the hit's ``Context``. ``innocent`` has the hashes of ordinary words that resemble a term, and
-    ``background`` is the score of a text without hits.
+    of the hit's ``Context``. ``innocent`` has the hashes of ordinary words that resemble a term,
+    and ``background`` is the score of a text without hits.
     """
 
     terms: list[str]
@@ -57,7 +57,7 @@ class ToxicityModel:
     background: float = 0.0
 
     def hits(self, texts: Sequence[str]) -> pd.DataFrame:
-        """Each word near a term: its ``text``, best ``term``, ``edits``, ``strength``, ``context``."""
+        """Each word near a term: ``text``, best ``term``, ``edits``, ``strength``, ``context``."""
         words = words_of(texts)
         distinct, kinds = words.distinct()
         near = self.lexicon.near(words, distinct)
@@ -83,7 +83,7 @@ class ToxicityModel:
         )
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        """The probability that any of a text's strongest hits, or something else, makes it toxic."""
+        """The probability that a text's strongest hits, or anything else, make it toxic."""
         hits = self.hits(texts)
         hits["doubt"] = 1 - hits.strength * np.take(self.context_factors, hits.context)
         strongest = hits.sort_values("doubt").groupby("text").head(COMBINED_HITS)

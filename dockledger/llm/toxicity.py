@@ -43,6 +43,8 @@ PRIOR_DOCUMENTS = 1.0
 MIN_PROBABILITY = 0.25
 MIN_WITNESSES = 3
 
+# Each ordinary word near a term counts against its misspellings like this many clean documents.
+CROWDING_DOCUMENTS = 0.25
 INNOCENT_WORDS_PER_TERM = 50
 
 
@@ -112,7 +114,8 @@ def _word_counts(examples: DataFrame) -> DataFrame:
             distinct, kinds = words.distinct()
             holders, held = np.divmod(pd.unique(words.owners * len(words) + kinds), len(words) or 1)
             tallies = np.zeros((2, len(distinct)), np.int64)
-            np.add.at(tallies.reshape(-1), chunk["toxic"].to_numpy()[holders] * len(distinct) + held, 1)
+            is_toxic = chunk["toxic"].to_numpy()[holders]
+            np.add.at(tallies.reshape(-1), is_toxic * len(distinct) + held, 1)
             spelled = pa.array(words.spelled(distinct), pa.string())
             yield pa.record_batch([spelled, *tallies], names=["word", "clean", "toxic"])
 
@@ -121,7 +124,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 
 def _telling_words(vocabulary: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
-    """The words that are likely to be terms rather than independent of the label, and how likely."""
+    """The words that are likely to be terms and not independent of the label, and how likely."""
     if not 0 < toxic_share < PRIOR_BY_EDITS[0]:
         return {}
     log_odds = (
@@ -131,16 +134,21 @@ def _telling_words(vocabulary: DataFrame, toxic_share: float, most: int) -> dict
     )
     belief = 1 / (1 + F.exp(-log_odds))
     likely = vocabulary.where((belief >= MIN_PROBABILITY) & (F.length("word") <= LONGEST_TERM))
-    return dict(likely.orderBy(log_odds.desc(), "word").limit(most).select("word", belief).collect())
+    return dict(likely.orderBy(log_odds.desc(), "word").select("word", belief).take(most))
 
 
 def _with_spellings(
-    beliefs: dict[str, float], given: list[str], vocabulary: DataFrame, toxic_share: float, store: Store
+    beliefs: dict[str, float],
+    given: list[str],
+    vocabulary: DataFrame,
+    toxic_share: float,
+    store: Store,
 ) -> ToxicityModel:
     """A model of these terms that knows the worth of each spelling.
 
-    The words that were seen once stand for those that were never seen. A neighbour of a term that is
-    mostly in clean documents is an ordinary word, and the commonest of those are exempt.
+    The words that were seen once stand for those that were never seen. A neighbour of a term that
+    is mostly in clean documents is an ordinary word. The commonest of those are exempt, and all
+    make it likelier that an unseen neighbour is ordinary too.
     """
     terms, lexicon = list(beliefs), Lexicon(list(beliefs))
 
@@ -152,16 +160,22 @@ def _with_spellings(
 
     layout = "word string, toxic bigint, clean bigint, term bigint, edits bigint"
     neighbours = store(vocabulary.mapInArrow(match, layout))
-    telling = neighbours.where("edits = 0 OR toxic + clean = 1 OR toxic > clean")
-    tallies = np.zeros((2, len(terms), len(PRIOR_BY_EDITS)))
-    for term, edits, *counts in telling.groupBy("term", "edits").sum("toxic", "clean").collect():
+    is_ordinary = F.expr("edits > 0 AND clean > toxic")
+    is_telling = F.expr("edits = 0 OR toxic + clean = 1").cast("int")
+    summary = neighbours.groupBy("term", "edits").agg(
+        *(F.sum(is_telling * F.col(kind)) for kind in ("toxic", "clean")), F.count_if(is_ordinary)
+    )
+    tallies = np.zeros((3, len(terms), len(PRIOR_BY_EDITS)))
+    for term, edits, *counts in summary.collect():
         tallies[:, term, edits] = 0 if edits == 0 and terms[term] in given else counts
-    beyond_chance = tallies[0] - tallies[1] * toxic_share / max(1 - toxic_share, 1e-9)
-    prior = PRIOR_DOCUMENTS * PRIOR_BY_EDITS
-    rates = (beyond_chance + prior).clip(min=0) / (tallies.sum(axis=0) + PRIOR_DOCUMENTS)
-
-    ordinary = neighbours.groupBy("word", "toxic", "clean").agg(F.min("edits").alias("edits"))
-    commonest = ordinary.where("edits > 0 AND clean > toxic").orderBy(F.desc("clean"), "word")
+    toxic, clean, crowding = tallies
+    crowding[:, 1:] = CROWDING_DOCUMENTS * crowding.sum(axis=1, keepdims=True)
+    beyond_chance = toxic - clean * toxic_share / max(1 - toxic_share, 1e-9)
+    expected = (beyond_chance + PRIOR_DOCUMENTS * PRIOR_BY_EDITS).clip(min=0)
+    rates = expected / (toxic + clean + crowding + PRIOR_DOCUMENTS)
+
+    nearest = neighbours.groupBy("word", "toxic", "clean").agg(F.min("edits").alias("edits"))
+    commonest = nearest.where(is_ordinary).orderBy(F.desc("clean"), "word")
     innocent = [row.word for row in commonest.limit(INNOCENT_WORDS_PER_TERM * len(terms)).collect()]
     strengths = np.array(list(beliefs.values()))[:, None] * rates
     return ToxicityModel(terms, lexicon, strengths, words_of(innocent).hashes)
@@ -183,7 +197,9 @@ def _hits_in(examples: DataFrame, model: ToxicityModel) -> DataFrame:
 def _witnessed_terms(hits: DataFrame) -> list[int]:
     """Terms are numbered from the strongest. Documents led by one stronger term are one witness."""
     exact = hits.where("toxic = 1 AND edits = 0")
-    held = exact.groupBy("doc_id").agg(F.min("term").alias("leader"), F.collect_set("term").alias("terms"))
+    held = exact.groupBy("doc_id").agg(
+        F.min("term").alias("leader"), F.collect_set("term").alias("terms")
+    )
     each = held.withColumn("term", F.explode("terms"))
     witness = F.struct("leader", F.when(F.col("term") == F.col("leader"), F.col("doc_id")))
     counts = each.groupBy("term").agg(F.count_distinct(witness).alias("witnesses"))

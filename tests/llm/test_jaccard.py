@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
@@ -78,9 +79,11 @@ def test_drifting_copies_over_many_cells_equal_brute_force(spark, monkeypatch, s
         if 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
     ]
     groups = brute_force.components(range(len(sets)), links)
+    partners = Counter(itertools.chain(*links))
+    given = documents(spark, enumerate(map(" ".join, texts)))
     assert_rows(
-        jaccard.similarity_classes(documents(spark, enumerate(map(" ".join, texts))), size, percent),
-        [(n, len(own), min(groups[n]), sum(n in link for link in links)) for n, own in enumerate(sets)],
+        jaccard.similarity_classes(given, size, percent),
+        [(n, len(own), min(groups[n]), partners[n]) for n, own in enumerate(sets)],
     )
 
 

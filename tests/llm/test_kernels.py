@@ -65,7 +65,8 @@ def test_viterbi_finds_a_best_labelling_of_each_sequence(penalty):
         best = np.zeros(3, int)
         for item in own:
             best = np.maximum(best, best.max() - penalty) + item
-        reached = own[np.arange(len(own)), chosen].sum() - penalty * np.count_nonzero(np.diff(chosen))
+        switches = np.count_nonzero(np.diff(chosen))
+        reached = own[np.arange(len(own)), chosen].sum() - penalty * switches
         assert reached == best.max()
 
 
@@ -93,14 +94,14 @@ def test_the_first_chain_is_the_best_one():
 
     def worth(chain):
         skipped = sum(
-            after.start + after.source_start - before.start - before.source_start - 2 * (before.count + 2)
+            sum(after[:2]) - sum(before[:2]) - 2 * (before.count + 2)
             for before, after in itertools.pairwise(chain)
         )
         return sum(match.count + 2 for match in chain) - chaining.GAP_COST * skipped
 
     chance = random.Random(4)
     for _ in range(60):
-        drawn = {(chance.randrange(40), chance.randrange(40), chance.randint(1, 6)) for _ in range(8)}
+        drawn = {(*chance.choices(range(40), k=2), chance.randint(1, 6)) for _ in range(8)}
         matches = sorted(itertools.starmap(chaining.Match, drawn))
         subsets = (some for n in range(1, 9) for some in itertools.combinations(matches, n))
         valid = [some for some in subsets if all(map(follows, some, some[1:]))]
@@ -128,7 +129,8 @@ def test_automata_find_exactly_the_terms_within_the_allowed_edits():
 def test_the_suffix_array_finds_every_occurrence(alphabet):
     chance = random.Random(6)
     text = random_text(chance, alphabet, 2_000, 2_000)
-    patterns = sorted({random_text(chance, alphabet.strip("\0"), 19, 1) for _ in range(200)} | {"z" * 5})
+    drawn = {random_text(chance, alphabet.strip("\0"), 19, 1) for _ in range(200)}
+    patterns = sorted(drawn | {"z" * 5})
     found = occurrences(code_points(text), np.array(patterns))
     places = itertools.product(range(len(text)), range(len(patterns)))
     assert sorted(zip(*found)) == [(at, n) for at, n in places if text.startswith(patterns[n], at)]

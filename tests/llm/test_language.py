@@ -35,7 +35,8 @@ def identified(spark, profiles, *texts: str) -> list:
 
 
 def test_a_mixed_text_is_cut_where_the_language_changes(spark, profiles):
-    parts = [("soft", speech("soft", 20)), ("hard", speech("hard", 60)), ("east", speech("east", 9))]
+    lengths = {"soft": 20, "hard": 60, "east": 9}
+    parts = [(language, speech(language, words)) for language, words in lengths.items()]
     text = "😀 " + ". ".join(part for _, part in parts)
     (row,) = identified(spark, profiles, text)
     assert [(span.lang, text[span.start : span.end]) for span in row.spans] == parts
@@ -45,7 +46,8 @@ def test_a_mixed_text_is_cut_where_the_language_changes(spark, profiles):
 def test_one_foreign_word_is_no_span_unless_its_script_is_foreign(spark, profiles):
     around = speech("soft", 20)
     rows = identified(spark, profiles, f"{around} krzbrkpf {around}", f"{around} щщщ {around}")
-    assert [[span.lang for span in row.spans] for row in rows] == [["soft"], ["soft", "east", "soft"]]
+    languages = [[span.lang for span in row.spans] for row in rows]
+    assert languages == [["soft"], ["soft", "east", "soft"]]
 
 
 def test_odd_texts(spark, profiles):

@@ -99,7 +99,8 @@ def test_ids_that_are_no_text_decode_to_marks(spark, model):
 
 def test_the_sample_corpus_is_encoded_as_by_the_library(spark, sample, path, model):
     texts = {row["doc_id"]: row["text"] for row in read_table(sample, "documents")}
-    encoded, library = sentence_pieces(spark, sample).cache(), SentencePieceProcessor(model_file=path)
+    library = SentencePieceProcessor(model_file=path)
+    encoded = sentence_pieces(spark, sample).cache()
     found = dict(encoded.select("doc_id", "token_ids").collect())
     assert found == {doc_id: library.encode(text) for doc_id, text in texts.items()}
     assert texts_by_id(decode_pieces(encoded, model)) == texts

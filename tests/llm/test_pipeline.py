@@ -15,7 +15,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
     texts |= {10: f"{clean[20]} dolt", 200: clean[21], 201: f"{clean[22]} more"}
     texts |= {202: f"Quiz: {item}", 203: "Mail pat@example.org today"}
 
-    rows = pd.DataFrame({"doc_id": texts.keys(), "text": texts.values(), "lang": "en", "source": "web"})
+    rows = pd.DataFrame(texts.items(), columns=["doc_id", "text"]).assign(lang="en", source="web")
     rows.assign(n_chars=rows.text.str.len().astype("Int64")).to_parquet(DOCUMENTS.path(tmp_path))
     marks = pd.DataFrame({"doc_id": [*range(10), *range(30, 120)]})
     marks.assign(toxic=(marks.doc_id < 10).astype("int32")).to_parquet(LABELS.path(tmp_path))

@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 from dockledger.llm.jobs import personal_data_spans
 from dockledger.llm.privacy import Policy, personal_data, sanitise
-from tests.llm.support import documents, prose, read_table, texts_by_id
+from tests.llm.support import documents, read_table, texts_by_id
 from tests.support import assert_rows
 
 
@@ -39,17 +40,18 @@ def identifiers(text: str | None) -> list[tuple[str, int, int]]:
 
 def test_identifiers_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(1)
-    parts = [*"a@.-+ _(😀1\n", "a@b.c", "1.2.3.4", "256", "007", "4111 1111-1111 1111", "+1 (202) 555-0199"]
+    parts = [*"a@.-+ _(😀1\n", "a@b.c", "1.2.3.4", "256", "007"]
+    parts += ["4111 1111-1111 1111", "+1 (202) 555-0199"]
     rows = [(n, "".join(chance.choices(parts, k=chance.randint(0, 12)))) for n in range(2_000)]
     rows += [(None, "a@b.c_d@e.f"), (-1, None), (-2, "1.1.1.1"), (-2, "1.1.1.1")]
     found = personal_data(documents(spark, rows), Policy(min_texts=10**6)).select("doc_id", "spans")
-    assert sorted(map(str, ((key, [tuple(span) for span in spans]) for key, spans in found.collect()))) == sorted(
-        str((key, identifiers(text))) for key, text in rows
+    assert Counter((key, *map(tuple, spans)) for key, spans in found.collect()) == Counter(
+        (key, *identifiers(text)) for key, text in rows
     )
 
 
 def test_revealing_terms_are_generalised_or_removed_and_other_texts_left_alone(spark):
-    filler = [(n, f"write to the {word} market or see about") for n, word in enumerate(prose(200, 2), 10)]
+    filler = [(n, f"write to the market or see about {n}") for n in range(10, 210)]
     rows = [
         (1, "😀 Write to Marisol Q7vx: pat@example.org"),
         (2, "see MARISOL or q7vx about PAT@example.org" + " the" * 60 + " Marisol"),
@@ -92,5 +94,6 @@ def test_the_job_lists_and_digests_the_identifiers(spark, sample):
         spans = identifiers(row["text"])
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
-        expected.append((row["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((row["doc_id"], *counts, digest, listed))
     assert_rows([(*row[:6], row.spans.partition(",term")[0]) for row in result], expected)

@@ -74,6 +74,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     found = toxic_documents(spark, tables).toPandas()
     assert found.score.between(0, 1).all()
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % n) % 5 == 0 for n in found.doc_id]
-    found["toxic"] = found.doc_id.map({row["doc_id"]: row["toxic"] for row in read_table(tables, "labels")})
+    truth = {row["doc_id"]: row["toxic"] for row in read_table(tables, "labels")}
+    found["toxic"] = found.doc_id.map(truth)
     flagged = found[found.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] > 0.9 and flagged[0] < 0.02
