@@ -38,10 +38,8 @@ PRIOR_BY_EDITS = np.array([0.95, 0.85, 0.65])
 PRIOR_BY_CONTEXT = np.array([0.15, 0.95, 1.0])
 PRIOR_DOCUMENTS = 1.0
 
-# A word needs this probability of being a term, and this many documents that have no one stronger
-# term in common. The second tells it from the rare words of one toxic text and its near copies.
-MIN_PROBABILITY = 0.25
-MIN_WITNESSES = 3
+# A word needs this probability of being a term.
+MIN_PROBABILITY = 0.3
 
 # Each ordinary word near a term counts against its misspellings like this many clean documents.
 CROWDING_DOCUMENTS = 0.25
@@ -66,15 +64,20 @@ def learn_toxicity(
     with scratch_tables(documents.sparkSession) as store:
         examples, toxic_share = _examples(documents, labels, max_examples, store)
         vocabulary = store(_word_counts(examples))
-        beliefs = _telling_words(vocabulary, toxic_share, max_terms) | dict.fromkeys(given, 1.0)
-        model = _with_spellings(beliefs, given, vocabulary, toxic_share, store)
+        prior_odds = EXPECTED_TERMS / (vocabulary.count() + 10 * EXPECTED_TERMS)
+        needed = math.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY) / prior_odds)
 
-        hits = store(_hits_in(examples, model))
-        witnessed = {model.terms[term] for term in _witnessed_terms(hits)} | {*given}
-        beliefs = {term: belief for term, belief in beliefs.items() if term in witnessed}
-        numbers = [number for number, term in enumerate(model.terms) if term in witnessed]
-        model = _with_spellings(beliefs, given, vocabulary, toxic_share, store)
-        return _with_contexts(model, examples, hits.where(F.col("term").isin(numbers)))
+        def model_of(evidence: pd.Series) -> ToxicityModel:
+            beliefs = 1 / (1 + np.exp(-evidence[evidence >= needed]) / prior_odds)
+            beliefs = beliefs.to_dict() | dict.fromkeys(given, 1.0)
+            return _with_spellings(beliefs, given, vocabulary, toxic_share, store)
+
+        words = _telling_words(vocabulary, toxic_share, needed, max_terms)
+        draft = model_of(words.evidence)
+        hits = store(_hits_in(examples, draft))
+        model = model_of(words.evidence * _witnesses(hits, len(words)) / words.toxic)
+        kept = np.flatnonzero(np.isin(draft.terms, model.terms)).tolist()
+        return _with_contexts(model, examples, hits.where(F.col("term").isin(kept)))
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -123,18 +126,20 @@ def _word_counts(examples: DataFrame) -> DataFrame:
     return counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def _telling_words(vocabulary: DataFrame, toxic_share: float, most: int) -> dict[str, float]:
-    """The words that are likely to be terms and not independent of the label, and how likely."""
-    if not 0 < toxic_share < PRIOR_BY_EDITS[0]:
-        return {}
-    log_odds = (
-        math.log(EXPECTED_TERMS / (vocabulary.count() + 10 * EXPECTED_TERMS))
-        + F.col("toxic") * math.log(PRIOR_BY_EDITS[0] / toxic_share)
-        + F.col("clean") * math.log((1 - PRIOR_BY_EDITS[0]) / (1 - toxic_share))
-    )
-    belief = 1 / (1 + F.exp(-log_odds))
-    likely = vocabulary.where((belief >= MIN_PROBABILITY) & (F.length("word") <= LONGEST_TERM))
-    return dict(likely.orderBy(log_odds.desc(), "word").select("word", belief).take(most))
+def _telling_words(
+    vocabulary: DataFrame, toxic_share: float, needed: float, most: int
+) -> pd.DataFrame:
+    """The words with the most ``evidence``, and the number of ``toxic`` examples that have each.
+
+    Evidence is the log of how much likelier a word's labels are if it is a term than by chance.
+    """
+    rate, evidence = PRIOR_BY_EDITS[0], F.lit(0.0)
+    if 0 < toxic_share < rate:
+        evidence = F.col("toxic") * math.log(rate / toxic_share)
+        evidence += F.col("clean") * math.log((1 - rate) / (1 - toxic_share))
+    weighed = vocabulary.where(F.length("word") <= LONGEST_TERM).withColumn("evidence", evidence)
+    best = weighed.where(F.col("evidence") >= needed).orderBy(F.desc("evidence"), "word")
+    return best.limit(most).toArrow().to_pandas().set_index("word")
 
 
 def _with_spellings(
@@ -194,16 +199,20 @@ def _hits_in(examples: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
-def _witnessed_terms(hits: DataFrame) -> list[int]:
-    """Terms are numbered from the strongest. Documents led by one stronger term are one witness."""
-    exact = hits.where("toxic = 1 AND edits = 0")
+def _witnesses(hits: DataFrame, terms: int) -> np.ndarray:
+    """How many independent toxic examples each term has. Terms are numbered from the strongest.
+
+    Examples that are led by the same stronger term count as one. That keeps out the rare words of
+    a toxic text with many near copies, which only ever stand beside its real insults.
+    """
+    exact = hits.where(f"toxic = 1 AND edits = 0 AND term < {terms}")
     held = exact.groupBy("doc_id").agg(
         F.min("term").alias("leader"), F.collect_set("term").alias("terms")
     )
     each = held.withColumn("term", F.explode("terms"))
     witness = F.struct("leader", F.when(F.col("term") == F.col("leader"), F.col("doc_id")))
-    counts = each.groupBy("term").agg(F.count_distinct(witness).alias("witnesses"))
-    return [row.term for row in counts.where(F.col("witnesses") >= MIN_WITNESSES).collect()]
+    counts = dict(each.groupBy("term").agg(F.count_distinct(witness)).collect())
+    return np.array([counts.get(term, 0) for term in range(terms)])
 
 
 def _with_contexts(model: ToxicityModel, examples: DataFrame, hits: DataFrame) -> ToxicityModel:
