@@ -11,7 +11,6 @@ HORIZON_MONTHS = 6
 # A site is forecast if it has records in this many months of the year before.
 MIN_RECENT_MONTHS = 6
 
-HISTORY_MONTHS = 36
 # A month counts half as much as the one this many months after it.
 HALF_LIFE_MONTHS = 6.0
 # A site that has been silent for this many months is taken to have closed.
@@ -29,7 +28,7 @@ def forecast_sites(records: DataFrame, year: int, horizon: int = HORIZON_MONTHS)
     """
     start, month, weight = year * 12, F.col("month"), F.col("weight")
     sums = weight_by(records.withColumn("month", month_index("month_year")), "site_name", "month")
-    in_view = sums.where(month.between(start - HISTORY_MONTHS, start + horizon - 1))
+    in_view = sums.where(month < start + horizon)
     monthly = exclude_placeholders(checkpointed(in_view), "site_name")
 
     is_past = month < start

@@ -7,9 +7,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed, join_group_facts
+from dockledger.execution import join_group_facts, written
 from dockledger.functions.text import clean_text, digest, distinct_words, is_placeholder, strip
 from dockledger.models.naive_bayes import NaiveBayes, features
+from dockledger.operators.labels import alias_groups
 from dockledger.operators.ranking import with_position
 from dockledger.operators.records import LINE_ID, exclude_placeholders
 
@@ -32,7 +33,7 @@ def suggest_classes(identified: DataFrame, test_from: int) -> DataFrame:
     """
     split = F.when(is_placeholder("material_class"), "unlabelled")
     split = split.when(F.year("service_day") >= test_from, "test").otherwise("train")
-    records = checkpointed(identified.select(*LINE_ID, split.alias("split"), *_PICKUP))
+    records = written(identified.select(*LINE_ID, split.alias("split"), *_PICKUP))
     examples = _with_band(records).select("*", _pickup_features(site=F.array("site_name")))
 
     is_training = F.col("split") == "train"
@@ -48,44 +49,46 @@ def review_queue(identified: DataFrame, min_odds: float = MIN_ODDS_AGAINST) -> D
     logs, how much less likely each cell makes the stated class. Cells that agree with it do not
     offset this: red bags in a landfill dumpster need a look however usual the dumpster is.
     ``odd_cells`` names the culprits, and ``likely_class`` is what all cells together point to.
+    A class in other case or with a typing slip is judged as its commonest spelling.
     """
     shown = (*LINE_ID, "service_day", *_PICKUP)
     # Pickups that are alike in all these are of one kind, and each kind is judged only once.
     traits = ("material_class", "container_type", "band", "hauler", "notes")
     banded = _with_band(identified.select(*shown))
-    records = checkpointed(banded.withColumn("kind", digest(*traits)))
+    records = written(banded.withColumn("kind", digest(*traits)))
     labelled = exclude_placeholders(records, "material_class")
-    verdicts = _judge_kinds(checkpointed(labelled.groupBy("kind", *traits).count()))
+    names = alias_groups(labelled, "material_class").select("material_class", "canonical_name")
+    kinds = join_group_facts(labelled.groupBy("kind", *traits).count(), names, ["material_class"])
 
-    misfits = verdicts.where(F.col("misfit_score") >= math.log(min_odds))
     columns = (*shown, "likely_class", "odd_cells", "misfit_score")
-    suspects = checkpointed(join_group_facts(records, misfits, ["kind"]).select(*columns))
+    misfits = _misfit_kinds(written(kinds), min_odds)
+    suspects = written(join_group_facts(records, misfits, ["kind"]).select(*columns))
     ranked = with_position(suspects, [F.desc("misfit_score"), *LINE_ID], kind="bigint")
     return ranked.select("position", *columns)
 
 
-def _judge_kinds(kinds: DataFrame) -> DataFrame:
+def _misfit_kinds(kinds: DataFrame, min_odds: float) -> DataFrame:
     examples = kinds.select("*", _pickup_features(container=F.array(clean_text("container_type"))))
-    model = NaiveBayes.fit(examples, "material_class", copies=F.col("count"))
+    model = NaiveBayes.fit(examples, "canonical_name", copies=F.col("count"))
 
-    def evidence(field: str) -> Column:
-        return model.evidence_for(F.col("material_class"), field)
+    def doubt_from(field: str) -> Column:
+        return F.greatest(-F.sum(F.when(F.col("field") == field, F.col("lift"))), F.lit(0.0))
 
-    support = {
-        "container_type": evidence("container"),
-        "hauler": evidence("hauler"),
-        "weight": evidence("load") - evidence("container"),
-        "notes": evidence("words"),
+    against = {
+        "container_type": doubt_from("container"),
+        "hauler": doubt_from("hauler"),
+        "weight": F.greatest(doubt_from("load") - doubt_from("container"), F.lit(0.0)),
+        "notes": doubt_from("words"),
     }
-    against = {cell: F.greatest(-lift, F.lit(0.0)) for cell, lift in support.items()}
     odd_cells = [F.when(doubt >= math.log(ODD_CELL_ODDS), cell) for cell, doubt in against.items()]
-    verdicts = model.predict(
-        examples,
-        ["kind"],
+    by_kind = model.lifts(examples, "canonical_name").groupBy("kind")
+    verdicts = by_kind.agg(
         F.round(reduce(operator.add, against.values()), 6).alias("misfit_score"),
         F.concat_ws(", ", *odd_cells).alias("odd_cells"),
     )
-    return verdicts.withColumnRenamed("prediction", "likely_class").drop("confidence")
+    misfits = written(verdicts.where(F.col("misfit_score") >= math.log(min_odds)))
+    predicted = model.predict(examples.join(misfits, "kind"), misfits.columns)
+    return predicted.withColumnRenamed("prediction", "likely_class").drop("confidence")
 
 
 def _with_band(records: DataFrame) -> DataFrame:

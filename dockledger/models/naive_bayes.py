@@ -1,27 +1,23 @@
 """A naive Bayes classifier whose parameters stay in a DataFrame.
 
-Sites and words grow in number with the data. Here they are neither hashed into a fixed vector nor
-collected: training is one aggregation and scoring is one join.
+Sites, words and mistyped labels all grow in number with the data. Here they are neither hashed into
+a fixed vector nor collected: training is one aggregation and scoring is one join.
 """
 
-import math
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dockledger.errors import InputError
-from dockledger.execution import checkpointed, written
+from dockledger.execution import join_group_facts, written
 
-# A label that fewer than one in this many examples have is taken for a typo, and is not learned.
-RAREST_LABEL = 1_000
 # A feature's label shares are blended with this many average examples.
 SMOOTHING = 2.0
 
-_FEATURE = ("field", "value")
-# The field of a feature that every example has. It counts the labels, and it keeps an example
-# whose other features are all unknown.
+_FEATURE = ["field", "value"]
+# While training, every example has one feature of this field, which thus counts the labels.
 _EVERY_EXAMPLE = "*"
 
 
@@ -31,82 +27,84 @@ def features(**fields: Column) -> Column:
     Nulls are ignored. Texts of one field, such as the words of a note, tend to say the same
     thing, so ``n`` of them count as much as the square root of ``n`` separate ones.
     """
-    fields[_EVERY_EXAMPLE] = F.array(F.lit(""))
     entries = [F.struct(F.lit(name).alias("field"), fields[name].alias("texts")) for name in fields]
     return F.array(entries).alias("features")
 
 
 @dataclass(frozen=True)
 class NaiveBayes:
-    """For each feature, ``lifts`` holds the log of how much likelier it makes each label."""
+    """``counts`` has a row for each feature and ``label`` that were seen ``together``.
 
-    labels: list[str]
-    priors: list[float]
-    lifts: DataFrame
+    It also holds the feature's ``total`` and the label's ``prior``. Every label is learned,
+    however rare. ``commonest`` is the answer where no feature is known.
+    """
+
+    counts: DataFrame
+    commonest: Row | None
 
     @classmethod
     def fit(cls, examples: DataFrame, label: str, copies: Column | int = 1) -> Self:
         """Learn from rows with ``features`` and a label, each standing for ``copies`` examples."""
-        grouped = _feature_rows(examples).groupBy(*_FEATURE, F.col(label).alias("label"))
-        counts = checkpointed(grouped.agg(F.sum(F.lit(copies)).alias("examples")))
-        label_counts = counts.where(F.col("field") == _EVERY_EXAMPLE)
-        commonest = label_counts.orderBy(F.desc("examples"), "label").take(RAREST_LABEL)
-        total = sum(row.examples for row in commonest)
-        learned = [row for row in commonest if row.examples * RAREST_LABEL >= total]
-        labels, priors = [row.label for row in learned], [row.examples / total for row in learned]
-
-        seen = F.map_from_entries(F.collect_list(F.struct("label", "examples")))
-        by_feature = (
-            counts.where(F.col("label").isin(labels))
-            .groupBy(*_FEATURE)
-            .agg(seen.alias("seen"), F.sum("examples").alias("total"))
-        )
-
-        def lift(name: Column, prior: Column) -> Column:
-            together = F.zeroifnull(F.try_element_at("seen", name))
-            return F.log((together / prior + SMOOTHING) / (F.col("total") + SMOOTHING))
-
-        lifts = F.zip_with(_texts(labels), F.lit(priors).cast("array<double>"), lift)
-        return cls(labels, priors, written(by_feature.select(*_FEATURE, lifts.alias("lifts"))))
+        marked = F.concat("features", features(**{_EVERY_EXAMPLE: F.array(F.lit(""))}))
+        rows = _feature_rows(examples.withColumn("features", marked))
+        grouped = rows.groupBy(*_FEATURE, F.col(label).alias("label"))
+        pairs = written(grouped.agg(F.sum(F.lit(copies)).alias("together")))
+
+        sizes, together = pairs.where(F.col("field") == _EVERY_EXAMPLE), F.col("together")
+        top = F.min_by("label", F.struct(-together, "label"))
+        total, name, most = sizes.agg(F.sum(together), top, F.max(together)).first()
+        priors = sizes.select("label", (together / (total or 1)).alias("prior"))
+        totals = pairs.groupBy(_FEATURE).agg(F.sum(together).alias("total"))
+        counts = written(join_group_facts(pairs, totals, _FEATURE).join(priors, "label"))
+        return cls(counts, Row(label=name, prior=most / total) if total else None)
 
     def predict(
-        self, examples: DataFrame, key: list[str], *aggregates: Column, share: Column | float = 1.0
+        self, examples: DataFrame, key: list[str], share: Column | float = 1.0
     ) -> DataFrame:
         """One row per ``key`` with its ``prediction`` and the ``confidence`` in it.
 
-        Rows with the same key pool their features, each by its ``share``. Further ``aggregates``,
-        such as ``evidence_for``, are computed in the same pass.
+        Rows with the same key pool their features, each by its ``share``. A feature scales all
+        labels that it was never seen with alike, so only the others need rows: of the rest, the
+        commonest label is the only one that can win, and together they keep their priors.
         """
-        if not self.labels and not examples.isEmpty():
+        if self.commonest is None and not examples.isEmpty():
             raise InputError("there are no labelled examples to learn from")
-        weighted = _feature_rows(examples).withColumn("strength", share / F.sqrt("text_count"))
-        scores = [
-            F.sum(F.col("strength") * F.col("lifts")[place]) + math.log(prior)
-            for place, prior in enumerate(self.priors)
-        ]
-        scored = (
-            weighted.join(self.lifts, list(_FEATURE))
-            .groupBy(key)
-            .agg(F.array(scores).cast("array<double>").alias("scores"), *aggregates)
-            .withColumn("best", F.array_max("scores"))
+        name, prior = self.commonest or ("", 1.0)
+        strength = (share / F.sqrt("text_count")).alias("strength")
+        rows = _feature_rows(examples.repartition(*key)).select(*key, *_FEATURE, strength)
+        gain = F.col("strength") * F.log1p(F.col("together") / F.col("prior") / SMOOTHING)
+        candidates = (
+            rows.join(self.counts, _FEATURE)
+            .groupBy(*key, "label", "prior")
+            .agg((F.log("prior") + F.sum(gain)).alias("score"))
+        )
+        rival = F.struct((-F.col("score")).alias("cost"), "label")
+        scored = candidates.groupBy(key).agg(
+            F.collect_list(rival).alias("rivals"), F.sum("prior").alias("covered")
         )
-        best = F.col("best")
-        odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - best))
-        winner = F.element_at(_texts(self.labels), F.array_position("scores", best).cast("int"))
-        outcome = {"prediction": winner, "confidence": 1 / odds}
-        return scored.withColumns(outcome).drop("scores", "best")
 
-    def evidence_for(self, label: Column, field: str) -> Column:
-        """An aggregate for ``predict``: the summed log lift that one field gives a label."""
-        place = F.array_position(_texts(self.labels), label).cast("int") - 1
-        lift = F.col("strength") * F.get("lifts", place)
-        return F.zeroifnull(F.sum(F.when(F.col("field") == field, lift)))
+        rivals = F.coalesce("rivals", F.array())
+        fallback = F.struct((-F.log(F.lit(prior))).alias("cost"), F.lit(name).alias("label"))
+        answered = examples.select(key).distinct().join(scored, key, "left")
+        answered = answered.withColumn("best", F.least(F.array_min("rivals"), fallback))
+        cost = F.col("best.cost")
+        rest = F.greatest(1 - F.zeroifnull("covered"), F.lit(0.0)) * F.exp(cost)
+        odds = F.aggregate(rivals, rest, lambda total, each: total + F.exp(cost - each["cost"]))
+        confidence = F.least(1 / odds, F.lit(1.0)).alias("confidence")
+        return answered.select(*key, F.col("best.label").alias("prediction"), confidence)
+
+    def lifts(self, examples: DataFrame, label: str) -> DataFrame:
+        """The features of training examples, each with the log ``lift`` that it gives their label.
+
+        An example is judged by the others: it would otherwise vouch for itself, and wholly so if
+        its label is rare.
+        """
+        rows = _feature_rows(examples).withColumn("label", F.col(label))
+        others = (F.col("together") - 1) / F.col("prior") + SMOOTHING
+        lift = F.log(others / (F.col("total") - 1 + SMOOTHING)) / F.sqrt("text_count")
+        return rows.join(self.counts, [*_FEATURE, "label"]).withColumn("lift", lift)
 
 
 def _feature_rows(examples: DataFrame) -> DataFrame:
     fields = examples.select("*", F.inline("features")).withColumn("text_count", F.size("texts"))
     return fields.withColumn("value", F.explode("texts")).where(F.col("value").isNotNull())
-
-
-def _texts(values: list[str]) -> Column:
-    return F.lit(values).cast("array<string>")

@@ -4,12 +4,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dockledger.execution import checkpointed, join_group_facts, written
-from dockledger.models.moments import dense_vector, sparse_vector
+from dockledger.operators.ranking import with_position
 from dockledger.operators.records import exclude_placeholders, merge_totals, record_totals
 
 GROUP_COUNT = 5
@@ -17,8 +18,6 @@ MIN_RECORDS = 30
 
 # K-means can stop in a poor local optimum, so the best of several starts is kept.
 STARTS = 3
-# While clustering, the heaviest classes get an axis each and any further ones share one.
-MAX_AXES = 256
 
 
 def cluster_sites(records: DataFrame, groups: int = GROUP_COUNT, seed: int = 0) -> DataFrame:
@@ -64,15 +63,21 @@ def _profiles(records: DataFrame) -> DataFrame:
 
 
 def _as_vectors(shares: DataFrame) -> DataFrame:
-    by_weight = shares.groupBy("material_class").agg(F.sum("share").alias("share"))
-    heaviest = by_weight.orderBy(F.desc("share"), "material_class").take(MAX_AXES - 1)
-    axes = F.lit([row.material_class for row in heaviest]).cast("array<string>")
-    axis = F.array_position(axes, F.col("material_class")).alias("axis")
-
-    site = ["site_name", "record_count"]
-    on_axes = shares.groupBy(*site, axis).agg(F.sum("share").alias("share"))
-    profiles = on_axes.groupBy(site).agg(sparse_vector(F.col("axis"), F.col("share")).alias("mix"))
-    vector = array_to_vector(dense_vector("mix", len(heaviest) + 1))
+    """Each site's profile as a sparse vector with an axis for every class."""
+    axes = written(with_position(shares.select("material_class").distinct(), ["material_class"]))
+    site, entry = ["site_name", "record_count"], F.struct(F.col("position").alias("axis"), "share")
+    by_site = shares.join(axes, "material_class").groupBy(site)
+    profiles = by_site.agg(F.sort_array(F.collect_list(entry)).alias("mix"))
+
+    # Spark has no function that makes a sparse vector, but it can read one in its stored form.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(axes.count() + 1).alias("size"),
+        F.col("mix.axis").alias("indices"),
+        F.col("mix.share").alias("values"),
+    )
+    text = F.to_json(F.struct(stored.alias("vector")))
+    vector = F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]
     return checkpointed(profiles.select(*site, vector.alias("features")).sortWithinPartitions(site))
 
 

@@ -1,9 +1,9 @@
 """How many biohazard pounds an hour of each surgical specialty causes.
 
 Waste is logged only by month, so the rates are the non-negative least squares fit of facility
-months' pounds to their hours by specialty. Spark reduces all months to one small matrix of
-products, from which a block of rates is solved exactly. One block usually holds every specialty.
-If it does not, blocks are refitted in turn until the error stops falling.
+months' pounds to their hours by specialty. It is found by block coordinate descent. Spark reduces
+all months to one small matrix of products, from which a block of rates is solved exactly, and then
+tests the conditions of optimality on every specialty.
 """
 
 import math
@@ -12,23 +12,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed, join_group_facts, written
+from dockledger.execution import checkpointed, written
 from dockledger.functions.numbers import sum_or_zero
 from dockledger.functions.text import clean_text
 from dockledger.models.moments import dense_vector, sparse_vector, summed_matrix
 from dockledger.operators.efficiency import PERIOD, monthly_surgery_hours, operating_months
 
-LINES_PER_BLOCK = 256
-# Refitting stops when a block removes less than this fraction of the squared error.
-MIN_IMPROVEMENT = 1e-7
+# Rates are optimal when what each could still gain adds up to at most this share of the error.
+OPTIMALITY_TOLERANCE = 1e-9
 
 _MONTH = ["facility", *PERIOD]
 
 
-def fit_rates(
-    biowaste: DataFrame, cases: DataFrame, block_size: int = LINES_PER_BLOCK
-) -> DataFrame:
-    """Each ``service_line`` with its ``total_hours`` and its ``lbs_per_hour``."""
+def fit_rates(biowaste: DataFrame, cases: DataFrame, block_size: int = 512) -> DataFrame:
+    """Each ``service_line`` with its ``total_hours`` and its ``lbs_per_hour``.
+
+    ``block_size`` bounds the matrix of one step. It changes the number of steps, not the fit.
+    """
     named = cases.withColumn("service_line", clean_text("service_line"))
     hours = monthly_surgery_hours(named, ["facility", "service_line"])
     pounds = operating_months(biowaste, cases, ["facility"]).select(*_MONTH, "bio_weight")
@@ -36,23 +36,21 @@ def fit_rates(
 
     totals = hours.groupBy("service_line").agg(F.sum("surg_hours").alias("total_hours"))
     rates = written(totals.withColumn("lbs_per_hour", F.lit(0.0)))
-    busiest = _leading_lines(rates, F.abs("total_hours"), block_size + 1)
-    if len(busiest) <= block_size:
-        return _refit(hours, rates, busiest)[0] if busiest else rates
-
     # The busiest lines share their months with all others, so they are in every block.
-    core, error = busiest[: block_size // 2], math.inf
+    core, previous_error = _leading_lines(rates, F.abs("total_hours"), block_size // 2), math.inf
     while True:
-        block = core + _most_promising(hours, rates, core, block_size - len(core))
-        previous_error = error
-        rates, error = _refit(hours, rates, block)
-        if not error < previous_error * (1 - MIN_IMPROVEMENT):
+        gains, error = _possible_gains(hours, rates)
+        (gain,) = gains.agg(sum_or_zero("gain")).first()
+        # A step always gains, unless all that is left of a perfect fit is rounding.
+        if gain <= OPTIMALITY_TOLERANCE * error or not error < previous_error:
             return rates
-        rates = written(rates)
+        others = gains.where(~F.col("service_line").isin(core))
+        block = core + _leading_lines(others, F.col("gain"), block_size - len(core))
+        rates, previous_error = written(_refit(hours, rates, block)), error
 
 
-def _refit(hours: DataFrame, rates: DataFrame, block: list[str]) -> tuple[DataFrame, float]:
-    """Fit the rates of some lines while the others stay. Also returns the squared error."""
+def _refit(hours: DataFrame, rates: DataFrame, block: list[str]) -> DataFrame:
+    """Fit the rates of some lines while the others stay."""
     place = F.array_position(F.lit(block), F.col("service_line")).cast("int") - 1
     left_over = F.max("bio_weight") - sum_or_zero(F.when(place < 0, _pounds_caused()))
     months = hours.join(rates, "service_line").groupBy(_MONTH)
@@ -61,24 +59,20 @@ def _refit(hours: DataFrame, rates: DataFrame, block: list[str]) -> tuple[DataFr
 
     products = summed_matrix(vectors, lambda rows: rows.T @ rows, (len(block) + 1,) * 2)
     fitted = nonnegative_least_squares(products[:-1, :-1], products[:-1, -1])
-    signed = np.append(fitted, -1.0)
     rate = F.coalesce(F.get(F.lit(fitted.tolist()), place), "lbs_per_hour")
-    return rates.withColumn("lbs_per_hour", rate), max(signed @ products @ signed, 0.0)
+    return rates.withColumn("lbs_per_hour", rate)
 
 
-def _most_promising(hours: DataFrame, rates: DataFrame, core: list[str], count: int) -> list[str]:
-    """The lines outside the core whose own rate could remove the most error."""
+def _possible_gains(hours: DataFrame, rates: DataFrame) -> tuple[DataFrame, float]:
+    """How much squared error each line could remove by its own rate, and the error there is."""
     rated, length = hours.join(rates, "service_line"), F.col("surg_hours")
     residual = (F.max("bio_weight") - F.sum(_pounds_caused())).alias("residual")
+    residuals = written(rated.groupBy(_MONTH).agg(residual))
     pull, size = F.sum(length * F.col("residual")), F.sum(length**2)
     step = F.greatest(F.try_divide(pull, size), -F.max("lbs_per_hour"))
-    gains = (
-        join_group_facts(rated, rated.groupBy(_MONTH).agg(residual), _MONTH)
-        .where(~F.col("service_line").isin(core))
-        .groupBy("service_line")
-        .agg((step * (2 * pull - step * size)).alias("gain"))
-    )
-    return _leading_lines(gains, F.col("gain"), count)
+    by_line = rated.join(residuals, _MONTH).groupBy("service_line")
+    gains = written(by_line.agg((step * (2 * pull - step * size)).alias("gain")))
+    return gains, residuals.agg(sum_or_zero(F.col("residual") ** 2)).first()[0]
 
 
 def _leading_lines(lines: DataFrame, merit: Column, count: int) -> list[str]:

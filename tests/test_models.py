@@ -10,7 +10,7 @@ import pytest
 
 from dockledger.errors import InputError
 from dockledger.functions.periods import MONTH_NAMES
-from dockledger.models.service_lines import LINES_PER_BLOCK, fit_rates, nonnegative_least_squares
+from dockledger.models.service_lines import fit_rates, nonnegative_least_squares
 from dockledger.plans.estimates import jobs
 from dockledger.plans.inputs import load_logs
 from dockledger.sources.tables import SHEET_HEADERS, SHEET_ROWS
@@ -117,6 +117,14 @@ def test_forecast_uses_only_the_past(spark, tmp_path):
     assert_rows(result, [("Open", 100.0), ("Closed", 0.0), ("Refunds", 0.0)] * 6)
 
 
+def test_forecast_learns_the_season_from_all_earlier_years(spark, tmp_path):
+    cells = [(f"2025-{month}-1", "Open", "A", "100") for month in range(1, 13)]
+    cells += [("2010-1-1", "Old", "A", "900"), ("2010-2-1", "Old", "A", "100")]
+    result = jobs.waste_forecast(spark, write_tables(tmp_path, manifest_rows=numbered_lines(cells)))
+    forecasts = dict(result.select("month_year", "forecast_weight").collect())
+    assert forecasts["2026-01"] > forecasts["2026-03"] > forecasts["2026-02"]
+
+
 def proportional_fit(tables: str) -> list[tuple]:
     records = cleaned("records", tables).query("'2024' <= year <= '2026'")
     named = records[~records.site_name.isin(PLACEHOLDERS)]
@@ -170,7 +178,7 @@ def least_nonnegative_error(hours: np.ndarray, pounds: np.ndarray) -> float:
     return min(errors)
 
 
-@pytest.mark.parametrize("block_size", [LINES_PER_BLOCK, 7])
+@pytest.mark.parametrize("block_size", [512, 7])
 def test_service_line_rates_reach_the_least_error(spark, sample, odd, block_size):
     for tables in (sample, odd):
         month = ["facility", "year", "month"]
@@ -211,6 +219,20 @@ def test_service_line_rates_recover_exact_rates(spark, tmp_path):
     assert_rows(jobs.service_line_rates(spark, tables), [("Eyes", 7, 3), ("nan", 6, 10)])
 
 
+def test_service_line_rates_of_hundreds_of_lines_are_optimal(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    hours = chance.integers(1, 9, (600, 300)) * (chance.random((600, 300)) < 0.05)
+    pounds = np.rint(hours @ chance.uniform(0, 9, 300) + chance.normal(0, 30, 600))
+    months = [(str(1000 + number), "May") for number in range(600)]
+    cases = [(*months[n], str(hours[n, line]), f"{line:03d}") for n, line in zip(*hours.nonzero())]
+    waste = [(*month, str(weight)) for month, weight in zip(months, pounds)]
+    tables = write_tables(tmp_path, biowaste_log=log_rows(waste), or_cases=log_rows(cases))
+
+    rates = np.array([row[2] for row in sorted(jobs.service_line_rates(spark, tables).collect())])
+    pull = hours.T @ (pounds - hours @ rates)
+    assert rates.min() == 0 and pull.max() < 1e-6 and pull[rates > 0].min() > -1e-6
+
+
 def check_clusters(result: pd.DataFrame, tables: str) -> float:
     """Check sizes, distances and nearest means, and return the share of variance left."""
     records = cleaned("records", tables).query("weight > 0")
@@ -249,6 +271,17 @@ def test_peer_groups_separate_few_distinct_profiles(spark, tmp_path, mixes):
     assert left == pytest.approx(0)
 
 
+def test_peer_groups_tell_apart_any_number_of_classes(spark, tmp_path):
+    cells = [
+        ("2024-1-1", f"Site {site}", f"Class {site % 5} {number}", "1")
+        for site in range(10)
+        for number in range(300)
+    ]
+    tables = write_tables(tmp_path, manifest_rows=numbered_lines(cells))
+    left = check_clusters(jobs.site_mix_clusters(spark, tables).toPandas(), tables)
+    assert left == pytest.approx(0)
+
+
 def test_column_roles_are_told_from_cells(spark, tables):
     layouts = {row[0]: brute_force.resolve(row[2]) for row in read_rows(SHEET_HEADERS, tables)}
     expected = {
@@ -313,6 +346,23 @@ def test_review_queue_finds_planted_misfits_and_nothing_else(spark, tmp_path):
     )
 
 
+def test_rare_and_recased_classes_are_judged_and_predicted(spark, tmp_path):
+    usual = {
+        ("Radioactive", "9", "IsoHaul", "Lead drum"): 3,
+        ("Biohazard", "40", "MedHaul", "Red tub"): 2_500,
+        ("Landfill", "600", "CityHaul", "Dumpster"): 2_500,
+    }
+    misfits = [(name, "600", "CityHaul", "Dumpster") for name in ("BIOHAZARD", "Radioactive")]
+    pickups = [*misfits, (None, "9", "IsoHaul", "Lead drum")]
+    pickups += [pickup for pickup, count in usual.items() for _ in range(count)]
+    cells = [("2024-1-1", "A", *each[:2], str(n), *each[2:]) for n, each in enumerate(pickups)]
+    tables = write_tables(tmp_path, manifest_rows=numbered_lines(cells))
+
+    queue = jobs.missorted_waste_review(spark, tables)
+    assert_rows(queue.select("row_no", "likely_class"), [(2, "Landfill"), (3, "Landfill")])
+    assert jobs.material_class_model(spark, tables).first().predicted_class == "Radioactive"
+
+
 @pytest.mark.parametrize(
     "job",
     [
