@@ -1,9 +1,13 @@
 """Service dates and ``yyyy-MM`` month keys."""
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dockledger.functions.text import SPACE
+from dockledger.functions.periods import MONTH_NAMES
+from dockledger.functions.text import SPACE, strip
 
 _YEAR = r"([1-9]\d{3})"
 _CLOCK = r"(?:[01]?\d|2[0-3]):[0-5]\d"
@@ -17,15 +21,70 @@ _ANY_TEXT = rf"(?s)\A{SPACE}*+(?:{_ISO_DATE}|{_US_DATE}|.*){SPACE}*+\z"
 _YEAR_MONTH_DAY = "$1$6-$2$4-$3$5"
 _NO_DATE = "--"
 
+# Further ways in which docks write a date, the likelier reading of an ambiguous one first.
+OTHER_DATE_FORMS = (
+    "yyyy/M/d",
+    "yyyyMMdd",
+    "M/d/yy",
+    "d/M/yyyy",
+    "M.d.yyyy",
+    "d.M.yyyy",
+    "MMM d, yyyy",
+    "MMM d yyyy",
+    "d MMM yyyy",
+    "yyyy-MM",
+)
+_FIELD_PATTERNS = {
+    "yyyy": _YEAR,
+    "yy": r"(\d\d)",
+    "MMM": "(" + "|".join(f"{name}|{name[:3]}" for name in MONTH_NAMES) + ")",
+    "MM": r"(\d\d)",
+    "M": r"(\d\d?)",
+    "dd": r"(\d\d)",
+    "d": r"(\d\d?)",
+}
+
 
-def coerce_date(cell: Column | str) -> Column:
+def coerce_date(cell: Column | str, formats: Sequence[str] = ()) -> Column:
     """The day written as ``yyyy-M-d`` or ``M/d/yyyy``; null unless it is a real day.
 
     A time or offset may follow and never shifts the day. Each cell is judged alone, so formats
-    can mix. Bare numbers such as ``45570`` are not dates.
+    can mix. Bare numbers such as ``45570`` are not dates. Further ``formats`` are tried last.
     """
     day = F.regexp_replace(cell, _ANY_TEXT, _YEAR_MONTH_DAY)
-    return F.nullif(day, F.lit(_NO_DATE)).try_cast("date")
+    usual = F.nullif(day, F.lit(_NO_DATE)).try_cast("date")
+    return F.coalesce(usual, *(date_in_form(cell, form) for form in formats))
+
+
+def date_in_form(cell: Column | str, form: str) -> Column:
+    """The real day of the years 1000 to 9999 that a whole stripped cell names in a form, or null.
+
+    ``yy`` means 20yy, ``MMM`` is an English month name or its first three letters in any case, and
+    a form without a day means the first. Spark's own patterns are laxer, or raise.
+    """
+    parts = re.findall(r"(?s)y+|M+|d+|.", form)
+    fields = [part for part in parts if part[0] in "yMd"]
+    kinds = "".join(sorted(field[0] for field in fields))
+    if kinds not in ("Mdy", "My") or not set(fields) <= _FIELD_PATTERNS.keys():
+        raise ValueError(f"{form!r} needs one year and one month, out of {list(_FIELD_PATTERNS)}")
+    pattern = "".join(_FIELD_PATTERNS.get(part) or re.escape(part) for part in parts)
+
+    numbers = {"d": F.lit("1")}
+    for group, field in enumerate(fields, start=1):
+        text = F.regexp_extract(strip(cell), rf"(?i)\A{pattern}\z", group)
+        if field == "MMM":
+            names = F.lit([name[:3].lower() for name in MONTH_NAMES])
+            text = F.array_position(names, F.lower(F.substring(text, 1, 3))).cast("string")
+        numbers[field[0]] = F.concat(F.lit("20"), text) if field == "yy" else text
+    day = F.concat_ws("-", numbers["y"], numbers["M"], numbers["d"]).try_cast("date")
+    return F.when(strip(cell).rlike(rf"(?i)\A{pattern}\z"), day)
+
+
+def first_date_form(cell: Column | str, forms: Sequence[str]) -> Column:
+    """The first ``form`` under which a cell names a day, and that ``day``; null if none does."""
+    days = {form: date_in_form(cell, form) for form in forms}
+    found = (F.when(day.isNotNull(), F.struct(F.lit(form), day)) for form, day in days.items())
+    return F.coalesce(*found, F.lit(None)).cast("struct<form:string,day:date>")
 
 
 def month_key(moment: Column) -> Column:

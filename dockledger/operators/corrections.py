@@ -3,38 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import written
-from dockledger.functions.dates import year_key
-from dockledger.functions.numbers import sum_or_zero
+from dockledger.execution import join_group_facts, written
+from dockledger.functions.text import clean_text
 from dockledger.operators.labels import alias_groups
-from dockledger.operators.quality import PICKUP, recover_weights, repeated_pickups
+from dockledger.operators.quality import PICKUP, with_recoverable_weight
 
 
 def corrected_totals(records: DataFrame) -> DataFrame:
     """Per site and year, the steps from the published weight to the corrected one.
 
-    All spellings of a site count under its commonest one, pickups that were counted more than once
-    are taken off, and weights that were written with commas or a unit are added.
+    Each record first gets the commonest spelling of its site, and the weight that was meant if that
+    was written with commas or a unit. Numbered pickups that are then equal count once.
     """
-    records = written(records.select(*PICKUP, "weight_lbs"))
-    site_year = ["site_name", "year"]
-
-    def yearly(rows: DataFrame, amount: str) -> DataFrame:
-        with_year = rows.withColumn("year", year_key(F.col("service_day")))
-        return with_year.groupBy(site_year).agg(F.sum(amount).alias(amount))
+    records = written(records.select(*PICKUP, "year", "weight_lbs"))
+    names = alias_groups(records).select("site_name", "canonical_name")
+    mended = join_group_facts(with_recoverable_weight(records), names, ["site_name"], "left")
+    mended = mended.withColumns(
+        {
+            "spelling": F.col("site_name"),
+            "published": F.col("weight"),
+            "site_name": F.coalesce("canonical_name", "site_name"),
+            "manifest_no": clean_text("manifest_no", missing=""),
+            "weight": F.col("weight") + F.col("recoverable_lbs"),
+        }
+    )
 
-    spellings = (
-        yearly(records, "weight")
-        .join(yearly(repeated_pickups(records), "excess_weight"), site_year, "left")
-        .join(yearly(recover_weights(records), "recoverable_lbs"), site_year, "left")
-        .join(alias_groups(records), "site_name", "left")
-        .withColumn("site_name", F.coalesce("canonical_name", "site_name"))
+    site_year = ["site_name", "year"]
+    surplus = F.when(F.col("manifest_no") != "", F.count("*") - 1).otherwise(0)
+    pickups = mended.groupBy(*PICKUP, "year").agg(
+        F.sum("published").alias("published"),
+        (F.col("weight") * surplus).alias("excess"),
+        F.sum("recoverable_lbs").alias("recovered"),
     )
-    published, excess, recovered = map(sum_or_zero, ("weight", "excess_weight", "recoverable_lbs"))
-    return spellings.groupBy(site_year).agg(
-        F.count("*").alias("spellings"),
+    published, excess, recovered = map(F.sum, ("published", "excess", "recovered"))
+    totals = pickups.groupBy(site_year).agg(
         published.alias("published_weight"),
         excess.alias("excess_weight"),
         recovered.alias("recovered_weight"),
-        (published - excess + recovered).alias("corrected_weight"),
+        (published + recovered - excess).alias("corrected_weight"),
     )
+    spellings = mended.groupBy(site_year).agg(F.count_distinct("spelling").alias("spellings"))
+    return spellings.join(totals, site_year)

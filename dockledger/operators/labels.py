@@ -1,7 +1,5 @@
 """Finding labels that are spellings of the same name."""
 
-from hashlib import blake2b
-from itertools import accumulate
 from string import digits
 
 from pyspark.sql import Column, DataFrame, Window
@@ -53,22 +51,35 @@ def _links_one_slip_apart(forms: DataFrame) -> DataFrame:
     at most one character. Each form is filed under all its gaps and linked to the lowest form
     filed with it. One gap holds at most one form per character of the alphabet.
     """
-    gaps = F.pandas_udf(lambda texts: texts.map(_gap_keys), "array<binary>")
-    filed = forms.select("form", F.explode(gaps("folded")).alias("gap"))
-    return filed.select("form", F.min("form").over(Window.partitionBy("gap")).alias("lowest"))
+    lowest = F.min("form").over(Window.partitionBy("before", "after"))
+    return _gaps(forms).select("form", lowest.alias("lowest"))
 
 
-def _gap_keys(text: str) -> list[bytes]:
-    """The hashes of both sides of each gap. Running hashes keep this linear in the length."""
+def _gaps(forms: DataFrame) -> DataFrame:
+    """Hashes of the text ``before`` and ``after`` each gap that is empty or holds no digit.
 
-    def extend(seen: bytes, character: str) -> bytes:
-        return blake2b(seen + character.encode(), digest_size=len(seen)).digest()
-
-    before = list(accumulate(text, extend, initial=bytes(16)))
-    after = list(accumulate(reversed(text), extend, initial=bytes(16)))[::-1]
-    empty_gaps = [before[at] + after[at] for at in range(len(text) + 1)]
-    filled_gaps = [before[at] + after[at + 1] for at in range(len(text)) if text[at] not in digits]
-    return empty_gaps + filled_gaps
+    A side's hash is the XOR of those of its characters with their distances from the outer end.
+    Both are then running values, which keeps this linear in the length of a label.
+    """
+    letters = forms.select(
+        "form",
+        F.length("folded").alias("length"),
+        F.posexplode(F.array_append(F.split("folded", ""), "")).alias("at", "letter"),
+    )
+    from_start = F.xxhash64("letter", "at")
+    from_end = F.xxhash64("letter", F.col("length") - F.col("at"))
+    in_order = Window.partitionBy("form").orderBy("at")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = F.bit_xor(from_end)
+    sides = letters.withColumns(
+        {
+            "before": F.bit_xor(from_start).over(in_order).bitwiseXOR(from_start),
+            "beyond": seen.over(whole).bitwiseXOR(seen.over(in_order)),
+        }
+    )
+    skipping = F.when(~F.col("letter").isin("", *digits), F.col("beyond"))
+    afters = F.array(F.col("beyond").bitwiseXOR(from_end), skipping)
+    return sides.select("form", "before", F.explode(afters).alias("after")).dropna()
 
 
 def _commonest(label: str) -> Column:

@@ -1,10 +1,12 @@
 """What cleaning drops, zeroes or lets through twice."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed, join_group_facts
-from dockledger.functions.dates import coerce_date
+from dockledger.execution import checkpointed, join_group_facts, with_computed
+from dockledger.functions.dates import OTHER_DATE_FORMS, coerce_date, first_date_form
 from dockledger.functions.numbers import coerce_number, plain_number
 from dockledger.functions.text import clean_text, strip
 from dockledger.operators.ranking import first_rows, order_statistics
@@ -34,7 +36,7 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
     copies is no hot key.
     """
     firsts = first_lines(lines).select(*LINE_ID, F.lit(True).alias("is_first"))
-    marked = lines.dropDuplicates(list(LINE_ID)).join(firsts, list(LINE_ID), "left")
+    marked = lines.distinct().join(firsts, list(LINE_ID), "left")
     reason = (
         F.when(is_blank(lines), "blank")
         .when(F.col("is_first").isNull(), "duplicate")
@@ -44,6 +46,21 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
     return marked.withColumn("reason", reason).dropna(subset="reason").drop("is_first")
 
 
+def redated_lines(lines: DataFrame, forms: Sequence[str] = OTHER_DATE_FORMS) -> DataFrame:
+    """The lines that are dropped for a bad date, read in the first of ``forms`` that fits."""
+    misdated = lines.where((strip("service_date") != "") & coerce_date("service_date").isNull())
+    read = with_computed(first_lines(misdated), "read", first_date_form("service_date", forms))
+    return read.select(
+        *LINE_ID,
+        "service_date",
+        F.col("read.form").alias("date_form"),
+        F.col("read.day").alias("service_day"),
+        clean_text("site_name").alias("site_name"),
+        clean_text("material_class").alias("material_class"),
+        coerce_number("weight_lbs").alias("weight"),
+    )
+
+
 def line_funnel(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery, how many of its lines were blank, repeated, undated or kept."""
     landed = (
@@ -84,12 +101,14 @@ def line_funnel(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
 
 
-def recover_weights(records: DataFrame) -> DataFrame:
-    """The records whose weight reads as 0, with the ``reason`` and the ``recoverable_lbs``."""
+def with_recoverable_weight(records: DataFrame) -> DataFrame:
+    """Add the ``recoverable_lbs`` that an unreadable weight meant, and its ``reason`` for being so.
+
+    A plain number is written in none of the recoverable ways, and so gets 0.
+    """
     text, reason = F.col("text"), F.col("reason")
-    unread = records.where(plain_number("weight_lbs").isNull())
     kinds = [F.when(text.rlike(pattern), kind) for kind, pattern in RECOVERABLE_WEIGHTS.items()]
-    judged = unread.withColumn("text", clean_text("weight_lbs", missing="")).withColumn(
+    judged = records.withColumn("text", clean_text("weight_lbs", missing="")).withColumn(
         "reason", F.coalesce(F.when(text == "", "missing"), *kinds, F.lit("other"))
     )
     digits = F.when(reason.isin(*RECOVERABLE_WEIGHTS), F.regexp_replace(text, r"[^-.\d]", ""))
@@ -100,7 +119,7 @@ def recover_weights(records: DataFrame) -> DataFrame:
 def unreadable_weights(records: DataFrame) -> DataFrame:
     """Per site and kind of slip, the weights read as 0 and the pounds that they meant."""
     return (
-        recover_weights(records)
+        with_recoverable_weight(records.where(plain_number("weight_lbs").isNull()))
         .groupBy("site_name", "reason")
         .agg(F.count("*").alias("record_count"), F.sum("recoverable_lbs").alias("recoverable_lbs"))
     )

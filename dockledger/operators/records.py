@@ -20,6 +20,9 @@ LINE_ID = ("delivery_id", "row_no")
 RECORD_COLUMNS = ("year", "month_year", "site_name", "material_class", "weight")
 MONTH_SITE_CLASS = ("month_year", "site_name", "material_class")
 
+# A line's id packs into one decimal, with this much room for its row.
+_ROW_RANGE = 10**19
+
 
 def cell_columns(lines: DataFrame) -> list[str]:
     return [name for name in lines.columns if name not in LINE_ID]
@@ -41,10 +44,18 @@ def dedupe_rows(lines: DataFrame) -> DataFrame:
 
 
 def first_lines(lines: DataFrame) -> DataFrame:
-    """The distinct cell rows, each with the smallest ``(delivery_id, row_no)`` that holds it."""
-    cells = cell_columns(lines)
-    firsts = lines.groupBy(cells).agg(F.min(F.struct(*LINE_ID)).alias("first_line"))
-    return firsts.select("first_line.*", *cells)
+    """The distinct cell rows, each with the smallest ``(delivery_id, row_no)`` that holds it.
+
+    Spark finds the least of a number in a hash table, but would sort all lines for that of a pair.
+    """
+    cells, middle = cell_columns(lines), _ROW_RANGE // 2
+    line = F.expr(f"delivery_id * {_ROW_RANGE}BD + row_no + {middle}BD")
+    firsts = lines.groupBy(cells).agg(F.min(line).alias("_line"))
+    return firsts.withColumn("_row", F.expr(f"pmod(_line, {_ROW_RANGE}BD)")).select(
+        F.expr(f"(_line - _row) div {_ROW_RANGE}BD").alias("delivery_id"),
+        (F.col("_row") - middle).cast("bigint").alias("row_no"),
+        *cells,
+    )
 
 
 def with_clean_columns(rows: DataFrame, missing_label: str = MISSING_LABEL) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockledger.functions.dates import OTHER_DATE_FORMS
 from dockledger.operators import corrections, labels, quality, summary
 from dockledger.operators.records import LINE_ID
 from dockledger.plans.inputs import load_identified_records, load_records
@@ -21,6 +22,18 @@ def dropped_rows(spark: SparkSession, tables: str, output: str | None = None) ->
     return store_table(dropped, output, "quarantine").select(*LINE_ID, "reason", "service_date")
 
 
+def recovered_dates(
+    spark: SparkSession, tables: str, forms: Sequence[str] = OTHER_DATE_FORMS
+) -> DataFrame:
+    """Win back the lines that are dropped only because their date is spelled in another way.
+
+    One row per line with a bad date. ``date_form`` is the first of ``forms`` under which the cell
+    is a real day, such as ``MMM d, yyyy`` for ``Oct 5, 2024``; it and the day are null if none
+    fits.
+    """
+    return quality.redated_lines(MANIFEST_ROWS.read(spark, tables), forms)
+
+
 def delivery_funnel(spark: SparkSession, tables: str) -> DataFrame:
     """Account for every delivery's lines: blank, repeated, undated, kept, or kept unweighed.
 

@@ -42,6 +42,14 @@ def test_numbers_agree_with_plain_python(evaluate):
     assert evaluate(numbers.plain_number, cells) == [brute_force.number(cell) for cell in cells]
 
 
+def test_further_date_formats_are_tried_last(evaluate):
+    cells = ["1/2/2024", "13/2/2024", "Oct 5, 2024", "5 Oct 2024", None]
+    days = evaluate(lambda cell: dates.coerce_date(cell, ["d/M/yyyy", "MMM d, yyyy"]), cells)
+    assert days == [date(2024, 1, 2), date(2024, 2, 13), date(2024, 10, 5), None, None]
+    with pytest.raises(ValueError, match="one year and one month"):
+        dates.coerce_date("value", ["M/d"])
+
+
 def test_the_day_counts_as_written(evaluate):
     cells = ["2024-10-05", "2024-10-5 13:00:00", "2024-10-05T23:30:00-08:00", "\t10/5/2024 1:00"]
     assert evaluate(dates.coerce_date, cells) == [date(2024, 10, 5)] * len(cells)

@@ -2,13 +2,15 @@
 
 import itertools
 import re
+from collections import Counter
 
 import pytest
 
 from dockledger.operators.labels import alias_groups
 from dockledger.plans.quality.jobs import corrected_site_totals, site_alias_groups
+from dockledger.sources.tables import MANIFEST_ROWS
 from tests import brute_force
-from tests.support import assert_rows, cleaned, numbered_lines, write_tables
+from tests.support import assert_rows, cleaned, numbered_lines, read_rows, write_tables
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -68,8 +70,37 @@ def test_corrections_merge_spellings_drop_repeats_and_recover_weights(spark, tmp
     )
 
 
-def test_corrections_start_from_the_whole_published_weight(spark, tables):
+def test_repeats_are_found_after_the_other_corrections(spark, tmp_path):
+    cells = [(day, "North", "Sharps", "1,200", "M1") for day in ("2024-10-05", "10/5/2024")]
+    cells += [("2025-10-05", site, "Sharps", "50", "M2") for site in ("North", "NORT")]
+    tables = write_tables(tmp_path, manifest_rows=numbered_lines(cells))
+    result = corrected_site_totals(spark, tables)
+    assert_rows(result.select("year", "corrected_weight"), [("2024", 1200), ("2025", 50)])
+
+
+def meant_weight(cell: str | None) -> float:
+    text = (cell or "").strip().lower()
+    if re.fullmatch(r"-?\d{1,3}(,\d{3})+(\.\d+)?", text, re.ASCII):
+        return float(text.replace(",", ""))
+    if amount := re.fullmatch(r"(-?\d+(?:\.\d+)?) *(lbs?|kg)", text, re.ASCII):
+        return float(amount[1]) * (2.20462 if amount[2] == "kg" else 1)
+    return brute_force.number(cell) or 0.0
+
+
+def test_corrections_equal_plain_python(spark, tables):
+    names, pickups = dict(row[:2] for row in site_alias_groups(spark, tables).collect()), set()
+    for cells in {row[2:] for row in read_rows(MANIFEST_ROWS, tables)}:
+        site, material = map(brute_force.label, cells[1:3])
+        if day := brute_force.day(cells[0]):
+            number = (cells[4] or "").strip() or cells
+            pickups.add((names.get(site, site), day, meant_weight(cells[3]), material, number))
+    totals = Counter()
+    for site, day, weight, *_ in pickups:
+        totals[site, str(day.year)] += weight
+
     result = corrected_site_totals(spark, tables).toPandas()
+    corrected = result.set_index(["site_name", "year"]).corrected_weight
+    assert corrected.to_dict() == pytest.approx(dict(totals))
     assert result.published_weight.sum() == cleaned("records", tables).weight.sum()
 
 
