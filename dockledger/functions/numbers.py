@@ -37,9 +37,12 @@ def sum_or_zero(amount: Column | str) -> Column:
 
 
 def net_sum(amount: Column | str) -> Column:
-    """A sum that is exactly 0 when its amounts cancel out, and so is safe to divide by."""
-    total = F.sum(amount)
-    return F.when(F.abs(total) < SUM_NOISE * F.sum(F.abs(amount)), 0.0).otherwise(total)
+    """A sum that is exactly 0 when its amounts cancel out, and so is safe to divide by.
+
+    It never differs from the plain sum by as much as ``TIE_TOLERANCE``.
+    """
+    total, noise = F.sum(amount), F.least(SUM_NOISE * F.sum(F.abs(amount)), F.lit(TIE_TOLERANCE))
+    return F.when(F.abs(total) < noise, 0.0).otherwise(total)
 
 
 def share_of(part: Column, total: Column) -> Column:

@@ -31,6 +31,8 @@ PERIOD = ("year", "month")
 _PERIOD_CELLS = ("year_text", "month_text")
 # The amount that each log adds up, and the name of its row count.
 ROW_COUNTS = {"bio_weight": "bio_rows", "surg_hours": "case_rows"}
+# Only hours are divided by, so only they have to cancel out exactly.
+_SUMS = {"bio_weight": F.sum, "surg_hours": net_sum}
 
 
 def with_period(log: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def merge_spellings(as_typed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def summed_measures(amounts: Sequence[str] = tuple(ROW_COUNTS)) -> list[Column]:
     """Aggregates that add up rows of ``period_sums``."""
     counts = [F.sum(ROW_COUNTS[name]).alias(ROW_COUNTS[name]) for name in amounts]
-    return counts + [net_sum(name).alias(name) for name in amounts]
+    return counts + [_SUMS[name](name).alias(name) for name in amounts]
 
 
 def in_both_logs() -> Column:
@@ -158,7 +160,7 @@ def _case_entries(cases: DataFrame, by: Sequence[str]) -> DataFrame:
 def _sum_as_typed(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     return entries.groupBy(*by, *_PERIOD_CELLS).agg(
         *(F.count(name).alias(ROW_COUNTS[name]) for name in _amounts_in(entries)),
-        *(net_sum(name).alias(name) for name in _amounts_in(entries)),
+        *(_SUMS[name](name).alias(name) for name in _amounts_in(entries)),
     )
 
 

@@ -52,6 +52,11 @@ def test_hours_that_cancel_out_give_no_index(spark, logs):
     assert jobs.efficiency_month_over_month(spark, tables).isEmpty()
 
 
+def test_a_remainder_of_huge_amounts_is_not_taken_for_noise(spark, logs):
+    tables = logs([("2024", "May", amount, amount) for amount in (1e15, -1e15, 100)])
+    assert_rows(jobs.surgical_efficiency(spark, tables), [(1, "May 2024", 100, 100, 0.7)])
+
+
 def test_only_the_calendar_month_before_is_compared(spark, logs):
     rows = [("2024", "December", 10, 7), ("2025", "January", 40, 14), ("2025", "March", 10, 7)]
     assert_rows(
