@@ -10,10 +10,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockledger.execution import written
 from dockledger.functions.dates import year_key
 from dockledger.functions.periods import period_detail, scaled_ratio
 from dockledger.functions.text import PLACEHOLDERS
 from dockledger.operators.ranking import first_rows
+from dockledger.operators.records import weight_by
+from dockledger.operators.selections import ALL, CHOICES
 from dockledger.operators.summary import CHART_YEARS, page_sections
 from dockledger.operators.versions import content_changes, link_versions
 from dockledger.sources.documents import (
@@ -58,14 +61,36 @@ def document_records(parsed: DataFrame) -> DataFrame:
     return entries.select("publication_id", "position", "dashboard_id", *RECORD_KEYS)
 
 
-def opening_views(parsed: DataFrame, years: Sequence[str] = CHART_YEARS) -> DataFrame:
-    """The unfiltered page of each valid document. Its own class list rules, even if stale."""
-    view = ("dashboard_id", "publication_id")
-    valid = parsed.where(F.col("waste").isNotNull())
-    listed = F.explode(F.array_distinct("waste.material_classes")).alias("material_class")
-    return page_sections(
-        valid.select(*view), document_records(valid), valid.select(*view, listed), years
-    )
+def selection_views(
+    parsed: DataFrame,
+    site: str | None = None,
+    material: str | None = None,
+    years: Sequence[str] = CHART_YEARS,
+) -> DataFrame:
+    """The page of each valid document for one site and class, or for all that its lists offer.
+
+    The document's own lists rule, even if stale. A record counts under at most four selections, so
+    the work grows with the records and the result, not with their product.
+    """
+    valid, document = parsed.where(F.col("waste").isNotNull()), ["dashboard_id", "publication_id"]
+    views = valid.select(*document, *(F.col("waste")[name].alias(name) for name in LABEL_LISTS))
+    records = document_records(valid)
+    dropdowns = ("site_locations", site), ("material_classes", material)
+    for choice, (name, chosen) in zip(CHOICES, dropdowns):
+        offered = F.array_union(F.lit([ALL]), name) if chosen is None else F.lit([chosen])
+        passed = F.array_distinct(F.array(F.lit(ALL), LABEL_LISTS[name]))
+        views = views.withColumn(choice, F.explode(offered))
+        records = records.withColumn(
+            choice, F.explode(passed if chosen is None else F.array_intersect(passed, offered))
+        )
+
+    view, class_choice = [*document, *CHOICES], F.col("class_choice")
+    shown = F.when(class_choice == ALL, F.col("material_classes")).otherwise(F.array(class_choice))
+    listed = F.explode(F.array_intersect(shown, "material_classes")).alias("material_class")
+    if site is None or material is None:
+        sums = weight_by(records, *view, "year", "month_year", "material_class")
+        records = written(sums.join(views, view, "semi"))
+    return page_sections(views.select(view), records, views.select(*view, listed), years)
 
 
 def chart_points(docs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.execution import checkpointed
 from dockledger.operators import published
+from dockledger.operators.selections import ALL, CHOICES
 from dockledger.operators.summary import CHART_YEARS
 from dockledger.plans.publishing import open_draft, report_problems
 from dockledger.sources.documents import EFFICIENCY, WASTE
@@ -13,19 +14,36 @@ from dockledger.sources.tables import PUBLISHED_DOCS
 
 
 def published_waste_view(
-    spark: SparkSession, tables: str, output: str | None = None, years: Sequence[str] = CHART_YEARS
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    years: Sequence[str] = CHART_YEARS,
+    site: str = ALL,
+    material: str = ALL,
 ) -> DataFrame:
-    """Compute each dashboard's opening view from its newest waste file.
+    """Compute each dashboard's opening view, or one selection, from its newest waste file.
 
     Dashboards whose newest file does not load are listed in the table ``broken_dashboards``.
     """
-    newest = published.newest(PUBLISHED_DOCS.read(spark, tables), WASTE)
-    parsed = checkpointed(published.parsed_waste(newest))
-    draft = open_draft(spark, output)
-    broken = published.invalid_documents(parsed).drop("json_text")
-    report_problems(draft, "broken_dashboards", broken)
-    draft.commit()
-    return published.opening_views(parsed, years)
+    parsed = _newest_waste(spark, tables, output)
+    return published.selection_views(parsed, site, material, years).drop(*CHOICES)
+
+
+def published_selection_views(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    years: Sequence[str] = CHART_YEARS,
+    site: str | None = None,
+    material: str | None = None,
+) -> DataFrame:
+    """Answer every selection that a dashboard's dropdowns offer, from its newest waste file alone.
+
+    Each pair of choices gets its ``total``, ``trend`` and ``annual`` rows. ``site`` or ``material``
+    fixes that choice. Files that do not load are listed in the table ``broken_dashboards``.
+    """
+    parsed = _newest_waste(spark, tables, output)
+    return published.selection_views(parsed, site, material, years).drop("publication_id")
 
 
 def published_efficiency_view(spark: SparkSession, tables: str) -> DataFrame:
@@ -67,3 +85,13 @@ def publication_diff(spark: SparkSession, tables: str) -> DataFrame:
     """
     parsed = published.parsed_waste(PUBLISHED_DOCS.read(spark, tables)).drop("json_text")
     return published.document_changes(checkpointed(parsed))
+
+
+def _newest_waste(spark: SparkSession, tables: str, output: str | None) -> DataFrame:
+    newest = published.newest(PUBLISHED_DOCS.read(spark, tables), WASTE)
+    parsed = checkpointed(published.parsed_waste(newest))
+    draft = open_draft(spark, output)
+    broken = published.invalid_documents(parsed).drop("json_text")
+    report_problems(draft, "broken_dashboards", broken)
+    draft.commit()
+    return parsed

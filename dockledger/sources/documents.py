@@ -1,6 +1,6 @@
 """The two JSON documents that a dashboard page loads, parsed as strictly as a browser does."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +54,8 @@ def parse_waste(docs: DataFrame, text: Column | str = "json_text") -> DataFrame:
     A valid document is an object whose lists are arrays of strings and whose records are an array
     of objects. Unknown keys are ignored.
     """
-    docs, document = _parse_strictly(docs, text, WASTE_SCHEMA)
+    seal = '{"records":[{"Year":"%s"}]}', lambda parsed: parsed["records"]["Year"]
+    docs, document = _parse_strictly(docs, text, WASTE_SCHEMA, *seal)
     valid = F.forall(document["records"], lambda record: record.isNotNull())
     for name in LABEL_LISTS:
         valid &= F.forall(document[name], lambda label: F.schema_of_variant(label) == "STRING")
@@ -67,7 +68,8 @@ def parse_waste(docs: DataFrame, text: Column | str = "json_text") -> DataFrame:
 
 def parse_efficiency(docs: DataFrame, text: Column | str = "json_text") -> DataFrame:
     """Add ``points``: the typed series, or null unless the document is an array of objects."""
-    docs, document = _parse_strictly(docs, text, EFFICIENCY_SCHEMA)
+    seal = '[{"label":"%s"}]', lambda parsed: parsed["label"]
+    docs, document = _parse_strictly(docs, text, EFFICIENCY_SCHEMA, *seal)
     valid = F.forall(document, lambda point: point.isNotNull())
     typed = F.transform(document, lambda entry: _typed(entry, {key: key for key in POINT_KEYS}))
     return with_computed(docs, "points", F.when(valid, typed)).drop("envelope")
@@ -95,15 +97,29 @@ def to_page_json(value: Column | str) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def _parse_strictly(docs: DataFrame, text: Column | str, schema: str) -> tuple[DataFrame, Column]:
-    # from_json stops after the first value. Inside an envelope, anything left over is an error.
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    envelope_schema = f"documents array<{schema}>, complete boolean, corrupt string"
+def _parse_strictly(
+    docs: DataFrame,
+    text: Column | str,
+    schema: str,
+    seal_format: str,
+    seal_marks: Callable[[Column], Column],
+) -> tuple[DataFrame, Column]:
+    """Parse a text as the middle of three documents, since ``from_json`` ignores what follows one.
+
+    The outer two are seals that carry the text's own hash. A text that closes or reopens the
+    envelope cannot forge them.
+    """
+    mark = F.sha2(text, 256)
+    seal = F.format_string(seal_format, mark)
+    wrapped = F.format_string('{"documents":[%1$s,%2$s,%1$s]}', seal, text)
+    envelope_schema = f"documents array<{schema}>, corrupt string"
     docs = with_computed(docs, "envelope", F.from_json(wrapped, envelope_schema, _STRICT))
-    envelope = F.col("envelope")
-    intact = envelope["complete"] & envelope["corrupt"].isNull()
-    single = F.size(envelope["documents"]) == 1
-    return docs, F.when(intact & single, F.get(envelope["documents"], 0))
+
+    documents = F.col("envelope.documents")
+    intact = F.col("envelope.corrupt").isNull() & (F.size(documents) == 3)
+    for place in (0, 2):
+        intact &= seal_marks(F.get(documents, place)) == F.array(mark)
+    return docs, F.when(intact, F.get(documents, 1))
 
 
 def _typed(entry: Column, keys: dict[str, str]) -> Column:

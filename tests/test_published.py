@@ -37,6 +37,7 @@ def broken(text: str) -> list[str | None]:
         *(text.replace('"', "'"), text.replace("}]", "},]"), text.replace("}]", "}, null]")),
         *(text.replace("}]", ', "z": NaN}]'), text.replace("}]", ', "z": -Infinity}]')),
         *(text.replace("}]", "}, 1]"), text.replace("}]", "}, []]"), text.replace("2024", "\n")),
+        *(f'{text}],"x":[1', f'{text}],"documents":[{text},{text}', f"{text},{text}]}}"),
     ]
 
 
@@ -44,7 +45,7 @@ def broken(text: str) -> list[str | None]:
 def odd_docs(tmp_path_factory):
     waste = [
         waste_text([RECORD], ["Sharps"]),
-        waste_text([RECORD] * 3, ["Sharps", "Sharps", "Stale", ""], indent=2, ensure_ascii=False),
+        waste_text([RECORD] * 3, ["Sharps"] * 2 + ["ALL", "Old", ""], indent=2, ensure_ascii=False),
         waste_text([], []),
         waste_text([], ["nan"]),
         f"\n {waste_text([RECORD, *ODD_RECORDS], ['', 'Sharps'])}\n",
@@ -112,6 +113,44 @@ def test_waste_view_and_broken_dashboards(spark, tables, output):
     assert_rows(report.select("dashboard_id"), [(id_,) for id_, _, doc in docs if not doc])
 
 
+def selection_view(doc: dict, site: str, material: str) -> list[tuple]:
+    def having(records: list[dict], key: str, value: str) -> list[dict]:
+        return [record for record in records if record.get(key) == value]
+
+    records = doc["records"] if site == "ALL" else having(doc["records"], "Site Name", site)
+    records = records if material == "ALL" else having(records, "Material Class", material)
+    months = {record.get("MonthYear") for record in records} - {None}
+    return [
+        ("total", "", "", weight_of(records)),
+        *(("trend", month, "", weight_of(having(records, "MonthYear", month))) for month in months),
+        *(
+            ("annual", year, name, weight_of(having(of_year, "Material Class", name)))
+            for year in ("2024", "2025", "2026")
+            for of_year in [having(records, "Year", year)]
+            for name in set(doc["material_classes"])
+            if material in ("ALL", name)
+        ),
+    ]
+
+
+def test_every_offered_selection(spark, tables):
+    expected = [
+        (dashboard, site, material, *row)
+        for dashboard, _, doc in newest(tables, "waste")
+        if doc
+        for site in {"ALL", *doc["site_locations"]}
+        for material in {"ALL", *doc["material_classes"]}
+        for row in selection_view(doc, site, material)
+    ]
+    assert_rows(jobs.published_selection_views(spark, tables), expected)
+
+
+def test_one_selection_need_not_be_offered(spark, odd_docs):
+    docs = filter(lambda entry: entry[2], newest(odd_docs, "waste"))
+    expected = [(*ids, *row) for *ids, doc in docs for row in selection_view(doc, "nan", "Sharps")]
+    assert_rows(jobs.published_waste_view(spark, odd_docs, site="nan", material="Sharps"), expected)
+
+
 def test_efficiency_view(spark, tables):
     def whole(value: float | None) -> str:
         return f"{math.floor((value or 0) + 0.5):,}"
