@@ -126,7 +126,7 @@ def _as_table(frame: DataFrame, location: str, **options: str) -> DataFrame:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        frame.write.options(**options).parquet(location)
+        frame.write.parquet(location, **options)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(frame.schema).parquet(location)

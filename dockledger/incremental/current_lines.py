@@ -1,9 +1,9 @@
 """A stored copy of the manifest folder as it stands now.
 
 Two tables are committed together: ``files`` names each file's current delivery, and ``lines``
-holds raw lines. A batch only appends the lines of the deliveries that win, so its cost does not
-grow with the history. Lines that ``files`` no longer points to are not read, and are left out
-when the table is next compacted.
+holds raw lines. A batch only appends the lines of the deliveries that win, and now and then
+merges the newest parts. Lines that ``files`` no longer points to are not read, and are left out
+when their part is next merged.
 """
 
 import logging

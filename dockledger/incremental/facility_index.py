@@ -20,15 +20,20 @@ PERIODS = "periods"
 PERIOD_KEY = ("facility", *efficiency.PERIOD)
 
 
-def merge_logs(biowaste: DataFrame, cases: DataFrame, location: str) -> None:
-    """Add to the stored sums those log rows that no earlier load has brought."""
+def merge_logs(biowaste: DataFrame, cases: DataFrame, location: str, load_name: str) -> None:
+    """Add to the stored sums those log rows that no earlier load has brought.
+
+    Repeating a load under its name changes nothing. A new load without new rows is still a load,
+    and leaves every period ``unchanged``.
+    """
     draft = Draft(biowaste.sparkSession, location)
+    loads = draft.base.facts.get("loads", [])
     new_rows = _claim_new(draft, biowaste, "entry_id"), _claim_new(draft, cases, "case_row_id")
     sums = checkpointed(efficiency.period_sums(*new_rows, ["facility"]))
     sums = sums.withColumns({"touched": F.lit(True), "was_listed": F.lit(False)})
     if draft.base.has(PERIODS):
-        if sums.isEmpty():
-            log.info("No new log rows for %s", location)
+        if load_name in loads and sums.isEmpty():
+            log.info("%s already holds the load %s", location, load_name)
             return
         flags = {"touched": F.lit(False), "was_listed": efficiency.in_both_logs()}
         sums = sums.unionByName(draft.base.table(PERIODS).drop("action").withColumns(flags))
@@ -38,7 +43,7 @@ def merge_logs(biowaste: DataFrame, cases: DataFrame, location: str) -> None:
         *efficiency.summed_measures(), action.otherwise("unchanged").alias("action")
     )
     draft.write_table(PERIODS, merged)
-    draft.commit()
+    draft.commit(loads=sorted({*loads, load_name}))
 
 
 def read_facility_index(

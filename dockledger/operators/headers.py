@@ -79,6 +79,10 @@ def missing_column_count() -> Column:
     return F.size(F.filter("layout.taken", lambda col_no: col_no == 0))
 
 
+def ambiguity_message() -> Column:
+    return F.concat(F.lit("ambiguous headers: "), F.to_json("layout.normalized_names"))
+
+
 def column_census(layouts: DataFrame) -> DataFrame:
     """Each ``final_name`` that occurs, with the number of sheets that have it."""
     names = layouts.select(F.explode("layout.final_names").alias("final_name"))
@@ -92,6 +96,8 @@ def require_resolved_columns(census: DataFrame, source: str) -> None:
     missing = [header for name, header in TARGET_HEADERS.items() if name not in found]
     if missing:
         commonest = census.orderBy(F.desc("sheet_count"), "final_name").take(MAX_NAMES_IN_MESSAGE)
+        if (total := census.count()) > len(commonest):
+            source += f" ({len(commonest)} of {total} columns are shown; see table columns_found)"
         raise MissingColumnsError(source, missing, [row.final_name for row in commonest])
 
 

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from dockledger.functions.text import is_placeholder
 from dockledger.operators.records import MONTH_SITE_CLASS, exclude_placeholders, weight_by
-from dockledger.sources.documents import page_record, page_series
+from dockledger.sources.documents import page_record, page_series, to_page_json
 
 
 def site_documents(records: DataFrame) -> DataFrame:
-    """Each site's waste ``document``, with its ``entry_count`` and total ``weight``.
+    """Each site's waste document as ``payload``, with its ``entry_count`` and total ``weight``.
 
     The page only ever adds records up, so they are summed by month and class first. A document
     then shows the same figures and does not grow with the site's number of records.
@@ -24,10 +24,10 @@ def site_documents(records: DataFrame) -> DataFrame:
     return entries.groupBy("site_name").agg(
         F.count("*").alias("entry_count"),
         F.sum("weight").alias("weight"),
-        document.alias("document"),
+        to_page_json(document).alias("payload"),
     )
 
 
 def series_documents(series: DataFrame, owner: str) -> DataFrame:
-    """Each owner's efficiency ``document``, in the order of ``position``."""
-    return series.groupBy(owner).agg(page_series(["position"]).alias("document"))
+    """Each owner's efficiency document as ``payload``, in the order of ``position``."""
+    return series.groupBy(owner).agg(to_page_json(page_series(["position"])).alias("payload"))

@@ -63,8 +63,13 @@ def drop_blank_rows(named: DataFrame) -> DataFrame:
 def sheet_table(layouts: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """All non-blank rows with their origin, and their extra cells as sorted ``name=cell`` texts."""
     named = drop_blank_rows(combine_sheets(layouts, sheet_rows, "sheet_id", "row_no"))
-    texts = F.transform("extras", lambda extra: F.concat_ws("=", extra["name"], extra["cell"]))
-    return named.withColumn("extras", F.sort_array(texts))
+    return named.withColumn("extras", cell_texts(F.col("extras")))
+
+
+def cell_texts(entries: Column) -> Column:
+    """Named cells as sorted ``name=cell`` texts."""
+    texts = F.transform(entries, lambda entry: F.concat_ws("=", entry["name"], entry["cell"]))
+    return F.sort_array(texts)
 
 
 def as_manifest_lines(named: DataFrame) -> DataFrame:

@@ -67,6 +67,22 @@ def page_sections(
     )
 
 
+def whole_page(
+    records: DataFrame, series: DataFrame, years: Sequence[str] = CHART_YEARS
+) -> DataFrame:
+    """Both tabs without filters: the three sections and ``efficiency``, with positions."""
+    sums = checkpointed(weight_by(records, "year", "month_year", "material_class"))
+    view = records.sparkSession.range(1, numPartitions=1).drop("id")
+    sections = page_sections(view, sums, _classes(sums), years)
+    waste = with_position(sections, ["period", "material_class"], by=["section"])
+    points = series.withColumnsRenamed({"label": "period", "bio_weight": "weight"}).withColumns(
+        {"section": F.lit("efficiency"), "material_class": F.lit("")}
+    )
+    return waste.unionByName(points, allowMissingColumns=True).select(
+        "section", "position", "period", "material_class", "weight", "surg_hours", "metric"
+    )
+
+
 def summarize_selections(
     records: DataFrame, selections: Sequence[tuple[str, str]], years: Sequence[str] = CHART_YEARS
 ) -> DataFrame:
@@ -104,17 +120,15 @@ def annual_charts(records: DataFrame, years: Sequence[str] = CHART_YEARS) -> Dat
     )
     # The site list is small but is about to be multiplied, so it must not shrink to a few tasks.
     tasks = records.sparkSession.sparkContext.defaultParallelism
-    offered = sums.where(~F.col("site_choice").isin(*NOT_OFFERED)).select("site_choice")
-    sites = offered.distinct().repartition(tasks, "site_choice")
+    offered = sums.where(~F.col("site_choice").isin(*NOT_OFFERED)).repartition(tasks, "site_choice")
+    by_class = F.map_from_entries(F.collect_list(F.struct("material_class", F.struct(*names))))
+    sites = offered.groupBy("site_choice").agg(by_class.alias("sums"))
     all_sites = exclude_placeholders(sums, "material_class").groupBy("material_class").sum(*names)
 
-    # Each site asks for the classes by number, so neither list has to fit into one task.
-    classes = _classes(sums)
-    class_numbers = F.explode(F.sequence(F.lit(1), F.lit(max(classes.count(), 1))))
-    grid = sites.withColumn("position", class_numbers).join(
-        with_position(classes, ["material_class"]), "position"
-    )
-    per_site = grid.select(cell).join(sums, cell, "left").fillna(0.0, names)
+    # Every chart lists every class, so the product is the result itself and is never shuffled.
+    found = F.try_element_at("sums", "material_class")
+    grid = sites.crossJoin(_classes(sums))
+    per_site = grid.select(*cell, *(F.zeroifnull(found[name]).alias(name) for name in names))
     return per_site.union(all_sites.select(F.lit(ALL), "*"))
 
 

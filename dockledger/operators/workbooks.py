@@ -1,16 +1,18 @@
 """What workbook files, and the blocks decoded from them, contain."""
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dockledger.functions.text import strip
-from dockledger.operators.headers import missing_column_count, with_layout
+from dockledger.functions.text import normalize_text, strip
+from dockledger.operators.headers import ambiguity_message, missing_column_count, with_layout
 from dockledger.sources.workbooks import (
     DECODED,
     FEEDS,
     FIRST_DATA_ROW,
+    Feed,
     data_rows,
     decode_sheets,
     sheet_outcomes,
@@ -29,6 +31,7 @@ class LogSheet:
 
     name: str
     headers: dict[str, str]
+    optional_headers: dict[str, str] = field(default_factory=dict)
 
 
 # The two tabs of a surgical workbook, with the headers that they must have.
@@ -39,13 +42,14 @@ BIOWASTE_SHEET = LogSheet(
 CASES_SHEET = LogSheet(
     "OR_Cases_Raw_Data",
     {"year_text": "Year", "month_text": "Month", "surgery_hours": "Surgery Length (Hours)"},
+    optional_headers={"service_line": "service line"},
 )
 LOG_SHEETS = (BIOWASTE_SHEET, CASES_SHEET)
 
 
-def inventory(workbooks: DataFrame) -> DataFrame:
+def inventory(workbooks: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """Each file with its size and the job that will read it, judged by its path alone."""
-    roles = [F.when(feed.owns_file(), feed.role) for feed in FEEDS]
+    roles = [F.when(feed.owns_file(), feed.role) for feed in feeds]
     return workbooks.select(
         "file_path",
         F.regexp_extract("file_path", r"(?s)\A(.*)/", 1).alias("folder"),
@@ -78,11 +82,10 @@ def manifest_blocks(workbooks: DataFrame) -> DataFrame:
     """Decode the manifest sheet of each workbook, and judge its headers."""
     blocks = with_layout(decode_sheets(workbooks, [MANIFEST_SHEET]))
     failed, rejected = F.col("status") != DECODED, F.col("layout.rejected")
-    clash = F.concat(F.lit("ambiguous headers: "), F.to_json("layout.normalized_names"))
     return blocks.withColumns(
         {
             "status": F.when(failed, F.col("status")).when(rejected, REJECTED).otherwise(LOADED),
-            "message": F.when(failed, F.col("message")).when(rejected, clash),
+            "message": F.when(failed, F.col("message")).when(rejected, ambiguity_message()),
         }
     )
 
@@ -130,24 +133,39 @@ def surgical_checks(blocks: DataFrame) -> DataFrame:
     )
 
 
-def surgical_log(blocks: DataFrame, sheet: LogSheet) -> DataFrame:
-    """One sheet of every workbook that has its columns, as a raw log with ``file_path``."""
+def complete_surgical_blocks(blocks: DataFrame) -> DataFrame:
+    """The blocks of the workbooks whose sheets both pass ``surgical_checks``."""
+    return blocks.join(surgical_checks(blocks).where(F.col("status") != OK), "file_path", "anti")
+
+
+def surgical_log(blocks: DataFrame, sheet: LogSheet, *keep: str) -> DataFrame:
+    """One sheet of every workbook that has its columns, as a raw log with ``file_path``.
+
+    Optional headers match in any case and spacing, and give nulls where they are absent.
+    """
     complete = F.size(F.array_except(F.lit(list(sheet.headers.values())), "headers")) == 0
+    loosely = F.transform("headers", normalize_text)
+    places = [F.array_position("headers", header) for header in sheet.headers.values()]
+    places += [F.array_position(loosely, header) for header in sheet.optional_headers.values()]
+    placed = blocks.where(_is_sheet(sheet) & complete).withColumn("places", F.array(places))
     columns = [
-        F.get("cells", F.array_position("headers", header).cast("int") - 1).alias(name)
-        for name, header in sheet.headers.items()
+        F.get("cells", F.col("places")[n].cast("int") - 1).alias(name)
+        for n, name in enumerate([*sheet.headers, *sheet.optional_headers])
     ]
-    return data_rows(blocks.where(_is_sheet(sheet) & complete)).select("file_path", *columns)
+    return data_rows(placed).select("file_path", *keep, *columns)
 
 
-def surgical_failures(blocks: DataFrame, series: DataFrame) -> DataFrame:
-    """The surgical workbooks that have no rows in ``series``, each with the ``problem``."""
+def failed_checks() -> Column:
+    """An aggregate of ``surgical_checks``: what is wrong with a workbook, or null."""
     detail = F.concat_ws(" ", "sheet_name", "status", "missing_headers")
     details = F.sort_array(F.collect_list(F.when(F.col("status") != OK, detail)))
-    problem = F.when(F.size(details) > 0, F.array_join(details, "; "))
-    problems = surgical_checks(blocks).groupBy("file_path").agg(
-        problem.otherwise("no period is in both sheets").alias("problem")
-    )
+    return F.when(F.size(details) > 0, F.array_join(details, "; "))
+
+
+def surgical_failures(blocks: DataFrame, series: DataFrame) -> DataFrame:
+    """The surgical workbooks that have no rows in ``series``, each with the ``problem``."""
+    problem = F.coalesce(failed_checks(), F.lit("no period is in both sheets")).alias("problem")
+    problems = surgical_checks(blocks).groupBy("file_path").agg(problem)
     return problems.join(series, "file_path", "left_anti")
 
 

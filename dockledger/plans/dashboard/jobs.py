@@ -1,28 +1,30 @@
 """The waste page's data: dropdowns, selections, lookup tables and the daily rebuild."""
 
-import logging
 from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockledger.errors import InputError
 from dockledger.execution import checkpointed, fresh_location
-from dockledger.operators import payloads, selections, summary
+from dockledger.functions.periods import INDEX_FACTOR
+from dockledger.operators import efficiency, payloads, selections, summary, workbooks
 from dockledger.operators.facilities import BIOHAZARD
 from dockledger.operators.records import project_records
 from dockledger.operators.selections import ALL
 from dockledger.operators.summary import CHART_YEARS
-from dockledger.plans.ingest.jobs import waste_records
+from dockledger.plans.ingest.jobs import waste_records, waste_workbook_ingest
 from dockledger.plans.inputs import load_clean_lines, load_records
-from dockledger.plans.publishing import open_draft, store_table
+from dockledger.plans.publishing import (
+    open_draft,
+    publish_efficiency,
+    run_independently,
+    store_table,
+)
 from dockledger.plans.surgical.jobs import surgical_efficiency
 from dockledger.sources import publications
-from dockledger.sources.documents import to_page_json
 from dockledger.sources.store import current_version
 from dockledger.sources.tables import FILTER_CHOICES, MANIFEST_ROWS
-
-log = logging.getLogger(__name__)
+from dockledger.sources.workbooks import SURGICAL_FEED, WASTE_FEED, read_workbooks
 
 # The network's largest site, shown when no other is asked for.
 MAIN_SITE = "Quillmarrow Medical Center"
@@ -37,18 +39,48 @@ def daily_refresh(
     ``strict``, the run itself fails once both have had their turn.
     """
     output = output or fresh_location(spark, "output")
-    failed = []
-    for job in (waste_records, surgical_efficiency):
-        try:
-            job(spark, tables, output)
-        except Exception:
-            log.exception("%s failed; its earlier output stays in place", job.__name__)
-            failed.append(job.__name__)
-    if failed and strict:
-        raise InputError(f"the daily refresh failed in {', '.join(failed)}")
+    halves = {
+        "waste_records": lambda: waste_records(spark, tables, output),
+        "surgical_efficiency": lambda: surgical_efficiency(spark, tables, output),
+    }
+    run_independently(halves, strict)
     return publications.describe_published(current_version(spark, output))
 
 
+def workbook_dashboard(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    inbox: str = WASTE_FEED.folder,
+    surgery: str = SURGICAL_FEED.folder,
+    years: Sequence[str] = CHART_YEARS,
+    factor: float = INDEX_FACTOR,
+    strict: bool = False,
+) -> DataFrame:
+    """Go from nothing but workbooks to all that the page shows, as read back from its files.
+
+    The sections are ``total``, ``trend``, ``annual`` and ``efficiency``. The last pools the logs of
+    all surgical workbooks that have both sheets. Either half can fail as in ``daily_refresh``.
+    """
+    output = output or fresh_location(spark, "output")
+
+    def pooled_efficiency() -> None:
+        files = read_workbooks(spark, source, [SURGICAL_FEED.in_folder(surgery)])
+        blocks = workbooks.complete_surgical_blocks(checkpointed(workbooks.surgical_blocks(files)))
+        logs = [workbooks.surgical_log(blocks, sheet) for sheet in workbooks.LOG_SHEETS]
+        series = efficiency.project_efficiency(efficiency.efficiency_series(*logs, factor))
+        publish_efficiency(open_draft(spark, output), checkpointed(series))
+
+    halves = {
+        "the waste half": lambda: waste_workbook_ingest(spark, source, output, inbox),
+        "the surgical half": pooled_efficiency,
+    }
+    run_independently(halves, strict)
+    version = current_version(spark, output)
+    records, series = publications.read_records(version), publications.read_efficiency(version)
+    return summary.whole_page(records, series, years)
+
+
 def waste_summary(
     spark: SparkSession,
     tables: str,
@@ -135,4 +167,4 @@ def site_payload_export(spark: SparkSession, tables: str, output: str | None = N
     draft = open_draft(spark, output)
     publications.write_documents(draft, documents, "site_name")
     draft.commit()
-    return documents.withColumn("payload", to_page_json("document")).drop("document")
+    return documents

@@ -7,7 +7,7 @@ load, call the functions in ``dockledger.incremental``.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.execution import fresh_location
+from dockledger.execution import fresh_location, scratch_tables
 from dockledger.incremental import current_lines, facility_index, monthly_records
 from dockledger.operators import deliveries
 from dockledger.operators.records import MONTH_SITE_CLASS, clean_records, record_totals
@@ -63,9 +63,12 @@ def current_records_upsert(
     """
     output = output or fresh_location(spark, "output")
     lines, landed = MANIFEST_ROWS.read(spark, tables), DELIVERIES.read(spark, tables)
-    for batch_no in range(batches):
-        batch = landed.where(F.pmod(F.xxhash64("delivery_id"), batches) == batch_no)
-        current_lines.apply_deliveries(lines, batch, output)
+    batch_of = F.pmod(F.xxhash64("delivery_id"), batches)
+    with scratch_tables(spark) as store:
+        dealt = store(lines.withColumn("batch_no", batch_of), partitionBy="batch_no")
+        for batch_no in range(batches):
+            batch = dealt.where(F.col("batch_no") == batch_no).drop("batch_no")
+            current_lines.apply_deliveries(batch, landed.where(batch_of == batch_no), output)
     records = clean_records(current_lines.read_current_lines(spark, output))
     return record_totals(records, MONTH_SITE_CLASS)
 
@@ -93,8 +96,8 @@ def efficiency_series_upsert(
     output = output or fresh_location(spark, "output")
     biowaste, cases = load_logs(spark, tables)
     early = _landed_before(cutoff)
-    for in_load in (early, ~early):
-        facility_index.merge_logs(biowaste.where(in_load), cases.where(in_load), output)
+    for name, in_load in {f"before {cutoff}": early, f"since {cutoff}": ~early}.items():
+        facility_index.merge_logs(biowaste.where(in_load), cases.where(in_load), output, name)
     return facility_index.read_facility_index(spark, output)
 
 

@@ -1,32 +1,39 @@
 """Ingest of landed manifest lines, text sheets and workbooks.
 
-The workbook jobs take as ``source`` either a folder with the table ``workbooks`` or a folder with
-the real folders ``inbox`` and ``surgery``.
+The workbook jobs take as ``source`` a folder with the table ``workbooks``, with real folders of
+files, or with both. ``inbox`` and ``surgery`` name the folders of manifests and of surgical logs.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.errors import InputError
-from dockledger.execution import checkpointed
+from dockledger.execution import checkpointed, written
 from dockledger.functions.text import MISSING_LABEL
-from dockledger.operators import headers, sheets, workbooks
+from dockledger.operators import headers, landing, sheets, workbooks
 from dockledger.operators.records import clean_records, identified_records, project_records
+from dockledger.plans.ingest import feeds
 from dockledger.plans.inputs import CLEAN_RECORDS
 from dockledger.plans.publishing import open_draft, publish_records, report_problems, store_table
+from dockledger.sources.store import Draft
 from dockledger.sources.tables import MANIFEST_ROWS, SHEET_HEADERS, SHEET_ROWS
 from dockledger.sources.workbooks import (
+    SURGICAL_FEED,
     WASTE_FEED,
     data_rows,
     decode_sheets,
     read_workbooks,
+    scan_workbooks,
     sheet_outcomes,
 )
 
 log = logging.getLogger(__name__)
 
+INBOX, SURGERY = WASTE_FEED.folder, SURGICAL_FEED.folder
+
 
 def waste_records(
     spark: SparkSession, tables: str, output: str | None = None, missing_label: str = MISSING_LABEL
@@ -70,24 +77,78 @@ def waste_sheet_ingest(spark: SparkSession, tables: str, output: str | None = No
     return publish_records(draft, sheets.sheet_records(rows))
 
 
-def waste_workbook_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def waste_workbook_ingest(
+    spark: SparkSession, source: str, output: str | None = None, inbox: str = INBOX
+) -> DataFrame:
     """Publish the clean records of the workbooks in the inbox, skipping unreadable files.
 
     The table ``load_report`` says what became of each file.
     """
     draft = open_draft(spark, output)
-    blocks = checkpointed(_inbox_blocks(spark, source))
-    report = draft.write_table("load_report", workbooks.load_outcomes(blocks))
-    outcomes = dict(report.groupBy("status").count().collect())
-    log.info("Workbooks by outcome: %s; see %s", outcomes, draft.path("load_report"))
-    if workbooks.LOADED not in outcomes:
-        raise InputError(f"no workbook could be loaded; see {draft.path('load_report')}")
-
+    blocks = checkpointed(workbooks.manifest_blocks(_inbox_files(spark, source, inbox)))
     loaded = workbooks.skip_bad_sources(blocks)
-    headers.require_resolved_columns(headers.column_census(sheet_outcomes(loaded)), source)
+    census = headers.column_census(sheet_outcomes(loaded))
+    _require_usable_sources(draft, workbooks.load_outcomes(blocks), census, "workbook")
     return publish_records(draft, sheets.sheet_records(sheets.name_cells(data_rows(loaded))))
 
 
+def combined_feed_ingest(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    sheet_source: str | None = None,
+    workbook_source: str | None = None,
+    inboxes: Sequence[str] = (INBOX,),
+) -> DataFrame:
+    """Publish one set of clean records from dock lines, haulers' sheets and workbooks together.
+
+    A raw row counts once, and ``feeds`` lists all that hold it. Sheets and workbooks are looked for
+    beside the lines unless they have a source of their own. One that is missing or bad adds
+    nothing; the table ``load_report`` says what became of each.
+    """
+
+    def workbook_feed(session: SparkSession, source: str) -> feeds.Loaded:
+        folders = [WASTE_FEED.in_folder(inbox) for inbox in inboxes]
+        return feeds.workbook_feed(read_workbooks(session, source, folders))
+
+    draft = open_draft(spark, output)
+    records, report, census = feeds.combined(
+        {
+            "manifest": feeds.attempt(spark, tables, feeds.landed_feed),
+            "sheet": feeds.attempt(spark, sheet_source or tables, feeds.sheet_feed),
+            "workbook": feeds.attempt(spark, workbook_source or tables, workbook_feed),
+        }
+    )
+    _require_usable_sources(draft, report, census, "source")
+    return publish_records(draft, records)
+
+
+def workbook_landing(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    inbox: str = INBOX,
+    surgery: str = SURGERY,
+) -> DataFrame:
+    """Land workbooks as the raw tables, so that every report can take ``output`` as its tables.
+
+    ``manifest_rows``, ``deliveries``, ``biowaste_log`` and ``or_cases`` are replaced together. A
+    manifest file is one delivery, and a surgical file is the facility of its lines. A bad file is
+    skipped wholly and listed in the table ``load_report``. Returns every line as it was stored.
+    """
+    both = WASTE_FEED.in_folder(inbox), SURGICAL_FEED.in_folder(surgery)
+    files = read_workbooks(spark, source, both)
+    manifests = checkpointed(workbooks.manifest_blocks(files.where(both[0].owns_file())))
+    logs = checkpointed(workbooks.surgical_blocks(files.where(both[1].owns_file())))
+
+    draft = open_draft(spark, output)
+    tables = landing.landed_tables(written(landing.numbered_files(files)), manifests, logs)
+    stored = {name: draft.write_table(name, rows) for name, rows in tables.items()}
+    _report_outcomes(draft, landing.landing_report(manifests, logs))
+    draft.commit()
+    return landing.landed_lines(stored)
+
+
 def header_resolution(spark: SparkSession, tables: str) -> DataFrame:
     """Show which column of each text sheet is taken as date, site, class and weight.
 
@@ -107,35 +168,56 @@ def sheet_union(spark: SparkSession, tables: str, output: str | None = None) ->
     return store_table(sheets.sheet_table(layouts, SHEET_ROWS.read(spark, tables)), output, "rows")
 
 
-def workbook_inventory(spark: SparkSession, source: str) -> DataFrame:
+def workbook_inventory(
+    spark: SparkSession, source: str, inbox: str = INBOX, surgery: str = SURGERY
+) -> DataFrame:
     """List every input file with the job that will read it, so that ignored files show up.
 
     The role is ``waste``, ``surgical`` or ``ignored`` and follows from the path alone, so a file in
     a subfolder or with an ending in capitals is ignored.
     """
-    return workbooks.inventory(read_workbooks(spark, source))
+    both = WASTE_FEED.in_folder(inbox), SURGICAL_FEED.in_folder(surgery)
+    return workbooks.inventory(scan_workbooks(spark, source, [feed.folder for feed in both]), both)
 
 
-def workbook_cells(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def workbook_cells(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    folders: Sequence[str] = (INBOX, SURGERY),
+) -> DataFrame:
     """Store every cell of every workbook as text.
 
     What cannot be decoded is listed in the table ``unreadable_parts``.
     """
     draft = open_draft(spark, output)
-    blocks = checkpointed(decode_sheets(read_workbooks(spark, source)))
+    blocks = checkpointed(decode_sheets(scan_workbooks(spark, source, folders)))
     cells = draft.write_table("cells", workbooks.cell_table(blocks))
     report_problems(draft, "unreadable_parts", workbooks.decode_failures(blocks))
     draft.commit()
     return cells
 
 
-def load_report(spark: SparkSession, source: str) -> DataFrame:
+def load_report(spark: SparkSession, source: str, inbox: str = INBOX) -> DataFrame:
     """Report how many rows each manifest workbook gives, or why it is skipped.
 
     The status is ``loaded``, ``unreadable``, ``no_sheet`` or, for ambiguous headers, ``rejected``.
     """
-    return workbooks.load_outcomes(_inbox_blocks(spark, source))
+    return workbooks.load_outcomes(workbooks.manifest_blocks(_inbox_files(spark, source, inbox)))
+
+
+def _inbox_files(spark: SparkSession, source: str, inbox: str) -> DataFrame:
+    return read_workbooks(spark, source, [WASTE_FEED.in_folder(inbox)])
+
+
+def _report_outcomes(draft: Draft, report: DataFrame) -> dict[str, int]:
+    outcomes = dict(draft.write_table("load_report", report).groupBy("status").count().collect())
+    log.info("Sources by outcome: %s; see %s", outcomes, draft.path("load_report"))
+    return outcomes
 
 
-def _inbox_blocks(spark: SparkSession, source: str) -> DataFrame:
-    return workbooks.manifest_blocks(read_workbooks(spark, source, WASTE_FEED))
+def _require_usable_sources(draft: Draft, report: DataFrame, census: DataFrame, kind: str) -> None:
+    if workbooks.LOADED not in _report_outcomes(draft, report):
+        raise InputError(f"no {kind} could be loaded; see {draft.path('load_report')}")
+    stored = draft.write_table("columns_found", census)
+    headers.require_resolved_columns(stored, f"all {kind}s, listed in {draft.path('')}")

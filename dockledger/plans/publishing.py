@@ -1,11 +1,12 @@
 """The last step of the waste job and of the surgical job: replacing what the page loads."""
 
 import logging
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed, fresh_location
+from dockledger.errors import InputError
+from dockledger.execution import fresh_location, written
 from dockledger.operators.selections import distinct_labels
 from dockledger.sources import publications
 from dockledger.sources.store import Draft
@@ -28,10 +29,10 @@ def store_table(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 
 def publish_records(draft: Draft, records: DataFrame) -> DataFrame:
     """Publish records and their label lists together, and return the records as published."""
-    published = publications.write_records(draft, records)
-    counts = checkpointed(published.groupBy("site_name", "material_class").count())
-    publications.write_labels(draft, distinct_labels(counts))
-    (record_count,) = counts.agg(F.zeroifnull(F.sum("count"))).first()
+    published = written(records)
+    publications.write_records(draft, published)
+    publications.write_labels(draft, distinct_labels(published))
+    record_count = published.count()
     draft.commit(record_count=record_count)
     log.info("Published %d records", record_count)
     return published
@@ -48,6 +49,22 @@ def publish_efficiency(draft: Draft, series: DataFrame) -> None:
     log.info("Published %d periods", period_count)
 
 
+def run_independently(jobs: Mapping[str, Callable[[], object]], strict: bool) -> None:
+    """Run publishing jobs so that one that fails keeps its earlier output and stops no other.
+
+    With ``strict``, the run itself fails once all have had their turn.
+    """
+    failed = []
+    for name, job in jobs.items():
+        try:
+            job()
+        except Exception:
+            log.exception("%s failed; its earlier output stays in place", name)
+            failed.append(name)
+    if failed and strict:
+        raise InputError(f"the refresh failed in {', '.join(failed)}")
+
+
 def report_problems(draft: Draft, name: str, problems: DataFrame) -> None:
     """Store a table of inputs that were set aside, and warn if it has rows."""
     if count := draft.write_table(name, problems).count():

@@ -28,13 +28,17 @@ def surgical_efficiency(
 
 
 def surgical_workbook_efficiency(
-    spark: SparkSession, source: str, output: str | None = None, factor: float = INDEX_FACTOR
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    factor: float = INDEX_FACTOR,
+    surgery: str = SURGICAL_FEED.folder,
 ) -> DataFrame:
     """Publish one monthly index for each surgical workbook, straight from its two sheets.
 
     A workbook that gives no series keeps its earlier one and is listed in ``failed_workbooks``.
     """
-    blocks = checkpointed(_workbook_blocks(spark, source))
+    blocks = checkpointed(_workbook_blocks(spark, source, surgery))
     logs = [workbooks.surgical_log(blocks, sheet) for sheet in workbooks.LOG_SHEETS]
     series = efficiency.efficiency_series_by(*logs, owner="file_path", factor=factor)
     series = checkpointed(efficiency.project_efficiency(series, "file_path"))
@@ -47,12 +51,14 @@ def surgical_workbook_efficiency(
     return series
 
 
-def surgical_workbook_check(spark: SparkSession, source: str) -> DataFrame:
+def surgical_workbook_check(
+    spark: SparkSession, source: str, surgery: str = SURGICAL_FEED.folder
+) -> DataFrame:
     """Check that each surgical workbook has both sheets and their required columns.
 
     Two rows per workbook, each ``ok``, ``unreadable``, ``no_sheet`` or ``missing_column``.
     """
-    return workbooks.surgical_checks(_workbook_blocks(spark, source))
+    return workbooks.surgical_checks(_workbook_blocks(spark, source, surgery))
 
 
 def period_coverage(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,8 +150,9 @@ def biohazard_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return facilities.reconcile_biohazard(shipped, BIOWASTE_LOG.read(spark, tables))
 
 
-def _workbook_blocks(spark: SparkSession, source: str) -> DataFrame:
-    return workbooks.surgical_blocks(read_workbooks(spark, source, SURGICAL_FEED))
+def _workbook_blocks(spark: SparkSession, source: str, surgery: str) -> DataFrame:
+    files = read_workbooks(spark, source, [SURGICAL_FEED.in_folder(surgery)])
+    return workbooks.surgical_blocks(files)
 
 
 def _facility_months(spark: SparkSession, tables: str) -> DataFrame:

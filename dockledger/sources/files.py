@@ -2,6 +2,9 @@
 
 import re
 import uuid
+from collections.abc import Iterable
+from contextlib import closing
+from typing import NamedTuple
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
@@ -10,6 +13,13 @@ from pyspark.sql import SparkSession
 from dockledger.errors import StoreError
 
 
+class Excerpt(NamedTuple):
+    """The first ``size`` bytes of a file."""
+
+    path: str
+    size: int
+
+
 class FileSystem:
     """The Hadoop file system that holds a location, with the session's credentials."""
 
@@ -25,9 +35,27 @@ class FileSystem:
         """A path with its scheme and authority, which means the same on every machine."""
         return self.hadoop.makeQualified(self.path(path)).toString()
 
-    def depth(self, path: str) -> int:
-        """How many folder levels a path lies below the root of its file system."""
-        return self.hadoop.makeQualified(self.path(path)).depth()
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self.hadoop.getContentSummary(self.path(path)).getLength()
+
+    def part_files(self, folder: str) -> list[Excerpt]:
+        """The non-empty files that Spark wrote into a folder, in the order of their partitions."""
+        found = self.hadoop.listStatus(self.path(folder)) if self.exists(folder) else []
+        parts = [Excerpt(each.getPath().toString(), each.getLen()) for each in found]
+        written = [part for part in parts if part.size and re.search(r"/part-[^/]+\Z", part.path)]
+        return sorted(written, key=lambda part: (len(part.path), part.path))
+
+    def concatenate(self, path: str, pieces: Iterable[str | Excerpt]) -> None:
+        """Write texts and excerpts of other files to one file, through a small buffer."""
+        copy = self._spark._jvm.org.apache.commons.io.IOUtils.copyLarge
+        with closing(self.hadoop.create(self.path(path))) as target:
+            for piece in pieces:
+                if isinstance(piece, str):
+                    target.write(piece.encode())
+                    continue
+                with closing(self.hadoop.open(self.path(piece.path))) as source:
+                    copy(source, target, 0, piece.size)
 
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those matching a glob; None if there is none."""
@@ -38,18 +66,11 @@ class FileSystem:
         self.hadoop.mkdirs(self.path(path))
 
     def read_text(self, path: str) -> str:
-        stream = self.hadoop.open(self.path(path))
-        try:
+        with closing(self.hadoop.open(self.path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
-        stream = self.hadoop.create(self.path(path))
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self.concatenate(path, [text])
 
     def replace_text(self, path: str, text: str) -> None:
         """Write a file aside and move it over any old one, so that readers see one or the other."""

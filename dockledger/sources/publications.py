@@ -1,82 +1,89 @@
 """Writing the JSON that dashboard pages load, and reading it back with declared schemas."""
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from dockledger.execution import checkpointed
 from dockledger.functions.numbers import sum_or_zero
 from dockledger.sources import documents
 from dockledger.sources.documents import LABEL_LISTS, RECORD_KEYS
+from dockledger.sources.files import Excerpt, put_file, reach
 from dockledger.sources.store import Draft, Version
 
 RECORDS, LABELS, SERIES = "records", "labels.json", "efficiency.json"
 DOCUMENTS, DOCUMENT_INDEX = "documents", "index"
 
-# Some tens of megabytes, and far more than a page could show.
-MAX_ENTRIES_PER_FILE = 1_000_000
-
+_SEPARATOR = ",\n"
 _RECORD_SCHEMA = ", ".join(
     f"`{key}` {'double' if name == 'weight' else 'string'}" for name, key in RECORD_KEYS.items()
 )
 _LABELS_SCHEMA = ", ".join(f"{name} array<string>" for name in LABEL_LISTS)
 
 
-def write_records(draft: Draft, records: DataFrame) -> DataFrame:
-    """Write records as JSON Lines from all tasks, and return a frame that reads them back."""
-    path = draft.replace(RECORDS)
-    records.select(documents.page_record()).write.json(path)
-    return _read_records(records.sparkSession, [path])
+def write_records(draft: Draft, records: DataFrame) -> None:
+    """Write records as JSON Lines from all tasks."""
+    records.select(documents.page_record()).write.json(draft.replace(RECORDS))
 
 
 def write_labels(draft: Draft, labels: DataFrame) -> None:
     """Write rows of ``dimension`` and ``label`` as one object that holds both sorted lists."""
-    lists = [
-        F.sort_array(F.collect_list(F.when(F.col("dimension") == name, F.col("label")))).alias(name)
-        for name in LABEL_LISTS
-    ]
-    _write_list_document(draft, LABELS, labels, ["label"], F.struct(lists))
+    folder = draft.path(f"{LABELS}.fragments")
+    quoted = F.regexp_extract(F.to_json(F.array("label")), r"(?s)\A\[(.*)\]\z", 1)
+    ordered = labels.orderBy("dimension", "label").select("dimension", quoted)
+    ordered.write.partitionBy("dimension").text(folder, "none", lineSep=_SEPARATOR)
+
+    pieces = []
+    for opening, name in zip("{,", LABEL_LISTS, strict=True):
+        pieces += [f'{opening}"{name}":', *_json_array(draft, f"{folder}/dimension={name}")]
+    draft.files.concatenate(draft.replace(LABELS), [*pieces, "}"])
 
 
 def write_efficiency(draft: Draft, series: DataFrame, order: Sequence[Column | str]) -> None:
     """Write the series as one array of points."""
-    _write_list_document(draft, SERIES, series, order, documents.page_series(order))
+    folder = draft.path(f"{SERIES}.fragments")
+    points = series.orderBy(*order).select(documents.to_page_json(F.struct(*documents.POINT_KEYS)))
+    points.write.text(folder, "none", lineSep=_SEPARATOR)
+    draft.files.concatenate(draft.replace(SERIES), _json_array(draft, folder))
 
 
 def write_documents(draft: Draft, docs: DataFrame, key: str, keep_others: bool = False) -> None:
-    """Write each row's ``document`` to a file of its own, and an index from key to ``folder``.
+    """Write each row's JSON ``payload`` to a file of its own, and an index from key to ``file``.
 
-    With ``keep_others``, keys that are absent now keep the document that they had before.
+    Tasks write straight into the draft, whose version file is the only commit. With
+    ``keep_others``, keys that are absent now keep the document that they had before.
     """
     readable = F.regexp_replace(F.lower(F.substring(key, 1, 60)), "[^a-z0-9]+", "-")
     # The hash keeps names apart that differ only in case or in characters unfit for a path.
-    name = F.concat_ws("-", readable, F.substring(F.sha2(key, 256), 1, 32))
-    named = docs.select(key, name.alias("name"), "document")
-    _write_file_per_name(named, draft.path(DOCUMENTS))
-
-    folder = F.concat(F.lit(f"{draft.relative_path(DOCUMENTS)}/name="), "name")
-    index = named.select(key, folder.alias("folder"))
+    name = F.format_string("%s-%s.json", readable, F.substring(F.sha2(key, 256), 1, 32))
+    draft.files.make_folder(draft.path(DOCUMENTS))
+    write = partial(_write_files, draft.files.qualified(draft.path(DOCUMENTS)))
+    named = docs.select(key, name.alias("name"), "payload")
+    done = named.mapInArrow(write, named.drop("payload").schema)
+
+    file = F.concat(F.lit(f"{draft.relative_path(DOCUMENTS)}/"), "name")
+    index = done.select(key, file.alias("file"))
     if keep_others and draft.base.has(DOCUMENT_INDEX):
-        index = index.unionByName(draft.base.table(DOCUMENT_INDEX).join(index, key, "left_anti"))
+        index = index.unionByName(draft.base.table(DOCUMENT_INDEX).join(docs, key, "left_anti"))
     draft.write_table(DOCUMENT_INDEX, index)
 
 
 def read_records(version: Version) -> DataFrame:
     """The published records. The page cannot do without them, so their absence is an error."""
-    return _read_records(version.spark, version.paths(RECORDS))
+    reader = version.spark.read.schema(_RECORD_SCHEMA)
+    return reader.json(version.paths(RECORDS), mode="FAILFAST").toDF(*RECORD_KEYS)
 
 
 def read_labels(version: Version) -> DataFrame:
-    """Both published label lists, in one row for each file."""
+    """Both published label lists, in one row."""
     reader = version.spark.read.schema(_LABELS_SCHEMA)
     return reader.json(version.paths(LABELS), multiLine=True, mode="FAILFAST")
 
 
 def read_efficiency(version: Version) -> DataFrame:
-    """The published points, numbered within their file. A missing or invalid one gives none."""
+    """The published points with their ``position``. A missing or invalid file gives none."""
     paths = version.paths(SERIES) if version.has(SERIES) else []
     series = documents.parse_efficiency(documents.read_document_files(version.spark, paths))
     return documents.numbered_entries(series, "points")
@@ -98,35 +105,16 @@ def describe_published(version: Version) -> DataFrame:
     )
 
 
-def _read_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return spark.read.schema(_RECORD_SCHEMA).json(paths, mode="FAILFAST").toDF(*RECORD_KEYS)
-
+def _write_files(location: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system, folder = reach(location)
+    for batch in batches:
+        for name, payload in zip(batch["name"].to_pylist(), batch["payload"]):
+            put_file(system, f"{folder}/{name}", payload.as_buffer())
+        yield batch.drop_columns("payload")
 
-def _write_file_per_name(docs: DataFrame, path: str) -> None:
-    docs = docs.repartition(docs.sparkSession.sparkContext.defaultParallelism, "name")
-    if isinstance(docs.schema["document"].dataType, StructType):
-        docs.select("name", "document.*").write.partitionBy("name").json(path)
-    else:
-        # The JSON writer can only write objects, so an array goes out as text.
-        as_text = docs.select("name", documents.to_page_json("document"))
-        as_text.write.partitionBy("name").text(path)
 
-
-def _write_list_document(
-    draft: Draft, name: str, entries: DataFrame, order: Sequence[Column | str], document: Column
-) -> None:
-    """Gather entries into one JSON file with the aggregate ``document``.
-
-    If there are too many for one task, the name becomes a folder of numbered documents instead,
-    each with the next range of entries.
-    """
-    file_count = math.ceil(entries.count() / MAX_ENTRIES_PER_FILE)
-    text = documents.to_page_json(document).alias("text")
-    if file_count > 1:
-        ranges = entries.repartitionByRange(file_count, *order)
-        parts = checkpointed(ranges.withColumn("part", F.spark_partition_id())).groupBy("part")
-        parts.agg(text).write.partitionBy("part").text(draft.replace(name))
-    else:
-        folder = draft.path(f"{name}.written")
-        entries.agg(text).write.text(folder, compression="none")
-        draft.files.rename(draft.files.last_match(f"{folder}/part-*"), draft.replace(name))
+def _json_array(draft: Draft, folder: str) -> list[str | Excerpt]:
+    """The pieces of one array, whose elements the tasks have written to a folder in order."""
+    parts = draft.files.part_files(folder)
+    last = [part._replace(size=part.size - len(_SEPARATOR)) for part in parts[-1:]]
+    return ["[", *parts[:-1], *last, "]"]

@@ -27,8 +27,10 @@ from dockledger.sources.files import FileSystem
 
 log = logging.getLogger(__name__)
 
-# How many parts a growing table may have.
-MAX_PARTS = 16
+# The newest parts of a growing table are merged once this many are of like size.
+MERGED_PARTS = 8
+# Parts up to this size all count as alike.
+SMALL_PART_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -102,15 +104,20 @@ class Draft:
     ) -> None:
         """Add rows to a Parquet table as a new part, without reading the earlier ones.
 
-        When there are too many parts, they are rewritten as one, by way of ``compact`` if given.
+        Enough of the newest parts are rewritten as one, by way of ``compact`` if given, as soon as
+        none of them is over half of the whole. A row is thus rewritten only when the part that
+        holds it doubles in size, and old large parts are left alone.
         """
-        earlier = self.base.parts.get(name, [])
-        if len(earlier) < MAX_PARTS:
-            self.write_table(name, rows)
-            self._parts[name] = earlier + self._parts[name]
-        else:
-            everything = self.base.table(name).unionByName(rows)
-            self.write_table(name, compact(everything) if compact else everything)
+        self.write_table(name, rows)
+        parts = self._parts[name] = self.base.parts.get(name, []) + self._parts[name]
+        paths = [f"{self.base.location}/{part}" for part in parts]
+        sizes = [max(self.files.size(path), SMALL_PART_BYTES) for path in paths]
+        for first in range(len(parts) - MERGED_PARTS + 1):
+            if 2 * max(sizes[first:]) <= sum(sizes[first:]):
+                alike = self.base.spark.read.schema(rows.schema).parquet(*paths[first:])
+                (compact(alike) if compact else alike).write.parquet(self.path(f"{name}.merged"))
+                self._parts[name] = [*parts[:first], self.relative_path(f"{name}.merged")]
+                return
 
     def commit(self, **facts: Any) -> Version:
         """Make the draft current, along with some small facts such as counts."""
@@ -120,6 +127,6 @@ class Draft:
         text = json.dumps(entry, indent=2)
         self.files.write_text(pending, text)
         self.files.rename(pending, f"{location}/versions/{self._number:09d}.json")
-        self.files.write_text(f"{location}/current.json", text)
+        self.files.replace_text(f"{location}/current.json", text)
         log.info("Committed version %d of %s", self._number, location)
         return Version(spark, location, **entry)

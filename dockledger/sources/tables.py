@@ -1,5 +1,6 @@
 """The landed input tables. Each is a Parquet file or folder ``<tables>/<name>.parquet``."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.errors import InputError, MissingColumnsError
+from dockledger.sources.files import FileSystem
+from dockledger.sources.store import current_version
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
@@ -28,19 +31,29 @@ class Table:
     def path(self, tables: str) -> str:
         return f"{tables}/{self.name}.parquet"
 
-    def read(self, spark: SparkSession, tables: str) -> DataFrame:
+    def locate(self, spark: SparkSession, tables: str) -> str:
+        """The table's usual path or, in a location that a job has filled, its current version."""
+        if FileSystem(spark, tables).exists(self.path(tables)):
+            return self.path(tables)
+        version = current_version(spark, tables)
+        return version.paths(self.name)[0] if version.has(self.name) else self.path(tables)
+
+    def read(
+        self, spark: SparkSession, tables: str, required: Sequence[str] | None = None
+    ) -> DataFrame:
         """Read the table with whatever further columns it has."""
         try:
-            frame = spark.read.parquet(self.path(tables))
+            frame = spark.read.parquet(self.locate(spark, tables))
         except AnalysisException as error:
             raise InputError(f"cannot read {self.name}: {error}") from error
-        if missing := [name for name in self.required if name not in frame.columns]:
+        needed = self.required if required is None else required
+        if missing := [name for name in needed if name not in frame.columns]:
             raise MissingColumnsError(self.name, missing, frame.columns)
         return frame
 
     def fingerprint(self, spark: SparkSession, tables: str) -> int:
         """A number that changes when a file is added, removed or rewritten. No file is opened."""
-        files = spark.read.load(self.path(tables), "binaryFile", recursiveFileLookup=True)
+        files = spark.read.load(self.locate(spark, tables), "binaryFile", recursiveFileLookup=True)
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def stream(self, spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:

@@ -5,10 +5,9 @@ of rows. Every block repeats its sheet's status and headers, so later steps need
 interpret a row and work on streams as they do on tables.
 """
 
-import logging
 import operator
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -16,13 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from dockledger.execution import no_rows, spread
+from dockledger.execution import no_rows, scratch_tables, spread, written
 from dockledger.sources.files import FileSystem
+from dockledger.sources.listing import LISTING, list_files, read_file
 from dockledger.sources.tables import WORKBOOKS, file_stream
 from dockledger.sources.xlsx import Workbook
 
-log = logging.getLogger(__name__)
-
 DECODED, UNREADABLE, NO_SHEET = "decoded", "unreadable", "no_sheet"
 FIRST_DATA_ROW = 2
 
@@ -42,7 +40,8 @@ BLOCK_SCHEMA = pa.schema(
     ]
 )
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# A workbook is either in a table, with its bytes, or a real file, with its location.
+_FILES = f"{LISTING}, file_bytes binary"
 
 
 @dataclass(frozen=True)
@@ -53,6 +52,9 @@ class Feed:
     folder: str
     endings: tuple[str, ...]
 
+    def in_folder(self, folder: str) -> "Feed":
+        return replace(self, folder=folder.strip("/"))
+
     def owns_file(self) -> Column:
         path = F.col("file_path")
         has_ending = reduce(operator.or_, map(path.endswith, self.endings))
@@ -65,56 +67,55 @@ SURGICAL_FEED = Feed("surgical", "surgery", (".xlsx",))
 FEEDS = (WASTE_FEED, SURGICAL_FEED)
 
 
-def read_workbooks(spark: SparkSession, source: str, feed: Feed | None = None) -> DataFrame:
-    """The files of one feed, or all files, with their ``size_bytes``.
+def read_workbooks(spark: SparkSession, source: str, feeds: Sequence[Feed]) -> DataFrame:
+    """Those of ``scan_workbooks`` that one of the feeds owns."""
+    files = scan_workbooks(spark, source, [feed.folder for feed in feeds])
+    return files.where(reduce(operator.or_, (feed.owns_file() for feed in feeds)))
 
-    They come from the table ``workbooks`` in ``source`` or, without one, from its real folders.
-    """
-    if FileSystem(spark, source).exists(WORKBOOKS.path(source)):
-        size = F.length("file_bytes").cast("bigint")
-        files = spread(WORKBOOKS.read(spark, source)).withColumn("size_bytes", size)
-    else:
-        files = scan_workbooks(spark, source, [each.folder for each in ([feed] if feed else FEEDS)])
-    return files.where(feed.owns_file()) if feed else files
 
+def scan_workbooks(spark: SparkSession, source: str, folders: Sequence[str]) -> DataFrame:
+    """All files in the table ``workbooks`` of ``source``, and below these real folders of it.
 
-def scan_workbooks(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
-    """The real files below some folders of ``root``, with paths relative to it.
-
-    A missing folder adds nothing. Spark lists empty files but does not scan them, so they are
-    added from the listing and have no ``modified_at``. As everywhere in Spark, names that start
-    with ``_`` or ``.`` are hidden.
+    A missing table or folder adds nothing. Of a path that is in both, the newer file counts. No
+    real file is opened before it is decoded.
     """
-    files = FileSystem(spark, root)
-    present = [f"{root}/{folder}" for folder in folders if files.exists(f"{root}/{folder}")]
+    files = FileSystem(spark, source)
+    stored = no_rows(spark, _FILES)
+    if files.exists(WORKBOOKS.path(source)):
+        stored = _from_table(spread(WORKBOOKS.read(spark, source)))
+    present = [folder for folder in folders if files.exists(f"{source}/{folder}")]
     if not present:
-        return no_rows(spark, f"{WORKBOOKS.schema}, size_bytes bigint")
-    for folder in present:
-        if hidden := files.last_match(f"{folder}/_*.xls*"):
-            log.warning("Spark cannot see workbooks whose names start with _, such as %s", hidden)
-    scan = spark.read.load(present, "binaryFile", recursiveFileLookup=True)
-    scanned = _as_workbooks(scan, files.depth(root))
+        return stored
+
+    times = stored.select("file_path", F.col("modified_at").alias("stored_at"))
+    listed = list_files(spark, source, present).distinct().join(times, "file_path", "left")
+    newer = written(listed.where("stored_at IS NULL OR modified_at > stored_at").drop("stored_at"))
+    return stored.join(newer, "file_path", "left_anti").unionByName(_from_listing(newer))
+
 
-    uris = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    listed = uris.select(_relative_path("uri", files.depth(root)))
-    empty = listed.join(scanned, "file_path", "left_anti").withColumns(
-        {"file_bytes": F.lit(b""), "size_bytes": F.lit(0)}
-    )
-    return scanned.unionByName(empty, allowMissingColumns=True)
+def note_arrivals(spark: SparkSession, source: str, feed: Feed, ledger: str, per_file: int) -> None:
+    """Add the feed's real files that are new to a ledger, which ``stream_workbooks`` follows."""
+    FileSystem(spark, ledger).make_folder(ledger)
+    if FileSystem(spark, source).exists(f"{source}/{feed.folder}"):
+        listed = list_files(spark, source, [feed.folder]).where(feed.owns_file())
+        with scratch_tables(spark) as store:
+            known = spark.read.schema(LISTING).parquet(ledger)
+            new = store(listed.join(known, "file_path", "anti"))
+            if not new.isEmpty():
+                new.write.option("maxRecordsPerFile", per_file).parquet(ledger, mode="append")
 
 
 def stream_workbooks(
-    spark: SparkSession, source: str, feed: Feed, files_per_batch: int
+    spark: SparkSession, source: str, feed: Feed, ledger: str, files_per_batch: int
 ) -> DataFrame:
-    """Like ``read_workbooks``, for the files of one feed as they arrive."""
-    files = FileSystem(spark, source)
+    """Like ``read_workbooks``, for the files of one feed as they reach the table or the ledger."""
+    files, streams = FileSystem(spark, source), []
     if files.exists(WORKBOOKS.path(source)):
         arriving = WORKBOOKS.stream(spark, WORKBOOKS.path(source), files_per_batch)
-    else:
-        reader = file_stream(spark, _BINARY_FILE_SCHEMA, files_per_batch)
-        scan = reader.load(f"{source}/{feed.folder}", "binaryFile", recursiveFileLookup=True)
-        arriving = _as_workbooks(scan, files.depth(source))
-    return arriving.where(feed.owns_file())
+        streams.append(_from_table(arriving))
+    if files.exists(f"{source}/{feed.folder}") or not streams:
+        streams.append(_from_listing(file_stream(spark, LISTING, 1).parquet(ledger)))
+    return reduce(DataFrame.unionByName, streams).where(feed.owns_file())
 
 
 def decode_sheets(workbooks: DataFrame, sheets: Sequence[str] | None = None) -> DataFrame:
@@ -124,7 +125,7 @@ def decode_sheets(workbooks: DataFrame, sheets: Sequence[str] | None = None) ->
     with the reason and no rows, so one bad file never fails a task.
     """
     decode = partial(_decode_batches, sheets=sheets)
-    files = workbooks.select("file_path", "file_bytes")
+    files = workbooks.select("file_path", "file_bytes", "location")
     return files.mapInArrow(decode, from_arrow_schema(BLOCK_SCHEMA))
 
 
@@ -140,19 +141,17 @@ def data_rows(blocks: DataFrame) -> DataFrame:
     return numbered.drop("first_row_no", "offset", "rows")
 
 
-def _relative_path(uri: str, root_depth: int) -> Column:
-    path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(path, rf"\A(?:/[^/]+){{{root_depth}}}/", "").alias("file_path")
+def _from_table(table: DataFrame) -> DataFrame:
+    size, location = F.length("file_bytes").cast("bigint"), F.lit(None).cast("string")
+    described = table.withColumns({"size_bytes": size, "location": location})
+    return described.select("file_path", "modified_at", "size_bytes", "location", "file_bytes")
 
 
-def _as_workbooks(scan: DataFrame, root_depth: int) -> DataFrame:
-    # A filter on the metadata column is applied to the listing, so other files are never opened.
-    return scan.select(
-        _relative_path("_metadata.file_path", root_depth),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-        F.col("length").alias("size_bytes"),
-    )
+def _from_listing(listing: DataFrame) -> DataFrame:
+    """A listing is tiny beside the work that it stands for, so it is dealt to all cores."""
+    tasks = listing.sparkSession.sparkContext.defaultParallelism
+    dealt = listing.repartition(tasks, "file_path")
+    return dealt.withColumn("file_bytes", F.lit(None).cast("binary"))
 
 
 def _decode_batches(
@@ -160,8 +159,8 @@ def _decode_batches(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pending, cell_count = [], 0
-        for path, content in zip(batch["file_path"], batch["file_bytes"]):
-            for block in _file_blocks(content.as_py(), sheets):
+        for path, content, location in zip(*batch.columns):
+            for block in _file_blocks(content.as_py(), location.as_py(), sheets):
                 pending.append({"file_path": path.as_py(), **block})
                 cell_count += sum(map(len, block["rows"]))
                 if cell_count >= CELLS_PER_BLOCK:
@@ -171,8 +170,13 @@ def _decode_batches(
             yield pa.RecordBatch.from_pylist(pending, BLOCK_SCHEMA)
 
 
-def _file_blocks(content: bytes, sheets: Sequence[str] | None) -> Iterator[dict]:
-    workbook, problem = _attempt(Workbook, content)
+def _file_blocks(
+    content: bytes | None, location: str | None, sheets: Sequence[str] | None
+) -> Iterator[dict]:
+    try:
+        workbook, problem = _attempt(Workbook, read_file(location) if location else content)
+    except (FileNotFoundError, PermissionError) as error:
+        problem = str(error)
     if problem:
         for name in sheets or [None]:
             yield _failure(name, UNREADABLE, f"not an xlsx workbook ({problem})")

@@ -1,9 +1,11 @@
 """When each site last reported, and which sites have gone silent."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockledger.execution import checkpointed
+from dockledger.execution import checkpointed, no_rows
 from dockledger.operators.records import clean_rows, exclude_placeholders
 from dockledger.sources.store import Draft, current_version
 from dockledger.sources.tables import DELIVERIES, MANIFEST_ROWS
@@ -34,21 +36,31 @@ def refresh_site_status(
     """Track each site's last report as manifest lines land, and flag the overdue sites.
 
     ``deliveries`` in ``tables`` is read again for every batch. Reports of a delivery that it does
-    not list yet wait in the table ``waiting``. The two stored tables are the only state. They hold
-    maxima, so a replayed batch changes nothing.
+    not list yet wait in the table ``waiting``, and are looked at again in every run and interval,
+    whether or not new lines land. The two stored tables are the only state. They hold maxima, so a
+    replayed batch changes nothing.
     """
     lines = MANIFEST_ROWS.stream(spark, landing, files_per_batch)
     rows = exclude_placeholders(clean_rows(lines), "site_name")
+    one_writer = Lock()
+
+    def update(batch: DataFrame) -> None:
+        with one_writer:
+            draft = Draft(batch.sparkSession, output)
+            landed = _landed_reports(draft, batch, DELIVERIES.read(batch.sparkSession, tables))
+            reports = draft.base.table_so_far(STATUS, STATUS_SCHEMA).select(*_REPORT).union(landed)
+            draft.write_table(STATUS, site_status(reports, overdue_after))
+            draft.commit()
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        draft = Draft(batch.sparkSession, output)
-        landed = _landed_reports(draft, batch, DELIVERIES.read(batch.sparkSession, tables))
-        reports = draft.base.table_so_far(STATUS, STATUS_SCHEMA).select(*_REPORT).union(landed)
-        draft.write_table(STATUS, site_status(reports, overdue_after))
-        draft.commit(batch_id=batch_id)
+    def settle() -> None:
+        waiting = current_version(spark, output).table_so_far(WAITING, WAITING_SCHEMA)
+        if not waiting.join(DELIVERIES.read(spark, tables), "delivery_id", "semi").isEmpty():
+            update(no_rows(spark, WAITING_SCHEMA))
 
     reported = rows.select("delivery_id", "site_name", "service_day")
-    run_stream(spark, reported.writeStream.foreachBatch(update), output, every)
+    writer = reported.writeStream.foreachBatch(lambda batch, _: update(batch))
+    run_stream(spark, writer, output, every, meanwhile=settle)
+    settle()
     return current_version(spark, output).table_so_far(STATUS, STATUS_SCHEMA)
 
 

@@ -1,6 +1,6 @@
 """What all streaming jobs share: starting a query, and remembering the rows seen so far."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -21,14 +21,25 @@ STATE_SETTINGS = {
 
 
 def run_stream(
-    spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    output: str,
+    every: str | None,
+    meanwhile: Callable[[], None] | None = None,
 ) -> None:
-    """Take in what has landed and stop or, given an interval such as ``5 minutes``, keep going."""
+    """Take in what has landed and stop or, given an interval such as ``5 minutes``, keep going.
+
+    While the stream keeps going, ``meanwhile`` is called at that interval even if nothing lands.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
     with _default_settings(spark, STATE_SETTINGS):
         query = writer.start()
     try:
+        if every and meanwhile:
+            interval = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(every)
+            while not query.awaitTermination(max(interval.intervalMs() / 1000, 1)):
+                meanwhile()
         query.awaitTermination()
     finally:
         query.stop()

@@ -6,6 +6,7 @@ number is committed with them, so a batch that is replayed after a stop is not a
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from dockledger.operators.records import MONTH_SITE_CLASS
 from dockledger.operators.workbooks import LOADED, manifest_blocks
 from dockledger.sources.store import Draft, current_version
 from dockledger.sources.tables import MANIFEST_ROWS
-from dockledger.sources.workbooks import WASTE_FEED, data_rows, stream_workbooks
+from dockledger.sources.workbooks import WASTE_FEED, data_rows, note_arrivals, stream_workbooks
 from dockledger.streaming.runner import FILES_PER_BATCH, first_sightings, run_stream
 
 log = logging.getLogger(__name__)
@@ -50,12 +51,15 @@ def refresh_workbook_totals(
     output: str,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
+    inbox: str = WASTE_FEED.folder,
 ) -> DataFrame:
     """Fold each new workbook in the inbox into stored totals by month and class.
 
     Files that cannot be loaded are listed in the table ``skipped_files``.
     """
-    blocks = manifest_blocks(stream_workbooks(spark, source, WASTE_FEED, files_per_batch))
+    watched = (spark, source, WASTE_FEED.in_folder(inbox), f"{output}/arrivals", files_per_batch)
+    note_arrivals(*watched)
+    blocks = manifest_blocks(stream_workbooks(*watched))
     groups = [*MONTH_CLASS, "skipped_file", "message"]
     new_rows = first_sightings(_records_and_skips(blocks).select("row_key", *groups, "weight"))
 
@@ -68,7 +72,8 @@ def refresh_workbook_totals(
             draft.extend_table(SKIPPED_FILES, skipped)
             log.warning("Skipped %d workbooks; see %s in %s", skip_count, SKIPPED_FILES, output)
 
-    run_stream(spark, new_rows.writeStream.foreachBatch(_once(store, output)), output, every)
+    writer = new_rows.writeStream.foreachBatch(_once(store, output))
+    run_stream(spark, writer, output, every, meanwhile=partial(note_arrivals, *watched))
     return read_totals(spark, output, MONTH_CLASS)
 
 

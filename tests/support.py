@@ -83,11 +83,10 @@ def published_json(version: Version, name: str):
 
 def published_documents(version: Version) -> dict:
     """Every document that a version's index points to, by its key."""
-    documents = {}
-    for key, folder in version.table("index").collect():
-        (path,) = Path(version.location, folder).glob("part-*")
-        documents[key] = json.loads(path.read_text(), parse_constant=int)
-    return documents
+    return {
+        key: json.loads(Path(version.location, file).read_text(), parse_constant=int)
+        for key, file in version.table("index").collect()
+    }
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:

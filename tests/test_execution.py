@@ -1,19 +1,22 @@
 """Properties of the physical plans that matter on large or skewed tables."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockledger.errors import DockledgerError
-from dockledger.execution import join_group_facts, shared_folder, spread
+from dockledger.execution import join_group_facts, scratch_tables, shared_folder, spread
+from dockledger.operators.records import first_lines
 from dockledger.plans.dashboard.jobs import filtered_records
-from dockledger.plans.ingest.jobs import load_report
+from dockledger.plans.ingest.jobs import load_report, waste_records
 from dockledger.plans.published.jobs import published_efficiency_view
 from dockledger.plans.quality.jobs import audit_sample, grid_reconciliation
 from dockledger.plans.reports.jobs import reporting_gaps, top_sites
 from dockledger.plans.surgical.jobs import period_coverage
+from tests.support import assert_rows
 
 
 @pytest.fixture
@@ -53,6 +56,26 @@ def test_dates_and_documents_are_parsed_once_and_not_in_python(plan_of):
     assert plan_of(published_efficiency_view).count("from_json(") == 1
 
 
+def test_first_lines_are_found_without_sorting_whatever_their_ids(spark, capsys):
+    firsts = [(-(2**63), 2**62, "a"), (2**63 - 1, -(2**62), "b"), (0, -1, None)]
+    later = [(-(2**63) + 1, -(2**62), "a"), (2**63 - 1, 2, "b"), (0, 0, None)]
+    lines = spark.createDataFrame(later + firsts, "delivery_id bigint, row_no bigint, notes string")
+    assert_rows(first_lines(lines), firsts)
+    first_lines(lines).explain()
+    assert "Sort" not in capsys.readouterr().out
+
+
+def test_publishing_does_not_parse_its_own_json(plan_of):
+    assert "Scan json" not in plan_of(waste_records)
+
+
+def test_scratch_tables_end_with_their_block(spark):
+    with scratch_tables(spark) as store:
+        path = Path(store(spark.range(3)).inputFiles()[0].removeprefix("file:"))
+        assert path.exists()
+    assert not path.exists()
+
+
 @pytest.mark.parametrize("job", [top_sites, audit_sample, published_efficiency_view])
 def test_the_first_rows_of_groups_are_picked_before_the_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))

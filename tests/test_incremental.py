@@ -46,7 +46,7 @@ def test_a_backfill_resumes_after_a_stop(spark, odd, output, monkeypatch, job):
 
 
 def test_a_file_is_replaced_removed_and_restored(spark, frame, output, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 3)
+    monkeypatch.setattr(store, "MERGED_PARTS", 4)
     lines = frame(MANIFEST_ROWS, [(delivery_id, 2) for delivery_id in range(1, 6)])
 
     def land(delivery_id: int, day: int, removed: bool = False) -> list[int]:
@@ -88,15 +88,16 @@ def test_a_partly_written_load_is_completed_and_not_doubled(spark, odd, output):
 
 
 def test_early_rows_count_once_the_other_log_has_their_period(spark, frame, output):
-    def merge(pounds: list[str], hours: list[str]) -> list[tuple]:
+    def merge(name: str, pounds: list[str], hours: list[str]) -> list[tuple]:
         biowaste = frame(BIOWASTE_LOG, log_rows(("2024", "May", cell) for cell in pounds))
         cases = frame(OR_CASES, log_rows(("2024", "May", cell) for cell in hours))
-        facility_index.merge_logs(biowaste, cases, output)
+        facility_index.merge_logs(biowaste, cases, output, name)
         return [row[-2:] for row in facility_index.read_facility_index(spark, output).collect()]
 
     # A row's id is its place in the list, so these loads overlap.
-    assert merge(["10", "10"], []) == []
-    assert merge([], ["7"]) == [(2, "inserted")]
-    assert merge(["10", "10"], ["7"]) == [(2, "inserted")]
-    assert merge(["10", "10", "0"], []) == [(2, "updated")]
-    assert merge(["10", "10", "0", "10"], ["7"]) == [(3, "updated")]
+    assert merge("first", ["10", "10"], []) == []
+    assert merge("second", [], ["7"]) == [(2, "inserted")]
+    assert merge("second", ["10", "10"], ["7"]) == [(2, "inserted")]
+    assert merge("empty", [], []) == [(2, "unchanged")]
+    assert merge("third", ["10", "10", "0"], []) == [(2, "updated")]
+    assert merge("fourth", ["10", "10", "0", "10"], ["7"]) == [(3, "updated")]

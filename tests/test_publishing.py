@@ -109,15 +109,23 @@ def test_label_lists_are_sorted_and_escaped(spark, request, source, output):
     }
 
 
-def test_lists_too_long_for_one_file_are_split_in_order(spark, odd, output, monkeypatch):
-    described = dashboard.daily_refresh(spark, odd, output).collect()
-    whole = published_json(current_version(spark, output), LABELS)
+def test_lists_that_many_tasks_write_are_single_files(spark, odd, output, configure):
+    def documents_now() -> list:
+        dashboard.daily_refresh(spark, odd, output)
+        return [published_json(current_version(spark, output), name) for name in (LABELS, SERIES)]
+
+    from_one_task = documents_now()
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    assert documents_now() == from_one_task
+    assert len(list(Path(output).glob(f"data/*4-*/{SERIES}.fragments/part-*"))) > 1
+
 
-    monkeypatch.setattr(publications, "MAX_ENTRIES_PER_FILE", 6)
-    assert_rows(dashboard.daily_refresh(spark, odd, output), described)
-    parts = publications.read_labels(current_version(spark, output)).orderBy("part").collect()
-    assert len(parts) > 2
-    assert {name: [label for part in parts for label in part[name]] for name in whole} == whole
+def test_the_pointer_of_the_page_is_replaced_and_never_rewritten(spark, output):
+    Draft(spark, output).commit(run="first")
+    with open(f"{output}/current.json") as held_by_a_reader:
+        Draft(spark, output).commit(run="second")
+        assert json.load(held_by_a_reader)["facts"] == {"run": "first"}
+    assert json.loads(Path(output, "current.json").read_text())["facts"] == {"run": "second"}
 
 
 def test_the_series_is_valid_json_in_time_order(spark, tables, output):
@@ -241,8 +249,8 @@ def test_one_file_per_site_replaces_the_earlier_ones(spark, request, tables, sou
 
 def test_a_site_file_can_be_read_back_as_a_waste_document(spark, tables, output):
     dashboard.site_payload_export(spark, tables, output)
-    folders = dict(current_version(spark, output).table("index").collect())
-    files = documents.read_document_files(spark, [f"{output}/{folders['North']}", "missing.json"])
+    paths = dict(current_version(spark, output).table("index").collect())
+    files = documents.read_document_files(spark, [f"{output}/{paths['North']}", "missing.json"])
     assert_rows(
         documents.numbered_entries(documents.parse_waste(files), "waste.records"),
         [
@@ -266,12 +274,15 @@ def test_a_failing_write_changes_nothing(spark, output):
     assert current_version(spark, output).number == 0
 
 
-def test_a_growing_table_is_compacted(spark, output, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 2)
-    part_counts = []
-    for number in range(4):
+def test_a_growing_table_merges_only_parts_of_like_size(spark, output, monkeypatch):
+    monkeypatch.setattr(store, "MERGED_PARTS", 3)
+    monkeypatch.setattr(store, "SMALL_PART_BYTES", 10_000)
+    bounds, parts = [-100_000, 0, 1, 2, 3, 4], []
+    for start, end in zip(bounds, bounds[1:]):
         draft = Draft(spark, output)
-        draft.extend_table("rows", spark.range(number, number + 1))
-        part_counts.append(len(draft.commit().paths("rows")))
-    assert part_counts == [1, 2, 1, 2]
-    assert_rows(current_version(spark, output).table("rows"), [(0,), (1,), (2,), (3,)])
+        draft.extend_table("rows", spark.range(start, end))
+        parts.append(draft.commit().paths("rows"))
+    assert [len(paths) for paths in parts] == [1, 2, 3, 2, 3]
+    assert parts[-1][0] == parts[0][0]
+    stored = current_version(spark, output).table("rows").toPandas()
+    assert sorted(stored.id) == list(range(-100_000, 4))

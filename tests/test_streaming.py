@@ -52,7 +52,7 @@ def overlapping_thirds(rows: list) -> list[list]:
 
 
 def test_totals_and_records_ignore_repeats_across_restarts(spark, odd, land, output, monkeypatch):
-    monkeypatch.setattr(store, "MAX_PARTS", 2)
+    monkeypatch.setattr(store, "MERGED_PARTS", 3)
     *early, late = overlapping_thirds(read_rows(MANIFEST_ROWS, odd))
 
     def run(landing: str) -> list:
@@ -128,7 +128,8 @@ def test_a_period_waits_for_both_logs(spark, odd, land, output):
 def test_a_site_goes_overdue_when_only_others_report(spark, tmp_path, land, output):
     def report(delivery_id: int, month: int, day: int, lines: list[tuple]) -> dict:
         land(DELIVERIES, [(delivery_id, "a", LANDED.replace(month=month, day=day, hour=9), False)])
-        status = refresh_site_status(spark, land(MANIFEST_ROWS, lines), str(tmp_path), output)
+        landing = land(MANIFEST_ROWS, lines) if lines else MANIFEST_ROWS.path(str(tmp_path))
+        status = refresh_site_status(spark, landing, str(tmp_path), output)
         return {row[0]: (row.last_service_day.year, *row[3:]) for row in status.collect()}
 
     lines = [(1, 2, "2099-1-1", "A"), (1, 3, "TBD", "B"), (1, 4, "2025-1-1")]
@@ -161,9 +162,12 @@ def test_a_watched_inbox_reads_each_file_once_and_accepts_new_columns(spark, tmp
 
     (inbox / "a.xlsx").write_bytes(workbook({"RawData": [headers, ["2021-1-1"]]}))
     wider = [["Form", *headers], [None, *pickup], ["M1", *pickup]]
-    (inbox / "b.xlsx").write_bytes(workbook({"RawData": wider}))
+    (inbox / "_b.xlsx").write_bytes(workbook({"RawData": wider}))
+    (inbox / ".c.xlsx").touch()
     totals = refresh_workbook_totals(spark, str(tmp_path), output)
     assert_rows(totals, [("2024-10", "Sharps", 2, 14)])
+    skipped = current_version(spark, output).table("skipped_files")
+    assert_rows(skipped.select("file_path"), [("inbox/.c.xlsx",)])
 
 
 def test_streams_over_empty_landing_folders_give_no_rows(spark, tmp_path, empty, output):

@@ -1,6 +1,8 @@
 """Decoding workbooks, and the jobs that read them. The corrupt files are made up for the tests."""
 
+import os
 from collections import defaultdict
+from datetime import UTC
 from pathlib import Path
 
 import pytest
@@ -145,19 +147,31 @@ def test_inventory_lists_every_file(spark, source_of):
     )
 
 
-def test_files_of_no_feed_are_never_opened(spark, configure, tmp_path):
+def test_files_of_no_feed_are_never_opened(spark, tmp_path):
     (tmp_path / "inbox/archive").mkdir(parents=True)
-    for name, size in [("a.xlsx", 1), ("huge.iso", 100), ("archive/huge.xlsx", 100)]:
-        (tmp_path / "inbox" / name).write_bytes(b"?" * size)
-    configure({"spark.sql.sources.binaryFile.maxLength": "10"})
+    paths = [tmp_path / "inbox" / name for name in ("a.xlsx", "huge.iso", "archive/huge.xlsx")]
+    for path in paths:
+        path.write_bytes(b"?")
+        os.utime(path, (0, 0))
     assert len(ingest.load_report(spark, str(tmp_path)).collect()) == 1
+    assert [path.stat().st_atime for path in paths[1:]] == [0, 0]
 
 
-def test_a_workbook_that_spark_hides_causes_a_warning(spark, tmp_path, caplog):
+def test_hidden_and_empty_files_are_listed_and_ingested(spark, tmp_path):
+    files = {
+        "inbox/_b.xlsx": workbook({"RawData": [HEADERS, PICKUP]}),
+        "inbox/.c.xlsx": workbook({"RawData": [HEADERS, [*PICKUP, "extra"]]}),
+        "inbox/empty.xlsx": b"",
+    }
     (tmp_path / "inbox").mkdir()
-    (tmp_path / "inbox/_draft.xlsx").write_bytes(INBOX["inbox/a.xlsx"])
-    assert ingest.load_report(spark, str(tmp_path)).collect() == []
-    assert "_draft.xlsx" in caplog.text
+    for path, content in files.items():
+        (tmp_path / path).write_bytes(content)
+        os.utime(tmp_path / path, (0, LANDED.replace(tzinfo=UTC).timestamp()))
+    assert_rows(
+        ingest.workbook_inventory(spark, str(tmp_path)),
+        [(path, "inbox", len(content), LANDED, "waste") for path, content in files.items()],
+    )
+    assert_rows(ingest.waste_workbook_ingest(spark, str(tmp_path)), [RECORD] * 2)
 
 
 def test_missing_folders_add_nothing(spark, tmp_path):
