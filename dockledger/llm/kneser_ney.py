@@ -218,7 +218,7 @@ def _requests(
             np.add.at(sums, owners, weights[places])
             keys, owners = keys[places < 0], owners[places < 0]
             yield packed("request", keys % shards, [keys, ids[owners]])
-        yield packed("sum", mix(ids[:1]).repeat(len(ids)) % shards, [ids, words.counts, sums])
+        yield packed("sum", mix(ids) % shards, [ids, words.counts, sums])
 
 
 def _join_shard(packs: pa.Table) -> pa.Table:

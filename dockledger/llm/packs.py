@@ -69,7 +69,8 @@ def shared_keys(texts: DataFrame, make_keys: KeyMaker, expected: float) -> DataF
         shared = _is_repeated(keys)
         return pa.table({"key": keys[shared], "doc_id": ids[shared]})
 
-    packs = texts.mapInArrow(deal, PACKS)
+    # Spare shards follow from the chunks, so a task that is run again must cut the same ones.
+    packs = texts.sortWithinPartitions("doc_id").mapInArrow(deal, PACKS)
     return packs.groupBy("shard").applyInArrow(keep_shared, "key bigint, doc_id bigint")
 
 
