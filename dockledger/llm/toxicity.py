@@ -43,7 +43,6 @@ MIN_PROBABILITY = 0.3
 
 # Each ordinary word near a term counts against its misspellings like this many clean documents.
 CROWDING_DOCUMENTS = 0.25
-INNOCENT_WORDS_PER_TERM = 50
 
 
 def learn_toxicity(
@@ -52,12 +51,14 @@ def learn_toxicity(
     known_terms: Sequence[str] = (),
     max_examples: int = 500_000,
     max_terms: int = 20_000,
+    max_exempt: int = 500_000,
 ) -> ToxicityModel:
     """Fit a model to the documents that have a label ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` labelled ids are drawn, and the lexicon has the ``max_terms`` most
-    telling words beside the ``known_terms``. Equal texts are one example, which is toxic if any of
-    its labels says so. Without examples of both kinds only the known terms count.
+    At most ``max_examples`` labelled ids are drawn. The model, which is broadcast, holds the
+    ``known_terms``, up to ``max_terms`` learned ones, and up to ``max_exempt`` ordinary words that
+    resemble a term. Equal texts are one example, which is toxic if any of its labels says so.
+    Without examples of both kinds only the known terms count.
     """
     known = words_of(known_terms)
     given = known.spelled(known.distinct()[0])
@@ -70,7 +71,7 @@ def learn_toxicity(
         def model_of(evidence: pd.Series) -> ToxicityModel:
             beliefs = 1 / (1 + np.exp(-evidence[evidence >= needed]) / prior_odds)
             beliefs = beliefs.to_dict() | dict.fromkeys(given, 1.0)
-            return _with_spellings(beliefs, given, vocabulary, toxic_share, store)
+            return _with_spellings(beliefs, given, vocabulary, toxic_share, max_exempt, store)
 
         words = _telling_words(vocabulary, toxic_share, needed, max_terms)
         draft = model_of(words.evidence)
@@ -147,6 +148,7 @@ def _with_spellings(
     given: list[str],
     vocabulary: DataFrame,
     toxic_share: float,
+    max_exempt: int,
     store: Store,
 ) -> ToxicityModel:
     """A model of these terms that knows the worth of each spelling.
@@ -181,7 +183,7 @@ def _with_spellings(
 
     nearest = neighbours.groupBy("word", "toxic", "clean").agg(F.min("edits").alias("edits"))
     commonest = nearest.where(is_ordinary).orderBy(F.desc("clean"), "word")
-    innocent = [row.word for row in commonest.limit(INNOCENT_WORDS_PER_TERM * len(terms)).collect()]
+    innocent = [row.word for row in commonest.take(max_exempt)]
     strengths = np.array(list(beliefs.values()))[:, None] * rates
     return ToxicityModel(terms, lexicon, strengths, words_of(innocent).hashes)
 
