@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -29,21 +30,26 @@ STREAMING_JOBS = (
 )
 
 
-def batch_jobs() -> dict[str, Job]:
-    """The public functions of each area's ``jobs`` module, by name."""
-    modules = [import_module(f"dockledger.plans.{area}.jobs") for area in AREAS]
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a module, by name."""
     return {
         name: job
-        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="dockledger", description="Hospital waste reporting.")
+def batch_jobs() -> dict[str, Job]:
+    """The jobs of all areas."""
+    modules = [import_module(f"dockledger.plans.{area}.jobs") for area in AREAS]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
+def build_parser(jobs: Iterable[Job] | None = None) -> argparse.ArgumentParser:
+    """A parser for some jobs, by default those of waste reporting."""
+    parser = argparse.ArgumentParser(prog="dockledger", description="Run one job.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (*batch_jobs().values(), *STREAMING_JOBS):
+    for job in jobs or (*batch_jobs().values(), *STREAMING_JOBS):
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             job.__name__, help=description.splitlines()[0], description=description
@@ -56,8 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Iterable[Job] | None = None) -> int:
+    arguments = vars(build_parser(jobs).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("dockledger").setLevel(logging.INFO)

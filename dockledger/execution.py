@@ -117,7 +117,7 @@ def spread(scan: DataFrame) -> DataFrame:
     size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if size >= cores * _BYTES_PER_CORE or len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores, "_metadata.row_index")
+    return scan.repartition(cores, scan.metadataColumn("_metadata")["row_index"])
 
 
 def _as_table(frame: DataFrame, location: str, **options: str) -> DataFrame:
