@@ -63,8 +63,14 @@ def count_ngrams(
         by_shard = packs.groupBy("shard")
         return by_shard.applyInArrow(lambda own: _sum_shard(length, min_uses, shards, own), PACKS)
 
-    packs = reduce(finish, range(order, 0, -1), texts.mapInArrow(longest, PACKS))
-    return packs.mapInArrow(_as_rows, ", ".join(f"{name} bigint" for name in _COLUMNS))
+    def finish_words(packs: pa.Table) -> pa.Table:
+        finished = unpacked(_sum_shard(1, min_uses, shards, packs), "finished", len(_COLUMNS))
+        return pa.table(list(finished), names=_COLUMNS)
+
+    # The last step also unpacks, since a second function in its task would need a second worker.
+    packs = reduce(finish, range(order, 1, -1), texts.mapInArrow(longest, PACKS))
+    layout = ", ".join(f"{name} bigint" for name in _COLUMNS)
+    return packs.groupBy("shard").applyInArrow(finish_words, layout)
 
 
 def _keys(grams: np.ndarray) -> np.ndarray:
@@ -101,8 +107,3 @@ def _sum_shard(length: int, min_uses: int, shards: int, packs: pa.Table) -> pa.T
     if length > 1:
         result.append(_to_sum(*_summed(grams[1:], counts > 0, uses), shards))
     return pa.Table.from_batches(result)
-
-
-def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch(list(unpacked(batch, "finished", len(_COLUMNS))), names=_COLUMNS)
