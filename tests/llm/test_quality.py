@@ -82,7 +82,7 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, monkeypatch, orde
 
 def test_each_language_has_its_own_threshold(spark):
     rows = [(1, "a b", "en"), (2, "a b", "en"), (3, "a b", "en"), (4, "x y", "en")]
-    rows += [(5, "x y", "de"), (6, "x y z z z", "de"), (7, "x y", None)]
+    rows += [(5, "a y", "de"), (6, "x y", "de"), (7, "x y", None)]
     rows += [(8, None, "en"), (9, "", "fr"), (None, "a b", "en"), rows[0]]
     model = kneser_ney.train(documents(spark, rows[:3]))
     scored = quality_scores(documents(spark, rows), model, keep_percent=50)
