@@ -64,7 +64,7 @@ def nearest(
         is_open, layout = F.size("pending") > 0, ", ".join(map(" ".join, state.dtypes))
         finished = state.where(~is_open)
         node_bytes = 8 * (graph.dimensions + 2 * graph.degree)
-        blocks = block_count(state.count(), bytes_each=NODES_PER_HOP * node_bytes)
+        blocks = block_count(state, bytes_each=NODES_PER_HOP * node_bytes)
         while not state.where(is_open).isEmpty():
             walkers = state.where(is_open).select(block_of("query_id", blocks), "*").drop("asks")
             asked = state.select(block_of("query_id", blocks), F.explode("asks").alias("node"))

@@ -38,6 +38,8 @@ from dockledger.operators.components import with_component
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
+# Sets are gathered under the first set that they reach in this many steps over shared prefixes.
+ANCHOR_ROUNDS = 3
 # A cell holds about this many shingles, each of its sets counting as a hundred more.
 CELL_LOAD = 300_000
 SET_LOAD = 100
@@ -120,10 +122,13 @@ def _ordered_sets(shared: DataFrame, firsts: DataFrame, percent: int, store: Sto
 def _cell_meetings(sets: DataFrame, store: Store) -> DataFrame:
     """Each set, once for every meeting of its ``cell`` as the ``home`` or the ``guest``."""
     prefixes = sets.select("doc_id", F.explode("prefix").alias("token"))
-    first_holders = store(prefixes.groupBy("token").agg(F.min("doc_id").alias("anchor")))
-    anchors = prefixes.join(first_holders, "token").groupBy("doc_id").agg(F.min("anchor"))
+    anchors = sets.selectExpr("doc_id", "doc_id AS anchor")
+    for _ in range(ANCHOR_ROUNDS):
+        by_token = prefixes.join(anchors, "doc_id").groupBy("token")
+        offered = prefixes.join(store(by_token.agg(F.min("anchor").alias("anchor"))), "token")
+        anchors = offered.groupBy("doc_id").agg(F.min("anchor").alias("anchor"))
     loads = sets.select("doc_id", (F.size("tokens") + SET_LOAD).alias("load"))
-    anchored = store(anchors.toDF("doc_id", "anchor").join(loads, "doc_id"))
+    anchored = store(anchors.join(loads, "doc_id"))
 
     parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("load") / CELL_LOAD).alias("parts"))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), F.col("parts")))

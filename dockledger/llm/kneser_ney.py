@@ -16,8 +16,9 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.execution import Store, scratch_tables, written
@@ -68,7 +69,7 @@ def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = True) ->
     shards = shard_count(order * words / passes)
     with scratch_tables(trusted.sparkSession) as store:
         counted = (count_ngrams(texts, order, min_uses, shards, n, passes) for n in range(passes))
-        parts = [store(part) for part in counted]
+        parts = [store(part, compression="zstd") for part in counted]
         return _estimate(reduce(DataFrame.union, parts), order, min_uses, store)
 
 
@@ -94,8 +95,9 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
             share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
             requests = share.mapInArrow(partial(_requests, model.order, common, shards), PACKS)
             packs = requests.union(model.weights.mapInArrow(pack_model, PACKS)).groupBy("shard")
-            found = packs.applyInArrow(_join_shard, "doc_id bigint, words bigint, weight bigint")
-            sums.append(store(found.groupBy("doc_id").sum("words", "weight").toDF(*found.columns)))
+            answers = packs.applyInArrow(lambda own: _join_shard(own, shards), PACKS)
+            layout = "doc_id bigint, words bigint, weight bigint"
+            sums.append(store(answers.groupBy("shard").applyInArrow(_sum_answers, layout)))
         per_token = WEIGHT_UNIT * F.col("weight") / (F.col("words") + 1) + model.unknown
         perplexity = F.when(F.col("words") > 0, F.exp(-per_token)).alias("perplexity")
         scored = reduce(DataFrame.union, sums)
@@ -149,13 +151,13 @@ def _estimate(counted: DataFrame, order: int, min_uses: int, store: Store) -> La
         level = level.select(
             "key",
             "uses",
-            (own + inherited).alias("probability"),
-            F.log1p(own / inherited).alias("weight"),
+            (own + inherited).cast("float").alias("probability"),
+            _in_units(F.log1p(own / inherited)).alias("weight"),
         )
         if n < order:
-            levels.append(store(_as_contexts(level, grams.where((length == n + 1) & (count > 0)))))
-    weight = F.rint(F.col("weight") / WEIGHT_UNIT).cast("bigint").alias("weight")
-    weights = reduce(DataFrame.union, (each.select("key", weight) for each in [*levels, level]))
+            level = _as_contexts(level, grams.where((length == n + 1) & (count > 0)))
+        levels.append(store(level, compression="zstd"))
+    weights = reduce(DataFrame.union, (each.select("key", "weight") for each in levels))
     return LanguageModel(written(weights), order, math.log(unknown))
 
 
@@ -170,11 +172,15 @@ def _as_contexts(level: DataFrame, longer: DataFrame) -> DataFrame:
         F.sum(F.col("uses") - F.col("count")).alias("merged"), F.sum("mass").alias("claimed")
     )
     contexts = level.join(following, "key", "left").withColumn("total", F.expr("uses - merged"))
-    backoff = F.coalesce(1 - F.col("claimed") / F.col("total"), F.lit(1.0))
-    weight = (F.col("weight") + F.log(backoff)).alias("weight")
+    backoff = F.coalesce(1 - F.col("claimed") / F.col("total"), F.lit(1.0)).cast("float")
+    weight = (F.col("weight") + _in_units(F.log(backoff))).alias("weight")
     return contexts.select("key", "probability", "total", backoff.alias("backoff"), weight)
 
 
+def _in_units(nats: Column) -> Column:
+    return F.rint(nats / WEIGHT_UNIT).cast("bigint")
+
+
 def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each length, the keys of the n-grams that end at each token, and the texts they are in.
 
@@ -221,19 +227,18 @@ def _requests(
         yield packed("sum", mix(ids) % shards, [ids, words.counts, sums])
 
 
-def _join_shard(packs: pa.Table) -> pa.Table:
+def _join_shard(packs: pa.Table, shards: int) -> pa.Table:
+    """Look up a shard's requests, and send each document's sum to that document's shard."""
     stored, weights = unpacked(packs, "model", 2)
     keys, askers = unpacked(packs, "request", 2)
     places = pd.Index(stored).get_indexer(keys)
-    owners, found_ids = pd.factorize(askers[places >= 0])
-    found = np.zeros_like(found_ids)
-    np.add.at(found, owners, weights[places[places >= 0]])
-
-    ids, counts, sums = unpacked(packs, "sum", 3)
-    return pa.table(
-        {
-            "doc_id": np.append(ids, found_ids),
-            "words": np.append(counts, np.zeros_like(found_ids)),
-            "weight": np.append(sums, found),
-        }
-    )
+    sums = pd.Series(weights[places[places >= 0]]).groupby(askers[places >= 0]).sum()
+    ids = sums.index.to_numpy()
+    answers = packed("sum", mix(ids) % shards, [ids, np.zeros_like(ids), sums.to_numpy()])
+    passed_on = packs.filter(pc.equal(packs["kind"], "sum"))
+    return pa.Table.from_batches([answers, *passed_on.to_batches()])
+
+
+def _sum_answers(packs: pa.Table) -> pa.Table:
+    answers = pd.DataFrame(unpacked(packs, "sum", 3).T, columns=["doc_id", "words", "weight"])
+    return pa.table(answers.groupby("doc_id", as_index=False).sum())

@@ -19,6 +19,9 @@ LETTERS_PER_EDIT = 4
 # The states of an automaton fit one machine word.
 LONGEST_TERM = 60
 
+# So many pairs of a word and a node advance together, which bounds memory for any lexicon.
+PAIRS_AT_ONCE = 8192
+
 
 class Near(NamedTuple):
     words: np.ndarray
@@ -64,9 +67,10 @@ class Lexicon:
 
         # Bit i of states[e] says that i letters of the word are within e edits of the path so far.
         word = np.flatnonzero(lengths <= LONGEST_TERM + MAX_EDITS)
-        node, depth = np.zeros_like(word), 0
-        states = np.tile((2 << np.arange(MAX_EDITS + 1))[:, None] - 1, len(word))
-        while len(word):
+        initial = np.tile((2 << np.arange(MAX_EDITS + 1))[:, None] - 1, len(word))
+        waiting = _in_slices(word, np.zeros_like(word), initial, depth=0)
+        while waiting:
+            word, node, states, depth = waiting.pop()
             parent = owners_of(self._children[node])
             word, node = word[parent], ranges(self._first_child[node], self._children[node])
             # Each letter that no term of the branch has will cost an edit.
@@ -84,15 +88,21 @@ class Lexicon:
             allowed = allowed_edits(lengths[word].clip(max=depth))
             accepted = (self._term[node] >= 0) & (edits <= allowed)
             found.append((word[accepted], self._term[node[accepted]], edits[accepted]))
+            waiting += _in_slices(word, node, states, depth)
         return Near(*map(np.concatenate, zip(*found)))
 
 
+def _in_slices(word: np.ndarray, node: np.ndarray, states: np.ndarray, depth: int) -> list[tuple]:
+    parts = (slice(at, at + PAIRS_AT_ONCE) for at in range(0, len(word), PAIRS_AT_ONCE))
+    return [(word[part], node[part], states[:, part], depth) for part in parts]
+
+
 def _bits(codes: np.ndarray) -> np.ndarray:
     return np.uint64(1) << (codes & 63).astype(np.uint64)
 
 
 def _step(states: np.ndarray, equal: np.ndarray) -> np.ndarray:
-    """Read one letter of a path: a match, or at one more edit an insertion, swap or deletion."""
+    """Read one letter of a path: a match, or at one more edit an insertion, change or deletion."""
     after = (states << 1) & equal
     for edits in range(MAX_EDITS):
         after[edits + 1] |= states[edits] | (states[edits] | after[edits]) << 1

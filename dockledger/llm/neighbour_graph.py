@@ -27,6 +27,7 @@ from dockledger.operators.ranking import first_rows
 
 # The most that the vectors sent to one task may take.
 BLOCK_BYTES = 192 << 20
+BLOCKS_PER_CORE = 2
 
 # In a round, a member is introduced to this many of the others in each of its circles.
 INTRODUCTIONS = 2
@@ -73,7 +74,7 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -
         vectors = store(rows.groupBy("vector").agg(F.min("vec_id").alias("node")))
         members = written(rows.join(vectors, "vector").select("node", "vec_id"))
         count, dimensions = vectors.agg(F.count("*"), F.max(F.size("vector"))).fillna(1).first()
-        blocks = block_count(count, bytes_each=2 * degree * 8 * dimensions)
+        blocks = block_count(vectors, bytes_each=2 * degree * 8 * dimensions)
 
         edges = store(_best_edges(_chance_meetings(vectors, count, degree), degree))
         while True:
@@ -88,8 +89,10 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.1) -
     return NeighbourGraph(nodes, members, dimensions, degree)
 
 
-def block_count(items: int, bytes_each: int) -> int:
-    return max(1, math.ceil(items * bytes_each / BLOCK_BYTES))
+def block_count(items: DataFrame, bytes_each: int) -> int:
+    """Enough blocks to bound the memory of each, and to keep every core busy."""
+    cores = items.sparkSession.sparkContext.defaultParallelism
+    return max(BLOCKS_PER_CORE * cores, math.ceil(items.count() * bytes_each / BLOCK_BYTES))
 
 
 def block_of(column: str, blocks: int) -> Column:

@@ -26,7 +26,7 @@ from dockledger.llm.suffix_array import occurrences
 SPACE = "▁"
 
 # The bytes of distinct words that share one suffix array.
-LATTICE_BYTES = 512 << 10
+LATTICE_BYTES = 256 << 10
 
 # How far below the worst piece a unigram model scores an unknown character.
 UNKNOWN_PENALTY = 10

@@ -15,7 +15,7 @@ from dockledger.llm.documents import broadcast_model, ids_and_texts, text_chunks
 from dockledger.llm.piece_model import PieceModel
 
 # A word is encoded once for this much text.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 _ROWS_DECODED_AT_ONCE = 256
 

@@ -1,7 +1,7 @@
 """Scoring texts by the abusive terms in them, however spelled, and by the words around those."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from enum import IntEnum
 
 import numpy as np
@@ -52,7 +52,7 @@ class ToxicityModel:
     terms: list[str]
     lexicon: Lexicon
     strengths: np.ndarray
-    innocent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    innocent: np.ndarray
     context_factors: tuple[float, ...] = (1.0,) * len(Context)
     background: float = 0.0
 
@@ -71,15 +71,9 @@ class ToxicityModel:
         best[matched] = ranked[firsts]
 
         places = np.flatnonzero(best[kinds] >= 0)
-        pairs, owners = best[kinds[places]], np.searchsorted(words.firsts, places, side="right") - 1
-        return pd.DataFrame(
-            {
-                "text": owners,
-                "term": near.terms[pairs],
-                "edits": near.edits[pairs],
-                "strength": strengths[pairs],
-                "context": _contexts(words, places, owners),
-            }
+        pairs = best[kinds[places]]
+        return in_context(words, places).assign(
+            term=near.terms[pairs], edits=near.edits[pairs], strength=strengths[pairs]
         )
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
@@ -92,8 +86,12 @@ class ToxicityModel:
         return 1 - harmless
 
 
-def _contexts(words: Words, places: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Quotation marks around a word outweigh a form of address, and that a word of reporting."""
+def in_context(words: Words, places: np.ndarray) -> pd.DataFrame:
+    """The ``text`` and the ``context`` of the words at some places.
+
+    Quotation marks around a word outweigh a form of address, and that a word of reporting.
+    """
+    owners = np.searchsorted(words.firsts, places, side="right") - 1
     first, last = words.firsts[owners], words.firsts[owners + 1] - 1
     around = places[:, None] + np.arange(-CUE_WINDOW, CUE_WINDOW + 1)
     window = words.hashes[around.clip(first[:, None], last[:, None])]
@@ -114,4 +112,5 @@ def _contexts(words: Words, places: np.ndarray, owners: np.ndarray) -> np.ndarra
         & (np.searchsorted(words.starts, closing) - places <= QUOTE_WINDOW + 1)
     )
     choices = [Context.QUOTED, Context.ADDRESSED, Context.QUOTED]
-    return np.select([quoted, addressed, reported], choices, Context.PLAIN)
+    contexts = np.select([quoted, addressed, reported], choices, Context.PLAIN)
+    return pd.DataFrame({"text": owners, "context": contexts})

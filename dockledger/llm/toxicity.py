@@ -67,18 +67,17 @@ def learn_toxicity(
         vocabulary = store(_word_counts(examples))
         prior_odds = EXPECTED_TERMS / (vocabulary.count() + 10 * EXPECTED_TERMS)
         needed = math.log(MIN_PROBABILITY / (1 - MIN_PROBABILITY) / prior_odds)
+        candidates = _telling_words(vocabulary, toxic_share, needed, max_terms)
 
-        def model_of(evidence: pd.Series) -> ToxicityModel:
-            beliefs = 1 / (1 + np.exp(-evidence[evidence >= needed]) / prior_odds)
-            beliefs = beliefs.to_dict() | dict.fromkeys(given, 1.0)
-            return _with_spellings(beliefs, given, vocabulary, toxic_share, max_exempt, store)
+        uses = store(_uses_in(examples, candidates.index.tolist()))
+        evidence = candidates.evidence * _witnesses(uses, len(candidates)) / candidates.toxic
+        learned = 1 / (1 + np.exp(-evidence[evidence >= needed]) / prior_odds)
+        beliefs = learned.to_dict() | dict.fromkeys(given, 1.0)
+        model = _with_spellings(beliefs, given, vocabulary, toxic_share, max_exempt, store)
 
-        words = _telling_words(vocabulary, toxic_share, needed, max_terms)
-        draft = model_of(words.evidence)
-        hits = store(_hits_in(examples, draft))
-        model = model_of(words.evidence * _witnesses(hits, len(words)) / words.toxic)
-        kept = np.flatnonzero(np.isin(draft.terms, model.terms)).tolist()
-        return _with_contexts(model, examples, hits.where(F.col("term").isin(kept)))
+        strong = np.compress(model.strengths[:, 0] >= TOXIC_SCORE, model.terms)
+        is_strong = F.col("term").isin(candidates.index.get_indexer(strong).tolist())
+        return _with_contexts(model, examples, uses.where(is_strong))
 
 
 def toxicity_scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -188,38 +187,40 @@ def _with_spellings(
     return ToxicityModel(terms, lexicon, strengths, words_of(innocent).hashes)
 
 
-def _hits_in(examples: DataFrame, model: ToxicityModel) -> DataFrame:
+def _uses_in(examples: DataFrame, terms: list[str]) -> DataFrame:
+    """For each example, the number of every ``term`` that it has exactly, in each ``context``."""
+    hashes = pd.Index(words_of(terms).hashes)
+
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, texts in text_chunks(batches):
-            hits = model.hits(texts).drop_duplicates()
-            owners = chunk.select(["doc_id", "toxic"]).take(hits.pop("text").to_numpy())
-            columns = [*owners.columns, *(hits[name].to_numpy() for name in hits)]
-            yield pa.record_batch(columns, names=[*owners.schema.names, *hits])
+            words = words_of(texts)
+            numbers = hashes.get_indexer(words.hashes)
+            places = np.flatnonzero(numbers >= 0)
+            uses = in_context(words, places).assign(term=numbers[places]).drop_duplicates()
+            owners = chunk.select(["doc_id", "toxic"]).take(uses.pop("text").to_numpy())
+            columns = [*owners.columns, *(uses[name].to_numpy() for name in uses)]
+            yield pa.record_batch(columns, names=[*owners.schema.names, *uses])
 
-    return examples.mapInArrow(
-        find, "doc_id bigint, toxic int, term bigint, edits bigint, strength double, context bigint"
-    )
+    return examples.mapInArrow(find, "doc_id bigint, toxic int, context bigint, term bigint")
 
 
-def _witnesses(hits: DataFrame, terms: int) -> np.ndarray:
+def _witnesses(uses: DataFrame, terms: int) -> np.ndarray:
     """How many independent toxic examples each term has. Terms are numbered from the strongest.
 
     Examples that are led by the same stronger term count as one. That keeps out the rare words of
     a toxic text with many near copies, which only ever stand beside its real insults.
     """
-    exact = hits.where(f"toxic = 1 AND edits = 0 AND term < {terms}")
-    held = exact.groupBy("doc_id").agg(
-        F.min("term").alias("leader"), F.collect_set("term").alias("terms")
-    )
+    by_example = uses.where(F.col("toxic") == 1).groupBy("doc_id")
+    held = by_example.agg(F.min("term").alias("leader"), F.collect_set("term").alias("terms"))
     each = held.withColumn("term", F.explode("terms"))
     witness = F.struct("leader", F.when(F.col("term") == F.col("leader"), F.col("doc_id")))
     counts = dict(each.groupBy("term").agg(F.count_distinct(witness)).collect())
     return np.array([counts.get(term, 0) for term in range(terms)])
 
 
-def _with_contexts(model: ToxicityModel, examples: DataFrame, hits: DataFrame) -> ToxicityModel:
-    strong = hits.where(F.col("strength") >= TOXIC_SCORE)
-    worst = strong.groupBy("doc_id").agg(F.max("context").alias("context"))
+def _with_contexts(model: ToxicityModel, examples: DataFrame, uses: DataFrame) -> ToxicityModel:
+    """Weigh each context by the examples whose worst use is in it; the rest give the background."""
+    worst = uses.groupBy("doc_id").agg(F.max("context").alias("context"))
     judged = examples.join(worst, "doc_id", "left").fillna({"context": len(Context)})
     toxic, sizes = np.zeros((2, len(Context) + 1))
     for context, *counts in judged.groupBy("context").agg(F.sum("toxic"), F.count("*")).collect():

@@ -38,7 +38,7 @@ def suggest_classes(identified: DataFrame, test_from: int) -> DataFrame:
 
     is_training = F.col("split") == "train"
     model = NaiveBayes.fit(examples.where(is_training), "material_class")
-    predicted = model.predict(examples.where(~is_training), [*LINE_ID, "split", "material_class"])
+    predicted = model.predict(examples.where(~is_training), [*LINE_ID], "split", "material_class")
     return predicted.withColumnRenamed("prediction", "predicted_class")
 
 
@@ -58,11 +58,11 @@ def review_queue(identified: DataFrame, min_odds: float = MIN_ODDS_AGAINST) -> D
     records = written(banded.withColumn("kind", digest(*traits)))
     labelled = exclude_placeholders(records, "material_class")
     names = alias_groups(labelled, "material_class").select("material_class", "canonical_name")
-    kinds = join_group_facts(labelled.groupBy("kind", *traits).count(), names, ["material_class"])
+    kinds = labelled.groupBy("kind", *traits).count().join(names, "material_class")
 
     columns = (*shown, "likely_class", "odd_cells", "misfit_score")
     misfits = _misfit_kinds(written(kinds), min_odds)
-    suspects = written(join_group_facts(records, misfits, ["kind"]).select(*columns))
+    suspects = join_group_facts(records, misfits, ["kind"]).select(*columns)
     ranked = with_position(suspects, [F.desc("misfit_score"), *LINE_ID], kind="bigint")
     return ranked.select("position", *columns)
 
@@ -87,7 +87,7 @@ def _misfit_kinds(kinds: DataFrame, min_odds: float) -> DataFrame:
         F.concat_ws(", ", *odd_cells).alias("odd_cells"),
     )
     misfits = written(verdicts.where(F.col("misfit_score") >= math.log(min_odds)))
-    predicted = model.predict(examples.join(misfits, "kind"), misfits.columns)
+    predicted = model.predict(examples.join(misfits, "kind"), ["kind"], "misfit_score", "odd_cells")
     return predicted.withColumnRenamed("prediction", "likely_class").drop("confidence")
 
 

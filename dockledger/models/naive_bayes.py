@@ -19,6 +19,10 @@ SMOOTHING = 2.0
 _FEATURE = ["field", "value"]
 # While training, every example has one feature of this field, which thus counts the labels.
 _EVERY_EXAMPLE = "*"
+# Keeps the odds of a label finite, however much speaks for it.
+_LARGEST_EXPONENT = 700.0
+# Scales a label's hash to a nudge that settles ties the same way in every run.
+_TIE_BREAK = 1e-29
 
 
 def features(**fields: Column) -> Column:
@@ -59,9 +63,9 @@ class NaiveBayes:
         return cls(counts, Row(label=name, prior=most / total) if total else None)
 
     def predict(
-        self, examples: DataFrame, key: list[str], share: Column | float = 1.0
+        self, examples: DataFrame, key: list[str], *keep: str, share: Column | float = 1.0
     ) -> DataFrame:
-        """One row per ``key`` with its ``prediction`` and the ``confidence`` in it.
+        """One row per ``key``, with the columns to ``keep``, a ``prediction`` and a ``confidence``.
 
         Rows with the same key pool their features, each by its ``share``. A feature scales all
         labels that it was never seen with alike, so only the others need rows: of the rest, the
@@ -70,28 +74,33 @@ class NaiveBayes:
         if self.commonest is None and not examples.isEmpty():
             raise InputError("there are no labelled examples to learn from")
         name, prior = self.commonest or ("", 1.0)
+
+        # With numbers in place of labels, Spark sums in hash tables and does not sort.
+        code = F.xxhash64("label").alias("code")
+        gain = F.log1p(F.col("together") / F.col("prior") / SMOOTHING).alias("gain")
         strength = (share / F.sqrt("text_count")).alias("strength")
-        rows = _feature_rows(examples.repartition(*key)).select(*key, *_FEATURE, strength)
-        gain = F.col("strength") * F.log1p(F.col("together") / F.col("prior") / SMOOTHING)
-        candidates = (
-            rows.join(self.counts, _FEATURE)
-            .groupBy(*key, "label", "prior")
-            .agg((F.log("prior") + F.sum(gain)).alias("score"))
-        )
-        rival = F.struct((-F.col("score")).alias("cost"), "label")
-        scored = candidates.groupBy(key).agg(
-            F.collect_list(rival).alias("rivals"), F.sum("prior").alias("covered")
+        rows = _feature_rows(examples).select(*key, *_FEATURE, strength).repartition(*key)
+        gained = F.least(F.sum(F.col("strength") * F.col("gain")), F.lit(_LARGEST_EXPONENT))
+        scored = (
+            rows.join(self.counts.select(*_FEATURE, code, "prior", gain), _FEATURE)
+            .groupBy(*key, "code", "prior")
+            .agg((F.col("prior") * F.exp(gained)).alias("odds"))
+            .groupBy(key)
+            .agg(
+                F.max_by("code", F.col("odds") * (1 + _TIE_BREAK * F.col("code"))).alias("code"),
+                F.max("odds").alias("best"),
+                F.sum(F.col("odds") - F.col("prior")).alias("added"),
+            )
         )
 
-        rivals = F.coalesce("rivals", F.array())
-        fallback = F.struct((-F.log(F.lit(prior))).alias("cost"), F.lit(name).alias("label"))
-        answered = examples.select(key).distinct().join(scored, key, "left")
-        answered = answered.withColumn("best", F.least(F.array_min("rivals"), fallback))
-        cost = F.col("best.cost")
-        rest = F.greatest(1 - F.zeroifnull("covered"), F.lit(0.0)) * F.exp(cost)
-        odds = F.aggregate(rivals, rest, lambda total, each: total + F.exp(cost - each["cost"]))
-        confidence = F.least(1 / odds, F.lit(1.0)).alias("confidence")
-        return answered.select(*key, F.col("best.label").alias("prediction"), confidence)
+        names = self.counts.where(F.col("field") == _EVERY_EXAMPLE).select(code, "label")
+        asked = examples.select(*key, *keep).distinct()
+        best = F.greatest("best", F.lit(prior))
+        return asked.join(scored.join(names, "code"), key, "left").select(
+            *asked.columns,
+            F.when(F.col("best") > prior, F.col("label")).otherwise(name).alias("prediction"),
+            F.least(best / (1 + F.zeroifnull("added")), F.lit(1.0)).alias("confidence"),
+        )
 
     def lifts(self, examples: DataFrame, label: str) -> DataFrame:
         """The features of training examples, each with the log ``lift`` that it gives their label.

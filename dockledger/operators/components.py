@@ -20,7 +20,9 @@ def with_component(nodes: DataFrame, key: str, links: DataFrame) -> DataFrame:
     with scratch_tables(nodes.sparkSession) as store:
         edges, passes = store(_distinct_edges(links)), []
         while not edges.isEmpty():
-            passes.append(store(_choose_leaders(edges, seed=len(passes))))
+            chosen = store(_choose_leaders(edges, seed=len(passes)))
+            # Going on to the leader's leader, and to its leader, saves whole passes.
+            passes.append(store(_relabel(_relabel(chosen, "leader", chosen), "leader", chosen)))
             merged = _relabel(_relabel(edges, "one", passes[-1]), "other", passes[-1])
             edges = store(_distinct_edges(merged))
         if not passes:

@@ -50,7 +50,7 @@ def test_no_other_row_means_no_answer(spark, rows):
 
 
 def test_new_queries_among_uneven_lengths_and_a_third_of_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_graph, "BLOCK_BYTES", 8 << 20)
+    monkeypatch.setattr(neighbour_graph, "BLOCK_BYTES", 2 << 20)
     chance = np.random.default_rng(1)
     vectors = chance.normal(size=(6_000, 24)) * chance.uniform(0.5, 1.5, (6_000, 1))
     vectors[::3] = vectors[0]
