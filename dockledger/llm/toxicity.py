@@ -27,7 +27,7 @@ from dockledger.llm.documents import (
     text_key,
 )
 from dockledger.llm.lexicon import LONGEST_TERM, Lexicon
-from dockledger.llm.toxic_terms import Context, ToxicityModel, words_of
+from dockledger.llm.toxic_terms import Context, ToxicityModel, in_context, words_of
 
 TOXIC_SCORE = 0.5
 
