@@ -29,6 +29,9 @@ QUOTE_WINDOW = 12
 # A score combines a text's strongest hits, so that faint ones do not add up with its length.
 COMBINED_HITS = 3
 
+# Hits are strays in a text that has more than this many words for each of them.
+STRAY_WORDS = 200
+
 
 class Context(IntEnum):
     QUOTED = 0
@@ -45,8 +48,9 @@ class ToxicityModel:
     """A lexicon, and how strongly its terms mark a text as toxic.
 
     ``strengths`` has a probability for each term and number of edits, which is scaled by the factor
-    of the hit's ``Context``. ``innocent`` has the hashes of ordinary words that resemble a term,
-    and ``background`` is the score of a text without hits.
+    of the hit's ``Context``. ``innocent`` has the hashes of ordinary words that resemble a term.
+    ``stray_odds`` scales the odds of a text whose hits are few for its length, and ``background``
+    is the score of a text without hits.
     """
 
     terms: list[str]
@@ -54,10 +58,11 @@ class ToxicityModel:
     strengths: np.ndarray
     innocent: np.ndarray
     context_factors: tuple[float, ...] = (1.0,) * len(Context)
+    stray_odds: float = 1.0
     background: float = 0.0
 
     def hits(self, texts: Sequence[str]) -> pd.DataFrame:
-        """Each word near a term: ``text``, best ``term``, ``edits``, ``strength``, ``context``."""
+        """Each word near a term, ``in_context``, with best ``term``, ``edits``, ``strength``."""
         words = words_of(texts)
         distinct, kinds = words.distinct()
         near = self.lexicon.near(words, distinct)
@@ -81,13 +86,16 @@ class ToxicityModel:
         hits = self.hits(texts)
         hits["doubt"] = 1 - hits.strength * np.take(self.context_factors, hits.context)
         strongest = hits.sort_values("doubt").groupby("text").head(COMBINED_HITS)
-        harmless = np.full(len(texts), 1 - self.background)
+        harmless = np.ones(len(texts))
         np.multiply.at(harmless, strongest.text.to_numpy(), strongest.doubt.to_numpy())
-        return 1 - harmless
+
+        density = np.bincount(hits.text, hits.strength / hits.words, minlength=len(texts))
+        harmful = (1 - harmless) * np.where(density < 1 / STRAY_WORDS, self.stray_odds, 1)
+        return 1 - (1 - self.background) * harmless / (harmless + harmful)
 
 
 def in_context(words: Words, places: np.ndarray) -> pd.DataFrame:
-    """The ``text`` and the ``context`` of the words at some places.
+    """For the word at each place: its ``text``, the ``words`` of that, and its ``context``.
 
     Quotation marks around a word outweigh a form of address, and that a word of reporting.
     """
@@ -113,4 +121,4 @@ def in_context(words: Words, places: np.ndarray) -> pd.DataFrame:
     )
     choices = [Context.QUOTED, Context.ADDRESSED, Context.QUOTED]
     contexts = np.select([quoted, addressed, reported], choices, Context.PLAIN)
-    return pd.DataFrame({"text": owners, "context": contexts})
+    return pd.DataFrame({"text": owners, "words": words.counts[owners], "context": contexts})

@@ -1,9 +1,10 @@
 """Learning a lexicon of abuse from labelled documents, and scoring a corpus with it.
 
-Three things are learned. The terms are the words that are found in toxic documents far beyond
+Four things are learned. The terms are the words that are found in toxic documents far beyond
 chance. How far a misspelling of a term can be trusted follows from the rare words that resemble it,
-so that a term with many ordinary neighbours matches only exactly. And each ``Context`` gets the
-share of toxic documents among those whose worst hit stands in it.
+so that a term with many ordinary neighbours matches only exactly. Each ``Context`` gets the share
+of toxic documents among those whose worst hit stands in it. And the long documents with few hits
+show how much less such stray hits say.
 """
 
 import math
@@ -27,7 +28,7 @@ from dockledger.llm.documents import (
     text_key,
 )
 from dockledger.llm.lexicon import LONGEST_TERM, Lexicon
-from dockledger.llm.toxic_terms import Context, ToxicityModel, in_context, words_of
+from dockledger.llm.toxic_terms import STRAY_WORDS, Context, ToxicityModel, in_context, words_of
 
 TOXIC_SCORE = 0.5
 
@@ -188,7 +189,7 @@ def _with_spellings(
 
 
 def _uses_in(examples: DataFrame, terms: list[str]) -> DataFrame:
-    """For each example, the number of every ``term`` that it has exactly, in each ``context``."""
+    """How many ``times`` each example has each ``term``, by its number, in each ``context``."""
     hashes = pd.Index(words_of(terms).hashes)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,12 +197,14 @@ def _uses_in(examples: DataFrame, terms: list[str]) -> DataFrame:
             words = words_of(texts)
             numbers = hashes.get_indexer(words.hashes)
             places = np.flatnonzero(numbers >= 0)
-            uses = in_context(words, places).assign(term=numbers[places]).drop_duplicates()
+            each = in_context(words, places).assign(term=numbers[places])
+            uses = each.value_counts().reset_index(name="times")
             owners = chunk.select(["doc_id", "toxic"]).take(uses.pop("text").to_numpy())
             columns = [*owners.columns, *(uses[name].to_numpy() for name in uses)]
             yield pa.record_batch(columns, names=[*owners.schema.names, *uses])
 
-    return examples.mapInArrow(find, "doc_id bigint, toxic int, context bigint, term bigint")
+    layout = "doc_id bigint, toxic int, words bigint, context bigint, term bigint, times bigint"
+    return examples.mapInArrow(find, layout)
 
 
 def _witnesses(uses: DataFrame, terms: int) -> np.ndarray:
@@ -219,15 +222,27 @@ def _witnesses(uses: DataFrame, terms: int) -> np.ndarray:
 
 
 def _with_contexts(model: ToxicityModel, examples: DataFrame, uses: DataFrame) -> ToxicityModel:
-    """Weigh each context by the examples whose worst use is in it; the rest give the background."""
-    worst = uses.groupBy("doc_id").agg(F.max("context").alias("context"))
-    judged = examples.join(worst, "doc_id", "left").fillna({"context": len(Context)})
-    toxic, sizes = np.zeros((2, len(Context) + 1))
-    for context, *counts in judged.groupBy("context").agg(F.sum("toxic"), F.count("*")).collect():
-        toxic[context], sizes[context] = counts
-
+    """Weigh contexts and stray hits by the examples that have them; the rest are the background."""
+    is_stray = (F.max("words") > STRAY_WORDS * F.sum("times")).cast("int")
+    worst = uses.groupBy("doc_id").agg(F.max("context").alias("context"), is_stray.alias("stray"))
+    judged = examples.join(worst, "doc_id", "left").fillna({"context": len(Context), "stray": 0})
+    summary = judged.groupBy("stray", "context").agg(F.sum("toxic"), F.count("*"))
+    tallies = np.zeros((2, 2, len(Context) + 1))
+    for stray, context, *counts in summary.collect():
+        tallies[:, stray, context] = counts
+
+    toxic, sizes = tallies.sum(axis=1)
     rates = (toxic + PRIOR_DOCUMENTS * np.append(PRIOR_BY_CONTEXT, 0)) / (sizes + PRIOR_DOCUMENTS)
     # The strengths of the terms already allow for the overall rate.
     overall = (toxic[:-1].sum() + PRIOR_DOCUMENTS) / (sizes[:-1].sum() + PRIOR_DOCUMENTS)
     factors = np.minimum(rates[:-1] / overall, 1)
-    return replace(model, context_factors=tuple(factors), background=float(rates[-1]))
+
+    toxic_strays, strays = tallies[:, 1].sum(axis=1)
+    assumed = PRIOR_BY_EDITS[0]
+    found = (toxic_strays + PRIOR_DOCUMENTS * assumed) / (strays + PRIOR_DOCUMENTS)
+    return replace(
+        model,
+        context_factors=tuple(factors.tolist()),
+        stray_odds=float(min(found / (1 - found) * (1 - assumed) / assumed, 1)),
+        background=float(rates[-1]),
+    )

@@ -63,6 +63,19 @@ def test_odd_rows_are_scored_and_clean_ones_kept_unchanged(spark, model):
     assert toxicity_scores(documents(spark, []), model).isEmpty()
 
 
+def test_a_stray_hit_counts_less_where_long_clean_texts_have_such_hits(spark):
+    chance = random.Random(4)
+    texts = [[*chance.choices(ORDINARY, k=30), "idiot" if n % 2 else "rubbish"] for n in range(80)]
+    texts += [[*chance.choices(ORDINARY, k=900), "rubbish"] for _ in range(8)]
+    texts += [chance.choices(ORDINARY, k=30) for _ in range(400)]
+    marks = labels(spark, [(n, int(n < 80)) for n in range(len(texts))])
+    model = learn_toxicity(documents(spark, enumerate(map(" ".join, texts))), marks)
+
+    long = " ".join(prose(1_000, 5))
+    tried = ["such rubbish", f"{long} rubbish", f"{long} idiot", long + " rubbish" * 20]
+    assert (model.scores(tried) >= 0.5).tolist() == [True, False, True, True]
+
+
 @pytest.mark.parametrize("known", [[], ["Dolt"]])
 def test_without_examples_only_known_terms_count(spark, known):
     model = learn_toxicity(documents(spark, []), labels(spark, []), known)
@@ -77,4 +90,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir):
     truth = {row["doc_id"]: row["toxic"] for row in read_table(tables, "labels")}
     found["toxic"] = found.doc_id.map(truth)
     flagged = found[found.held_out].groupby("toxic").predicted.mean()
-    assert flagged[1] > 0.9 and flagged[0] < 0.02
+    assert flagged[1] > 0.9 and flagged[0] < 0.01
