@@ -19,6 +19,17 @@ from dockledger.operators.ranking import first_rows
 # A task works on about this much text at a time. A longer text is taken whole, by itself.
 CHUNK_BYTES = 2 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python one chunk of text at a time, unless the session names a batch size.
+
+    A batch is held several times over outside the JVM's heap, and by default it takes 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
 
 def text_key() -> Column:
     """A digest that equal texts share. A null text counts as empty."""
@@ -81,6 +92,9 @@ def text_chunks(
     batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches into chunks, and give each with its texts. A null text reads as empty."""
+    # A worker is used again, and its two allocators would each keep the peak of earlier tasks.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
     for batch in batches:
         for start, count in chunk_ranges(batch["text"], limit):
             chunk = batch.slice(start, count)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.errors import InputError
 from dockledger.execution import spread
+from dockledger.llm.documents import use_small_batches
 from dockledger.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -24,6 +25,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """The table ``documents``, with the session prepared for working on its texts."""
+    use_small_batches(spark)
     return spread(DOCUMENTS.read(spark, tables))
 
 
