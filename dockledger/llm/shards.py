@@ -28,8 +28,12 @@ from dockledger.llm.documents import map_texts
 from dockledger.llm.feistel import permute
 from dockledger.sources.files import FileSystem, put_file, reach
 
-# How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies of the GPT-2 family split a text before merging. Taking white
+# space in blocks of 256 changes no match; it keeps a very long run from overflowing the stack.
+SPLIT_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
+    r"|(?:\s{256}(?=\s\s))*\s+(?!\S)|\s+"
+)
 
 MANIFEST = "manifest.json"
 INDEX = (

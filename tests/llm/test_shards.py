@@ -66,6 +66,24 @@ def test_a_large_vocabulary_takes_four_bytes_a_token(spark, output):
     assert [ids.tolist() for ids in read_sequences(output)] == [[70_097, 70_098, 70_256, 70_256]]
 
 
+def test_white_space_is_split_as_by_the_usual_pattern(vocabulary):
+    usual = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+    texts = [
+        f"a{blank * length}{ending}"
+        for blank in (" ", "\n", "\n\u00a0 ")
+        for length in (1, 2, 3, *range(254, 261), *range(511, 516))
+        for ending in ("", "b", " 1")
+    ]
+    expected = Vocabulary(vocabulary.ranks, usual).encoding().encode_ordinary_batch(texts)
+    assert vocabulary.encoding().encode_ordinary_batch(texts) == expected
+
+
+def test_a_million_spaces_in_a_row_are_kept(spark, vocabulary, output):
+    text = "a" + " " * 1_100_000 + "b"
+    index = write_shards(documents(spark, [(1, text)]), vocabulary, output).collect()
+    assert restored_texts(index, output, vocabulary) == [text]
+
+
 def test_no_text_gives_no_shard(spark, vocabulary, output):
     assert write_shards(documents(spark, []), vocabulary, output).isEmpty()
     assert list(read_sequences(output)) == []
