@@ -12,6 +12,9 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 
+# For up to this many pairs, looking each one up costs less than a replay on arrays.
+FEW_PAIRS = 256
+
 
 class MergeOrder:
     """For each piece, the merges that build it, and its first and last part before each of them."""
@@ -40,13 +43,23 @@ class MergeOrder:
         self._joins = pd.Index(list(joins), np.int64)
         self._join_scores = np.array([*joins.values(), -np.inf], np.float32)
 
-    def allows(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    def allows(self, left: np.ndarray, right: np.ndarray, known: dict[int, bool]) -> np.ndarray:
         """Whether both pieces of each pair are complete before any merge across them is due.
 
-        The merges of the two are replayed in the order of their scores, the leftmost first in a
-        tie.
+        A very long word asks about the same few pairs at each of its positions, so those answers
+        are kept in ``known`` from one call to the next.
         """
-        kinds, pairs = pd.factorize(left.astype(np.int64) * self._size + right)
+        pairs = left.astype(np.int64) * self._size + right
+        if len(pairs) > FEW_PAIRS:
+            kinds, distinct = pd.factorize(pairs)
+            return self._replay(distinct)[kinds]
+        asked = pairs.tolist()
+        if new := [pair for pair in asked if pair not in known]:
+            known.update(zip(new, self._replay(np.array(new)).tolist()))
+        return np.array([known[pair] for pair in asked], bool)
+
+    def _replay(self, pairs: np.ndarray) -> np.ndarray:
+        """Do the merges of both pieces in order of their scores, the leftmost first in a tie."""
         allowed, undecided = np.ones(len(pairs), bool), np.arange(len(pairs))
         left_step, right_step = np.array(np.divmod(pairs, self._size)) * self._merges.shape[1]
         while len(undecided):
@@ -59,4 +72,4 @@ class MergeOrder:
             left_step = (left_step + (in_left >= in_right))[going]
             right_step = (right_step + (in_left < in_right))[going]
             undecided = undecided[going]
-        return allowed[kinds]
+        return allowed

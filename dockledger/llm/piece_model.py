@@ -120,6 +120,7 @@ class PieceModel:
         ends, borders = befores + self.lengths[pieces], offsets_of(stretches)
 
         last, best = np.full(borders[-1], -1, np.int32), np.full(borders[-1], -np.inf)
+        known: dict[int, bool] = {}
         for step, (low, high) in enumerate(pairwise(offsets_of(np.bincount(steps)).tolist())):
             before, piece, end = befores[low:high], pieces[low:high], ends[low:high]
             if self.merge_order is None:
@@ -127,7 +128,7 @@ class PieceModel:
                 wins = totals > best[end]
                 best[end[wins]] = totals[wins]
             else:
-                wins = self.merge_order.allows(last[before], piece) if step else slice(None)
+                wins = self.merge_order.allows(last[before], piece, known) if step else slice(None)
             last[end[wins]] = piece[wins]
 
         path, origins, at = np.full_like(last, -1), borders[:-1], borders[1:] - 1

@@ -59,6 +59,13 @@ def test_bpe_ids_equal_those_of_the_library(path, model):
         assert model.encode([text]).to_pylist() == [library.encode(text)]
 
 
+@pytest.mark.parametrize("letters", [" ", "a", "ab", "ACGT"])
+def test_one_very_long_word_is_encoded_as_by_the_library(path, model, letters):
+    text = "".join(random.Random(9).choices(letters, k=50_000))
+    expected = SentencePieceProcessor(model_file=path).encode(text)
+    assert model.encode([text]).to_pylist() == [expected]
+
+
 @pytest.mark.parametrize("byte_fallback", [True, False])
 def test_unigram_ids_equal_those_of_the_library(path, tmp_path, byte_fallback):
     def as_unigram(proto):
