@@ -54,13 +54,13 @@ class LanguageModel:
     unknown: float
 
 
-def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = True) -> LanguageModel:
+def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = False) -> LanguageModel:
     """Estimate a model from every row's ``text``. Null texts and those without words add nothing.
 
-    All n-grams are counted, and all count towards discounts and continuation counts. With
-    ``prune_singletons``, one that was seen once is then not stored, and its probability goes to the
-    back-off, so the model stays normalised and does not merely remember its own texts. Without any
-    text every token has probability 1.
+    All n-grams are counted and stored, so the trusted texts themselves score better than others
+    like them. ``prune_singletons`` gives a smaller, coarser model: an n-gram that was seen once
+    still counts towards discounts and continuation counts, but its probability goes to the
+    back-off. Without any text every token has probability 1.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

@@ -108,3 +108,16 @@ def test_the_job_scores_every_document(spark, sample):
     scored = perplexity_quality(spark, sample).toPandas()
     assert sorted(scored.doc_id) == sorted(row["doc_id"] for row in read_table(sample, "documents"))
     assert scored.groupby("lang").keep.mean().between(0.85, 0.88).all()
+
+
+def test_the_job_uses_ngrams_that_were_seen_once(spark, tmp_path):
+    trusted = list(dict.fromkeys(zipf_texts(60, 1)))
+    texts = [*trusted, *zipf_texts(20, 2)]
+    rows = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    marks = [(n, 1, 0) for n in range(len(trusted))]
+    for table, content in ((DOCUMENTS, rows), (LABELS, marks)):
+        spark.createDataFrame(content, table.schema).write.parquet(table.path(tmp_path))
+
+    found = perplexity_quality(spark, str(tmp_path)).orderBy("doc_id").collect()
+    expected = list(map(TextbookModel(trusted, order=3, min_uses=1).perplexity, texts))
+    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-6)
