@@ -48,13 +48,14 @@ class Policy:
     """When a term counts as revealing, and what takes its place.
 
     ``max_disclosure`` is the share of an entity's information from which a term is masked. The term
-    must lie within ``reach`` code points of the entity in ``min_texts`` different texts, since one
-    meeting is no evidence. ``generalise`` maps a term in lower case to a broader one.
+    must lie within ``reach`` code points of the entity. As one meeting is thin evidence, a term
+    counts as being in ``smoothing`` more documents, which hold the entity as often as any does.
+    ``generalise`` maps a term in lower case to a broader one.
     """
 
     max_disclosure: float = 0.8
     reach: int = 100
-    min_texts: int = 2
+    smoothing: float = 1.0
     generalise: Callable[[Column], Column] = first_letters
 
 
@@ -140,28 +141,25 @@ def _revealing_terms(
 ) -> DataFrame:
     """The spans of the terms that disclose an entity of their own text, with replacements."""
     holdings = identifiers.select("key", "copies", "entity").distinct()
-    entities = store(_recurring(holdings, ["entity"], "with_entity", policy))
-    mentions = store(identifiers.join(entities, "entity", "semi"))
-    words = located(texts.join(mentions, "key", "semi"), matches(F.col("text"), TERM), ["key"])
+    entities = store(holdings.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
+    words = located(texts.join(identifiers, "key", "semi"), matches(F.col("text"), TERM), ["key"])
     terms = store(
         words.withColumn("term", F.lower("value"))
         .withColumn("broader", policy.generalise(F.col("term")))
         .drop("value")
     )
 
-    nearby = _forms_near(terms, mentions, policy.reach)
-    pairs = store(_recurring(nearby, ["entity", "form"], "with_both", policy))
+    nearby = _forms_near(terms, identifiers, policy.reach)
+    pairs = store(nearby.groupBy("entity", "form").agg(F.sum("copies").alias("with_both")))
     forms = store(_document_counts(documents, pairs, policy, store))
-    size = F.lit(float(documents.count()))
-    shared = F.log(F.col("with_both") / F.col("with_form") * size / F.col("with_entity"))
-    limit = policy.max_disclosure * F.log(size / F.col("with_entity"))
+    discloses = _discloses(F.col("with_both"), documents.count(), policy)
     counted = pairs.join(entities, "entity").join(forms, "form")
-    risky = store(counted.where((shared > 0) & (shared >= limit)).select("entity", "form"))
+    risky = store(counted.where(discloses).select("entity", "form"))
 
     unsafe = risky.toDF("entity", "broader").withColumn("unsafe", F.lit(True))
     revealing = (
         terms.join(risky.toDF("entity", "term"), "term")
-        .join(mentions, ["key", "entity"], "semi")
+        .join(identifiers, ["key", "entity"], "semi")
         .join(unsafe, ["entity", "broader"], "left")
     )
     safe_form = F.when(F.count("unsafe") == 0, F.col("broader"))
@@ -172,10 +170,11 @@ def _revealing_terms(
     )
 
 
-def _recurring(rows: DataFrame, by: list[str], name: str, policy: Policy) -> DataFrame:
-    """The number of documents of each group that is in enough texts. Rows are distinct texts."""
-    counts = rows.groupBy(*by).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
-    return counts.where(F.col("texts") >= policy.min_texts).drop("texts")
+def _discloses(with_both: Column, size: int, policy: Policy) -> Column:
+    """Whether a form gives an entity away if they share this many of ``size`` documents."""
+    with_entity, extra = F.col("with_entity"), policy.smoothing
+    lift = (with_both * float(size) / with_entity + extra) / (F.col("with_form") + extra)
+    return (lift > 1) & (F.log(lift) >= policy.max_disclosure * F.log(size / with_entity))
 
 
 def _forms_near(terms: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:

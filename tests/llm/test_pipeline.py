@@ -28,7 +28,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, tmp_path):
         docs = spark.read.parquet(f"{tmp_path}/{name}")
 
     library = SentencePieceProcessor(model_file=vocabulary_path(None, PIECE_VOCABULARY))
-    expected = clean | {203: "Mail [EMAIL] today"}
+    # No other text has the two words beside the address, so they give it away.
+    expected = clean | {203: "ma* [EMAIL] to*"}
     assert dict(docs.select("doc_id", "token_ids").collect()) == {
         doc_id: None if text is None else library.encode(text) for doc_id, text in expected.items()
     }

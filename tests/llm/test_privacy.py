@@ -44,7 +44,8 @@ def test_identifiers_equal_those_of_the_plain_patterns(spark):
     parts += ["4111 1111-1111 1111", "+1 (202) 555-0199"]
     rows = [(n, "".join(chance.choices(parts, k=chance.randint(0, 12)))) for n in range(2_000)]
     rows += [(None, "a@b.c_d@e.f"), (-1, None), (-2, "1.1.1.1"), (-2, "1.1.1.1")]
-    found = personal_data(documents(spark, rows), Policy(min_texts=10**6)).select("doc_id", "spans")
+    without_terms = Policy(max_disclosure=2)
+    found = personal_data(documents(spark, rows), without_terms).select("doc_id", "spans")
     assert Counter((key, *map(tuple, spans)) for key, spans in found.collect()) == Counter(
         (key, *identifiers(text)) for key, text in rows
     )
@@ -70,12 +71,18 @@ def test_revealing_terms_are_generalised_or_removed_and_other_texts_left_alone(s
         1: "😀 Write to ma* [REMOVED]: [EMAIL]",
         2: "see ma* or [REMOVED] about [EMAIL]" + " the" * 60 + " ma*",
         3: "[EMAIL], ma*",
-        5: "Loner is at [IP]",
-        6: "Loner is at [IP]",
+        5: "[REMOVED] [REMOVED] [REMOVED] [IP]",
+        6: "[REMOVED] [REMOVED] [REMOVED] [IP]",
         7: "[PHONE] or [CARD]",
     }
 
 
+def test_an_entity_in_a_single_text_has_its_name_masked_but_not_common_words(spark):
+    filler = [(n, f"stall {n} is at the market") for n in range(10, 210)]
+    masked = sanitise(documents(spark, [(1, "Loner is at 192.0.2.1"), *filler]))
+    assert texts_by_id(masked) == dict(filler) | {1: "[REMOVED] is at [IP]"}
+
+
 def test_very_long_runs_and_lists(spark):
     listing = ", ".join(f"user{n}@example.org" for n in range(20_000))
     rows = [(1, "1 " * 200_000), (2, "x" * 500_000 + " a@b" + ".c" * 100_000), (3, listing)]
