@@ -7,8 +7,8 @@ redaction and sanitization", 2016), a term ``t`` discloses this share of an enti
 
     PMI(c; t) / IC(c) = log(P(c, t) / (P(c) P(t))) / -log P(c)
 
-The probabilities are shares of all documents, and ``P(c, t)`` counts those that have the term near
-the entity. In the documents that hold the entity, a term that discloses too much is replaced by its
+The probabilities are shares of all documents, and ``P(c, t)`` counts those that have both, however
+far apart. In the documents that hold the entity, a term that discloses too much is replaced by its
 generalisation, or removed if even that discloses too much. Other documents are left alone.
 
 Results depend on a row's text and the corpus alone, so repeated rows and null ids are treated like
@@ -47,14 +47,12 @@ def first_letters(term: Column) -> Column:
 class Policy:
     """When a term counts as revealing, and what takes its place.
 
-    ``max_disclosure`` is the share of an entity's information from which a term is masked. The term
-    must lie within ``reach`` code points of the entity. As one meeting is thin evidence, a term
-    counts as being in ``smoothing`` more documents, which hold the entity as often as any does.
-    ``generalise`` maps a term in lower case to a broader one.
+    ``max_disclosure`` is the share of an entity's information from which a term is masked. As one
+    meeting is thin evidence, a term counts as being in ``smoothing`` more documents, which hold the
+    entity as often as any does. ``generalise`` maps a term in lower case to a broader one.
     """
 
     max_disclosure: float = 0.8
-    reach: int = 100
     smoothing: float = 1.0
     generalise: Callable[[Column], Column] = first_letters
 
@@ -140,28 +138,18 @@ def _revealing_terms(
     documents: DataFrame, texts: DataFrame, identifiers: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
     """The spans of the terms that disclose an entity of their own text, with replacements."""
-    holdings = identifiers.select("key", "copies", "entity").distinct()
-    entities = store(holdings.groupBy("entity").agg(F.sum("copies").alias("with_entity")))
+    holdings = _holdings(identifiers, store)
     words = located(texts.join(identifiers, "key", "semi"), matches(F.col("text"), TERM), ["key"])
     terms = store(
         words.withColumn("term", F.lower("value"))
         .withColumn("broader", policy.generalise(F.col("term")))
         .drop("value")
     )
+    risky = store(_risky_forms(documents, texts, holdings, policy, store))
 
-    nearby = _forms_near(terms, identifiers, policy.reach)
-    pairs = store(nearby.groupBy("entity", "form").agg(F.sum("copies").alias("with_both")))
-    forms = store(_document_counts(documents, pairs, policy, store))
-    discloses = _discloses(F.col("with_both"), documents.count(), policy)
-    counted = pairs.join(entities, "entity").join(forms, "form")
-    risky = store(counted.where(discloses).select("entity", "form"))
-
-    unsafe = risky.toDF("entity", "broader").withColumn("unsafe", F.lit(True))
-    revealing = (
-        terms.join(risky.toDF("entity", "term"), "term")
-        .join(identifiers, ["key", "entity"], "semi")
-        .join(unsafe, ["entity", "broader"], "left")
-    )
+    unsafe = risky.toDF("key", "entity", "broader").withColumn("unsafe", F.lit(True))
+    revealing = terms.join(risky.toDF("key", "entity", "term"), ["key", "term"])
+    revealing = revealing.join(unsafe, ["key", "entity", "broader"], "left")
     safe_form = F.when(F.count("unsafe") == 0, F.col("broader"))
     return (
         revealing.groupBy("key", "start", "end", "broader")
@@ -177,28 +165,37 @@ def _discloses(with_both: Column, size: int, policy: Policy) -> Column:
     return (lift > 1) & (F.log(lift) >= policy.max_disclosure * F.log(size / with_entity))
 
 
-def _forms_near(terms: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
-    """Per text and entity, each term or generalisation that starts within reach of a mention.
+def _holdings(identifiers: DataFrame, store: Store) -> DataFrame:
+    """Each text's entities, and the number of documents ``with_entity``.
 
-    Texts are cut into zones for the join, so that a long list of addresses stays cheap.
+    Entities that are in the same texts are disclosed by the same terms. One of them stands for all,
+    so that a long list of addresses stays cheap.
     """
-    low, high = F.col("start") - reach, F.col("end") + reach
-    zones = F.sequence(F.floor(low / reach), F.floor(high / reach))
-    around = {"low": low, "high": high, "zone": F.explode(zones)}
-    surroundings = mentions.withColumns(around).select("key", "copies", "entity", *around)
-    zoned = terms.withColumn("zone", F.floor(F.col("start") / reach))
-    near = zoned.join(surroundings, ["key", "zone"]).where("start BETWEEN low AND high")
-    form = F.explode(F.array("term", "broader")).alias("form")
-    return near.select("key", "copies", "entity", form).distinct()
-
-
-def _document_counts(
-    documents: DataFrame, pairs: DataFrame, policy: Policy, store: Store
+    held = store(identifiers.select("key", "copies", "entity").distinct())
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "key")) for half in range(2)))
+    entities = held.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), digest.alias("holders")
+    )
+    chosen = entities.groupBy("holders", "with_entity").agg(F.min("entity").alias("entity"))
+    return store(held.join(store(chosen.drop("holders")), "entity"))
+
+
+def _risky_forms(
+    documents: DataFrame, texts: DataFrame, holdings: DataFrame, policy: Policy, store: Store
 ) -> DataFrame:
-    """In how many documents of the whole corpus each form of the pairs occurs."""
+    """``key``, ``entity`` and ``form`` wherever a text holds a form that discloses its entity."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), 0))
     forms = let(terms, lambda own: F.array_union(own, F.transform(own, policy.generalise)))
-    wanted = broadcast_if_small(store(pairs.select(F.xxhash64("form").alias("hash")).distinct()))
-    held = documents.select(F.explode(forms).alias("form"))
-    counted = held.join(wanted, F.xxhash64("form") == F.col("hash"), "semi")
-    return counted.groupBy("form").agg(F.count("*").alias("with_form"))
+    form, size = F.explode(forms).alias("form"), documents.count()
+    held = store(texts.join(holdings, "key", "semi").select("key", form))
+    counts = documents.select(form).groupBy("form").agg(F.count("*").alias("with_form"))
+    counted = held.join(store(counts.join(held.select("form").distinct(), "form", "semi")), "form")
+
+    # Two things cannot share more documents than the rarer is in, which rules out common forms.
+    possible = _discloses(F.least("with_entity", "with_form"), size, policy)
+    meetings = store(counted.join(holdings, "key").where(possible))
+    pairs = meetings.groupBy("entity", "form", "with_entity", "with_form").agg(
+        F.sum("copies").alias("with_both")
+    )
+    risky = store(pairs.where(_discloses(F.col("with_both"), size, policy)))
+    return meetings.join(risky, ["entity", "form"], "semi").select("key", "entity", "form")

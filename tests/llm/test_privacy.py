@@ -83,6 +83,21 @@ def test_an_entity_in_a_single_text_has_its_name_masked_but_not_common_words(spa
     assert texts_by_id(masked) == dict(filler) | {1: "[REMOVED] is at [IP]"}
 
 
+def test_a_name_far_from_its_address_is_masked(spark):
+    filler = [(n, f"from the market {n}") for n in range(10, 210)]
+    bodies = {n: " the" * (100 + n) + " from " for n in range(3)}
+    rows = [(n, f"Marisol{body}pat@example.org") for n, body in bodies.items()]
+    expected = {n: f"ma*{body}[EMAIL]" for n, body in bodies.items()}
+    assert texts_by_id(sanitise(documents(spark, rows + filler))) == dict(filler) | expected
+
+
+def test_every_name_of_a_long_directory_is_masked(spark):
+    filler = [(n, "no names here") for n in range(10, 210)]
+    listing = ", ".join(f"Name{n} user{n}@example.org" for n in range(20_000))
+    masked = sanitise(documents(spark, [(1, listing), *filler]))
+    assert texts_by_id(masked) == dict(filler) | {1: ", ".join(["na* [EMAIL]"] * 20_000)}
+
+
 def test_very_long_runs_and_lists(spark):
     listing = ", ".join(f"user{n}@example.org" for n in range(20_000))
     rows = [(1, "1 " * 200_000), (2, "x" * 500_000 + " a@b" + ".c" * 100_000), (3, listing)]
