@@ -2,9 +2,10 @@
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, product
 from typing import NamedTuple
 
 import numpy as np
@@ -20,18 +21,15 @@ class Matching:
     """What counts as a repeated passage, and how hard to look for one.
 
     A passage has at least ``min_words`` words, of which ``min_identity`` are unedited, and no
-    stretch of over ``max_gap`` words without a seed of ``seed_words`` equal words. Two documents
-    are aligned if they share ``min_seeds`` seeds, of those that have the lowest hash among some
-    ``seed_window`` in a row, or any ``min_words`` words verbatim. A seed that the source repeats is
-    tried against ``seed_partners`` of its occurrences; verbatim passages are found in any case.
+    stretch of over ``max_gap`` words without a seed of ``seed_words`` equal words. A seed that the
+    source repeats is tried against ``seed_partners`` of its occurrences; verbatim passages are
+    found in any case.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 25
     seed_words: int = 5
-    seed_window: int = 6
-    min_seeds: int = 4
     seed_partners: int = 4
 
     def __post_init__(self):
@@ -79,7 +77,7 @@ class Source:
         more_seeds = rule.min_words - rule.seed_words
         found = {*self._seeds.matches(text.seeds, rule.seed_partners)}
         found |= {Match(*at, count + more_seeds) for *at, count in self._runs.matches(text.runs, 1)}
-        for chain in chains(sorted(found), rule.seed_words):
+        for chain in _bridged(chains(sorted(found), rule.seed_words), rule):
             yield from self._align(text.words, chain)
 
     def _align(self, words: np.ndarray, chain: Sequence[Match]) -> Iterator[Passage]:
@@ -140,6 +138,42 @@ def chains(matches: Sequence[Match], seed_words: int) -> Iterator[list[Match]]:
             yield chain[::-1]
 
 
+def _bridged(found: Iterable[list[Match]], rule: Matching) -> Iterator[list[Match]]:
+    """The chains, and then their parts joined across every gap that a passage may have.
+
+    Where edits are dense, a gap costs a chain more than its seeds gain, though most words agree.
+    """
+    limit = rule.max_gap + rule.seed_words
+
+    def gap(before: Match, after: Match) -> int:
+        steps = after.start - before.start, after.source_start - before.source_start
+        return max(steps) - before.count if min(steps) >= before.count else limit
+
+    parts = {}
+    for chain in found:
+        yield chain
+        cuts = [n for n, pair in enumerate(pairwise(chain), 1) if gap(*pair) >= limit]
+        parts |= {chain[low]: chain[low:high] for low, high in pairwise([0, *cuts, len(chain)])}
+
+    cells = defaultdict(list)
+    for head in parts:
+        cells[head.start // limit, head.source_start // limit].append(head)
+
+    def successors(last: Match) -> list[tuple[int, Match]]:
+        row, column = ((start + last.count) // limit for start in last[:2])
+        around = product((row, row + 1), (column, column + 1))
+        heads = (head for cell in around for head in cells.get(cell, ()) if head in parts)
+        return [(width, head) for head in heads if (width := gap(last, head)) < limit]
+
+    for head in sorted(parts):
+        if joined := parts.pop(head, None):
+            size = len(joined)
+            while near := successors(joined[-1]):
+                joined += parts.pop(min(near)[1])
+            if len(joined) > size:
+                yield joined
+
+
 def edit_distance(one: Sequence, other: Sequence) -> int:
     row = range(len(other) + 1)
     for item in one:

@@ -9,7 +9,7 @@ Words lie between ASCII white space, with A to Z in lower case, and are compared
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.execution import Store, scratch_tables, written
-from dockledger.llm.arrays import offsets_of, owners_of, ranges, runs_of, split
+from dockledger.llm.arrays import split
 from dockledger.llm.chaining import Matching, Passage, Source, Text
 from dockledger.llm.documents import (
     ids_and_texts,
@@ -61,7 +61,7 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
             partial(_seeds, matching),
             expected=total(members, F.col("size") / F.col("copies")),
         )
-        batches = _batches(texts, _pairs(store(seeds), matching, store), store)
+        batches = _batches(texts, _pairs(store(seeds), store), store)
         schema = ", ".join(f"{name} bigint" for name in _ALIGNED)
         aligned = batches.mapInArrow(partial(_align, matching), schema)
 
@@ -107,25 +107,16 @@ def _profile(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list
 
 
 def _seeds(matching: Matching, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every run of a shortest passage's length as an odd key, and minimizers as even ones."""
+    """Every run of a shortest passage's length, and every seed."""
     words = Words(texts, between_spaces)
-    runs, run_counts = words.windows(matching.min_words)
-    yield runs | 1, run_counts
+    yield words.windows(matching.min_words)
+    yield words.windows(matching.seed_words)
 
-    seeds, counts = words.windows(matching.seed_words)
-    windows = np.maximum(counts - matching.seed_window + 1, 0) * (run_counts > 0)
-    starts, owners = ranges(offsets_of(counts)[:-1], windows), owners_of(windows)
-    lowest = reduce(np.minimum, (seeds[shift:][starts] for shift in range(matching.seed_window)))
-    changes, _ = runs_of(lowest, owners)
-    yield lowest[changes] << 1, np.bincount(owners[changes], minlength=len(texts))
 
-
-def _pairs(seeds: DataFrame, matching: Matching, store: Store) -> DataFrame:
+def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
     firsts = store(seeds.groupBy("key").agg(F.min("doc_id").alias("source_doc_id")))
     later = seeds.join(firsts, "key").where(F.col("doc_id") != F.col("source_doc_id"))
-    weight = F.when(F.col("key").bitwiseAND(1) == 1, matching.min_seeds).otherwise(1)
-    evidence = later.groupBy("source_doc_id", "doc_id").agg(F.sum(weight).alias("seeds"))
-    return store(evidence.where(F.col("seeds") >= matching.min_seeds).drop("seeds"))
+    return store(later.select("source_doc_id", "doc_id").distinct())
 
 
 def _batches(texts: DataFrame, pairs: DataFrame, store: Store) -> DataFrame:
