@@ -1,8 +1,7 @@
 """Finding and removing passages that repeat across documents, verbatim or with edits.
 
-Seeds are joined across the corpus, and each document is paired only with the first holders of its
-seeds. A passage in a million documents thus gives a million pairs, not their square. Each pair is
-then aligned by ``chaining``.
+All seeds are joined across the corpus. ``stretches`` pairs the parts of documents that share them,
+and each pair is then aligned by ``chaining``.
 
 Words lie between ASCII white space, with A to Z in lower case, and are compared by 64-bit hashes.
 """
@@ -28,14 +27,14 @@ from dockledger.llm.documents import (
     with_first_copy,
     with_ids,
 )
-from dockledger.llm.packs import shared_keys
 from dockledger.llm.spans import edit_lists, edited, outermost, with_new_text
+from dockledger.llm.stretches import cover, shared_stretches
 from dockledger.llm.words import Words, between_spaces
 
-# A source is sent out once for about this many of the documents that are aligned with it.
+# A source is sent out once for about this many of the stretches that are aligned with it.
 PAIRS_PER_BATCH = 64
 
-_ALIGNED = ["doc_id", "source_doc_id", *Passage._fields, "start_char", "end_char"]
+_ALIGNED = ["stretch", "doc_id", "source_doc_id", *Passage._fields, "start_char", "end_char"]
 
 
 def repeated_passages(documents: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -56,14 +55,14 @@ def repeated_passages(documents: DataFrame, matching: Matching = Matching()) ->
         )
         members = with_first_copy(profiles.where(F.col("size") >= matching.min_words), store)
         copies = members.where(F.col("doc_id") != F.col("first_id"))
-        seeds = shared_keys(
-            with_ids(texts, copies, store, "anti"),
-            partial(_seeds, matching),
-            expected=total(members, F.col("size") / F.col("copies")),
-        )
-        batches = _batches(texts, _pairs(store(seeds), store), store)
+        words = total(members, F.col("size") / F.col("copies"))
+        stretches = shared_stretches(with_ids(texts, copies, store, "anti"), words, matching, store)
         schema = ", ".join(f"{name} bigint" for name in _ALIGNED)
-        aligned = batches.mapInArrow(partial(_align, matching), schema)
+
+        def align(pairs: DataFrame) -> DataFrame:
+            return _batches(stretches, pairs, store).mapInArrow(partial(_align, matching), schema)
+
+        aligned = cover(stretches, align, matching, store).drop("stretch")
 
         whole = copies.selectExpr(*"doc_id first_id 0 size 0 size 0 start_char end_char".split())
         best_first = ["edits", "source_doc_id", "source_start"]
@@ -106,37 +105,23 @@ def _profile(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list
     return words.counts, starts, ends, digests
 
 
-def _seeds(matching: Matching, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Every run of a shortest passage's length, and every seed."""
-    words = Words(texts, between_spaces)
-    yield words.windows(matching.min_words)
-    yield words.windows(matching.seed_words)
-
-
-def _pairs(seeds: DataFrame, store: Store) -> DataFrame:
-    firsts = store(seeds.groupBy("key").agg(F.min("doc_id").alias("source_doc_id")))
-    later = seeds.join(firsts, "key").where(F.col("doc_id") != F.col("source_doc_id"))
-    return store(later.select("source_doc_id", "doc_id").distinct())
-
-
-def _batches(texts: DataFrame, pairs: DataFrame, store: Store) -> DataFrame:
-    """Texts in batches, each of a source followed by some of the documents paired with it."""
+def _batches(stretches: DataFrame, pairs: DataFrame, store: Store) -> DataFrame:
+    """Stretches in batches, each of a source followed by some of those paired with it."""
     count = F.ceil(F.count("*") / PAIRS_PER_BATCH).alias("batches")
-    sources = store(pairs.groupBy("source_doc_id").agg(count))
+    sources = store(pairs.groupBy("source").agg(count))
     heads = sources.selectExpr(
-        "source_doc_id AS doc_id", "source_doc_id", "explode(sequence(0, batches - 1)) AS batch"
+        "source AS stretch", "source", "explode(sequence(0, batches - 1)) AS batch"
     )
-    followers = pairs.join(sources, "source_doc_id").selectExpr(
-        "doc_id", "source_doc_id", "pmod(xxhash64(doc_id), batches) AS batch"
+    followers = pairs.join(sources, "source").selectExpr(
+        "stretch", "source", "pmod(xxhash64(stretch), batches) AS batch"
     )
-    places = heads.union(followers)
-    filled = places.join(with_ids(texts, places.select("doc_id").distinct(), store), "doc_id")
-    batch = ["source_doc_id", "batch"]
-    return filled.repartition(*batch).sortWithinPartitions(*batch, "doc_id")
+    filled = heads.union(followers).join(stretches.drop("places", "keys"), "stretch")
+    tasks, batch = 2 * pairs.sparkSession.sparkContext.defaultParallelism, ["source", "batch"]
+    return filled.repartition(tasks, *batch).sortWithinPartitions(*batch, "stretch")
 
 
 def _align(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    source = None
+    head = source = None
     for chunk, texts in text_chunks(batches):
         words = Words(texts, between_spaces)
         hashed = map(
@@ -145,16 +130,17 @@ def _align(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             split(*words.windows(matching.seed_words)),
             split(*words.windows(matching.min_words)),
         )
-        pairs = zip(chunk["doc_id"].to_pylist(), chunk["source_doc_id"].to_pylist())
-        rows = []
-        for number, ((doc_id, source_id), text) in enumerate(zip(pairs, hashed)):
-            if doc_id == source_id:
-                source = Source(text, matching)
+        stretches, rows = chunk.drop_columns("text").to_pylist(), []
+        for number, (own, text) in enumerate(zip(stretches, hashed)):
+            if own["stretch"] == own["source"]:
+                head, source = own, Source(text, matching)
                 continue
+            ids = own["stretch"], own["doc_id"], head["doc_id"]
+            shifts = [own["first_word"]] * 2 + [head["first_word"]] * 2 + [0]
+            first, origin = words.firsts[number], words.origins[number] - own["first_char"]
             for passage in source.passages_in(text):
-                first, origin = words.firsts[number], words.origins[number]
                 start = words.starts[first + passage.start]
                 end = words.ends[first + passage.end - 1]
-                rows.append((doc_id, source_id, *passage, start - origin, end - origin))
+                rows.append((*ids, *np.add(passage, shifts), start - origin, end - origin))
         if rows:
             yield pa.record_batch(list(np.array(rows, np.int64).T), names=_ALIGNED)
