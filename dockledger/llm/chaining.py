@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from dockledger.llm.arrays import ranges, runs_of
+from dockledger.llm.arrays import ranges
 
 # What a chain loses for each word that it skips in either text. A matched word gains 1.
 GAP_COST = 0.25
@@ -18,19 +18,16 @@ GAP_COST = 0.25
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a repeated passage, and how hard to look for one.
+    """What counts as a repeated passage.
 
     A passage has at least ``min_words`` words, of which ``min_identity`` are unedited, and no
-    stretch of over ``max_gap`` words without a seed of ``seed_words`` equal words. A seed that the
-    source repeats is tried against ``seed_partners`` of its occurrences; verbatim passages are
-    found in any case.
+    stretch of over ``max_gap`` words without a seed of ``seed_words`` equal words.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     max_gap: int = 25
     seed_words: int = 5
-    seed_partners: int = 4
 
     def __post_init__(self):
         if not 0 < self.seed_words <= self.min_words:
@@ -38,11 +35,10 @@ class Matching:
 
 
 class Text(NamedTuple):
-    """Hashes of a text's words, of its seeds, and of its runs of a shortest passage's length."""
+    """Hashes of a text's words and of its seeds."""
 
     words: np.ndarray
     seeds: np.ndarray
-    runs: np.ndarray
 
 
 class Match(NamedTuple):
@@ -70,15 +66,20 @@ class Source:
 
     def __init__(self, text: Text, matching: Matching):
         self._words, self._matching = text.words, matching
-        self._seeds, self._runs = _Occurrences(text.seeds), _Occurrences(text.runs)
+        self._seeds = _Occurrences(text.seeds)
 
     def passages_in(self, text: Text) -> Iterator[Passage]:
-        rule = self._matching
-        more_seeds = rule.min_words - rule.seed_words
-        found = {*self._seeds.matches(text.seeds, rule.seed_partners)}
-        found |= {Match(*at, count + more_seeds) for *at, count in self._runs.matches(text.runs, 1)}
-        for chain in _bridged(chains(sorted(found), rule.seed_words), rule):
-            yield from self._align(text.words, chain)
+        """The passages of all chains, but for those that lie inside a better chain's passage."""
+        seed_words, reached = self._matching.seed_words, np.zeros(len(text.words), np.int64)
+        found = chains(sorted(self._seeds.matches(text.seeds)), seed_words)
+        for chain in _bridged(found, self._matching):
+            start, end = chain[0].start, chain[-1].start + chain[-1].count + seed_words - 1
+            if end - start < self._matching.min_words or end <= reached[start]:
+                continue
+            for passage in self._align(text.words, chain):
+                inside = reached[passage.start : passage.end]
+                np.maximum(inside, passage.end, out=inside)
+                yield passage
 
     def _align(self, words: np.ndarray, chain: Sequence[Match]) -> Iterator[Passage]:
         """Align the gaps of a chain, and cut it at the worst ones until its parts are passages."""
@@ -205,30 +206,37 @@ class _PrefixMaxima:
 
 
 class _Occurrences:
-    """Where each hash occurs in a source."""
+    """Where each hash occurs in a source, in order of the hash before it and of that after it."""
 
     def __init__(self, hashes: np.ndarray):
-        self._places = np.argsort(hashes, kind="stable")
-        self._hashes = hashes[self._places]
-
-    def matches(self, hashes: np.ndarray, partners: int) -> Iterator[Match]:
-        """Join another text's hashes with these, and merge neighbours on one diagonal.
-
-        The n-th occurrence of a hash meets the source's n-th and those just after it, going round,
-        which keeps the number of matches linear in the most repetitive text.
+        self._hashes, ranks = np.unique(hashes, return_inverse=True)
+        # Two further ranks: for what lies beyond the source's ends, and for what it does not have.
+        self._base = len(self._hashes) + 2
+        self._sides = []
+        for codes in self._with_neighbours(ranks, beyond=self._base - 2):
+            places = np.argsort(codes)
+            self._sides.append((places, codes[places]))
+
+    def matches(self, hashes: np.ndarray) -> Iterator[Match]:
+        """Every match with another text that cannot be extended along its diagonal.
+
+        A match begins and ends where equal hashes have unequal neighbours. Only those pairs are
+        listed, so the work follows the number of matches and not their length.
         """
-        low = self._hashes.searchsorted(hashes)
-        counts = self._hashes.searchsorted(hashes, side="right") - low
-        shared = counts.nonzero()[0]
-        if not len(shared):
-            return iter(())
-        shared = shared[low[shared].argsort(kind="stable")]
-        tries = np.minimum(counts[shared], partners)
-        turns = ranges(ranges(0, runs_of(low[shared])[1]), tries)
-        own = shared.repeat(tries)
-        source = self._places[low[own] + turns % counts[own]]
-
-        order = np.lexsort((own, source - own))
-        own, source = own[order], source[order]
-        starts, lengths = runs_of(source - own, own - np.arange(len(own)))
-        return map(Match, own[starts].tolist(), source[starts].tolist(), lengths.tolist())
+        ranks, absent = self._hashes.searchsorted(hashes), self._base - 1
+        known = self._hashes.searchsorted(hashes, side="right") > ranks
+        ranks, shared = np.where(known, ranks, absent), np.flatnonzero(known)
+        lowest, borders = ranks[shared] * self._base, []
+        for (places, codes), alike in zip(self._sides, self._with_neighbours(ranks, absent)):
+            lows = codes.searchsorted(np.concatenate((lowest, alike[shared] + 1)))
+            highs = codes.searchsorted(np.concatenate((alike[shared], lowest + self._base)))
+            own = np.concatenate((shared, shared)).repeat(highs - lows)
+            source = places[ranges(lows, highs - lows)]
+            order = np.lexsort((own, source - own))
+            borders.append((own[order], source[order]))
+        (starts, source_starts), (lasts, _) = borders
+        return map(Match, starts.tolist(), source_starts.tolist(), (lasts - starts + 1).tolist())
+
+    def _with_neighbours(self, ranks: np.ndarray, beyond: int) -> tuple[np.ndarray, np.ndarray]:
+        padded = np.concatenate(([beyond], ranks, [beyond]))
+        return ranks * self._base + padded[:-2], ranks * self._base + padded[2:]

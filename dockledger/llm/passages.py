@@ -124,12 +124,8 @@ def _align(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     head = source = None
     for chunk, texts in text_chunks(batches):
         words = Words(texts, between_spaces)
-        hashed = map(
-            Text,
-            split(words.hashes, words.counts),
-            split(*words.windows(matching.seed_words)),
-            split(*words.windows(matching.min_words)),
-        )
+        seeds = split(*words.windows(matching.seed_words))
+        hashed = map(Text, split(words.hashes, words.counts), seeds)
         stretches, rows = chunk.drop_columns("text").to_pylist(), []
         for number, (own, text) in enumerate(zip(stretches, hashed)):
             if own["stretch"] == own["source"]:
