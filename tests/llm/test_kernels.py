@@ -110,6 +110,38 @@ def test_the_first_chain_is_the_best_one():
         assert sorted(itertools.chain(*found)) == matches
 
 
+def test_the_edit_distance_by_bits_equals_that_by_the_table():
+    chance = random.Random(7)
+    for _ in range(500):
+        one, other = random_text(chance, "abc", 30), random_text(chance, "abc", 30)
+        assert chaining.edit_distance(one, other) == edit_distance(one, other)
+
+
+@pytest.mark.parametrize("identity", [0, 0.6, 0.8, 1])
+def test_sources_that_are_not_aligned_have_no_outermost_passage(identity):
+    chance, rule = random.Random(8), chaining.Matching(15, identity, max_gap=5, seed_words=3)
+
+    def stutter() -> chaining.Text:
+        runs = (f"{chance.choice('abcd')} " * chance.choice([1, 2, 5, 9, 22]) for _ in range(7))
+        words = Words(["".join(runs)], between_spaces)
+        return chaining.Text(words.hashes, words.windows(rule.seed_words)[0])
+
+    def outermost(found) -> list[tuple]:
+        kept = []
+        for row in sorted((p.start, -p.end, p.edits, n, p) for n, own in found for p in own):
+            if not kept or row[1] < kept[-1][1]:
+                kept.append(row)
+        return kept
+
+    sources, spared = [chaining.Source(stutter(), rule) for _ in range(30)], 0
+    for text in (stutter() for _ in range(30)):
+        every = [(n, list(source.passages_in(text))) for n, source in enumerate(sources)]
+        chosen = list(chaining.outer_passages(text, sources))
+        assert outermost(chosen) == outermost(every)
+        spared += len({n for n, own in every if own} - dict(chosen).keys())
+    assert spared > 50
+
+
 def test_automata_find_exactly_the_terms_within_the_allowed_edits():
     chance = random.Random(5)
     terms = sorted({random_text(chance, "abç", 10, 1) for _ in range(60)} | {"ab" * 30})

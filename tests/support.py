@@ -2,7 +2,10 @@
 
 import json
 import math
-from collections.abc import Iterable, Sequence
+import uuid
+from collections import Counter
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
 from pathlib import Path
@@ -11,7 +14,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.plans.duckdb_sql import over_cleaned_inputs
 from dockledger.sources.store import Version
@@ -104,6 +107,25 @@ def assert_equals_sql(result: DataFrame, statement: str, tables: str) -> None:
     assert_rows(result, rows)
 
 
+@contextmanager
+def measured(spark: SparkSession) -> Iterator[Counter]:
+    """The ``shuffled_rows``, ``shuffled_bytes`` and ``written_rows`` of a block, once it ends."""
+    work, context, group = Counter(), spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in filter(tracker.getStageInfo, {n for job in jobs for n in job.stageIds}):
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        work["shuffled_rows"] += stage.shuffleWriteRecords()
+        work["shuffled_bytes"] += stage.shuffleWriteBytes()
+        work["written_rows"] += stage.outputRecords()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, int | float | list | None)]
     numbers = [round(value, 6) for value in row if isinstance(value, int | float)]
