@@ -49,14 +49,14 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def written(frame: DataFrame) -> DataFrame:
+def written(frame: DataFrame, **options: str) -> DataFrame:
     """Like ``checkpointed``, but as a Parquet table that is removed when the application ends.
 
     Readers can then skip columns, and the planner sees the true size in place of an estimate,
     which in a loop of joins would otherwise grow with every pass.
     """
     location = fresh_location(frame.sparkSession, "scratch")
-    table = _as_table(frame, location)
+    table = _as_table(frame, location, **options)
     files = FileSystem(frame.sparkSession, location)
     files.hadoop.deleteOnExit(files.path(location))
     return table

@@ -9,23 +9,24 @@ Words lie between ASCII white space, with A to Z in lower case, and are compared
 """
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice, product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockledger.execution import Store, scratch_tables, written
 from dockledger.llm.arrays import mix, owners_of, ranges, runs_of
 from dockledger.llm.documents import ids_and_texts, one_per_id, text_chunks, total
-from dockledger.llm.ngram_counts import count_ngrams, extended, padded_tokens
+from dockledger.llm.ngram_counts import extended, longest_ngrams, padded_tokens, summed
 from dockledger.llm.packs import PACKS, packed, shard_count, unpacked
+from dockledger.llm.smoothing import CENSUS, WEIGHT_UNIT, Smoothing, census_of, questions_of
 from dockledger.llm.words import Words, between_spaces
 
 # A text's n-grams take several times its space. They are shuffled in passes, one after the other,
@@ -38,12 +39,14 @@ BYTES_PER_WORD = 6
 # The weights of this many of the corpus's commonest n-grams are broadcast; the rest are joined.
 COMMON_NGRAMS = 1 << 18
 
-# Weights are whole multiples of this many nats, so that their sums are the same in any order.
-WEIGHT_UNIT = 2.0**-24
-
 # The discounts for counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_WEIGHTS = "key bigint, weight bigint"
+_SUMS = "doc_id bigint, words bigint, weight bigint"
+# The model is packed this many Arrow batches at a time, lest each pack hold only a few n-grams.
+_BATCHES_PER_PACK = 64
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -65,12 +68,28 @@ def train(trusted: DataFrame, order: int = 3, prune_singletons: bool = False) ->
     if order < 1:
         raise ValueError("order must be at least 1")
     texts, min_uses = trusted.select("text"), 1 + prune_singletons
-    words, passes = _size(texts, TRAINING_PASSES)
-    shards = shard_count(order * words / passes)
+    ngrams = order * _word_count(texts)
+    passes = _passes(ngrams, TRAINING_PASSES)
+    shards, fewer = passes * shard_count(ngrams / passes), math.ceil(passes / 2)
+
+    def share(packs: DataFrame, part: int, parts: int) -> DataFrame:
+        return packs.where(F.col("shard") % parts == part)
+
     with scratch_tables(trusted.sparkSession) as store:
-        counted = (count_ngrams(texts, order, min_uses, shards, n, passes) for n in range(passes))
-        parts = [store(part, compression="zstd") for part in counted]
-        return _estimate(reduce(DataFrame.union, parts), order, min_uses, store)
+        with scratch_tables(trusted.sparkSession) as briefly:
+            ask = partial(questions_of, order=order, min_uses=min_uses, shards=shards)
+            counted = (longest_ngrams(texts, order, shards, n, fewer) for n in range(fewer))
+            questions = _by_shard(counted, ask, PACKS, briefly)
+            rule = _estimate(questions, order, min_uses)
+            asked = (share(questions, n, fewer) for n in range(fewer))
+            answers = _by_shard(asked, rule.answers, PACKS, store)
+        # The n-grams are made again, since a table of them would be as large as the model.
+        answered = (
+            longest_ngrams(texts, order, shards, n, passes).union(share(answers, n, passes))
+            for n in range(passes)
+        )
+        weights = _by_shard(answered, partial(rule.weights, shards=shards), _WEIGHTS, written)
+    return LanguageModel(weights, order, math.log(rule.unknown))
 
 
 def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -80,27 +99,28 @@ def perplexities(documents: DataFrame, model: LanguageModel) -> DataFrame:
     and rows that repeat an id are one document with the greatest of their texts.
     """
     spark, texts = documents.sparkSession, one_per_id(ids_and_texts(documents))
-    words, passes = _size(texts, SCORING_PASSES)
-    shards = shard_count(model.order * words / passes + model.weights.count())
+    words = _word_count(texts)
+    # A pass takes one group of the texts and one slice of the keys, and so a part of either side.
+    passes = _passes(words, SCORING_PASSES)
+    slices = math.ceil(math.sqrt(passes))
+    groups = math.ceil(passes / slices)
+    shards = shard_count((model.order * words / groups + model.weights.count()) / slices)
     common = spark.sparkContext.broadcast(_common_weights(texts, model))
 
-    def pack_model(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-            yield packed("model", keys % shards, [keys, weights])
-
     with scratch_tables(spark) as store:
         sums = []
-        for part in range(passes):
-            share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(passes)) == part)
-            requests = share.mapInArrow(partial(_requests, model.order, common, shards), PACKS)
-            packs = requests.union(model.weights.mapInArrow(pack_model, PACKS)).groupBy("shard")
+        for group, part in product(range(groups), range(slices)):
+            share = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(groups)) == group)
+            ask = partial(_requests, model.order, common, shards, part, slices)
+            weights = model.weights.where(F.pmod(F.shiftright("key", 48), F.lit(slices)) == part)
+            stored = weights.mapInArrow(partial(_pack_model, shards), PACKS)
+            packs = share.mapInArrow(ask, PACKS).union(stored).groupBy("shard")
             answers = packs.applyInArrow(lambda own: _join_shard(own, shards), PACKS)
-            layout = "doc_id bigint, words bigint, weight bigint"
-            sums.append(store(answers.groupBy("shard").applyInArrow(_sum_answers, layout)))
+            sums.append(store(answers.groupBy("shard").applyInArrow(_sum_answers, _SUMS)))
         per_token = WEIGHT_UNIT * F.col("weight") / (F.col("words") + 1) + model.unknown
         perplexity = F.when(F.col("words") > 0, F.exp(-per_token)).alias("perplexity")
-        scored = reduce(DataFrame.union, sums)
+        by_document = reduce(DataFrame.union, sums).groupBy("doc_id")
+        scored = by_document.agg(*(F.sum(name).alias(name) for name in ("words", "weight")))
         return written(scored.select("doc_id", F.col("words").alias("n_words"), perplexity))
 
 
@@ -114,71 +134,40 @@ def discounts(types: Mapping[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else FALLBACK_DISCOUNTS
 
 
-def _size(texts: DataFrame, most_passes: int) -> tuple[float, int]:
-    words = total(texts, F.octet_length("text")) / BYTES_PER_WORD
-    return words, min(most_passes, int(words // PASS_WORDS) + 1)
+def _word_count(texts: DataFrame) -> float:
+    return total(texts, F.octet_length("text")) / BYTES_PER_WORD
 
 
-def _estimate(counted: DataFrame, order: int, min_uses: int, store: Store) -> LanguageModel:
-    length, count = F.col("length"), F.col("count")
+def _passes(entries: float, most: int) -> int:
+    return min(most, int(entries // PASS_WORDS) + 1)
+
+
+def _by_shard(
+    parts: Iterable[DataFrame], step: Callable[[pa.Table], pa.Table], layout: str, store: Store
+) -> DataFrame:
+    """Apply a step to the packs of each shard. One part is stored before the next is shuffled."""
+    results = (part.groupBy("shard").applyInArrow(lambda own: step(own), layout) for part in parts)
+    return reduce(DataFrame.union, (store(each, compression="zstd") for each in results))
+
+
+def _estimate(questions: DataFrame, order: int, min_uses: int) -> Smoothing:
+    """The discounts and the probability of an unknown word, from a census of all n-grams."""
+    by_shard = questions.where(F.col("kind").isin("word", "census")).groupBy("shard")
+    layout = ", ".join(f"{name} bigint" for name in CENSUS)
     census = (
-        counted.where(count > 0)
-        .withColumns({"band": F.least(count, F.lit(5)), "kept": F.col("uses") >= min_uses})
+        by_shard.applyInArrow(lambda own: census_of(own, min_uses), layout)
         .groupBy("length", "band", "kept")
-        .agg(F.sum("types").alias("types"), F.sum(count * F.col("types")).alias("mass"))
+        .agg(F.sum("types").alias("types"), F.sum("mass").alias("mass"))
         .toPandas()
     )
     types = census.groupby(["length", "band"]).types.sum()
-    by_length = [[0.0, *map(float, discounts(types.get(n, {})))] for n in range(order + 1)]
+    by_length = np.array([[0, *discounts(types.get(n, {}))] for n in range(order + 1)])
     words = census[census.length == 1]
     word_total = int(words.mass.sum()) or 1
     word_discounts = np.take(by_length[1], words.band.clip(upper=3).to_numpy(int))
     claimed = ((words.mass - words.types * word_discounts) * words.kept).sum()
     unknown = float((1 - claimed / word_total) / (words.types.sum() + 1))
-
-    discount = F.lit(by_length)[length][F.least(count, F.lit(3))]
-    grams = counted.where(F.col("uses") >= min_uses).withColumn("mass", count - discount)
-    levels = []
-    for n in range(1, order + 1):
-        level = grams.where(length == n)
-        if levels:
-            contexts = levels[-1].selectExpr("key AS context", "total", "backoff")
-            suffixes = levels[-1].selectExpr("key AS suffix", "probability")
-            level = level.join(contexts, "context").join(suffixes, "suffix")
-            own, inherited = F.col("mass") / F.col("total"), F.col("backoff") * F.col("probability")
-        else:
-            own, inherited = F.col("mass") / word_total, F.lit(unknown)
-        level = level.select(
-            "key",
-            "uses",
-            (own + inherited).cast("float").alias("probability"),
-            _in_units(F.log1p(own / inherited)).alias("weight"),
-        )
-        if n < order:
-            level = _as_contexts(level, grams.where((length == n + 1) & (count > 0)))
-        levels.append(store(level, compression="zstd"))
-    weights = reduce(DataFrame.union, (each.select("key", "weight") for each in levels))
-    return LanguageModel(written(weights), order, math.log(unknown))
-
-
-def _as_contexts(level: DataFrame, longer: DataFrame) -> DataFrame:
-    """Add each n-gram's ``total`` count of continuations and its ``backoff`` factor.
-
-    Each use of a context is followed by one token. The counts of its continuations therefore add up
-    to its uses, less those that a continuation count merges. A singleton merges none, so the total
-    is exact even if singletons are not at hand.
-    """
-    following = longer.groupBy(F.col("context").alias("key")).agg(
-        F.sum(F.col("uses") - F.col("count")).alias("merged"), F.sum("mass").alias("claimed")
-    )
-    contexts = level.join(following, "key", "left").withColumn("total", F.expr("uses - merged"))
-    backoff = F.coalesce(1 - F.col("claimed") / F.col("total"), F.lit(1.0)).cast("float")
-    weight = (F.col("weight") + _in_units(F.log(backoff))).alias("weight")
-    return contexts.select("key", "probability", "total", backoff.alias("backoff"), weight)
-
-
-def _in_units(nats: Column) -> Column:
-    return F.rint(nats / WEIGHT_UNIT).cast("bigint")
+    return Smoothing(order, min_uses, by_length, word_total, unknown)
 
 
 def _ngrams(words: Words, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -207,24 +196,40 @@ def _common_weights(texts: DataFrame, model: LanguageModel) -> pd.Series:
     counts = texts.mapInArrow(partial(frequent, model.order), "key bigint, uses bigint")
     ranked = counts.groupBy("key").agg(F.sum("uses").alias("uses")).orderBy(F.desc("uses"), "key")
     commonest = written(ranked.limit(COMMON_NGRAMS).select("key"))
-    keys, weights = commonest.join(model.weights, "key", "left").fillna(0).toArrow().columns
-    return pd.Series(weights.to_numpy(), keys.to_numpy())
+    known = model.weights.join(F.broadcast(commonest), "key", "semi")
+    keys, weights = (column.to_numpy() for column in known.toArrow().columns)
+    return pd.Series(weights, keys).reindex(commonest.toArrow()["key"].to_numpy(), fill_value=0)
+
+
+def _pack_model(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, _BATCHES_PER_PACK)):
+        keys, weights = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        yield packed("model", keys % shards, [keys, weights])
 
 
 def _requests(
-    order: int, common: Broadcast, shards: int, batches: Iterable[pa.RecordBatch]
+    order: int,
+    common: Broadcast,
+    shards: int,
+    part: int,
+    slices: int,
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Sum the common n-grams of each text at once, and send the others to their shards."""
+    """Of one slice of n-grams, sum each text's common ones, and send the others to their shards."""
     index, weights = common.value.index, np.append(common.value.to_numpy(), 0)
+    in_slice = np.arange(1 << 16).astype(np.int16) % slices == part
     for chunk, texts in text_chunks(batches):
         ids, words = chunk["doc_id"].to_numpy(), Words(texts, between_spaces)
-        sums = np.zeros(len(ids), np.int64)
-        for keys, owners in _ngrams(words, order):
-            places = index.get_indexer(keys)
-            np.add.at(sums, owners, weights[places])
-            keys, owners = keys[places < 0], owners[places < 0]
-            yield packed("request", keys % shards, [keys, ids[owners]])
-        yield packed("sum", mix(ids) % shards, [ids, words.counts, sums])
+        by_length, (owners, *_) = zip(*_ngrams(words, order))
+        keys = np.stack(by_length, axis=1).ravel()
+        chosen = in_slice.take(keys >> 48).nonzero()[0]
+        keys, owners = keys[chosen], owners[chosen // order]
+        places, sums = index.get_indexer(keys), np.zeros(len(ids), np.int64)
+        np.add.at(sums, owners, weights[places])
+        rare = (places < 0).nonzero()[0]
+        keys = keys[rare]
+        yield packed("request", keys % shards, [keys, ids[owners[rare]]])
+        yield packed("sum", mix(ids) % shards, [ids, words.counts * (part == 0), sums])
 
 
 def _join_shard(packs: pa.Table, shards: int) -> pa.Table:
@@ -232,11 +237,10 @@ def _join_shard(packs: pa.Table, shards: int) -> pa.Table:
     stored, weights = unpacked(packs, "model", 2)
     keys, askers = unpacked(packs, "request", 2)
     places = pd.Index(stored).get_indexer(keys)
-    sums = pd.Series(weights[places[places >= 0]]).groupby(askers[places >= 0]).sum()
-    ids = sums.index.to_numpy()
-    answers = packed("sum", mix(ids) % shards, [ids, np.zeros_like(ids), sums.to_numpy()])
-    passed_on = packs.filter(pc.equal(packs["kind"], "sum"))
-    return pa.Table.from_batches([answers, *passed_on.to_batches()])
+    found = (places >= 0).nonzero()[0]
+    _, ids, sums = summed(askers[found], weights[places[found]])
+    answers = np.hstack([[ids, np.zeros_like(ids), sums], unpacked(packs, "sum", 3)])
+    return pa.table(packed("sum", mix(answers[0]) % shards, answers))
 
 
 def _sum_answers(packs: pa.Table) -> pa.Table:

@@ -1,18 +1,17 @@
 """Counting the word n-grams of a corpus, with the continuation counts that Kneser-Ney needs.
 
-A text is padded with ``order`` start marks and one end mark. The longest n-grams are summed in
-shards by their hash. Each distinct one then counts once towards its suffix, and so on down to
-single words. Every sum is first taken within a chunk or shard, so no n-gram is hot, however common
-it is.
+A text is padded with ``order`` start marks and one end mark. Only the longest n-grams are shuffled,
+summed within each chunk first, to the shard of their last two tokens. That shard derives all their
+suffixes, so its counts are complete for every length but that of single words.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from dockledger.llm.arrays import MULTIPLIER, mix, offsets_of, ranges
@@ -22,7 +21,20 @@ from dockledger.llm.words import Words, between_spaces
 
 START, END = 1, 2
 
-_COLUMNS = ("length", "key", "context", "suffix", "count", "uses", "types")
+
+class Level(NamedTuple):
+    """A shard's distinct n-grams of one length, with one row of ``grams`` for each token.
+
+    An n-gram's count is its number of ``uses`` at full length, and otherwise the number of
+    different tokens before it. One that ends in a start mark has count 0. ``suffixes`` says for
+    each n-gram of the next longer level which of these it ends in.
+    """
+
+    suffixes: np.ndarray
+    keys: np.ndarray
+    grams: np.ndarray
+    counts: np.ndarray
+    uses: np.ndarray
 
 
 def padded_tokens(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -39,71 +51,50 @@ def extended(keys: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
     return mix(keys * MULTIPLIER + tokens)
 
 
-def count_ngrams(
-    texts: DataFrame, order: int, min_uses: int, shards: int, part: int, parts: int
-) -> DataFrame:
-    """The n-grams of up to ``order`` tokens whose last token falls into one of several parts.
+def longest_ngrams(texts: DataFrame, order: int, shards: int, part: int, parts: int) -> DataFrame:
+    """Packs of the n-grams of ``order`` tokens and their uses, for one part of the shards."""
 
-    A row has the n-gram's ``length``, its ``key`` and those of its ``context`` and ``suffix``, how
-    many ``uses`` it has, and its ``count``: its uses at full length, and otherwise the number of
-    different tokens before it. One that ends in a start mark has count 0. Those with fewer than
-    ``min_uses`` are only tallied, in rows that stand for as many ``types`` with that count.
-    """
-
-    def longest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in text_chunks(batches):
             words = Words(chunk, between_spaces)
             tokens, origins = padded_tokens(words, order)
             starts = ranges(origins, np.where(words.counts > 0, words.counts + 2, 0))
-            starts = starts[tokens[starts + order - 1] % parts == part]
             grams = tokens[starts + np.arange(order)[:, None]]
-            yield _to_sum(*_summed(grams, grams[-1] != START, np.ones(len(starts))), shards)
+            grams = grams.compress(homes(grams, shards) % parts == part, axis=1)
+            kinds, _, grams = distinct(grams)
+            yield packed("ngram", homes(grams, shards), [*grams, np.bincount(kinds)])
 
-    def finish(packs: DataFrame, length: int) -> DataFrame:
-        by_shard = packs.groupBy("shard")
-        return by_shard.applyInArrow(lambda own: _sum_shard(length, min_uses, shards, own), PACKS)
+    return texts.mapInArrow(deal, PACKS)
 
-    def finish_words(packs: pa.Table) -> pa.Table:
-        finished = unpacked(_sum_shard(1, min_uses, shards, packs), "finished", len(_COLUMNS))
-        return pa.table(list(finished), names=_COLUMNS)
 
-    # The last step also unpacks, since a second function in its task would need a second worker.
-    packs = reduce(finish, range(order, 1, -1), texts.mapInArrow(longest, PACKS))
-    layout = ", ".join(f"{name} bigint" for name in _COLUMNS)
-    return packs.groupBy("shard").applyInArrow(finish_words, layout)
+def levels_of(packs: pa.Table, order: int) -> list[Level]:
+    """The n-grams of one shard of ``longest_ngrams`` and their suffixes, from single words up."""
+    entries, levels = unpacked(packs, "ngram", order + 1), []
+    grams, counts, uses = entries[:-1], entries[-1] * (entries[-2] != START), entries[-1]
+    for _ in range(order):
+        levels.append(level := Level(*distinct(grams, counts, uses)))
+        grams, counts, uses = level.grams[1:], level.counts > 0, level.uses
+    return levels[::-1]
 
 
-def _keys(grams: np.ndarray) -> np.ndarray:
-    return reduce(extended, grams, np.zeros(grams.shape[1], np.int64))
+def homes(grams: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that each n-gram belongs to."""
+    return _keys(grams[-2:]) % shards
 
 
-def _summed(grams: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The key and tokens of each distinct n-gram, followed by the sums of its amounts."""
-    kinds, keys = pd.factorize(_keys(grams))
+def distinct(grams: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Like ``summed``, for n-grams. The tokens of the distinct ones follow their keys."""
+    kinds, keys, *sums = summed(_keys(grams), *amounts)
     examples = np.empty(len(keys), np.int64)
     examples[kinds] = np.arange(len(kinds))
-    sums = (np.bincount(kinds, each).astype(np.int64) for each in amounts)
-    return keys, grams[:, examples], *sums
-
-
-def _to_sum(
-    keys: np.ndarray, grams: np.ndarray, counts: np.ndarray, uses: np.ndarray, shards: int
-) -> pa.RecordBatch:
-    return packed("partial", keys % shards, [*grams, counts, uses])
-
-
-def _sum_shard(length: int, min_uses: int, shards: int, packs: pa.Table) -> pa.Table:
-    """Finish the n-grams of one length, pass longer ones on, and start on their suffixes."""
-    entries = unpacked(packs, "partial", length + 2)
-    keys, grams, counts, uses = _summed(entries[:length], *entries[length:])
-    kept = uses >= min_uses
-    rare, ones = np.count_nonzero(counts[~kept]), np.ones(kept.sum(), np.int64)
-    parents = _keys(grams[:-1, kept]), _keys(grams[1:, kept])
-    rows = np.stack([length * ones, keys[kept], *parents, counts[kept], uses[kept], ones])
-    rows = np.column_stack([rows, [length, 0, 0, 0, 1, 1, rare]]) if rare else rows
-
-    result = packs.filter(pc.equal(packs["kind"], "finished")).to_batches()
-    result.append(packed("finished", np.full(rows.shape[1], packs["shard"][0].as_py()), rows))
-    if length > 1:
-        result.append(_to_sum(*_summed(grams[1:], counts > 0, uses), shards))
-    return pa.Table.from_batches(result)
+    return kinds, keys, grams.take(examples, axis=1), *sums
+
+
+def summed(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each key which distinct one it is, then those, and then the sums of their amounts."""
+    kinds, keys = pd.factorize(keys)
+    return kinds, keys, *(np.bincount(kinds, each).astype(np.int64) for each in amounts)
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    return reduce(extended, grams, np.zeros(grams.shape[1], np.int64))

@@ -11,8 +11,8 @@ from dockledger.llm import kneser_ney, packs
 from dockledger.llm.jobs import perplexity_quality
 from dockledger.llm.quality import quality_scores, trusted_texts
 from dockledger.llm.tables import DOCUMENTS, LABELS
-from tests.llm.support import documents, read_table
-from tests.support import assert_rows
+from tests.llm.support import documents, prose, read_table
+from tests.support import assert_rows, measured
 
 
 class TextbookModel:
@@ -121,3 +121,10 @@ def test_the_job_uses_ngrams_that_were_seen_once(spark, tmp_path):
     found = perplexity_quality(spark, str(tmp_path)).orderBy("doc_id").collect()
     expected = list(map(TextbookModel(trusted, order=3, min_uses=1).perplexity, texts))
     assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-6)
+
+
+def test_training_and_scoring_shuffle_packs_and_not_a_row_for_each_ngram(spark):
+    texts = documents(spark, [(n, " ".join(prose(2_000, n))) for n in range(20)])
+    with measured(spark) as work:
+        assert kneser_ney.perplexities(texts, kneser_ney.train(texts)).count() == 20
+    assert work["shuffled_rows"] < 2_000
