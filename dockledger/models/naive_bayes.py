@@ -7,15 +7,20 @@ a fixed vector nor collected: training is one aggregation and scoring is one joi
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from dockledger.errors import InputError
-from dockledger.execution import join_group_facts, written
+from dockledger.execution import broadcast_if_small, join_group_facts, written
 
 # A feature's label shares are blended with this many average examples.
 SMOOTHING = 2.0
 
+# At most this many counts are broadcast: those of the features that give the most rows in a join.
+BROADCAST_COUNTS = 50_000
+# A task sums the evidence for about this many pairs of an example and a label.
+SCORES_PER_TASK = 1_000_000
+
 _FEATURE = ["field", "value"]
 # While training, every example has one feature of this field, which thus counts the labels.
 _EVERY_EXAMPLE = "*"
@@ -79,10 +84,12 @@ class NaiveBayes:
         code = F.xxhash64("label").alias("code")
         gain = F.log1p(F.col("together") / F.col("prior") / SMOOTHING).alias("gain")
         strength = (share / F.sqrt("text_count")).alias("strength")
-        rows = _feature_rows(examples).select(*key, *_FEATURE, strength).repartition(*key)
+        rows = _feature_rows(examples).select(*key, *_FEATURE, strength)
+        names = written(self.counts.where(F.col("field") == _EVERY_EXAMPLE).select(code, "label"))
+        tasks = examples.count() * names.count() // SCORES_PER_TASK
         gained = F.least(F.sum(F.col("strength") * F.col("gain")), F.lit(_LARGEST_EXPONENT))
         scored = (
-            rows.join(self.counts.select(*_FEATURE, code, "prior", gain), _FEATURE)
+            _with_labels(rows, self.counts.select("*", code, gain), key, tasks)
             .groupBy(*key, "code", "prior")
             .agg((F.col("prior") * F.exp(gained)).alias("odds"))
             .groupBy(key)
@@ -93,10 +100,9 @@ class NaiveBayes:
             )
         )
 
-        names = self.counts.where(F.col("field") == _EVERY_EXAMPLE).select(code, "label")
         asked = examples.select(*key, *keep).distinct()
         best = F.greatest("best", F.lit(prior))
-        return asked.join(scored.join(names, "code"), key, "left").select(
+        return asked.join(scored.join(broadcast_if_small(names), "code"), key, "left").select(
             *asked.columns,
             F.when(F.col("best") > prior, F.col("label")).otherwise(name).alias("prediction"),
             F.least(best / (1 + F.zeroifnull("added")), F.lit(1.0)).alias("confidence"),
@@ -114,6 +120,31 @@ class NaiveBayes:
         return rows.join(self.counts, [*_FEATURE, "label"]).withColumn("lift", lift)
 
 
+def _with_labels(rows: DataFrame, counts: DataFrame, key: list[str], tasks: int) -> DataFrame:
+    """Feature rows with the ``code``, ``prior`` and ``gain`` of each label, partitioned by ``key``.
+
+    A common feature was seen with nearly every label. Its rows are multiplied only after the last
+    shuffle, by a broadcast. The many rare features have few labels, and are joined before it.
+    """
+    evidence, cores = ["code", "prior", "gain"], rows.sparkSession.sparkContext.defaultParallelism
+    labels, tasks = counts.select(*_FEATURE, *evidence), max(tasks, cores)
+    if counts.count() <= BROADCAST_COUNTS:
+        return rows.repartition(tasks, *key).join(F.broadcast(labels), _FEATURE)
+
+    costliest = [F.desc("cost"), *_FEATURE]
+    sizes = counts.groupBy(_FEATURE).agg(F.count("*").alias("size"), F.sum("total").alias("cost"))
+    top = sizes.orderBy(costliest).limit(BROADCAST_COUNTS)
+    fits = F.sum("size").over(Window.orderBy(costliest)) <= BROADCAST_COUNTS
+    common = F.broadcast(written(top.withColumn("fits", fits).where("fits").select(_FEATURE)))
+
+    rare = rows.join(common, _FEATURE, "anti").join(labels, _FEATURE)
+    rare = rare.select(*key, "strength", F.struct(evidence).alias("early"))
+    dealt = rows.join(common, _FEATURE, "semi").unionByName(rare, allowMissingColumns=True)
+    late = labels.join(common, _FEATURE, "semi").select(*_FEATURE, F.struct(evidence).alias("late"))
+    joined = dealt.repartition(tasks, *key).join(F.broadcast(late), _FEATURE, "left")
+    return joined.withColumns({name: F.coalesce("early", "late")[name] for name in evidence})
+
+
 def _feature_rows(examples: DataFrame) -> DataFrame:
     fields = examples.select("*", F.inline("features")).withColumn("text_count", F.size("texts"))
     return fields.withColumn("value", F.explode("texts")).where(F.col("value").isNotNull())
