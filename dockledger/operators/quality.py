@@ -10,7 +10,13 @@ from dockledger.functions.dates import OTHER_DATE_FORMS, coerce_date, first_date
 from dockledger.functions.numbers import coerce_number, plain_number
 from dockledger.functions.text import clean_text, strip
 from dockledger.operators.ranking import first_rows, order_statistics
-from dockledger.operators.records import LINE_ID, exclude_placeholders, first_lines, is_blank
+from dockledger.operators.records import (
+    LINE_ID,
+    cell_columns,
+    exclude_placeholders,
+    first_lines,
+    is_blank,
+)
 
 POUNDS_PER_KILOGRAM = 2.20462
 _AMOUNT = r"-?\d+(?:\.\d+)?"
@@ -33,17 +39,21 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
     """Every line that yields no record, with its raw cells and the first ``reason`` that applies.
 
     Lines meet the first lines on their own ids and not on their cells, so a row with millions of
-    copies is no hot key.
+    copies is no hot key. They meet 64 neighbours at a time, which compress well together, and the
+    first lines among those are the bits of one number.
     """
-    firsts = first_lines(lines).select(*LINE_ID, F.lit(True).alias("is_first"))
-    marked = lines.distinct().join(firsts, list(LINE_ID), "left")
+    block, bit = F.shiftright("row_no", 6), F.expr("shiftleft(1L, int(row_no & 63))")
+    blocks = first_lines(lines).groupBy("delivery_id", block.alias("_block"))
+    firsts = blocks.agg(F.bit_or(bit).alias("_firsts")).hint("shuffle_hash")
+    marked = lines.withColumn("_block", block).join(firsts, ["delivery_id", "_block"], "left")
     reason = (
         F.when(is_blank(lines), "blank")
-        .when(F.col("is_first").isNull(), "duplicate")
+        .when(F.zeroifnull(bit.bitwiseAND(F.col("_firsts"))) == 0, "duplicate")
         .when(clean_text("service_date", missing="") == "", "missing_date")
         .when(coerce_date("service_date").isNull(), "bad_date")
     )
-    return marked.withColumn("reason", reason).dropna(subset="reason").drop("is_first")
+    judged = marked.select(*LINE_ID, "_block", *cell_columns(lines), reason.alias("reason"))
+    return judged.dropna(subset="reason").distinct().drop("_block")
 
 
 def redated_lines(lines: DataFrame, forms: Sequence[str] = OTHER_DATE_FORMS) -> DataFrame:
