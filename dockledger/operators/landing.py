@@ -50,7 +50,7 @@ def landed_tables(files: DataFrame, manifests: DataFrame, logs: DataFrame) -> di
     delivery_id = F.col("file_no").alias("delivery_id")
     named = name_cells(data_rows(loaded.join(files, "file_path")), "file_no", "row_no")
     tables = {
-        MANIFEST_ROWS.name: named.select(delivery_id, "row_no", *_as_columns()),
+        MANIFEST_ROWS.name: named.select(delivery_id, "row_no", *as_columns()),
         DELIVERIES.name: files.join(loaded, "file_path", "semi").select(
             delivery_id, "file_path", "landed_at", F.lit(False).alias("removed")
         ),
@@ -113,6 +113,15 @@ def as_named_cells(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, *required, extras.alias("extras"))
 
 
+def as_usual_cells(lines: DataFrame) -> DataFrame:
+    """The cells of landed lines under the names of ``as_columns``, whatever columns they have."""
+    usual = [*MANIFEST_ROWS.required, *USUAL_EXTRAS]
+    if set(cell_columns(lines)) != set(usual):
+        return as_named_cells(lines).select(as_columns())
+    no_extras = F.lit(None).cast("array<struct<name:string,cell:string>>").alias("extras")
+    return lines.select(*(F.col(name).cast("string") for name in usual), no_extras)
+
+
 def _entries(cells: Mapping[str, Column]) -> Column:
     entries = [
         F.when(cell.isNotNull(), F.struct(F.lit(name).alias("name"), cell.alias("cell")))
@@ -121,7 +130,7 @@ def _entries(cells: Mapping[str, Column]) -> Column:
     return F.array_compact(F.array(*entries).cast("array<struct<name:string,cell:string>>"))
 
 
-def _as_columns() -> list[Column]:
+def as_columns() -> list[Column]:
     """The cells of a row of ``name_cells`` as the columns of a landed line."""
     usual = {column: SHEET_NAMES.get(column, column) for column in USUAL_EXTRAS}
     by_name = F.map_from_entries("extras")

@@ -18,7 +18,8 @@ from dockledger.operators.workbooks import LOADED, REJECTED
 from dockledger.sources.tables import MANIFEST_ROWS, SHEET_HEADERS, SHEET_ROWS
 from dockledger.sources.workbooks import UNREADABLE, data_rows, sheet_outcomes
 
-_ROWS = ", ".join(f"{name} string" for name in headers.REQUIRED_COLUMNS)
+_CELLS = (*MANIFEST_ROWS.required, *landing.USUAL_EXTRAS)
+_ROWS = ", ".join(f"{name} string" for name in _CELLS)
 _ROWS += ", extras array<struct<name:string,cell:string>>"
 
 # How Spark says that a file is damaged. Any other failure is the cluster's, and stops the run.
@@ -26,7 +27,7 @@ _DAMAGED_FILE = "FAILED_READ_FILE|CANNOT_READ_FILE_FOOTER"
 
 
 class Loaded(NamedTuple):
-    """A feed's rows as ``name_cells`` gives them, a report by source, and its column census."""
+    """A feed's rows in the columns of landed lines, a report by source, and its column census."""
 
     rows: DataFrame
     report: DataFrame
@@ -35,7 +36,7 @@ class Loaded(NamedTuple):
 
 def landed_feed(spark: SparkSession, tables: str) -> Loaded:
     lines = MANIFEST_ROWS.read(spark, tables, required=())
-    rows = written(landing.as_named_cells(lines))
+    rows = written(landing.as_usual_cells(lines))
     names = F.lit(list(landing.sheet_columns(lines))).cast("array<string>")
     census = spark.range(1, numPartitions=1).select(F.explode(names), F.lit(1))
     report = rows.agg(F.lit(MANIFEST_ROWS.path(tables)), F.lit(LOADED), F.count("*"), F.lit(None))
@@ -44,7 +45,8 @@ def landed_feed(spark: SparkSession, tables: str) -> Loaded:
 
 def sheet_feed(spark: SparkSession, tables: str) -> Loaded:
     layouts = checkpointed(headers.with_layout(SHEET_HEADERS.read(spark, tables)))
-    rows = written(sheets.combine_sheets(layouts, SHEET_ROWS.read(spark, tables), "sheet_id"))
+    named = sheets.combine_sheets(layouts, SHEET_ROWS.read(spark, tables), "sheet_id")
+    rows = written(named.select("sheet_id", *landing.as_columns()))
     rejected = F.col("layout.rejected")
     report = layouts.join(rows.groupBy("sheet_id").count(), "sheet_id", "left").select(
         F.concat_ws("#", "file_path", "sheet_id"),
@@ -61,7 +63,7 @@ def workbook_feed(files: DataFrame) -> Loaded:
     loaded = workbooks.skip_bad_sources(blocks)
     report = workbooks.load_outcomes(blocks).drop("missing_columns")
     census = headers.column_census(sheet_outcomes(loaded))
-    return Loaded(sheets.name_cells(data_rows(loaded)), report, census)
+    return Loaded(sheets.name_cells(data_rows(loaded)).select(landing.as_columns()), report, census)
 
 
 def attempt(
@@ -85,10 +87,10 @@ def combined(feeds: Mapping[str, Loaded]) -> Loaded:
         reduce(DataFrame.union, (part.select(F.lit(name), "*") for name, part in zip(names, parts)))
         for parts in zip(*map(feeds.get, names))
     )
-    cells = [*headers.REQUIRED_COLUMNS, "extras"]
+    cells = [*_CELLS, "extras"]
     holders = [F.when(F.bool_or(F.col("feed") == name), name) for name in names]
     distinct = rows.toDF("feed", *cells).groupBy(cells).agg(F.array(holders).alias("feeds"))
-    records = clean_rows(sheets.as_manifest_lines(distinct))
+    records = clean_rows(distinct)
     counted = census.toDF("feed", "final_name", "sheets").groupBy("final_name")
     return Loaded(
         records.select(*RECORD_COLUMNS, F.array_compact("feeds").alias("feeds")),
