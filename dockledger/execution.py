@@ -3,6 +3,7 @@
 Intermediate results go to the cluster's shared folder, so losing an executor loses none of them.
 """
 
+import math
 import re
 import tempfile
 import uuid
@@ -21,6 +22,9 @@ Store = Callable[..., DataFrame]
 
 BROADCAST_ROWS = 1_000_000
 
+# Spreadsheet text takes some twenty times its Parquet bytes in memory, so a task gets this many.
+TEXT_BYTES_PER_TASK = 16 << 20
+
 _BYTES_PER_CORE = 32 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -107,6 +111,20 @@ def join_group_facts(
     return rows.join(written(facts), list(keys), how)
 
 
+def size_tasks_for(scan: DataFrame) -> None:
+    """Keep the tasks that read or shuffle a table of spreadsheet text small, however it grows.
+
+    Spark has no such setting for one table. So this lowers the session's split size and raises its
+    number of shuffle partitions, if the table needs that and never the other way.
+    """
+    spark, tasks = scan.sparkSession, math.ceil(_file_bytes(scan) / TEXT_BYTES_PER_TASK)
+    settings = spark._jsparkSession.sessionState().conf()
+    if tasks > 1 and settings.filesMaxPartitionBytes() > TEXT_BYTES_PER_TASK:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", TEXT_BYTES_PER_TASK)
+    if tasks > settings.defaultNumShufflePartitions():
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Share a Parquet table whose rows are costly to process among all cores.
 
@@ -120,6 +138,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores, scan.metadataColumn("_metadata")["row_index"])
 
 
+def _file_bytes(scan: DataFrame) -> float:
+    factor = scan.sparkSession.conf.get("spark.sql.sources.fileCompressionFactor")
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / float(factor)
+
+
 def _as_table(frame: DataFrame, location: str, **options: str) -> DataFrame:
     """Write a frame and free its shuffle files, which nothing can need afterwards."""
     spark = frame.sparkSession

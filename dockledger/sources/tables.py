@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.errors import InputError, MissingColumnsError
+from dockledger.execution import size_tasks_for
 from dockledger.sources.files import FileSystem
 from dockledger.sources.store import current_version
 
@@ -27,6 +28,7 @@ class Table:
     name: str
     schema: str
     required: tuple[str, ...]
+    spreadsheet_text: bool = False
 
     def path(self, tables: str) -> str:
         return f"{tables}/{self.name}.parquet"
@@ -49,6 +51,8 @@ class Table:
         needed = self.required if required is None else required
         if missing := [name for name in needed if name not in frame.columns]:
             raise MissingColumnsError(self.name, missing, frame.columns)
+        if self.spreadsheet_text:
+            size_tasks_for(frame)
         return frame
 
     def fingerprint(self, spark: SparkSession, tables: str) -> int:
@@ -67,6 +71,7 @@ MANIFEST_ROWS = Table(
     "material_class string, weight_lbs string, manifest_no string, hauler string, "
     "container_type string, notes string",
     required=("service_date", "site_name", "material_class", "weight_lbs"),
+    spreadsheet_text=True,
 )
 DELIVERIES = Table(
     "deliveries",
@@ -99,6 +104,7 @@ SHEET_ROWS = Table(
     "sheet_rows",
     "sheet_id bigint, row_no bigint, cells array<string>",
     required=("sheet_id", "row_no", "cells"),
+    spreadsheet_text=True,
 )
 PUBLISHED_DOCS = Table(
     "published_docs",
