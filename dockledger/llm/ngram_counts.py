@@ -1,33 +1,43 @@
 """Counting the word n-grams of a corpus, with the continuation counts that Kneser-Ney needs.
 
-A text is padded with ``order`` start marks and one end mark. Only the longest n-grams are shuffled,
-summed within each chunk first, to the shard of their last two tokens. That shard derives all their
-suffixes, so its counts are complete for every length but that of single words.
+A text is padded with start marks and one end mark. Only the longest n-grams are shuffled, summed
+within each task first, to the shard of their last token but one. That shard derives their suffixes
+and contexts, so its counts are complete for every length but that of single words. The n-grams of a
+hot token are spread over all shards by the token after it, which leaves its contexts incomplete.
 """
 
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dockledger.llm.arrays import MULTIPLIER, mix, offsets_of, ranges
+from dockledger.execution import Store
+from dockledger.llm.arrays import MULTIPLIER, mix, offsets_of, ranges, runs_of
+from dockledger.llm.compact_packs import compacted
 from dockledger.llm.documents import text_chunks
-from dockledger.llm.packs import PACKS, packed, unpacked
-from dockledger.llm.words import Words, between_spaces
+from dockledger.llm.packs import PACKS
+from dockledger.llm.words import spaced_word_hashes
 
-START, END = 1, 2
+START, END, FIRST_CODE = 1, 2, 3
+
+# Entries of several chunks are packed together, lest each pack hold only a few.
+_ENTRIES_PER_DEAL = 400_000
 
 
 class Level(NamedTuple):
     """A shard's distinct n-grams of one length, with one row of ``grams`` for each token.
 
     An n-gram's count is its number of ``uses`` at full length, and otherwise the number of
-    different tokens before it. One that ends in a start mark has count 0. ``suffixes`` says for
-    each n-gram of the next longer level which of these it ends in.
+    different tokens before it. ``suffixes`` says for each n-gram of the next longer level which of
+    these it ends in.
     """
 
     suffixes: np.ndarray
@@ -37,64 +47,117 @@ class Level(NamedTuple):
     uses: np.ndarray
 
 
-def padded_tokens(words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word hashes of all texts between their marks, and where each text's marks begin."""
-    offsets = offsets_of(words.counts + order + 1)
-    tokens = np.full(offsets[-1], START)
-    tokens[ranges(offsets[:-1] + order, words.counts)] = words.hashes
-    tokens[offsets[1:] - 1] = END
-    return tokens, offsets[:-1]
+@dataclass(frozen=True)
+class Sharding:
+    """How texts become n-grams, and which shard each of those belongs to.
 
+    ``common`` holds an index of word hashes, the commonest first. The token of such a word is its
+    place there, counted from ``FIRST_CODE``; that of any other word is its hash.
+    """
 
-def extended(keys: np.ndarray | int, tokens: np.ndarray) -> np.ndarray:
-    """The keys of n-grams with one more token. The key of no tokens is 0."""
-    return mix(keys * MULTIPLIER + tokens)
+    shards: int
+    common: Broadcast
+
+    @property
+    def hot_tokens(self) -> int:
+        """The marks and one word for each shard. No other word is common enough to fill a shard."""
+        return FIRST_CODE + self.shards
+
+    def is_hot(self, tokens: np.ndarray) -> np.ndarray:
+        return tokens.view(np.uint64) < self.hot_tokens
+
+    def homes(self, grams: np.ndarray) -> np.ndarray:
+        """The shard of each n-gram. A single word lives with the n-grams that continue it."""
+        pivots = grams[-2:][0]
+        return extended(pivots, grams[-1] * self.is_hot(pivots)) % self.shards
+
+    def windows(self, texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All runs of ``size`` tokens, each text's first one, and each text's number of words.
+
+        A text has two more runs than words: the first is all start marks, the last has its end.
+        """
+        hashes, counts = spaced_word_hashes(texts)
+        places, offsets = self.common.value.get_indexer(hashes), offsets_of(counts + size + 1)
+        tokens, firsts = np.full(offsets[-1], START), offsets[:-1]
+        tokens[ranges(firsts + size, counts)] = np.where(places < 0, hashes, places + FIRST_CODE)
+        tokens[offsets[1:] - 1] = END
+        return sliding_window_view(tokens, size).T, firsts, counts
+
+
+def common_words(texts: DataFrame, most: int, store: Store) -> pd.Index:
+    """The hashes of the words that are used most, among those that a chunk of text repeats."""
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in gathered(spaced_word_hashes(chunk)[0] for _, chunk in text_chunks(batches)):
+            hashes.sort()
+            starts, uses = runs_of(hashes)
+            yield pa.record_batch({"word": hashes[starts[uses > 2]], "uses": uses[uses > 2]})
 
+    counts = texts.mapInArrow(repeated, "word bigint, uses bigint").groupBy("word")
+    ranking = F.desc("uses"), "word"
+    chosen = store(counts.agg(F.sum("uses").alias("uses")).orderBy(*ranking).limit(most))
+    return pd.Index(chosen.orderBy(*ranking).select("word").toArrow()["word"].to_numpy())
 
-def longest_ngrams(texts: DataFrame, order: int, shards: int, part: int, parts: int) -> DataFrame:
-    """Packs of the n-grams of ``order`` tokens and their uses, for one part of the shards."""
+
+def longest_ngrams(texts: DataFrame, order: int, sharding: Sharding) -> DataFrame:
+    """Packs of the n-grams of ``order`` tokens and their uses."""
+
+    def ngrams(chunk: list[str]) -> np.ndarray:
+        windows, firsts, counts = sharding.windows(chunk, order)
+        return chosen_grams(windows, ranges(firsts + 1, np.where(counts > 0, counts + 1, 0)))
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, chunk in text_chunks(batches):
-            words = Words(chunk, between_spaces)
-            tokens, origins = padded_tokens(words, order)
-            starts = ranges(origins, np.where(words.counts > 0, words.counts + 2, 0))
-            grams = tokens[starts + np.arange(order)[:, None]]
-            grams = grams.compress(homes(grams, shards) % parts == part, axis=1)
+        for grams in gathered(ngrams(chunk) for _, chunk in text_chunks(batches)):
             kinds, _, grams = distinct(grams)
-            yield packed("ngram", homes(grams, shards), [*grams, np.bincount(kinds)])
+            yield compacted("ngram", sharding.homes(grams), [*grams, np.bincount(kinds)])
 
     return texts.mapInArrow(deal, PACKS)
 
 
-def levels_of(packs: pa.Table, order: int) -> list[Level]:
+def levels_of(entries: np.ndarray) -> list[Level]:
     """The n-grams of one shard of ``longest_ngrams`` and their suffixes, from single words up."""
-    entries, levels = unpacked(packs, "ngram", order + 1), []
-    grams, counts, uses = entries[:-1], entries[-1] * (entries[-2] != START), entries[-1]
-    for _ in range(order):
+    grams, counts, uses, levels = entries[:-1], entries[-1], entries[-1], []
+    while len(grams):
         levels.append(level := Level(*distinct(grams, counts, uses)))
-        grams, counts, uses = level.grams[1:], level.counts > 0, level.uses
+        grams, counts, uses = level.grams[1:], np.ones(len(level.keys)), level.uses
     return levels[::-1]
 
 
-def homes(grams: np.ndarray, shards: int) -> np.ndarray:
-    """The shard that each n-gram belongs to."""
-    return _keys(grams[-2:]) % shards
+def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """The same entries, joined along their last axis until there are enough to pack."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        if (size := size + part.shape[-1]) >= _ENTRIES_PER_DEAL:
+            joined, waiting, size = np.hstack(waiting), [], 0
+            yield joined
+    if waiting:
+        yield np.hstack(waiting)
+
+
+def chosen_grams(grams: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.stack([tokens.take(places) for tokens in grams])
+
+
+def extended(keys: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """The keys of n-grams with one more token."""
+    return mix(keys * MULTIPLIER + tokens)
+
+
+def keys_of(grams: np.ndarray) -> np.ndarray:
+    """The key of each n-gram. That of a single token is the token itself."""
+    return reduce(extended, grams)
 
 
 def distinct(grams: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Like ``summed``, for n-grams. The tokens of the distinct ones follow their keys."""
-    kinds, keys, *sums = summed(_keys(grams), *amounts)
+    kinds, keys, *sums = summed(keys_of(grams), *amounts)
     examples = np.empty(len(keys), np.int64)
     examples[kinds] = np.arange(len(kinds))
-    return kinds, keys, grams.take(examples, axis=1), *sums
+    return kinds, keys, chosen_grams(grams, examples), *sums
 
 
 def summed(keys: np.ndarray, *amounts: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each key which distinct one it is, then those, and then the sums of their amounts."""
     kinds, keys = pd.factorize(keys)
     return kinds, keys, *(np.bincount(kinds, each).astype(np.int64) for each in amounts)
-
-
-def _keys(grams: np.ndarray) -> np.ndarray:
-    return reduce(extended, grams, np.zeros(grams.shape[1], np.int64))

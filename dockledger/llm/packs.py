@@ -6,6 +6,7 @@ shard travel together in a single binary value, and Spark groups these packs by
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,18 @@ def shard_count(entries: float) -> int:
     return max(1, math.ceil(entries / ENTRIES_PER_SHARD))
 
 
-def packed(kind: str, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.RecordBatch:
+def packed(
+    kind: str,
+    shards: np.ndarray,
+    columns: Sequence[np.ndarray],
+    encode: Callable[[np.ndarray], bytes] = np.ndarray.tobytes,
+) -> pa.RecordBatch:
     """Entries with these 64-bit integer columns, as one row of ``PACKS`` for each of the shards."""
     # NumPy sorts narrow integers by radix.
     order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
     entries, shards = np.stack([column[order] for column in columns]), shards[order]
     starts, counts = runs_of(shards)
-    packs = [entries[:, start : start + count].tobytes() for start, count in zip(starts, counts)]
+    packs = [encode(entries[:, start : start + count]) for start, count in zip(starts, counts)]
     return pa.record_batch(
         {
             "shard": pa.array(shards[starts], pa.int32()),
@@ -43,10 +49,15 @@ def packed(kind: str, shards: np.ndarray, columns: Sequence[np.ndarray]) -> pa.R
     )
 
 
-def unpacked(packs: pa.Table, kind: str, width: int) -> np.ndarray:
+def unpacked(
+    packs: pa.Table,
+    kind: str,
+    width: int,
+    decode: Callable[[pa.Buffer], np.ndarray] = partial(np.frombuffer, dtype=np.int64),
+) -> np.ndarray:
     """The ``width`` columns of all entries of one kind."""
     values = packs["entries"].filter(pc.equal(packs["kind"], kind))
-    parts = [np.frombuffer(value.as_buffer(), np.int64).reshape(width, -1) for value in values]
+    parts = [decode(value.as_buffer()).reshape(width, -1) for value in values]
     return np.concatenate([np.empty((width, 0), np.int64), *parts], axis=1)
 
 

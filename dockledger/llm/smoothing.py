@@ -1,17 +1,20 @@
 """The steps by which the shards of a corpus turn their n-gram counts into Kneser-Ney weights.
 
 A shard lacks two things: the whole counts of its single words, and the sums over all continuations
-of its contexts. It sends its share of each to the shard of that word or context, which adds up the
-shares and answers. Answers come in the order of the questions, so they carry no keys.
+of the contexts that end in a hot token. It sends its share of each to the shard of that word or
+context, which adds up the shares and answers. Answers come in the order of the questions, so they
+carry no keys.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
-from dockledger.llm.ngram_counts import END, distinct, homes, levels_of, summed
-from dockledger.llm.packs import packed, unpacked
+from dockledger.llm.compact_packs import compacted, expanded
+from dockledger.llm.ngram_counts import Level, Sharding, distinct, levels_of, summed
 
 # Weights are whole multiples of this many nats, so that their sums are the same in any order.
 WEIGHT_UNIT = 2.0**-24
@@ -19,31 +22,73 @@ WEIGHT_UNIT = 2.0**-24
 # How many n-grams of a length have each count up to 5, and what their counts add up to.
 CENSUS = ("length", "band", "kept", "types", "mass")
 
+# A word has a count and uses. A context has the total and the pruned count of its continuations,
+# and the number of those that are kept with a count of 1, 2, and 3 or more.
+_WORD_SUMS, _CONTEXT_SUMS = 2, 5
 
-def questions_of(packs: pa.Table, order: int, min_uses: int, shards: int) -> pa.Table:
-    """A shard's shares of its words and contexts, and the census of its longer n-grams."""
-    shard, (words, *longer) = packs["shard"][0].as_py(), levels_of(packs, order)
+
+class Weights:
+    """Weights by key, added up from pairs of keys and weights. Any other key has none."""
+
+    def __init__(self, terms: Iterable[tuple[np.ndarray, np.ndarray]]):
+        _, keys, weights = summed(*np.hstack([np.empty((2, 0), np.int64), *terms]))
+        self._keys, self._weights = pd.Index(keys), np.append(weights, 0)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        return self._weights[self._keys.get_indexer(keys)]
+
+
+def counts_of(packs: pa.Table, order: int) -> pa.Table:
+    """A shard's longest n-grams, each once, in an order in which they take little space."""
+    entries = expanded(packs, "ngram", order + 1)
+    _, _, grams, uses = distinct(entries[:-1], entries[-1])
+    ordered = np.lexsort(grams[-2:][::-1])
+    columns = [column[ordered] for column in (*grams, uses)]
+    return pa.table(compacted("ngram", packs["shard"][0].as_py(), columns))
+
+
+def questions_of(packs: pa.Table, order: int, min_uses: int, sharding: Sharding) -> pa.Table:
+    """A shard's shares of its words and hot contexts, and the census of its longer n-grams."""
+    shard = packs["shard"][0].as_py()
+    words, *longer = levels_of(expanded(packs, "ngram", order + 1))
 
     def ask(kind: str, keys: np.ndarray, grams: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
         by_key, columns = keys.argsort(), [np.full(len(keys), shard), keys, *amounts]
-        return packed(kind, homes(grams, shards)[by_key], [each[by_key] for each in columns])
-
-    asked = [ask("word", words.keys, words.grams, words.counts, words.uses)]
-    for length, (_, _, grams, counts, uses) in enumerate(longer, start=2):
-        kept = uses >= min_uses
-        bands = (np.minimum(counts, 3) * kept == band for band in (1, 2, 3))
-        _, *shares = distinct(grams[:-1], counts, counts * ~kept, *bands)
-        tallies = _tallies(length, counts, kept)
-        asked.append(ask(f"context {length}", *shares))
-        asked.append(packed("census", np.full(tallies.shape[1], shard), tallies))
+        return compacted(kind, sharding.homes(grams)[by_key], [each[by_key] for each in columns])
+
+    asked = [ask("word", words.keys, words.grams, words.counts, np.minimum(words.uses, min_uses))]
+    for length, level in enumerate(longer, start=2):
+        _, keys, grams, sums = _contexts(level, min_uses)
+        hot = sharding.is_hot(grams[-1]).nonzero()[0]
+        asked.append(ask(f"context {length}", keys[hot], grams.take(hot, 1), *sums.take(hot, 1)))
+        tallies = _tallies(length, level.counts, level.uses >= min_uses)
+        asked.append(compacted("census", shard, tallies))
     return pa.Table.from_batches(asked)
 
 
-def census_of(packs: pa.Table, min_uses: int) -> pa.Table:
-    """A shard's part of the ``CENSUS``, from its questions of the kinds ``word`` and ``census``."""
-    *_, counts, uses = summed(*unpacked(packs, "word", 4)[1:])
-    parts = _tallies(1, counts, uses >= min_uses), unpacked(packs, "census", len(CENSUS))
-    return pa.table(list(np.hstack(parts)), names=CENSUS)
+def answers_of(packs: pa.Table, order: int, min_uses: int, sharding: Sharding) -> pa.Table:
+    """Answer a shard's questions, and keep for it the sums of its own words and contexts.
+
+    The census and the sums of hot words concern all shards. They go to the one after the last.
+    """
+    shard, everywhere, sent = packs["shard"][0].as_py(), sharding.shards, []
+
+    def answer(kind: str, askers: np.ndarray, kinds: np.ndarray, keys: np.ndarray, *sums) -> None:
+        answers = [np.full(len(askers), shard), *(each[kinds] for each in sums)]
+        owners = np.where(sharding.is_hot(keys), everywhere, shard)
+        sent.append(compacted(kind, askers, answers))
+        sent.append(compacted(f"own {kind}", owners, [keys, *sums]))
+
+    askers, *shares = expanded(packs, "word", 2 + _WORD_SUMS)
+    kinds, keys, counts, uses = summed(*shares)
+    answer("word", askers, kinds, keys, counts, np.minimum(uses, min_uses))
+    census = _tallies(1, counts, uses >= min_uses), expanded(packs, "census", len(CENSUS))
+    sent.append(compacted("census", everywhere, np.hstack(census)))
+
+    for length in range(2, order + 1):
+        askers, *shares = expanded(packs, f"context {length}", 2 + _CONTEXT_SUMS)
+        answer(f"context {length}", askers, *summed(*shares))
+    return pa.Table.from_batches(sent)
 
 
 @dataclass(frozen=True)
@@ -56,77 +101,68 @@ class Smoothing:
     word_total: int
     unknown: float
 
-    def answers(self, packs: pa.Table) -> pa.Table:
-        """Answer a shard's questions, and note for it the weights of its words and contexts."""
-        shard, sent = packs["shard"][0].as_py(), []
+    def weights(self, packs: pa.Table, sharding: Sharding) -> tuple[Weights, Weights]:
+        """From a shard's counts and answers, what a window adds by its contexts and its suffixes.
 
-        def answer(kind: str, askers: np.ndarray, *values: np.ndarray) -> None:
-            bits = (each.astype(np.float64).view(np.int64) for each in values)
-            sent.append(packed(kind, askers, [np.full(len(askers), shard), *bits]))
-
-        def note(keys: np.ndarray, weights: np.ndarray) -> None:
-            keys, weights = keys[weights != 0], weights[weights != 0]
-            sent.append(packed("weight", np.full(len(keys), shard), [keys, weights]))
-
-        askers, *shares = unpacked(packs, "word", 4)
-        kinds, keys, counts, uses = summed(*shares)
-        own = self._masses(1, counts, uses) / self.word_total
-        answer("word", askers, (own + self.unknown)[kinds])
-        note(keys, _in_units(np.log1p(own / self.unknown)))
-
-        for length in range(2, self.order + 1):
-            askers, *shares = unpacked(packs, f"context {length}", 7)
-            kinds, keys, totals, pruned, *bands = summed(*shares)
-            claimed = totals - pruned - sum(map(np.multiply, self.discounts[length, 1:], bands))
-            backoffs = (1 - claimed / totals).astype(np.float32)
-            answer(f"context {length}", askers, totals[kinds], backoffs[kinds])
-            note(keys, _in_units(np.log(backoffs, dtype=float)) - self._usual_backoff(length))
-        return pa.Table.from_batches(sent)
-
-    def weights(self, packs: pa.Table, shards: int) -> pa.Table:
-        """The ``key`` and ``weight`` of a shard's n-grams, from those and its ``answers``."""
+        A word's gain is added where it is the context. The back-off of a context that ends in a hot
+        token is added where it is the suffix, one window earlier.
+        """
 
         def answered(kind: str, keys: np.ndarray, grams: np.ndarray, width: int) -> np.ndarray:
-            entries, by_key = unpacked(packs, kind, 1 + width), keys.argsort()
-            asked = by_key[_by_shard(homes(grams, shards)[by_key], shards)]
+            entries, by_key = expanded(packs, kind, 1 + width), keys.argsort()
+            asked = by_key[_by_shard(sharding.homes(grams)[by_key], sharding.shards)]
             places = np.empty_like(asked)
-            places[asked] = _by_shard(entries[0], shards)
-            return entries[1:].take(places, axis=1).view(np.float64)
-
-        shorter, *longer = levels_of(packs, self.order)
-        probabilities = answered("word", shorter.keys, shorter.grams, 1)[0].astype(np.float32)
-        terms = [unpacked(packs, "weight", 2)]
+            places[asked] = _by_shard(entries[0], sharding.shards)
+            return entries[1:].take(places, axis=1)
+
+        shorter, *longer = levels_of(expanded(packs, "ngram", self.order + 1))
+        own = self._masses(1, *answered("word", shorter.keys, shorter.grams, _WORD_SUMS))
+        probabilities = (own / self.word_total + self.unknown).astype(np.float32)
+        by_context = self.word_terms(packs)
+        by_suffix = [self._own_backoffs(packs, length) for length in range(3, self.order + 1)]
         for length, level in enumerate(longer, start=2):
-            kinds, *contexts = distinct(level.grams[:-1])
-            totals, backoffs = answered(f"context {length}", *contexts, 2).take(kinds, axis=1)
-            own = self._masses(length, level.counts, level.uses) / totals
-            inherited = backoffs.astype(np.float32) * probabilities[shorter.suffixes]
-            gains = np.stack([level.keys, _in_units(np.log1p(own / inherited))])
-            gains[1] += (level.grams[-1] != END) * self._usual_backoff(length + 1)
-            terms.append(gains.compress(level.uses >= self.min_uses, axis=1))
+            kinds, keys, grams, sums = _contexts(level, self.min_uses)
+            hot = sharding.is_hot(grams[-1])
+            asked = keys[hot], grams.compress(hot, axis=1)
+            sums[:, hot] = answered(f"context {length}", *asked, _CONTEXT_SUMS)
+            backoffs = self._backoffs(length, *sums)
+            own = self._masses(length, level.counts, level.uses) / sums[0][kinds]
+            inherited = backoffs[kinds] * probabilities[shorter.suffixes]
+            by_context.append((keys[~hot], _in_units(np.log(backoffs[~hot], dtype=float))))
+            by_suffix.append((level.keys, _in_units(np.log1p(own / inherited))))
             shorter, probabilities = level, (own + inherited).astype(np.float32)
-        _, keys, weights = summed(*np.hstack(terms))
-        # Weights in order take far less space in the stored table.
-        by_weight = weights.argsort()
-        return pa.table({"key": keys[by_weight], "weight": weights[by_weight]})
+        return Weights(by_context), Weights(by_suffix)
 
-    def _usual_backoff(self, length: int) -> int:
-        """The weight of a context that was continued to this length once, as most were.
+    def word_terms(self, packs: pa.Table) -> list[tuple[np.ndarray, np.ndarray]]:
+        """What a shard's own words gain over unknown ones, and their back-off as contexts."""
+        keys, *sums = expanded(packs, "own word", 1 + _WORD_SUMS)
+        gains = keys, _in_units(np.log1p(self._masses(1, *sums) / self.word_total / self.unknown))
+        return [gains, self._own_backoffs(packs, 2)] if self.order > 1 else [gains]
 
-        Every context of several tokens is given it, so only differences from it have to be noted.
-        """
-        if not 2 < length <= self.order or self.min_uses > 1:
-            return 0
-        return int(_in_units(np.log(np.float32(self.discounts[length, 1]), dtype=float)))
+    def _own_backoffs(self, packs: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+        keys, *sums = expanded(packs, f"own context {length}", 1 + _CONTEXT_SUMS)
+        return keys, _in_units(np.log(self._backoffs(length, *sums), dtype=float))
+
+    def _backoffs(self, length: int, totals: np.ndarray, pruned: np.ndarray, *bands) -> np.ndarray:
+        claimed = totals - pruned - sum(map(np.multiply, self.discounts[length, 1:], bands))
+        return (1 - claimed / totals).astype(np.float32)
 
     def _masses(self, length: int, counts: np.ndarray, uses: np.ndarray) -> np.ndarray:
         return (counts - self.discounts[length].take(counts, mode="clip")) * (uses >= self.min_uses)
 
 
+def _contexts(level: Level, min_uses: int) -> tuple[np.ndarray, ...]:
+    """Like ``distinct``, for the contexts of some n-grams. Their sums come as one array."""
+    counts, kept = level.counts, level.uses >= min_uses
+    bands = (np.minimum(counts, 3) * kept == band for band in (1, 2, 3))
+    kinds, keys, grams, *sums = distinct(level.grams[:-1], counts, counts * ~kept, *bands)
+    return kinds, keys, grams, np.stack(sums)
+
+
 def _tallies(length: int, counts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     cells = 2 * np.minimum(counts, 5) + kept
     _, cells, types, mass = summed(cells, np.ones(len(cells)), counts)
-    return np.stack([np.full(len(cells), length), *divmod(cells, 2), types, mass])[:, cells >= 2]
+    return np.stack([np.full(len(cells), length), *divmod(cells, 2), types, mass])
 
 
 def _by_shard(numbers: np.ndarray, shards: int) -> np.ndarray:

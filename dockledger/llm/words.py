@@ -120,5 +120,29 @@ class Words:
         return mix(np.add.reduceat(terms, self.starts - self.starts[0]))
 
 
+def spaced_word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each word ``between_spaces``, and the number of words in each text.
+
+    It takes eight bytes at a time and keeps no places, so it is much faster than ``Words``. The
+    hashes of the two are not comparable.
+    """
+    encoded = [text.encode() for text in texts]
+    data = np.frombuffer(b" ".join([b"", *encoded, b" " * 8]).lower(), np.uint8)
+    inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    borders = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, lengths = borders[0::2] + 1, borders[1::2] - borders[0::2]
+    blocks = np.ndarray(len(data) - 7, "<i8", data, strides=(1,))
+
+    def hashed(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return mix(blocks[places] << 8 * np.maximum(8 - remaining, 0)) + remaining * MULTIPLIER
+
+    hashes, long = hashed(starts, lengths), np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) // 8
+    owners, offsets = long.repeat(further), 8 * ranges(1, further)
+    np.add.at(hashes, owners, mix(hashed(starts[owners] + offsets, lengths[owners] - offsets)))
+    origins = offsets_of([len(text) + 1 for text in encoded])
+    return mix(hashes), np.diff(starts.searchsorted(origins))
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base % 2**64, np.uint64)).view(np.int64)

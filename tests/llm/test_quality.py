@@ -3,14 +3,19 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dockledger.llm import kneser_ney, packs
+from dockledger.llm.compact_packs import compacted, expanded
 from dockledger.llm.jobs import perplexity_quality
 from dockledger.llm.quality import quality_scores, trusted_texts
 from dockledger.llm.tables import DOCUMENTS, LABELS
+from dockledger.llm.words import spaced_word_hashes
 from tests.llm.support import documents, prose, read_table
 from tests.support import assert_rows, measured
 
@@ -128,3 +133,44 @@ def test_training_and_scoring_shuffle_packs_and_not_a_row_for_each_ngram(spark):
     with measured(spark) as work:
         assert kneser_ney.perplexities(texts, kneser_ney.train(texts)).count() == 20
     assert work["shuffled_rows"] < 2_000
+
+
+def test_counts_and_windows_are_shuffled_in_a_few_bytes_for_each_word(spark):
+    chance, words = random.Random(3), prose(3_000, 1)
+    texts = documents(spark, [(n, " ".join(chance.choices(words, k=2_000))) for n in range(100)])
+    with measured(spark) as work:
+        assert kneser_ney.perplexities(texts, kneser_ney.train(texts)).count() == 100
+    assert work["shuffled_bytes"] < 25 * 200_000
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_copies_of_a_busy_shard_give_the_textbook_perplexities(spark, monkeypatch, order):
+    monkeypatch.setattr(kneser_ney, "WINDOWS_PER_COPY", 500)
+    monkeypatch.setattr(packs, "ENTRIES_PER_SHARD", 1_500)
+    trusted = zipf_texts(150, 1)
+    texts = [*zipf_texts(60, 2), *["quite unknown " * 50] * 20]
+    model = kneser_ney.train(documents(spark, enumerate(trusted)), order)
+    given = documents(spark, [((n - 40) << 40, text) for n, text in enumerate(texts)])
+    found = kneser_ney.perplexities(given, model).orderBy("doc_id").collect()
+    expected = list(map(TextbookModel(trusted, order, min_uses=1).perplexity, texts))
+    assert [row.n_words for row in found] == [len(text.split()) for text in texts]
+    assert [row.perplexity for row in found] == pytest.approx(expected, rel=1e-6)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 1_000])
+def test_compact_packs_lose_no_number(copies):
+    numbers = np.tile([0, 255, 256, 0xFEFFFF, 0xFF0000, 1 << 24, -1, 2**63 - 1, -(2**63)], copies)
+    for columns in ([numbers, numbers[::-1]], [numbers & 1]):
+        pack = pa.table(compacted("numbers", 7, columns))
+        assert np.array_equal(expanded(pack, "numbers", len(columns)), columns)
+
+
+def test_words_have_one_hash_only_if_they_are_equal():
+    swapped = " ".join("".join(blocks) for blocks in permutations(["a" * 8, "b" * 8, "c" * 8]))
+    runs = " ".join("a" * size for size in range(1, 40))
+    texts = ["", "One\tone\vÉ é\xa0é 😀\r\n", " ", "a a\0 \0a \0 \0\0 \x1c", swapped, runs, runs]
+    hashes, counts = spaced_word_hashes(texts)
+    words = [text.encode().lower().split() for text in texts]
+    assert counts.tolist() == list(map(len, words))
+    pairs = set(zip(sum(words, []), hashes))
+    assert len(pairs) == len(set(hashes)) == len(dict(pairs))
