@@ -9,6 +9,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ BROADCAST_ROWS = 1_000_000
 
 # Spreadsheet text takes some twenty times its Parquet bytes in memory, so a task gets this many.
 TEXT_BYTES_PER_TASK = 16 << 20
+# Bytes alone bound no task, since Spark never splits a row group. These rows take some 400 MB.
+TEXT_ROWS_PER_TASK = 1_500_000
 
 _BYTES_PER_CORE = 32 << 20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -111,18 +114,26 @@ def join_group_facts(
     return rows.join(written(facts), list(keys), how)
 
 
-def size_tasks_for(scan: DataFrame) -> None:
-    """Keep the tasks that read or shuffle a table of spreadsheet text small, however it grows.
+def in_small_tasks(scan: DataFrame) -> DataFrame:
+    """A Parquet table of spreadsheet text, read and shuffled by small tasks however it is stored.
 
     Spark has no such setting for one table. So this lowers the session's split size and raises its
-    number of shuffle partitions, if the table needs that and never the other way.
+    number of shuffle partitions, if the table needs that and never the other way. If a split still
+    has too many rows, several tasks share each split.
     """
-    spark, tasks = scan.sparkSession, math.ceil(_file_bytes(scan) / TEXT_BYTES_PER_TASK)
+    spark, splits = scan.sparkSession, math.ceil(_file_bytes(scan) / TEXT_BYTES_PER_TASK)
+    if splits <= 1:
+        return scan
     settings = spark._jsparkSession.sessionState().conf()
-    if tasks > 1 and settings.filesMaxPartitionBytes() > TEXT_BYTES_PER_TASK:
+    if settings.filesMaxPartitionBytes() > TEXT_BYTES_PER_TASK:
         spark.conf.set("spark.sql.files.maxPartitionBytes", TEXT_BYTES_PER_TASK)
+    rows, largest_split = _row_counts(scan)
+    tasks = max(splits, math.ceil(rows / TEXT_ROWS_PER_TASK))
     if tasks > settings.defaultNumShufflePartitions():
         spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    if largest_split <= TEXT_ROWS_PER_TASK:
+        return scan
+    return _in_shares(scan, math.ceil(largest_split / TEXT_ROWS_PER_TASK))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -143,6 +154,22 @@ def _file_bytes(scan: DataFrame) -> float:
     return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() / float(factor)
 
 
+def _row_counts(scan: DataFrame) -> tuple[int, int]:
+    """How many rows a scan has in all, and in its largest split. No column is decoded."""
+    per_split = scan.select().groupBy(F.spark_partition_id()).count()
+    return tuple(per_split.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first())
+
+
+def _in_shares(scan: DataFrame, shares: int) -> DataFrame:
+    """Have several tasks read each split and take its rows in turns.
+
+    Each of them decodes the whole split. A shuffle would spare that, but would write every row to
+    disk once more and could buffer the whole split in one task.
+    """
+    turn = scan.metadataColumn("_metadata")["row_index"] % shares
+    return reduce(DataFrame.union, (scan.where(turn == share) for share in range(shares)))
+
+
 def _as_table(frame: DataFrame, location: str, **options: str) -> DataFrame:
     """Write a frame and free its shuffle files, which nothing can need afterwards."""
     spark = frame.sparkSession

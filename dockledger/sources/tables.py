@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from dockledger.errors import InputError, MissingColumnsError
-from dockledger.execution import size_tasks_for
+from dockledger.execution import in_small_tasks
 from dockledger.sources.files import FileSystem
 from dockledger.sources.store import current_version
 
@@ -51,9 +51,7 @@ class Table:
         needed = self.required if required is None else required
         if missing := [name for name in needed if name not in frame.columns]:
             raise MissingColumnsError(self.name, missing, frame.columns)
-        if self.spreadsheet_text:
-            size_tasks_for(frame)
-        return frame
+        return in_small_tasks(frame) if self.spreadsheet_text else frame
 
     def fingerprint(self, spark: SparkSession, tables: str) -> int:
         """A number that changes when a file is added, removed or rewritten. No file is opened."""

@@ -1,9 +1,12 @@
 """Tasks keep their size as the manifest lines grow."""
 
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from dockledger import execution
-from dockledger.plans.inputs import load_records
+from dockledger.plans.inputs import load_identified_records, load_records
 from dockledger.sources.tables import MANIFEST_ROWS
 
 SETTINGS = {
@@ -31,3 +34,69 @@ def test_a_small_table_leaves_the_session_as_it_is(spark, configure, odd):
     configure(SETTINGS)
     MANIFEST_ROWS.read(spark, odd)
     assert {key: spark.conf.get(key) for key in SETTINGS} == SETTINGS
+
+
+def rows_per_task(rows) -> list[int]:
+    return [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.fixture
+def one_row_group(spark, tmp_path) -> str:
+    """12,000 lines, made up for the test, of which the last 3,000 repeat the first."""
+    spark.range(12_000, numPartitions=1).selectExpr(
+        "id div 100 AS delivery_id",
+        "id % 100 AS row_no",
+        "'2024-10-05' AS service_date",
+        "md5(string(id % 9000)) AS site_name",
+        "if(id % 2 = 0, 'Sharps', NULL) AS material_class",
+        "'7' AS weight_lbs",
+    ).write.parquet(MANIFEST_ROWS.path(tmp_path))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def limit_tasks(configure, monkeypatch):
+    """Treat the test's table as a large one, of which a task may hold so many rows."""
+
+    def apply(rows: int) -> None:
+        configure(SETTINGS)
+        monkeypatch.setattr(execution, "TEXT_BYTES_PER_TASK", 200_000)
+        monkeypatch.setattr(execution, "TEXT_ROWS_PER_TASK", rows)
+
+    return apply
+
+
+def test_a_large_row_group_is_shared_among_tasks_without_a_shuffle(
+    spark, one_row_group, limit_tasks, capsys
+):
+    limit_tasks(1_800)
+    lines = MANIFEST_ROWS.read(spark, one_row_group)
+    per_task = rows_per_task(lines)
+    assert sum(per_task) == 12_000 and max(per_task) <= 1_800
+    lines.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_lines_are_shuffled_to_enough_tasks_for_their_number(spark, one_row_group, limit_tasks):
+    limit_tasks(1_800)
+    per_task = rows_per_task(load_records(spark, one_row_group))
+    assert sum(per_task) == 9_000 and max(per_task) <= 1_800
+
+
+@pytest.mark.parametrize("load", [MANIFEST_ROWS.read, load_records, load_identified_records])
+def test_sharing_a_row_group_changes_no_row(spark, one_row_group, limit_tasks, load):
+    whole = load(spark, one_row_group)
+    expected = Counter(whole.collect())
+    limit_tasks(1_800)
+    shared = load(spark, one_row_group)
+    assert shared.schema == whole.schema and Counter(shared.collect()) == expected
+
+
+def test_a_shared_row_group_still_skips_rows_and_columns(spark, one_row_group, limit_tasks, capsys):
+    limit_tasks(6_000)
+    lines = MANIFEST_ROWS.read(spark, one_row_group)
+    chosen = lines.where("delivery_id = 77").select("row_no")
+    assert sorted(row.row_no for row in chosen.collect()) == list(range(100))
+    chosen.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("EqualTo(delivery_id,77)") == 2 and "site_name" not in plan
