@@ -48,3 +48,8 @@ def distinct_words(text: Column | str) -> Column:
 def digest(*values: Column | str) -> Column:
     """A 32-byte stand-in for some values. Null differs from empty text, and position matters."""
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+
+
+def shorten_digest(whole: Column | str) -> Column:
+    """The first 16 bytes. Among a trillion digests, some two share them with a chance of 1e-15."""
+    return F.substring(whole, 1, 16)

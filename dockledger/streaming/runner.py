@@ -7,8 +7,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from dockledger.functions.text import shorten_digest
+from dockledger.sources.files import FileSystem
+
 FILES_PER_BATCH = 1_000
 
+_CHECKPOINT = "checkpoint"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # State grows with every distinct row ever seen, so it is kept on disk and not on the heap.
 STATE_SETTINGS = {
@@ -32,7 +36,7 @@ def run_stream(
     While the stream keeps going, ``meanwhile`` is called at that interval even if nothing lands.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{output}/checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", f"{output}/{_CHECKPOINT}").trigger(**trigger)
     with _default_settings(spark, STATE_SETTINGS):
         query = writer.start()
     try:
@@ -45,10 +49,23 @@ def run_stream(
         query.stop()
 
 
+def with_short_keys(rows: DataFrame, output: str) -> DataFrame:
+    """Shorten ``row_key``, unless the stream in ``output`` was begun with whole keys.
+
+    A digest does not compress, so it is the largest part of a shuffled row. Short keys would match
+    no whole key in the state, so they are used only if the checkpoint was marked for them when new.
+    """
+    files, checkpoint = FileSystem(rows.sparkSession, output), f"{output}/{_CHECKPOINT}"
+    mark = f"{checkpoint}/short_keys"
+    if not files.exists(checkpoint):
+        files.write_text(mark, "")
+    return rows.withColumn("row_key", shorten_digest("row_key")) if files.exists(mark) else rows
+
+
 def first_sightings(rows: DataFrame) -> DataFrame:
     """The rows whose ``row_key`` no batch has had before, without that key.
 
-    The state holds only the 32-byte keys. Streaming deduplication has no partial step of its own,
+    The state holds only the keys. Streaming deduplication has no partial step of its own,
     so copies are thinned out within each task first, or all copies of a row would meet in one.
     """
     thinned = rows.mapInArrow(_distinct_in_batches, rows.schema)

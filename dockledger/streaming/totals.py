@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockledger.execution import checkpointed
+from dockledger.functions.dates import month_key
 from dockledger.operators import records, sheets
 from dockledger.operators.records import MONTH_SITE_CLASS
 from dockledger.operators.workbooks import LOADED, manifest_blocks
 from dockledger.sources.store import Draft, current_version
 from dockledger.sources.tables import MANIFEST_ROWS
 from dockledger.sources.workbooks import WASTE_FEED, data_rows, note_arrivals, stream_workbooks
-from dockledger.streaming.runner import FILES_PER_BATCH, first_sightings, run_stream
+from dockledger.streaming.runner import (
+    FILES_PER_BATCH,
+    first_sightings,
+    run_stream,
+    with_short_keys,
+)
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +41,16 @@ def refresh_totals(
 ) -> DataFrame:
     """Fold newly landed manifest lines into stored totals by month, site and class."""
     lines = MANIFEST_ROWS.stream(spark, landing, files_per_batch)
-    rows = records.clean_rows(records.with_row_key(lines))
-    new_records = first_sightings(rows.select("row_key", *MONTH_SITE_CLASS, "weight"))
+    rows = with_short_keys(records.clean_rows(records.with_row_key(lines)), output)
+    # A month is shuffled as its first day, which takes half the room of its text.
+    month = F.trunc("service_day", "month").alias("month_year")
+    new_records = first_sightings(
+        rows.select("row_key", "material_class", "site_name", month, "weight")
+    )
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        _add_totals(draft, records.record_totals(batch, MONTH_SITE_CLASS))
+        sums = records.record_totals(batch, MONTH_SITE_CLASS)
+        _add_totals(draft, sums.withColumn("month_year", month_key(F.col("month_year"))))
 
     run_stream(spark, new_records.writeStream.foreachBatch(_once(store, output)), output, every)
     return read_totals(spark, output, MONTH_SITE_CLASS)
