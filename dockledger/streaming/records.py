@@ -1,12 +1,21 @@
 """A growing table of clean records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from dockledger.functions.dates import month_key
 from dockledger.operators.records import MONTH_SITE_CLASS, clean_rows, with_row_key
 from dockledger.sources.tables import MANIFEST_ROWS
-from dockledger.streaming.runner import FILES_PER_BATCH, first_sightings, run_stream
+from dockledger.streaming.runner import (
+    FILES_PER_BATCH,
+    first_sightings,
+    run_stream,
+    with_short_keys,
+)
 
 STORED_COLUMNS = ("service_day", *MONTH_SITE_CLASS, "weight", "manifest_no")
+# The month follows from the day. Rows compress best with the texts of the most even length first.
+_SHUFFLED_COLUMNS = ("manifest_no", "material_class", "site_name", "service_day", "weight")
 
 
 def append_records(
@@ -22,7 +31,9 @@ def append_records(
     that log, so the leftovers of a stopped batch are never seen.
     """
     rows = clean_rows(with_row_key(MANIFEST_ROWS.stream(spark, landing, files_per_batch)))
-    new_records = first_sightings(rows.select("row_key", *STORED_COLUMNS))
+    new_rows = first_sightings(with_short_keys(rows, output).select("row_key", *_SHUFFLED_COLUMNS))
+    month = month_key(F.col("service_day"))
+    new_records = new_rows.withColumn("month_year", month).select(*STORED_COLUMNS)
     table = f"{output}/records"
     writer = new_records.writeStream.format("parquet").option("path", table)
     run_stream(spark, writer, output, every)

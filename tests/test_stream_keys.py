@@ -2,16 +2,18 @@
 
 import sys
 from collections.abc import Callable
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from dockledger.sources.tables import MANIFEST_ROWS
+from dockledger.streaming.records import STORED_COLUMNS, append_records
 from dockledger.streaming.totals import refresh_totals
 from tests.support import arrow_table, assert_rows, numbered_lines
 
-JOBS = [refresh_totals]
+JOBS = [refresh_totals, append_records]
 
 PICKUP = ("2024-10-05", "North", "Sharps", "7", "M1")
 ODD_LINES = [
@@ -75,3 +77,15 @@ def test_totals_count_odd_lines_once_in_their_own_month(take_in):
         ("9999-12", "nan", "", 1, -3),
     ]
     assert_rows(take_in(refresh_totals, lines), expected)
+
+
+def test_odd_lines_are_stored_once_with_their_month(spark, take_in, output):
+    assert take_in(append_records, []).isEmpty()
+    take_in(append_records, ODD_LINES[::2])
+    expected = [
+        *[(date(2024, 10, 5), "2024-10", "North", "Sharps", 7, "M1")] * 3,
+        (date(2024, 10, 31), "2024-10", "North", "Sharps", 0, None),
+        (date(9999, 12, 31), "9999-12", "nan", "", -3, " M2"),
+    ]
+    assert_rows(take_in(append_records, ODD_LINES), expected)
+    assert spark.read.parquet(f"{output}/records").columns == list(STORED_COLUMNS)
