dropped_rows: shuffle the text of a line only once

Symptom: Quarantining 4.4 million manifest lines (0.05 GB) wrote and read 672 MB of shuffle.
Evidence: All cells were shuffled twice: 331 MB to find each row's first line, of which only the id is used, and 328 MB to join the lines to those ids.
Fix: Find first lines by 16 bytes of a SHA-256 over the bytes of the text cells. Copies still collapse within each task and the join is still on line ids, so a common row is no hot key. Nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 962 -> 958 s, shuffle 7.40 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 201 -> 336 MB; at 6 GB of input CPU 4557 -> 4745 s, shuffle 44.83 -> 29.22 GB, spill 0.00 -> 0.00 GB, read 6.83 -> 6.83 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 235 MB; with hot keys, at 1 GB of input CPU 949 -> 978 s, shuffle 7.77 -> 4.84 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.14 GB, longest task 9 -> 20 s, peak JVM execution memory of a task 252 -> 336 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dockledger.execution import checkpointed, join_group_facts, with_computed
 from dockledger.functions.dates import OTHER_DATE_FORMS, coerce_date, first_date_form
 from dockledger.functions.numbers import coerce_number, plain_number
-from dockledger.functions.text import clean_text, strip
+from dockledger.functions.text import clean_text, digest, shorten_digest, strip
 from dockledger.operators.ranking import first_rows, order_statistics
 from dockledger.operators.records import (
     LINE_ID,
@@ -40,10 +40,10 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
 
     Lines meet the first lines on their own ids and not on their cells, so a row with millions of
     copies is no hot key. They meet 64 neighbours at a time, which compress well together, and the
-    first lines among those are the bits of one number.
+    first lines among those are the bits of one number. Only that join shuffles the cells' text.
     """
     block, bit = F.shiftright("row_no", 6), F.expr("shiftleft(1L, int(row_no & 63))")
-    blocks = first_lines(lines).groupBy("delivery_id", block.alias("_block"))
+    blocks = first_lines(_digest_text_cells(lines)).groupBy("delivery_id", block.alias("_block"))
     firsts = blocks.agg(F.bit_or(bit).alias("_firsts")).hint("shuffle_hash")
     marked = lines.withColumn("_block", block).join(firsts, ["delivery_id", "_block"], "left")
     reason = (
@@ -56,6 +56,17 @@ def dropped_lines(lines: DataFrame) -> DataFrame:
     return judged.dropna(subset="reason").distinct().drop("_block")
 
 
+def _digest_text_cells(lines: DataFrame) -> DataFrame:
+    """Replace all text cells by one short digest, which is enough to tell copies from other lines.
+
+    It is taken of their bytes, since decoding would make different broken characters equal.
+    """
+    types = dict(lines.dtypes)
+    texts = [name for name in cell_columns(lines) if types[name] == "string"]
+    key = shorten_digest(digest(*(F.col(name).cast("binary") for name in texts)))
+    return lines.withColumn("_texts", key).drop(*texts)
+
+
 def redated_lines(lines: DataFrame, forms: Sequence[str] = OTHER_DATE_FORMS) -> DataFrame:
     """The lines that are dropped for a bad date, read in the first of ``forms`` that fits."""
     misdated = lines.where((strip("service_date") != "") & coerce_date("service_date").isNull())

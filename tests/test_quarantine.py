@@ -1,5 +1,9 @@
 """The quarantine of dropped lines, and what it costs."""
 
+from datetime import datetime
+
+from pyspark.sql import functions as F
+
 from dockledger.operators.quality import dropped_lines
 from tests.support import assert_rows, measured
 
@@ -13,3 +17,54 @@ def test_cells_are_shuffled_only_twice_whatever_the_row_numbers(spark, configure
     with measured(spark) as work:
         assert_rows(dropped_lines(lines), [(*repeated, "duplicate"), (*undated, "bad_date")])
     assert work["shuffled_rows"] < 2.2 * len(kept)
+
+
+def test_the_text_of_a_line_is_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    notes = F.concat(*(F.sha2(F.concat(F.lit(f"{n} "), "id"), 512) for n in range(4)))
+    lines = spark.range(2_000).select(
+        F.lit(1).cast("bigint").alias("delivery_id"),
+        F.col("id").alias("row_no"),
+        F.lit("2024-10-05").alias("service_date"),
+        notes.alias("notes"),
+    )
+    text_bytes = lines.agg(F.sum(F.octet_length("notes"))).first()[0]
+    with measured(spark) as work:
+        assert_rows(dropped_lines(lines), [])
+    assert work["shuffled_bytes"] < 1.5 * text_bytes
+
+
+def test_nulls_empty_cells_and_repeated_ids(spark):
+    day = "2024-10-05"
+    kept = [
+        (1, 2, day, "a", None),
+        (1, 3, day, None, "a"),
+        (1, 4, day, "a", ""),
+        (1, 5, day, "", "a"),
+        (1, 6, day, "a ", None),
+        (1, 6, day, "a", None),
+    ]
+    dropped = [
+        (2, 2, day, "a", None, "duplicate"),
+        (None, 2, day, "b", None, "duplicate"),
+        (2, None, day, "c", None, "duplicate"),
+        (2, 3, None, None, None, "blank"),
+        (2, 4, None, None, None, "blank"),
+        (2, 5, None, "", None, "missing_date"),
+        (2, 5, "soon", "", None, "bad_date"),
+        (2, 6, "soon", "", None, "duplicate"),
+    ]
+    schema = "delivery_id bigint, row_no bigint, service_date string, hauler string, notes string"
+    lines = spark.createDataFrame((kept + [line[:-1] for line in dropped]) * 2, schema)
+    assert_rows(dropped_lines(lines), dropped)
+    assert_rows(dropped_lines(spark.createDataFrame([], schema)), [])
+
+
+def test_cells_that_only_look_alike_are_no_copies(spark):
+    # The broken text is made up for the test: two Latin-1 letters that are no valid UTF-8.
+    noon = datetime(2024, 10, 5, 12)
+    cells = [(b"caf\xe9", noon), (b"caf\xe8", noon), (b"caf\xe9", noon.replace(microsecond=1))]
+    rows = [(1, n, "2024-10-05", *line) for n, line in enumerate([*cells, cells[0]])]
+    schema = "delivery_id bigint, row_no bigint, service_date string, notes binary, seen timestamp"
+    lines = spark.createDataFrame(rows, schema).withColumn("notes", F.col("notes").cast("string"))
+    assert_rows(dropped_lines(lines).select("row_no", "reason"), [(3, "duplicate")])
